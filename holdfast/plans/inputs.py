@@ -1,0 +1,19 @@
+"""The extracts of a source folder in their staged form, as most jobs start from them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from holdfast.operators import staging
+from holdfast.sources.extracts import read_extract
+
+
+def staged_orders(spark: SparkSession, source: str) -> DataFrame:
+    return staging.stage_orders(read_extract(spark, source, "features_orders"))
+
+
+def staged_items(spark: SparkSession, source: str) -> DataFrame:
+    return staging.stage_order_items(read_extract(spark, source, "order_items_clean"))
+
+
+def delivered_scores(spark: SparkSession, source: str, optional: bool = False) -> DataFrame:
+    """The churn scores that were handed to the campaign team."""
+    return read_extract(spark, source, "campaign_scores", optional)
