@@ -43,6 +43,12 @@ def rounded_ratio(
     return quotient.cast(data_type)
 
 
+def rounded_ratio_sql(numerator: str, denominator: str) -> str:
+    """``rounded_ratio`` of two SQL expressions, as SQL."""
+    operands = (f"CAST({value} AS {_WIDEST.simpleString()})" for value in (numerator, denominator))
+    return f"CAST(try_divide({', '.join(operands)}) AS {AMOUNT.simpleString()})"
+
+
 def fraction(numerator: Column | str, denominator: Column | str) -> Column:
     """The unrounded quotient as a double; null for x / 0."""
     return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))

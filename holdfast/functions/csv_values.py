@@ -46,21 +46,31 @@ def unquote(field: Column) -> Column:
     return F.when(field.contains('"'), unquoted).when(field != "", field)
 
 
+def is_boolean(text: Column) -> Column:
+    """Whether trimmed text spells a boolean."""
+    return (F.octet_length(text) <= len("false")) & F.lower(text).isin(*TRUE_WORDS, *FALSE_WORDS)
+
+
+def to_decimal(number: Column, data_type: DecimalType) -> Column:
+    """Text that matches ``NUMBER``, rounded half away from zero; null if it is too large."""
+    # Casting a number such as 1e-999999999 would first work out all of its digits.
+    has_exponent = number.contains("e") | number.contains("E")
+    vanishes = has_exponent & (F.abs(number.try_cast("double")) < 1e-40)
+    return F.when(vanishes, "0").otherwise(number).try_cast(data_type)
+
+
 def parse(text: Column, data_type: DataType) -> Column:
     """The text as a value of that type, or null if it is not a valid spelling of one."""
     if isinstance(data_type, StringType):
         return text
     text = F.trim(text)
+    if isinstance(data_type, DecimalType):
+        return F.when(text.rlike(NUMBER), to_decimal(text, data_type))
     value = text.try_cast(data_type)
     if isinstance(data_type, BooleanType):
-        return F.when(F.lower(text).isin(*TRUE_WORDS, *FALSE_WORDS), value)
+        return F.when(is_boolean(text), value)
     if isinstance(data_type, TimestampNTZType):
         return F.when(text.rlike(TIME), value)
     if isinstance(data_type, IntegralType):
         return F.when(text.rlike(WHOLE_NUMBER), value)
-    if isinstance(data_type, DecimalType):
-        # Casting a number such as 1e-999999999 would first work out all of its digits.
-        has_exponent = text.contains("e") | text.contains("E")
-        vanishes = has_exponent & (F.abs(text.try_cast("double")) < 1e-40)
-        return F.when(text.rlike(NUMBER), F.when(vanishes, F.lit(0).cast(data_type)).otherwise(value))
     return value

@@ -1,15 +1,12 @@
 """Mergeable sketches for counting distinct values."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # 2^14 buckets give a standard error of about 0.8% in at most 16 kB.
 _LOG2_BUCKETS = 14
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values, for ``hll_sketch_estimate``.
+def distinct_sketch(value: str) -> str:
+    """SQL aggregate: a HyperLogLog sketch of the non-null values, for ``hll_sketch_estimate``.
 
     Values are hashed first because the sketch takes few types and would skip empty text.
     """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG2_BUCKETS)
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_LOG2_BUCKETS})"

@@ -4,10 +4,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import map_concurrently
 from holdfast.functions.arithmetic import flag
 from holdfast.ml.preparation import (
     SEED,
@@ -16,17 +19,21 @@ from holdfast.ml.preparation import (
     balanced_weights,
     class_sizes,
     feature_vector,
+    linear_combination,
     stratified_split,
 )
 from holdfast.operators.features import FEATURES
 from holdfast.sources.extracts import require_columns, small_table
+from holdfast.sources.scratch import cached
 from holdfast.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 THRESHOLD = 0.5
 MAX_ITERATIONS = 1000
-_TOLERANCE = 1e-8
+_TOLERANCE = 1e-6
+# A share of the variance below this cannot be told from floating point error.
+_NOISE = 1e-14
 _TERMS = "position int, term string, feature_mean double, feature_scale double, coefficient double"
 
 
@@ -40,11 +47,11 @@ class ChurnModel:
     iterations: int
     converged: bool
 
-    def probability(self) -> Column:
-        """The probability of churn, as a plain expression over the unscaled feature columns."""
-        scaled = self.scaling.columns().values()
-        terms = (feature * weight for feature, weight in zip(scaled, self.coefficients, strict=True))
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+    def probability(self, already_scaled: bool = False) -> Column:
+        """The probability of churn, as a plain expression over the feature columns."""
+        scaled = self.scaling.features if already_scaled else self.scaling.expressions().values()
+        terms = zip(scaled, self.coefficients, strict=True)
+        return F.expr(f"1 / (1 + exp(-{linear_combination(terms, self.intercept)}))")
 
     def fit_summary(self) -> dict:
         return {"iterations": self.iterations, "converged": self.converged}
@@ -81,28 +88,50 @@ def fit_churn_models(
         raise ValueError(f"c must be positive: {strengths}")
     sizes = class_sizes(train, label, at_least=2)
     scaling = Scaling.fit(train, features)
+    n = sum(sizes)
     weighted = balanced_weights(scaling.apply(train), label, sizes)
-    matrix = weighted.select(feature_vector(features), label, "weight")
-
-    def fit(c: float) -> ChurnModel:
-        # MLlib minimises the mean loss, so the penalty is divided by the total weight too.
-        fitted = LogisticRegression(
-            labelCol=label,
-            weightCol="weight",
-            regParam=1 / (c * sum(sizes)),
-            standardization=False,
-            maxIter=max_iterations,
-            tol=_TOLERANCE,
-        ).fit(matrix)
-        iterations = fitted.summary.totalIterations
-        if iterations >= max_iterations:
-            log.warning("the churn model did not converge in %d iterations", max_iterations)
-        coefficients = tuple(fitted.coefficients.toArray().tolist())
-        return ChurnModel(
-            scaling, coefficients, fitted.intercept, iterations, iterations < max_iterations
-        )
-
-    return [fit(c) for c in strengths]
+    with cached(weighted.select(feature_vector(features), label, "weight")) as matrix:
+        rotated, axes = _on_principal_axes(matrix, max(1e-6 / (n * max(strengths)), _NOISE))
+
+        def fit(c: float) -> ChurnModel:
+            if not axes.size:
+                return ChurnModel(scaling, (0.0,) * len(features), 0.0, 0, True)
+            # MLlib minimises the mean loss, so the penalty is divided by the total weight too.
+            fitted = LogisticRegression(
+                featuresCol="position",
+                labelCol=label,
+                weightCol="weight",
+                regParam=1 / (c * n),
+                standardization=False,
+                maxIter=max_iterations,
+                tol=_TOLERANCE,
+            ).fit(rotated)
+            iterations = fitted.summary.totalIterations
+            converged = iterations < max_iterations
+            if not converged:
+                log.warning("the churn model did not converge in %d iterations", max_iterations)
+            coefficients = tuple((axes @ fitted.coefficients.toArray()).tolist())
+            return ChurnModel(scaling, coefficients, fitted.intercept, iterations, converged)
+
+        return map_concurrently(train.sparkSession, fit, strengths)
+
+
+def _on_principal_axes(matrix: DataFrame, min_variance: float) -> tuple[DataFrame, np.ndarray]:
+    """Add each row's ``position`` along the principal axes of its features; also return the axes.
+
+    Order counts and spend are nearly collinear, and one reseller makes them more so, which costs
+    L-BFGS hundreds of passes. A rotation changes neither the loss nor the penalty, but lets
+    MLlib's own scaling of each axis remove the problem. Axes with too small a share of the
+    variance to affect the fit are left out.
+    """
+    size = matrix.schema["features"].metadata["ml_attr"]["num_attrs"]
+    pca = PCA(k=size, inputCol="features", outputCol="rotated").fit(matrix)
+    kept = int(np.count_nonzero(pca.explainedVariance.toArray() > min_variance))
+    axes = pca.pc.toArray()[:, :kept]
+    if not kept:
+        return matrix, axes
+    slicer = VectorSlicer(inputCol="rotated", outputCol="position", indices=list(range(kept)))
+    return slicer.transform(pca.transform(matrix)), axes
 
 
 def fit_churn_model(

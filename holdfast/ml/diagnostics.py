@@ -4,15 +4,12 @@ from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from holdfast.functions.arithmetic import constant, flag, fraction, or_zero
 from holdfast.ml.preparation import Scaling, feature_vector
 from holdfast.operators.features import FEATURES, LABEL
 from holdfast.operators.quantiles import exact_cut_points
-from holdfast.schemas import AMOUNT
 from holdfast.sources.extracts import small_table
 
 # An empty bin counts as holding this share, which keeps the logarithm finite.
@@ -26,42 +23,36 @@ def feature_drift(
 
     Nulls count as 0, and equal values always share a bin. An empty baseline gives no rows.
     """
-    values = {name: or_zero(name).cast(AMOUNT) for name in features}
-    quantiles = exact_cut_points(baseline, values, bins)
-    inner_cuts = [sorted(set(quantiles[name][:-1])) for name in features]
-    cuts = constant(inner_cuts, ArrayType(ArrayType(AMOUNT)))[F.col("index")]
-    bin_number = sum(flag(F.col("value") > F.get(cuts, k)) for k in range(bins - 1))
+    values = {name: f"CAST(coalesce({name}, 0) AS decimal(18,6))" for name in features}
+    cuts = exact_cut_points(baseline, values, bins)
 
-    def stacked(rows: DataFrame, is_baseline: bool) -> DataFrame:
-        each_value = F.posexplode(F.array(*values.values())).alias("index", "value")
-        return rows.select(F.lit(is_baseline).alias("is_baseline"), each_value)
+    def profile(name: str) -> str:
+        """The feature's mean, and the share of rows at or below each end of its bins."""
+        inner = (f"count_if({name} <= {cut:f})" for cut in sorted(set(cuts[name][:-1])))
+        shares = ", ".join(["0D", *(f"try_divide({count}, count(*))" for count in inner), "1D"])
+        mean = f"try_divide(double(sum({name})), count(*))"
+        return f"struct('{name}' AS feature, {mean} AS mean, array({shares}) AS through)"
 
-    binned = (
-        stacked(baseline, True)
-        .union(stacked(current, False))
-        .groupBy("index", bin_number.alias("bin"))
-        .agg(
-            F.expr("count_if(is_baseline) AS n_then"),
-            F.expr("count_if(NOT is_baseline) AS n_now"),
-            F.expr("sum(if(is_baseline, value, NULL)) AS sum_then"),
-            F.expr("sum(if(is_baseline, NULL, value)) AS sum_now"),
+    def binned(rows: DataFrame, side: str) -> DataFrame:
+        share = f"greatest(through[bin] - through[bin - 1], {MIN_BIN_SHARE})"
+        return (
+            rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+            .selectExpr(f"array({', '.join(map(profile, features))}) AS profiles")
+            .selectExpr("inline(profiles)")
+            .selectExpr(
+                "feature",
+                f"mean AS {side}_mean",
+                f"transform(sequence(1, size(through) - 1), bin -> {share}) AS {side}",
+            )
         )
-    )
-    then, now = (
-        F.greatest(fraction(n, F.sum(n).over(Window.partitionBy("index"))), F.lit(MIN_BIN_SHARE))
-        for n in ("n_then", "n_now")
-    )
+
+    shifts = "zip_with(baseline, current, (b, c) -> (c - b) * ln(c / b))"
     return (
-        binned.withColumn("shift", (now - then) * F.log(now / then))
-        .groupBy("index")
-        .agg(
-            constant(list(features), "array<string>")[F.col("index")].alias("feature"),
-            fraction(F.sum("sum_then"), F.sum("n_then")).alias("baseline_mean"),
-            fraction(F.sum("sum_now"), F.sum("n_now")).alias("current_mean"),
-            F.sum("shift").alias("stability_index"),
-        )
+        binned(baseline, "baseline")
         .where("baseline_mean IS NOT NULL")
-        .drop("index")
+        .join(binned(current, "current"), "feature")
+        .withColumn("stability_index", F.expr(f"aggregate({shifts}, 0D, (so_far, x) -> so_far + x)"))
+        .drop("baseline", "current")
     )
 
 

@@ -15,8 +15,10 @@ from holdfast.ml.preparation import (
     clean_features,
     feature_vector,
     in_repeatable_order,
+    linear_combination,
 )
 from holdfast.operators.features import FEATURES, LABEL
+from holdfast.sources.scratch import cached
 
 # No forecast exceeds what an amount column can hold.
 _MAX_SPEND = 1e12
@@ -45,11 +47,6 @@ def challenger_predictions(
     return as_predictions(with_prediction(scored), LABEL)
 
 
-def _on_log_scale(rows: DataFrame) -> DataFrame:
-    logs = {name: F.expr(f"signum({name}) * log1p(abs({name}))") for name in FEATURES}
-    return clean_features(rows).withColumns(logs)
-
-
 def predict_future_value(train: DataFrame, test: DataFrame) -> DataFrame:
     """For each ``test`` customer, ``predicted_gmv`` beside the ``actual_gmv`` that followed.
 
@@ -57,19 +54,21 @@ def predict_future_value(train: DataFrame, test: DataFrame) -> DataFrame:
     negative, add up to the spend it was fitted on, and grow in proportion for customers far larger
     than any it has seen, which trees cannot do. Net refunds are learned as no spend.
     """
-    train = _on_log_scale(train).withColumn("spend", F.expr("greatest(double(future_gmv), 0D)"))
-    least, most = train.agg(F.min("spend"), F.max("spend")).first()
-    forecast = F.lit(most or 0.0)
-    if least != most:
-        scaling = Scaling.fit(train)
-        fitted = GeneralizedLinearRegression(
-            family="poisson", labelCol="spend", regParam=0.01, maxIter=50, tol=1e-5
-        ).fit(scaling.apply(train).select(feature_vector(), "spend"))
-        terms = zip(scaling.columns().values(), fitted.coefficients.toArray().tolist(), strict=True)
-        log_spend = sum((feature * weight for feature, weight in terms), F.lit(fitted.intercept))
-        forecast = F.least(F.exp(log_spend), F.lit(_MAX_SPEND))
-    return _on_log_scale(test).select(
-        "cust_uid", forecast.alias("predicted_gmv"), F.col("future_gmv").alias("actual_gmv")
+    logged = [f"signum({name}) * log1p(abs({name}))" for name in FEATURES]
+    spend = F.expr("greatest(double(future_gmv), 0D) AS spend")
+    with cached(clean_features(train).select(feature_vector(logged), spend)) as matrix:
+        least, most, typical = matrix.selectExpr("min(spend)", "max(spend)", "avg(spend)").first()
+        forecast = F.lit(typical or 0.0)
+        if least != most:
+            fitted = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-4).fit(
+                matrix.withColumn("label", F.col("spend") / typical)
+            )
+            terms = zip(logged, fitted.coefficients.toArray().tolist(), strict=True)
+            forecast *= F.exp(F.expr(linear_combination(terms, fitted.intercept)))
+    return clean_features(test).select(
+        "cust_uid",
+        F.least(forecast, F.lit(_MAX_SPEND)).alias("predicted_gmv"),
+        F.col("future_gmv").alias("actual_gmv"),
     )
 
 

@@ -40,10 +40,13 @@ def cross_validate(
     def score_fold(fold: int) -> DataFrame:
         models = fit_churn_models(dealt.where(F.col("fold") != fold), label, strengths)
         scores = (
-            F.struct(F.lit(float(c)).alias("c"), model.probability().alias("churn_prob"))
+            F.struct(
+                F.lit(float(c)).alias("c"),
+                model.probability(already_scaled=True).alias("churn_prob"),
+            )
             for c, model in zip(strengths, models, strict=True)
         )
-        held_out = dealt.where(F.col("fold") == fold)
+        held_out = models[0].scaling.apply(dealt.where(F.col("fold") == fold))
         return held_out.select("fold", F.col(label).alias("churn_true"), F.inline(F.array(*scores)))
 
     scores = stack(map_concurrently(table.sparkSession, score_fold, range(folds)))

@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,44 +118,39 @@ def fill_segment_aov(targeted: DataFrame, fallback: float = FALLBACK_AOV) -> Dat
     )
 
 
+# Every policy figure follows from the sums of these terms over a segment, with q0 = 1 - p0. Each
+# is summed as it is, and weighted by the given power of the order value.
+_TERMS = {"one": ("1", 1), "p": ("p0", 1), "q": ("q0", 1), "pq": ("p0 * q0", 2), "qq": ("q0 * q0", 2)}
+
+
 def _segment_sums(audience: DataFrame, campaign: Campaign) -> DataFrame:
-    """Per fraction, the few sums over its customers from which every policy figure follows.
+    """Per fraction: each of ``_TERMS`` summed as ``<name>`` and, weighted, as ``a_<name>``.
 
-    Segments are nested, so each customer is added once, to the smallest segment that holds them,
-    and only those partial sums are repeated for the larger ones. ``q0`` is ``1 - p0``.
+    Segments are nested, so each customer is added once, to the band between two segment ends, and
+    only the bands are repeated for the segments that hold them.
     """
     ranked, size = with_row_number(audience, _likeliest_first(), "priority")
     segments = _segments(campaign, size)
-    ends = [segment["n_target"] for segment in segments]
-    smallest_end = F.expr(f"CASE {' '.join(f'WHEN priority <= {n} THEN {n}' for n in ends)} END")
-    p0, q0, aov = F.col("p0"), 1 - F.col("p0"), F.col("aov")
-    # Each term with the power of the order value that it is weighted by.
-    terms = {"one": (F.lit(1.0), 1), "p": (p0, 1), "q": (q0, 1), "pq": (p0 * q0, 2), "qq": (q0 * q0, 2)}
+    ends = sorted({segment["n_target"] for segment in segments})
+    splits = [-math.inf, *(end + 0.5 for end in ends), math.inf]
+    banded = Bucketizer(splits=splits, inputCol="priority", outputCol="band").transform(ranked)
+
+    per_band = ["bool_and(p0 IS NOT NULL) AS scored", "bool_and(aov = 0) AS valueless"]
+    per_segment = []
+    for name, (term, power) in _TERMS.items():
+        per_band += [f"sum({term}) AS {name}", f"sum({term} * pow(aov, {power})) AS a_{name}"]
+        known = "true" if name == "one" else "bool_and(scored)"
+        weighted = f"if(bool_and(valueless), sum({name}) * {FALLBACK_AOV**power}D, sum(a_{name}))"
+        per_segment += [f"if({known}, sum({name}), NULL) AS {name}"]
+        per_segment += [f"if({known}, {weighted}, NULL) AS a_{name}"]
     bands = (
-        ranked.where(F.col("priority") <= ends[-1])
-        .groupBy(smallest_end.alias("priority"))
-        .agg(
-            F.bool_and(p0.isNotNull()).alias("all_scored"),
-            F.bool_and(aov == 0).alias("valueless"),
-            *(F.sum(term).alias(name) for name, (term, _) in terms.items()),
-            *(F.sum(term * aov**power).alias(f"a_{name}") for name, (term, power) in terms.items()),
-        )
-    )
-
-    def weighted(name: str) -> Column:
-        with_fallback = F.sum(name) * FALLBACK_AOV ** terms[name][1]
-        return F.when(F.bool_and("valueless"), with_fallback).otherwise(F.sum(f"a_{name}"))
-
-    scored = F.bool_and("all_scored")
-    return (
-        _in_each_segment(bands, segments)
-        .groupBy("target_pct", "n_target")
-        .agg(
-            weighted("one").alias("a"),
-            *(F.when(scored, F.sum(name)).alias(name) for name in ("p", "q")),
-            *(F.when(scored, weighted(name)).alias(f"a_{name}") for name in ("p", "q", "pq", "qq")),
-        )
+        banded.where(F.col("priority") <= ends[-1])
+        .withColumn("q0", 1 - F.col("p0"))
+        .groupBy("band")
+        .agg(F.max("priority").alias("priority"), *map(F.expr, per_band))
     )
+    in_segments = _in_each_segment(bands, segments)
+    return in_segments.groupBy("target_pct", "n_target").agg(*map(F.expr, per_segment))
 
 
 def evaluate_policies(audience: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
@@ -165,26 +161,31 @@ def evaluate_policies(audience: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN
     summed once, so thousands of policies cost no more than one.
     """
     discounts = constant([float(discount) for discount in campaign.discounts], "array<double>")
-    policies = _segment_sums(audience, campaign).withColumn("discount", F.explode(discounts))
-    n, discount, p, q, a_p, a_q, a_pq, a_qq = map(
-        F.col, ("n_target", "discount", "p", "q", "a_p", "a_q", "a_pq", "a_qq")
-    )
-    won, reduced_margin = campaign.won_over(discount), campaign.margin - discount
-    # Customers who are won over bring the reduced margin; those who would return anyway cost.
-    gain = won * a_q * reduced_margin - a_p * discount
-    cost = (a_p + won * a_q) * discount
-    spread = F.sqrt(reduced_margin**2 * (1 - won) * (a_pq + won * a_qq) + campaign.margin**2 * a_pq)
-    return policies.select(
-        *POLICY,
-        (F.col("a") / n).alias("avg_aov"),
-        (p / n).alias("avg_p0"),
-        ((p + won * q) / n).alias("avg_p1"),
-        (won * q / n).alias("lift_abs"),
-        gain.alias("delta_profit_expectation"),
-        spread.alias("delta_profit_sd"),
-        (gain - Z_95 * spread).alias("delta_profit_ci_lo"),
-        (gain + Z_95 * spread).alias("delta_profit_ci_hi"),
-        F.when(cost > 0, gain / cost).alias("treat_roi"),
+    economics = {"won": campaign.won_over(F.col("discount")), "margin": F.lit(campaign.margin)}
+    return (
+        _segment_sums(audience, campaign)
+        .withColumn("discount", F.explode(discounts))
+        .withColumns(economics)
+        .selectExpr(
+            "*",
+            # Those won over bring the reduced margin; those who would return anyway only cost.
+            "won * a_q * (margin - discount) - a_p * discount AS gain",
+            "(a_p + won * a_q) * discount AS cost",
+            "pow(margin - discount, 2) * (1 - won) * (a_pq + won * a_qq) AS treated_variance",
+        )
+        .withColumn("spread", F.expr("sqrt(treated_variance + pow(margin, 2) * a_pq)"))
+        .selectExpr(
+            *POLICY,
+            "a_one / n_target AS avg_aov",
+            "p / n_target AS avg_p0",
+            "(p + won * q) / n_target AS avg_p1",
+            "won * q / n_target AS lift_abs",
+            "gain AS delta_profit_expectation",
+            "spread AS delta_profit_sd",
+            f"gain - {Z_95} * spread AS delta_profit_ci_lo",
+            f"gain + {Z_95} * spread AS delta_profit_ci_hi",
+            "if(cost > 0, gain / cost, NULL) AS treat_roi",
+        )
     )
 
 

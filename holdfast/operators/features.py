@@ -4,14 +4,14 @@ Every order row is first turned into tallies that can simply be added up. One gr
 yields all features of a customer at once, and the averages are ratios of two summed tallies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from holdfast.functions.arithmetic import constant, flag, or_zero, rounded_ratio
+from holdfast.functions import millionths
+from holdfast.functions.arithmetic import constant, flag, rounded_ratio_sql
 from holdfast.functions.orders import (
     CHURN_DAYS,
     SECONDS_PER_DAY,
@@ -21,7 +21,6 @@ from holdfast.functions.orders import (
 )
 from holdfast.operators import rfm
 from holdfast.operators.quantiles import exact_cut_points_by_group
-from holdfast.schemas import AMOUNT
 from holdfast.sources.scratch import materialize
 
 # The model's inputs, in the order in which tables hold them.
@@ -53,72 +52,75 @@ PAYMENT_SHARES = {
     "pay_share_voucher": "voucher",
 }
 
-# Each average as the two tallies that it divides.
+# The features that are the share of a customer's order rows which meet a condition.
+_SHARES = {
+    **{name: f"lower(main_payment_type) = '{kind}'" for name, kind in PAYMENT_SHARES.items()},
+    "heavy_bulky_share": "any_heavy_bulky",
+    "ontime_rate": "ontime_flag = 1",
+}
+# What one order row adds to its customer's totals. Spend, points and shares are in millionths.
+_TALLIES = {
+    "order_rows": "1",
+    "spend": millionths.from_amount("coalesce(gmv, 0)"),
+    "delivery_seconds": "delivery_seconds",
+    "deliveries": "int(delivery_seconds IS NOT NULL)",
+    "review_points": millionths.from_amount("review_score"),
+    "reviews": "int(review_score IS NOT NULL)",
+    **{f"{name}_part": f"if({condition}, 1000000, 0)" for name, condition in _SHARES.items()},
+}
+
+
+def _sum(tally: str) -> str:
+    """The tally summed over the rows that are ``counted``."""
+    return f"sum(if(counted, {tally}, NULL))"
+
+
 _AVERAGES = {
-    "avg_order_value": ("spend", "order_rows"),
-    "avg_delivery_days": ("delivery_seconds", "delivery_day_seconds"),
-    "avg_review_score": ("review_points", "reviews"),
-    **{share: (f"paid_by_{kind}", "order_rows") for share, kind in PAYMENT_SHARES.items()},
-    "heavy_bulky_share": ("heavy_rows", "order_rows"),
-    "ontime_rate": ("ontime_rows", "order_rows"),
+    "avg_order_value": millionths.mean(_sum("spend"), _sum("order_rows")),
+    "avg_delivery_days": rounded_ratio_sql(
+        _sum("delivery_seconds"), f"{_sum('deliveries')} * {SECONDS_PER_DAY}"
+    ),
+    "avg_review_score": millionths.mean(_sum("review_points"), _sum("reviews")),
+    **{name: millionths.mean(_sum(f"{name}_part"), _sum("order_rows")) for name in _SHARES},
 }
-_TALLIES = tuple(dict.fromkeys(tally for pair in _AVERAGES.values() for tally in pair))
+_DISTINCT_ORDERS = "count(DISTINCT if(counted, order_id, NULL))"
 
 
 def _tally(orders: DataFrame) -> DataFrame:
-    """What each order row adds to its customer's totals, with its ``day`` and ``order_id``."""
-    seconds = delivery_seconds()
-    payment_type = F.lower("main_payment_type")
-    return orders.where("cust_uid IS NOT NULL").select(
-        "cust_uid",
-        "order_id",
-        purchase_day().alias("day"),
-        F.lit(1).alias("order_rows"),
-        or_zero("gmv").alias("spend"),
-        seconds.alias("delivery_seconds"),
-        F.when(seconds.isNotNull(), SECONDS_PER_DAY).alias("delivery_day_seconds"),
-        F.col("review_score").alias("review_points"),
-        flag(F.isnotnull("review_score")).alias("reviews"),
-        *(flag(payment_type == kind).alias(f"paid_by_{kind}") for kind in PAYMENT_SHARES.values()),
-        flag(F.col("any_heavy_bulky")).alias("heavy_rows"),
-        F.col("ontime_flag").alias("ontime_rows"),
+    """The tallies of each order row that has a customer, with its ``day`` and ``order_id``."""
+    return (
+        orders.where("cust_uid IS NOT NULL")
+        .withColumns({"day": purchase_day(), "delivery_seconds": delivery_seconds()})
+        .selectExpr("cust_uid", "order_id", "day", *(f"{v} AS {k}" for k, v in _TALLIES.items()))
     )
 
 
-def _trailing_counts(days: Sequence[int]) -> list[Column]:
+def _trailing_counts(days: Sequence[int]) -> list[str]:
     """Aggregates: counted rows that are less than N days older than ``as_of``."""
-    recent = "int(sum(if(counted AND datediff(as_of, day) < {0:d}, order_rows, 0))) AS orders_{0:d}d"
-    return [F.expr(recent.format(length)) for length in days]
+    recent = "if(datediff(as_of, day) < {:d}, order_rows, 0)"
+    return [f"int({_sum(recent.format(length))}) AS orders_{length}d" for length in days]
 
 
-def _counted_sum(tally: str) -> Column:
-    return F.expr(f"sum(if(counted, {tally}, NULL))")
+def _averages(names: Iterable[str]) -> list[str]:
+    return [f"{_AVERAGES[name]} AS {name}" for name in names]
 
 
-def _averages(names: Sequence[str]) -> list[Column]:
-    return [rounded_ratio(*map(_counted_sum, _AVERAGES[name])).alias(name) for name in names]
-
-
-def _unscored_features(frequency: Column) -> list[Column]:
+def _unscored_features(frequency: str) -> list[str]:
     """Aggregates: every feature but r, f and m, from the ``counted`` tallies, as of ``as_of``."""
     return [
-        F.expr("min(if(counted, datediff(as_of, day), NULL)) AS recency_days"),
-        frequency.cast("int").alias("frequency"),
-        _counted_sum("spend").cast(AMOUNT).alias("monetary"),
+        "min(if(counted, datediff(as_of, day), NULL)) AS recency_days",
+        f"int({frequency}) AS frequency",
+        f"{millionths.to_amount(_sum('spend'))} AS monetary",
         *_trailing_counts(TRAILING_DAYS),
-        *_averages(list(_AVERAGES)),
+        *_averages(_AVERAGES),
     ]
 
 
-def _distinct_orders() -> Column:
-    return F.expr("count(DISTINCT if(counted, order_id, NULL))")
-
-
 def _over_all_orders(
-    orders: DataFrame, aggregates: Sequence[Column], as_of: date | None = None
+    orders: DataFrame, aggregates: Sequence[str], as_of: date | None = None
 ) -> DataFrame:
     everything = {"counted": F.lit(True), "as_of": F.lit(as_of).cast("date")}
-    return _tally(orders).withColumns(everything).groupBy("cust_uid").agg(*aggregates)
+    return _tally(orders).withColumns(everything).groupBy("cust_uid").agg(*map(F.expr, aggregates))
 
 
 def trailing_order_counts(
@@ -145,7 +147,7 @@ def avg_review_score(orders: DataFrame) -> DataFrame:
 
 def payment_mix(orders: DataFrame) -> DataFrame:
     """Per customer, the shares of all their orders paid by card, boleto and voucher."""
-    return _over_all_orders(orders, _averages(list(PAYMENT_SHARES)))
+    return _over_all_orders(orders, _averages(PAYMENT_SHARES))
 
 
 def heavy_bulky_share(orders: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def churn_features(
     customers as they were on an earlier day, use ``churn_snapshot``.
     """
     as_of = rfm.reference_date(orders, ref_date)
-    unscored = _over_all_orders(orders, _unscored_features(_distinct_orders()), as_of)
+    unscored = _over_all_orders(orders, _unscored_features(_DISTINCT_ORDERS), as_of)
     return scorer(materialize(unscored)).select("cust_uid", *FEATURES)
 
 
@@ -211,19 +213,19 @@ def unscored_snapshots(
     tallies = _tally(orders).where("day IS NOT NULL")
     if len(dates) == 1:
         dated = tallies.withColumn("as_of", F.lit(dates[0]).cast("date"))
-        frequency = _distinct_orders()
+        frequency = _DISTINCT_ORDERS
     else:
         periods = _roll_up_to_periods(tallies, dates, horizon_days)
         dated = periods.withColumn("as_of", F.explode(constant(list(dates), "array<date>")))
-        frequency = or_zero(_counted_sum("first_seen_orders"))
+        frequency = _sum("coalesce(first_seen_orders, 0)")
     return (
         dated.where(F.datediff("day", "as_of") <= horizon_days)
         .withColumn("counted", F.expr("day <= as_of"))
         .groupBy("cust_uid", F.col("as_of").alias("snapshot_date"))
         .agg(
-            flag(F.bool_and("counted")).alias(LABEL),
-            F.expr("sum(if(counted, 0, spend))").cast(AMOUNT).alias("future_gmv"),
-            *_unscored_features(frequency),
+            F.expr(f"int(bool_and(counted)) AS {LABEL}"),
+            F.expr(f"{millionths.to_amount('sum(if(counted, 0, spend))')} AS future_gmv"),
+            *map(F.expr, _unscored_features(frequency)),
         )
         .where("recency_days IS NOT NULL")
     )
@@ -266,13 +268,18 @@ def snapshots(
     unscored = materialize(unscored_snapshots(orders, dates, horizon_days))
     ranked = {name: standing for name, standing in rfm.standings().items() if name != "f"}
     date_number = F.array_position(constant(dates, "array<date>"), F.col("snapshot_date"))
-    date_index = date_number.cast("int") - 1
-    cuts = exact_cut_points_by_group(unscored, ranked, rfm.SCORE_LEVELS, date_index, len(dates))
+    indexed = unscored.withColumn("date_index", date_number.cast("int") - 1)
+    cuts = exact_cut_points_by_group(indexed, ranked, rfm.SCORE_LEVELS, "date_index", len(dates))
+
+    def cut_of_date(name: str, k: int) -> str:
+        each_date = (f"{of_date[k]:f}" if of_date else "NULL" for of_date in cuts[name])
+        return f"get(array({', '.join(each_date)}), date_index)"
+
     scores = {"f": rfm.frequency_rule_score(F.col("frequency"))}
     for name, standing in ranked.items():
-        cuts_of_date = constant(cuts[name], ArrayType(ArrayType(AMOUNT)))[date_index]
-        scores[name] = rfm.quintile_score(standing, cuts_of_date)
-    scored = unscored.withColumns(scores)
+        own_cuts = [cut_of_date(name, k) for k in range(rfm.SCORE_LEVELS)]
+        scores[name] = F.expr(rfm.quintile_score(standing, own_cuts))
+    scored = indexed.withColumns(scores)
     return scored.select("cust_uid", "snapshot_date", LABEL, *FEATURES, "future_gmv")
 
 

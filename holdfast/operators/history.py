@@ -1,59 +1,88 @@
 """What a customer had bought before each of their orders."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import or_zero, total
-from holdfast.functions.orders import TRAILING_DAYS, is_customer_purchase, purchase_day
+from holdfast.functions.arithmetic import or_zero
+from holdfast.functions.orders import SECONDS_PER_DAY, TRAILING_DAYS, is_customer_purchase
 from holdfast.schemas import TOTAL
+from holdfast.sources.scratch import materialize
+
+# A customer with more order rows than this is not given to a single task.
+MAX_ROWS_PER_WINDOW = 50_000
 
-_SLOT = ["cust_uid", "day", "minute"]
+_MICROS_PER_MINUTE = 60 * 10**6
+_COUNTS = ("prior_orders", *(f"orders_{days}d" for days in TRAILING_DAYS))
+_FEATURES = (_COUNTS[0], "prior_gmv", *_COUNTS[1:], "recency_days")
 
 
-def purchase_history_features(orders: DataFrame) -> DataFrame:
+def purchase_history_features(
+    orders: DataFrame, max_rows_per_window: int = MAX_ROWS_PER_WINDOW
+) -> DataFrame:
     """For every dated order row of a customer: totals over their strictly earlier rows.
 
-    One window per customer would put all of a reseller's orders in one task. The history is split
-    instead into whole earlier minutes, summed from one row per minute, and the earlier instants
-    of the same minute. Both windows are bounded by the clock, not by the number of orders.
+    Ordinary customers take one shuffle and one window. The few with too many rows for that, such
+    as resellers, are split by the minute.
     """
-    purchases = orders.where(is_customer_purchase())
-    instants = (
-        purchases.groupBy("cust_uid", "order_ts")
-        .agg(F.count("*").alias("orders"), total("gmv").alias("gmv"))
-        .withColumn("day", purchase_day())
-        .withColumn("minute", F.hour("order_ts") * 60 + F.minute("order_ts"))
-        .repartition(*_SLOT)
-    )
-    earlier = Window.partitionBy(*_SLOT).orderBy("order_ts").rowsBetween(Window.unboundedPreceding, -1)
-    same_minute = or_zero(F.sum("orders").over(earlier))
-    counts = [f"orders_{days}d" for days in TRAILING_DAYS]
-    history = instants.join(_before_each_minute(instants), _SLOT).select(
+    purchases = orders.where(is_customer_purchase()).selectExpr(
+        "order_id",
         "cust_uid",
         "order_ts",
-        (F.col("prior_orders") + same_minute).alias("prior_orders"),
-        (F.col("prior_gmv") + or_zero(F.sum("gmv").over(earlier))).cast(TOTAL).alias("prior_gmv"),
-        *((F.col(count) + same_minute).alias(count) for count in counts),
-        F.when(same_minute > 0, 0).otherwise(F.col("recency_days")).alias("recency_days"),
+        "(order_ts - TIMESTAMP_NTZ'0001-01-01') div INTERVAL 1 MICROSECOND AS instant",
+        "1 AS orders",
+        "gmv",
     )
-    rows = purchases.select("order_id", "cust_uid", "order_ts")
-    return rows.join(history, ["cust_uid", "order_ts"]).select("order_id", *history.columns)
+    sizes = purchases.groupBy("cust_uid").count()
+    large = materialize(sizes.where(F.col("count") > max_rows_per_window).select("cust_uid"))
+    columns = ("order_id", "cust_uid", "order_ts", *_FEATURES)
+    if large.isEmpty():
+        return _with_history(purchases, ["cust_uid"]).select(*columns)
+    ordinary = _with_history(purchases.join(large, "cust_uid", "left_anti"), ["cust_uid"])
+    split = _with_history_by_minute(purchases.join(large, "cust_uid", "left_semi"))
+    return ordinary.select(*columns).union(split.select(*columns))
 
 
-def _before_each_minute(instants: DataFrame) -> DataFrame:
-    minutes = instants.groupBy(*_SLOT).agg(F.sum("orders").alias("orders"), total("gmv").alias("gmv"))
-    customer = Window.partitionBy("cust_uid")
-    earlier = customer.orderBy("day", "minute").rowsBetween(Window.unboundedPreceding, -1)
+def _with_history(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the features, from the ``orders`` and ``gmv`` of the group's earlier instants."""
+    together = Window.partitionBy(*group)
+    earlier = together.orderBy("instant").rangeBetween(Window.unboundedPreceding, -1)
     prior_orders = or_zero(F.sum("orders").over(earlier))
 
-    def within(days: int):
-        too_old = customer.orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -days)
+    def within(days: int) -> Column:
+        too_old = together.orderBy("day").rangeBetween(Window.unboundedPreceding, -days)
         return (prior_orders - or_zero(F.sum("orders").over(too_old))).alias(f"orders_{days}d")
 
-    return minutes.select(
-        *_SLOT,
+    return rows.withColumn("day", F.expr(f"int(instant div {SECONDS_PER_DAY * 10**6})")).select(
+        "*",
         prior_orders.alias("prior_orders"),
-        or_zero(F.sum("gmv").over(earlier)).alias("prior_gmv"),
+        or_zero(F.sum("gmv").over(earlier)).cast(TOTAL).alias("prior_gmv"),
         *map(within, TRAILING_DAYS),
-        F.datediff("day", F.max("day").over(earlier)).alias("recency_days"),
+        (F.col("day") - F.max("day").over(earlier)).alias("recency_days"),
+    )
+
+
+def _with_history_by_minute(purchases: DataFrame) -> DataFrame:
+    """The same features as the sum of two parts: earlier minutes, and the row's own minute.
+
+    One window holds a row per minute and the other a row per instant of one minute, so both are
+    bounded by the clock, not by the number of orders.
+    """
+    totals = (F.sum("orders").alias("orders"), F.sum("gmv").alias("gmv"))
+    minute = F.expr(f"instant - instant % {_MICROS_PER_MINUTE}")
+    instants = materialize(purchases.groupBy("cust_uid", "instant").agg(*totals))
+    minutes = instants.groupBy("cust_uid", minute.alias("instant")).agg(*totals)
+    before = _with_history(minutes, ["cust_uid"]).selectExpr(
+        "cust_uid", "instant AS minute", *(f"{name} AS before_{name}" for name in _FEATURES)
+    )
+    slot = ["cust_uid", "minute"]
+    placed = instants.withColumn("minute", minute).join(before, slot)
+    history = _with_history(placed, slot).selectExpr(
+        "cust_uid",
+        "instant",
+        *(f"before_{name} + prior_orders AS {name}" for name in _COUNTS),
+        f"CAST(before_prior_gmv + prior_gmv AS {TOTAL.simpleString()}) AS prior_gmv",
+        "coalesce(recency_days, before_recency_days) AS recency_days",
     )
+    return purchases.join(history, ["cust_uid", "instant"])

@@ -150,17 +150,16 @@ def order_reconciliation(
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, from one scan: nulls, blanks, longest text and estimated distinct values."""
 
-    def profile(name: str) -> Column:
-        value, is_text = rows[name], rows.schema[name].dataType == TEXT
-        blanks = F.count_if(F.trim(value) == "") if is_text else F.lit(None)
-        longest = F.max(F.length(value)) if is_text else F.lit(None)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            blanks.cast("bigint").alias("blank_count"),
-            longest.cast("int").alias("max_length"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_values"),
-        )
-
-    return rows.agg(F.array(*map(profile, rows.columns)).alias("all")).select(F.inline("all"))
+    def profile(name: str) -> str:
+        value, is_text = f"`{name}`", rows.schema[name].dataType == TEXT
+        blanks = f"count_if(trim({value}) = '')" if is_text else "NULL"
+        longest = f"max(length({value}))" if is_text else "NULL"
+        return f"""struct(
+            count(*) AS row_count,
+            count(*) - count({value}) AS null_count,
+            bigint({blanks}) AS blank_count,
+            int({longest}) AS max_length,
+            hll_sketch_estimate({distinct_sketch(value)}) AS distinct_values) AS {value}"""
+
+    profiles = rows.selectExpr(*map(profile, rows.columns))
+    return profiles.unpivot([], None, "column_name", "profile").select("column_name", "profile.*")

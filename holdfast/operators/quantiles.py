@@ -9,11 +9,10 @@ are usual, and five are enough for any ``decimal(18,6)`` values.
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import constant, whole_quotient
-from holdfast.schemas import AMOUNT
+from holdfast.functions.arithmetic import constant
 
 # The first pass knows no bounds, so its bins grow with the values: at most about 58,000 of them.
 _BINS_PER_LOG_UNIT = 1024
@@ -24,24 +23,24 @@ CutPoints = list[Decimal]
 
 
 def exact_cut_points(
-    rows: DataFrame, measures: Mapping[str, Column], parts: int
+    rows: DataFrame, measures: Mapping[str, str], parts: int
 ) -> dict[str, CutPoints]:
     """For each measure, its values at ascending positions ``ceil(k * n / parts)``, k = 1..parts.
 
-    Nulls are skipped, and a measure without values has no cut points. The rows are scanned once
-    per pass, so they should come from a stored table.
+    Measures are SQL expressions. Nulls are skipped, and a measure without values has no cut
+    points. The rows are scanned once per pass, so they should come from a stored table.
     """
-    found = exact_cut_points_by_group(rows, measures, parts, F.lit(0), groups=1)
+    found = exact_cut_points_by_group(rows, measures, parts, group="0", groups=1)
     return {name: by_group[0] for name, by_group in found.items()}
 
 
 def exact_cut_points_by_group(
-    rows: DataFrame, measures: Mapping[str, Column], parts: int, group: Column, groups: int
+    rows: DataFrame, measures: Mapping[str, str], parts: int, group: str, groups: int
 ) -> dict[str, list[CutPoints]]:
     """``exact_cut_points`` for a few groups at once, which ``group`` numbers from 0."""
-    stacked = F.posexplode(F.array(*(measure.cast(AMOUNT) for measure in measures.values())))
+    amounts = ", ".join(f"CAST({measure} AS decimal(18,6))" for measure in measures.values())
     values = (
-        rows.select(group.alias("grp"), stacked.alias("measure", "value"))
+        rows.selectExpr(f"{group} AS grp", f"posexplode(array({amounts})) AS (measure, value)")
         .where("value IS NOT NULL")
         .selectExpr(f"measure * {groups} + grp AS series", "value")
     )
@@ -61,15 +60,13 @@ def exact_cut_points_by_group(
 
 
 def _first_pass(values: DataFrame, parts: int) -> list[Row]:
-    size = F.col("value").cast("double")
-    log_bin = F.floor(F.signum(size) * F.log1p(F.abs(size)) * _BINS_PER_LOG_UNIT)
-    bins = (
-        _histogram(values, ["series"], log_bin)
-        .withColumn("n", F.sum("size").over(Window.partitionBy("series")))
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(parts))))
+    log_bin = f"floor(signum(value) * log1p(abs(double(value))) * {_BINS_PER_LOG_UNIT})"
+    bins = _histogram(values, ["series"], log_bin).selectExpr(
+        "*", "sum(size) OVER (PARTITION BY series) AS n"
     )
-    position = whole_quotient(F.col("cut") * F.col("n") + (parts - 1), parts)
-    return _bins_holding_position(bins.withColumn("position", position))
+    cuts = bins.selectExpr("*", f"explode(sequence(1, {parts})) AS cut")
+    position = f"(cut * n + {parts - 1}) div {parts} AS position"
+    return _bins_holding_position(cuts.selectExpr("*", position))
 
 
 def _narrow(values: DataFrame, searches: list[Row], series_count: int) -> list[Row]:
@@ -78,16 +75,16 @@ def _narrow(values: DataFrame, searches: list[Row], series_count: int) -> list[R
         by_series[search.series].append(search.asDict())
     candidates = values.select("*", F.inline(constant(by_series, _SEARCHES)[F.col("series")]))
     candidates = candidates.where("value >= low AND value <= high")
-    linear_bin = F.expr(f"floor(double(value - low) / double(high - low) * {_BINS_PER_SPLIT})")
+    linear_bin = f"floor(double(value - low) / double(high - low) * {_BINS_PER_SPLIT})"
     return _bins_holding_position(_histogram(candidates, ["series", "cut", "position"], linear_bin))
 
 
-def _histogram(values: DataFrame, keys: list[str], bin_number: Column) -> DataFrame:
-    return (
-        values.groupBy(*keys, bin_number.alias("bin"))
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .withColumn("through", F.sum("size").over(Window.partitionBy(*keys).orderBy("bin")))
-    )
+def _histogram(values: DataFrame, keys: list[str], bin_number: str) -> DataFrame:
+    """Each occupied bin's size and bounds, and the count ``through`` its end."""
+    summary = ("count(*) AS size", "min(value) AS low", "max(value) AS high")
+    through = f"sum(size) OVER (PARTITION BY {', '.join(keys)} ORDER BY bin) AS through"
+    bins = values.groupBy(*keys, F.expr(f"{bin_number} AS bin")).agg(*map(F.expr, summary))
+    return bins.selectExpr("*", through)
 
 
 def _bins_holding_position(bins: DataFrame) -> list[Row]:

@@ -57,23 +57,35 @@ def revenue_by_all_dimensions(orders: DataFrame) -> DataFrame:
 
     ``level`` adds 4, 2 and 1 where month, state and payment type are totalled over, which tells
     those nulls from real ones.
+
+    ``cube`` with a distinct count would shuffle every order eight times. Here a customer's cells
+    are brought together once, and repeated for the eight levels where they lie.
     """
-    facts = orders.select(
-        purchase_month().alias("month"),
-        F.col("cust_state").alias("state"),
-        F.lower("main_payment_type").alias("payment_type"),
-        "cust_uid",
-        "gmv",
-    )
+    dimensions = {
+        "month": purchase_month(),
+        "state": F.col("cust_state"),
+        "payment_type": F.lower("main_payment_type"),
+    }
+    facts = orders.withColumns(dimensions)
+    totalled_over = {
+        name: F.expr(f"if(level & {bit} = 0, {name}, NULL)") for name, bit in zip(dimensions, (4, 2, 1))
+    }
+
+    def at_every_level(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("level", F.expr("explode(sequence(0, 7))")).withColumns(totalled_over)
+
+    cells = facts.groupBy(*dimensions).agg(F.count("*").alias("orders"), F.sum("gmv").alias("gmv"))
+    visits = facts.where("cust_uid IS NOT NULL").select("cust_uid", *dimensions).distinct()
+    customers = at_every_level(visits.repartition("cust_uid")).distinct()
     return (
-        facts.cube("month", "state", "payment_type")
+        at_every_level(cells)
+        .unionByName(customers, allowMissingColumns=True)
+        .groupBy("level", *dimensions)
         .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.count("*").alias("orders"),
-            F.count_distinct("cust_uid").alias("customers"),
+            F.sum("orders").alias("orders"),
+            F.count("cust_uid").alias("customers"),
             total("gmv").alias("gmv"),
         )
-        .select("level", "month", "state", "payment_type", "orders", "customers", "gmv")
     )
 
 
@@ -85,7 +97,7 @@ def approx_distinct_customers(orders: DataFrame) -> DataFrame:
     monthly = (
         orders.where(is_customer_purchase())
         .groupBy(known_state().alias("state"), purchase_month().alias("month"))
-        .agg(F.count("*").alias("orders"), distinct_sketch(F.col("cust_uid")).alias("buyers"))
+        .agg(F.count("*").alias("orders"), F.expr(distinct_sketch("cust_uid")).alias("buyers"))
     )
     to_date = Window.partitionBy("state").orderBy(month_number("month"))
     merged = F.hll_union_agg("buyers")

@@ -7,14 +7,14 @@ scan their input more than once, so hand them a stored table.
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from holdfast.functions.arithmetic import constant, flag, total
+from holdfast.functions.arithmetic import flag, total
 from holdfast.functions.orders import purchase_day
-from holdfast.operators.quantiles import CutPoints, exact_cut_points
+from holdfast.operators.quantiles import exact_cut_points
 from holdfast.operators.ranking import tile_ends, with_row_number
 from holdfast.schemas import AMOUNT
 
@@ -64,21 +64,19 @@ def rfm(orders: DataFrame, ref_date: date | str | None = None) -> DataFrame:
     return rfm_from_totals(purchase_totals(orders), reference_date(orders, ref_date))
 
 
-def standings(prefix: str = "") -> dict[str, Column]:
-    """What each of r, f and m ranks, turned so that smaller is better."""
+def standings(prefix: str = "") -> dict[str, str]:
+    """SQL for what each of r, f and m ranks, turned so that smaller is better."""
     return {
-        "r": F.coalesce(f"{prefix}recency_days", F.lit(_NEVER_DAYS)),
-        "f": -F.col(f"{prefix}frequency"),
-        "m": -F.col(f"{prefix}monetary"),
+        "r": f"coalesce({prefix}recency_days, {_NEVER_DAYS})",
+        "f": f"-{prefix}frequency",
+        "m": f"-{prefix}monetary",
     }
 
 
-def quintile_score(standing: Column, cuts: Column | CutPoints, lowest: int = 1) -> Column:
-    """5, less one for each quintile cut point that the standing reaches, down to ``lowest``."""
-    if not isinstance(cuts, Column):
-        cuts = constant(cuts, ArrayType(AMOUNT))
-    reached = sum(flag(standing >= F.get(cuts, k)) for k in range(SCORE_LEVELS - lowest))
-    return SCORE_LEVELS - reached
+def quintile_score(standing: str, cuts: Sequence[Decimal | str], lowest: int = 1) -> str:
+    """SQL for 5, less one for each cut point that the standing reaches, down to ``lowest``."""
+    reached = (f"int({standing} >= {cut})" for cut in cuts[: SCORE_LEVELS - lowest])
+    return f"({' - '.join([str(SCORE_LEVELS), *reached])})"
 
 
 def _with_scores(customers: DataFrame, scores: dict[str, Column]) -> DataFrame:
@@ -88,7 +86,7 @@ def _with_scores(customers: DataFrame, scores: dict[str, Column]) -> DataFrame:
 def _score_ties_together(customers: DataFrame, lowest: int) -> DataFrame:
     ranked = standings()
     cuts = exact_cut_points(customers, ranked, SCORE_LEVELS)
-    scores = {name: quintile_score(ranked[name], cuts[name], lowest) for name in ranked}
+    scores = {name: F.expr(quintile_score(ranked[name], cuts[name], lowest)) for name in ranked}
     return _with_scores(customers, scores)
 
 
@@ -108,7 +106,7 @@ def rfm_score_unclamped(customers: DataFrame) -> DataFrame:
 def rfm_score_equal_groups(customers: DataFrame) -> DataFrame:
     """Add r, f and m as five equally sized groups, 1 being best; ``cust_uid`` splits ties."""
     places = {
-        name: F.struct(standing.cast(AMOUNT).alias("standing"), "cust_uid")
+        name: F.struct(F.expr(standing).cast(AMOUNT).alias("standing"), "cust_uid")
         for name, standing in standings().items()
     }
     last_places = _last_places_of_groups(customers, list(places.values()))
@@ -135,11 +133,11 @@ def _last_places_of_groups(customers: DataFrame, places: Sequence[Column]) -> li
 
 def approx_rfm_score(customers: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """``rfm_score`` from one sketching pass; boundaries may be off by ``n / accuracy`` places."""
-    ranked = standings()
+    ranked = {name: f"double({standing})" for name, standing in standings().items()}
     shares = [k / SCORE_LEVELS for k in range(1, SCORE_LEVELS)]
-    sketches = (F.percentile_approx(s.cast("double"), shares, accuracy) for s in ranked.values())
+    sketches = (F.percentile_approx(F.expr(s), shares, accuracy) for s in ranked.values())
     scores = {
-        name: quintile_score(standing.cast("double"), constant(cuts or [], "array<double>"))
+        name: F.expr(quintile_score(standing, [f"{cut!r}D" for cut in cuts or []]))
         for (name, standing), cuts in zip(ranked.items(), customers.agg(*sketches).first())
     }
     return _with_scores(customers, scores)

@@ -35,17 +35,17 @@ def rfm_segment_summary(scored: DataFrame) -> DataFrame:
 
 def rfm_migration(orders: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     """Customers by their total RFM score ``days`` ago and today; null where they are new."""
-    customers = materialize(_rfm_now_and_earlier(orders, days))
-    was_customer = F.isnotnull("earlier_recency_days")
+    customers = materialize(_rfm_now_and_earlier(orders, days).drop("cust_uid"))
+    if_customer_then = "if(earlier_recency_days IS NULL, NULL, {})".format
     standings = {f"to_{name}": standing for name, standing in rfm.standings().items()}
     for name, standing in rfm.standings("earlier_").items():
-        standings[f"from_{name}"] = F.when(was_customer, standing)
+        standings[f"from_{name}"] = if_customer_then(standing)
     cuts = exact_cut_points(customers, standings, rfm.SCORE_LEVELS)
-    scores = {name: rfm.quintile_score(standings[name], cuts[name]) for name in standings}
+    scores = {name: F.expr(rfm.quintile_score(standings[name], cuts[name])) for name in standings}
     moves = (
         customers.withColumns(scores)
         .groupBy(
-            F.when(was_customer, F.expr("from_r + from_f + from_m")).alias("from_score"),
+            F.expr(if_customer_then("from_r + from_f + from_m")).alias("from_score"),
             F.expr("to_r + to_f + to_m").alias("to_score"),
         )
         .agg(
@@ -79,4 +79,4 @@ def _rfm_now_and_earlier(orders: DataFrame, days: int) -> DataFrame:
         F.min("earlier_age").alias("earlier_recency_days"),
         F.count(F.when(F.isnotnull("earlier_age"), F.col("order_id"))).alias("earlier_frequency"),
         total("earlier_gmv", AMOUNT).alias("earlier_monetary"),
-    ).drop("cust_uid")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.arithmetic import fraction, or_zero, rounded_ratio, total
 from holdfast.functions.orders import item_revenue, known_state, purchase_month
 from holdfast.operators.ranking import with_grand_totals, with_running_totals
+from holdfast.operators.reach import seller_reach
 from holdfast.schemas import AMOUNT, RATE
 from holdfast.sources.scratch import materialize
 
@@ -130,7 +131,7 @@ def seller_scorecard(items: DataFrame, orders: DataFrame) -> DataFrame:
         )
     )
     buyers = orders.where("cust_uid IS NOT NULL").select("order_id", "cust_uid").distinct()
-    reach = _seller_reach(seller_orders.select("order_id", "seller_id"), buyers)
+    reach = seller_reach(seller_orders.select("order_id", "seller_id"), buyers, outcomes)
     return service.join(reach, "seller_id", "left").select(
         "seller_id",
         "orders",
@@ -142,19 +143,6 @@ def seller_scorecard(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _seller_reach(seller_orders: DataFrame, buyers: DataFrame) -> DataFrame:
-    return (
-        seller_orders.join(buyers, "order_id")
-        .groupBy("seller_id", "cust_uid")
-        .count()
-        .groupBy("seller_id")
-        .agg(
-            F.count("*").alias("customers"),
-            F.count_if(F.col("count") > 1).alias("repeat_customers"),
-        )
-    )
-
-
 def state_seller_concentration(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per month and state: how far revenue rests on few sellers. Only those who earned count.
 

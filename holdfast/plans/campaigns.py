@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast import schemas
 from holdfast.operators import campaigns, features
 from holdfast.operators.campaigns import DEFAULT_CAMPAIGN, FINE_GRID, POLICY, Campaign
-from holdfast.plans.inputs import delivered_scores, staged_orders
+from holdfast.sources.staged import delivered_scores, staged_orders
 from holdfast.sources.csv_input import read_csv_columns
 from holdfast.sources.csv_output import export_csv, read_export
 from holdfast.sources.warehouse import Warehouse
@@ -55,14 +55,18 @@ def value_campaigns_from_csv(
     campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> DataFrame:
     """Value the policies from a CSV file of churn scores and an optional CSV of the snapshot."""
-    scores = read_csv_columns(spark, scores_path, schemas.SCORES)
-    snapshot = None
-    if snapshot_path:
-        snapshot = read_csv_columns(spark, snapshot_path, _ORDER_VALUES, optional=True)
-    audience = campaigns.campaign_audience(scores, snapshot)
+    audience = _audience_from_csv(spark, scores_path, snapshot_path)
     return publish_policies(Warehouse(spark, warehouse), audience, campaign)
 
 
+def _audience_from_csv(spark: SparkSession, scores_path: str, snapshot_path: str | None) -> DataFrame:
+    scores = read_csv_columns(spark, scores_path, schemas.SCORES)
+    if snapshot_path is None:
+        return campaigns.campaign_audience(scores)
+    snapshot = read_csv_columns(spark, snapshot_path, _ORDER_VALUES, optional=True)
+    return campaigns.campaign_audience(scores, snapshot)
+
+
 def campaign_without_snapshot(
     spark: SparkSession,
     source: str,
@@ -74,13 +78,8 @@ def campaign_without_snapshot(
     store = Warehouse(spark, warehouse)
     scores_path = store.output_path("handover", "churn_scores.csv")
     export_csv(delivered_scores(spark, source), scores_path)
-    return value_campaigns_from_csv(
-        spark,
-        scores_path,
-        snapshot_path=store.output_path("handover", "churn_snapshot.csv"),
-        warehouse=store.root,
-        campaign=campaign,
-    )
+    audience = _audience_from_csv(spark, scores_path, store.output_path("handover", "snapshot.csv"))
+    return publish_policies(store, audience, campaign)
 
 
 def campaign_target_lists(

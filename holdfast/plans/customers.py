@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.orders import CHURN_DAYS
 from holdfast.operators import features, history, identity, lifecycle, rfm, segments, value
-from holdfast.plans.inputs import delivered_scores, staged_orders
+from holdfast.sources.staged import delivered_scores, staged_orders
 from holdfast.sources.scratch import materialize
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.ml import metrics
 from holdfast.ml.churn_model import THRESHOLD
-from holdfast.plans.inputs import delivered_scores, staged_orders
+from holdfast.sources.staged import delivered_scores, staged_orders
 
 
 def _judged(spark: SparkSession, source: str, threshold: float = THRESHOLD) -> DataFrame:

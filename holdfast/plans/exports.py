@@ -11,7 +11,7 @@ from holdfast.functions.arithmetic import total
 from holdfast.operators import value
 from holdfast.operators.features import FEATURES, LABEL
 from holdfast.operators.quality import stack
-from holdfast.plans.inputs import delivered_scores
+from holdfast.sources.staged import delivered_scores
 from holdfast.plans.refresh import start_refresh
 from holdfast.sources.csv_output import export_csv, read_export
 from holdfast.sources.extracts import require_columns

@@ -9,7 +9,7 @@ from holdfast.functions.orders import CHURN_DAYS
 from holdfast.operators import features, revenue, sellers, value
 from holdfast.operators import rfm as scoring_rules
 from holdfast.operators.rfm import DEFAULT_SCORING, parse_date, scorer_named
-from holdfast.plans.inputs import staged_items, staged_orders
+from holdfast.sources.staged import staged_items, staged_orders
 from holdfast.plans.publishing import OrderProfile, publish_mart
 from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse

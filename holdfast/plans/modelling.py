@@ -10,7 +10,7 @@ from holdfast.ml.churn_model import ChurnModel
 from holdfast.ml.preparation import SEED, TEST_SHARE, Scaling
 from holdfast.operators import features, rfm
 from holdfast.operators.features import FEATURES, LABEL
-from holdfast.plans.inputs import staged_orders
+from holdfast.sources.staged import staged_orders
 from holdfast.sources.csv_output import export_csv
 from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse

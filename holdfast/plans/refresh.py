@@ -173,4 +173,4 @@ def refresh_scores_first(
     """
     store = Warehouse(spark, warehouse)
     start_refresh(store, source).build(CUSTOMER_SCORE_MARTS)
-    return refresh_all_marts(spark, source, warehouse=store.root)
+    return start_refresh(store, source).finish()

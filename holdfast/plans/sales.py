@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import products, revenue, sellers, staging
-from holdfast.plans.inputs import staged_items, staged_orders
+from holdfast.sources.staged import staged_items, staged_orders
 from holdfast.sources.extracts import read_extract
 
 

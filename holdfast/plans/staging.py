@@ -8,9 +8,11 @@ from holdfast.sources.warehouse import Warehouse
 
 
 def publish_staging_view(warehouse: Warehouse, view: StagingView) -> DataFrame:
-    """Create or replace a view over its raw table, failing if that lacks a needed column."""
+    """Create or replace a view and return its rows; fail if its raw table lacks a column."""
     raw = warehouse.raw(view.source)
-    return warehouse.publish_view(view.name, view.query(raw.sql_name, raw.read().schema))
+    rows = raw.read()
+    warehouse.publish_view(view.name, view.query(raw.sql_name, rows.schema))
+    return view.apply(rows)
 
 
 def _stage(spark: SparkSession, source: str, warehouse: str | None, view: StagingView) -> DataFrame:

@@ -8,17 +8,18 @@ of quotes precede it. A "file" may also be a folder of pieces that each start wi
 import csv
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from holdfast.errors import BadDataError, MissingInputError
-from holdfast.functions.arithmetic import flag
+from holdfast.functions.arithmetic import constant, flag
 from holdfast.functions.csv_values import has_open_quote, parse, split_record, unquote
 from holdfast.operators.ranking import with_running_totals
 from holdfast.schemas import TEXT
 from holdfast.sources import files
 from holdfast.sources.extracts import require_columns, small_table
+from holdfast.sources.scratch import materialize
 
 WRONG_FIELD_COUNT = "field_count"
 
@@ -78,7 +79,7 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
         .groupBy("piece", F.expr("(toggles_through + 1) div 2"))
         .agg(F.array_join(in_order, "\n").alias("line"))
     )
-    return data.where(is_whole).select("line").union(joined.select("line"))
+    return materialize(data.where(is_whole).select("line").union(joined.select("line")))
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -98,25 +99,40 @@ def check_records(
     The reason is 'field_count' or the name of the leftmost column with an invalid value. The
     schema's columns are the first of the ``width`` fields, unless ``positions`` says where they are.
     """
-    positions = range(len(schema)) if positions is None else positions
-    fields = [F.get("fields", position) for position in positions]
-    values = F.struct(
-        *(parse(unquote(f), c.dataType).alias(c.name) for f, c in zip(fields, schema, strict=True))
-    )
-    invalid = (
-        F.when((field != "") & F.col("values")[column.name].isNull(), column.name)
-        for field, column in zip(fields, schema, strict=True)
-        if column.dataType != TEXT
-    )
-    wrong_width = F.when(~F.array_size("fields").eqNullSafe(width), WRONG_FIELD_COUNT)
+    field_of = {
+        name: f"get(fields, {position})"
+        for name, position in zip(schema.names, positions or range(len(schema)), strict=True)
+    }
+    # Columns are parsed in one loop per type. Spelled out one by one, the generated code of a wide
+    # file grows too long for the JVM to compile, and runs several times slower.
+    parsed, value_of = [], {}
+    for group, data_type in enumerate(dict.fromkeys(column.dataType for column in schema)):
+        names = [column.name for column in schema if column.dataType == data_type]
+        texts = F.transform(F.expr(f"array({', '.join(map(field_of.get, names))})"), unquote)
+        parsed.append(_parse_each(texts, data_type).alias(f"of_{group}"))
+        value_of |= {name: f"parsed.of_{group}[{index}]" for index, name in enumerate(names)}
+
+    faults = [f"WHEN NOT array_size(fields) <=> {width} THEN 0"] + [
+        f"WHEN {field_of[name]} != '' AND {value_of[name]} IS NULL THEN {number}"
+        for number, name in enumerate(schema.names, start=1)
+        if schema[name].dataType != TEXT
+    ]
+    reasons = constant([WRONG_FIELD_COUNT, *schema.names], "array<string>")
     return (
         with_fields(records)
-        .withColumn("values", F.explode(F.array(values)))
-        .withColumn("reason", F.coalesce(wrong_width, *invalid))
-        .drop("fields")
+        .withColumn("parsed", F.explode(F.array(F.struct(*parsed))))
+        .select(
+            *records.columns,
+            F.expr(f"struct({', '.join(f'{value_of[n]} AS `{n}`' for n in schema.names)}) AS values"),
+            reasons[F.expr(f"CASE {' '.join(faults)} END")].alias("reason"),
+        )
     )
 
 
+def _parse_each(texts: Column, data_type: DataType) -> Column:
+    return F.transform(texts, lambda text: parse(text, data_type))
+
+
 def typed_rows(file: CsvFile, schema: StructType, positions: list[int] | None = None) -> DataFrame:
     """The file's records as typed rows. Any job that meets an invalid record fails."""
     if len(file.header) < len(schema):

@@ -2,12 +2,19 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
 from holdfast.functions.arithmetic import constant
-from holdfast.functions.csv_values import NUMBER, WHOLE_NUMBER, parse, split_record, unquote
+from holdfast.functions.csv_values import (
+    NUMBER,
+    is_boolean,
+    parse,
+    split_record,
+    to_decimal,
+    unquote,
+)
 from holdfast.schemas import AMOUNT, TEXT, TIME
 from holdfast.sources.csv_input import with_fields
 
@@ -91,24 +98,31 @@ def infer_column_types(
 
 def _profile_values(records: DataFrame) -> DataFrame:
     """What all values at each field index have in common, per file and record width."""
+    text, number = F.col("text"), F.col("number")
     values = (
         with_fields(records)
-        .select(
+        .selectExpr(
             "file_name",
-            F.coalesce(F.array_size("fields"), F.lit(0)).alias("width"),
-            F.posexplode_outer("fields").alias("index", "field"),
+            "coalesce(array_size(fields), 0) AS width",
+            "posexplode_outer(fields) AS (index, field)",
         )
-        .withColumn("text", unquote(F.col("field")))
+        .withColumn("text", F.trim(unquote(F.col("field"))))
+        .withColumn("number", text.rlike(NUMBER))
     )
-    text = F.col("text")
-
-    def all_values(holds: Column) -> Column:
-        return F.bool_and(text.isNull() | holds)
-
+    whole = number & ~(text.contains(".") | text.contains("e") | text.contains("E"))
+    # The costly tests run only on values for which they could hold.
+    tests = {
+        "numbers": number,
+        "whole_numbers": whole,
+        "string": F.lit(True),
+        "boolean": is_boolean(text),
+        "bigint": whole & text.try_cast("bigint").isNotNull(),
+        "decimal(18,6)": number & to_decimal(text, AMOUNT).isNotNull(),
+        "timestamp_ntz": text.contains("-") & parse(text, TIME).isNotNull(),
+    }
+    absent = text.isNull()
     return values.groupBy("file_name", "width", "index").agg(
-        F.bool_or(text.isNotNull()).alias("has_value"),
-        F.bool_or(text.isNull()).alias("has_null"),
-        all_values(F.trim(text).rlike(NUMBER)).alias("numbers"),
-        all_values(F.trim(text).rlike(WHOLE_NUMBER)).alias("whole_numbers"),
-        *(all_values(parse(text, t).isNotNull()).alias(name) for name, t in COLUMN_TYPES.items()),
+        F.bool_or(~absent).alias("has_value"),
+        F.bool_or(absent).alias("has_null"),
+        *(F.bool_and(absent | holds).alias(name) for name, holds in tests.items()),
     )

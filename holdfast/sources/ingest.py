@@ -67,6 +67,7 @@ def _load(warehouse: Warehouse, folder: str, file_name: str) -> FileOutcome:
     name = table_name(file_name)
     table = warehouse.raw(name)
     if table.has_rows():
+        table.register()
         return FileOutcome(file_name, name, "skipped", table.read().count())
     try:
         file = open_csv(warehouse.spark, f"{folder}/{file_name}")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.errors import MissingInputError
-from holdfast.sources import files
+from holdfast.sources import catalog, files
 from holdfast.sources.extracts import small_table
 
 # Upserts are stored as patches. Beyond this many, they are folded into a fresh copy of the table.
@@ -112,9 +112,10 @@ class Table:
         rows: DataFrame,
         note: dict | None = None,
         audit: Callable[[DataFrame], None] | None = None,
+        rows_per_file: int | None = None,
     ) -> DataFrame:
         """Replace the whole content and return it. ``audit`` may raise to prevent that."""
-        folder = self.write_unpublished(rows)
+        folder = self.write_unpublished(rows, rows_per_file)
         written = self._scan([folder], rows.schema)
         if audit:
             audit(written)
@@ -164,10 +165,11 @@ class Table:
         patches = [*current.patches, self.write_unpublished(patch)]
         self._publish(dataclasses.replace(current, patches=patches, key=list(key)), note)
 
-    def write_unpublished(self, rows: DataFrame) -> str:
+    def write_unpublished(self, rows: DataFrame, rows_per_file: int | None = None) -> str:
         """Write rows to a fresh folder that no reader sees yet, and return its path."""
         folder = self._new_folder()
-        rows.write.parquet(folder)
+        limits = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        rows.write.options(**limits).parquet(folder)
         return folder
 
     def register(self) -> None:
@@ -179,7 +181,7 @@ class Table:
             nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) `{c.name}`" for c in version.schema)
             rows = f"(SELECT {', '.join(nulls)} LIMIT 0)"
         query = version.select_from(rows, _parquet_relation(version.patches))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
+        catalog.replace_view(self.spark, self.sql_name, query)
 
     def _new_folder(self) -> str:
         return f"{self.path}/{files.unique_name('data')}"

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.sources import files
+from holdfast.sources import catalog, files
 from holdfast.sources.extracts import extract_path, read_extract
 from holdfast.sources.scratch import scratch_path
 from holdfast.sources.tables import Table
@@ -23,9 +23,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, str(root or scratch_path(spark, "warehouse")))
-        for namespace in NAMESPACES:
-            location = self.path(namespace).replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{location}'")
+        # A throw-away run must not repoint the names that others use in a lasting catalog.
+        lasting_catalog = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        self._prefix = "scratch_" if root is None and lasting_catalog else ""
+        for layer in NAMESPACES:
+            catalog.create_namespace(spark, self._prefix + layer, self.path(layer))
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -36,7 +38,7 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> Table:
         """A table, whether or not it exists yet. Only those in a namespace get a SQL name."""
-        sql_name = f"{layer}.`{name}`" if layer in NAMESPACES else None
+        sql_name = f"{self._prefix}{layer}.`{name}`" if layer in NAMESPACES else None
         return Table(self.spark, self.path(layer, name), sql_name)
 
     def raw(self, name: str) -> Table:
@@ -51,10 +53,9 @@ class Warehouse:
         table.attach(extract_path(source, name), read_extract(self.spark, source, name).schema)
         return table
 
-    def publish_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a staging view and return its rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW staging.`{name}` AS {query}")
-        return self.spark.table(f"staging.`{name}`")
+    def publish_view(self, name: str, query: str) -> None:
+        """Create or replace a view in the staging namespace."""
+        catalog.replace_view(self.spark, f"{self._prefix}staging.`{name}`", query)
 
     def report(self, subject: str, findings: dict) -> None:
         """Log a few figures about a run and keep them as JSON under ``reports/<subject>``."""

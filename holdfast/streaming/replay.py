@@ -1,6 +1,7 @@
 """Playing stored extracts through the streaming jobs, to fill their tables from history."""
 
 import math
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -24,6 +25,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
@@ -63,7 +65,8 @@ class Replay:
             # A file is the smallest unit that can arrive, so too few files are cut up, once.
             inbox = self.warehouse.table("inbox", name)
             if not inbox.exists():
-                inbox.replace(rows.repartition(self.batches * self._partitions()))
+                pieces = self.batches * self._partitions()
+                inbox.replace(rows, rows_per_file=math.ceil(rows.count() / pieces))
             rows, folder = inbox.read(), inbox.location()
         per_batch = math.ceil(len(rows.inputFiles()) / self.batches)
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
@@ -74,7 +77,7 @@ class Replay:
         settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self._partitions())}
         queries = []
         try:
-            with _settings(self.warehouse.spark, settings):
+            with _STARTING, _settings(self.warehouse.spark, settings):
                 for writer in writers:
                     queries.append(writer.trigger(availableNow=True).start())
             for query in queries:

@@ -7,9 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.functions.arithmetic import total
 from holdfast.functions.orders import known_state, purchase_day
 from holdfast.operators import revenue, sellers
-from holdfast.operators.joins import join_null_safe
 from holdfast.operators.staging import stage_order_items, stage_orders
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import cached, materialize
 from holdfast.sources.tables import Table
 from holdfast.streaming.sinks import batch_note, has_batch, upsert_into, write_once
 
@@ -40,19 +39,17 @@ def rolling_revenue(
         return days.withColumn("end_day", F.explode(F.sequence("day", last_end)))
 
     def write(changed_days: DataFrame, batch_id: int) -> None:
-        changed_days.persist()
-        try:
+        with cached(changed_days):
             if not has_batch(days_table, batch_id):
                 days_table.upsert(changed_days, ["state", "day"], note=batch_note(batch_id))
             affected = in_each_period(changed_days).select(*period).distinct()
             periods = (
-                join_null_safe(in_each_period(days_table.read()), affected, period, "left_semi")
+                in_each_period(days_table.read())
+                .join(affected, period, "left_semi")
                 .groupBy(*period)
                 .agg(F.sum("orders").alias("orders"), total("gmv").alias("gmv"))
             )
             table.upsert(periods, period, note=batch_note(batch_id))
-        finally:
-            changed_days.unpersist()
 
     return write_once(daily, table, write)
 

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, or with rows written out in a test."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -52,3 +53,16 @@ def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
         columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
         assert columns == list(zip(expected.columns, map(str, expected.types))), expected.types
         assert_rows(result, expected.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan has no cross join, no row-at-a-time Python, and no window over a whole table."""
+    plan = physical_plan(rows)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan, plan
+    unpartitioned = r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) NULLS)"
+    assert not re.search(unpartitioned, plan), plan
