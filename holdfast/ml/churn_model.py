@@ -30,6 +30,8 @@ from holdfast.sources.tables import Table
 log = logging.getLogger(__name__)
 
 THRESHOLD = 0.5
+# The inverse strength of the penalty on large coefficients.
+DEFAULT_C = 1.0
 MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-6
 # A share of the variance below this cannot be told from floating point error.
@@ -82,11 +84,12 @@ def fit_churn_models(
     strengths: Sequence[float],
     features: Sequence[str] = FEATURES,
     max_iterations: int = MAX_ITERATIONS,
+    min_class_size: int = 2,
 ) -> list[ChurnModel]:
     """One ``fit_churn_model`` per value of ``c``, sharing the scaling and the class weights."""
     if not all(c > 0 for c in strengths):
         raise ValueError(f"c must be positive: {strengths}")
-    sizes = class_sizes(train, label, at_least=2)
+    sizes = class_sizes(train, label, at_least=min_class_size)
     scaling = Scaling.fit(train, features)
     n = sum(sizes)
     weighted = balanced_weights(scaling.apply(train), label, sizes)
@@ -137,7 +140,7 @@ def _on_principal_axes(matrix: DataFrame, min_variance: float) -> tuple[DataFram
 def fit_churn_model(
     train: DataFrame,
     label: str,
-    c: float = 1.0,
+    c: float = DEFAULT_C,
     features: Sequence[str] = FEATURES,
     max_iterations: int = MAX_ITERATIONS,
 ) -> ChurnModel:
@@ -167,5 +170,5 @@ def churn_predictions(
     """Hold customers out, fit on the others, and return the held-out predictions and the model."""
     require_columns(table.columns, ["cust_uid", label, *FEATURES], "the training table")
     rows = stratified_split(table.select("cust_uid", label, *FEATURES), label, test_share, seed)
-    model = fit_churn_model(rows.where("split = 'train'"), label)
+    [model] = fit_churn_models(rows.where("split = 'train'"), label, [DEFAULT_C], min_class_size=1)
     return as_predictions(score_churn(model, rows.where("split = 'test'")), label), model

@@ -7,8 +7,7 @@ other rows of its key. Every input row ends up either clean or rejected; none is
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,9 +119,11 @@ RULES = (ORDER_RULES, ITEM_RULES, PRODUCT_RULES, REVIEW_RULES, PAYMENT_RULES)
 
 
 def _composed(text: Column) -> Column:
-    @F.arrow_udf("string")
-    def compose(values: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(values, "NFC")
+    """Unicode normalisation, for which Spark has no function of its own."""
+
+    @F.pandas_udf("string")
+    def compose(values: pd.Series) -> pd.Series:
+        return values.str.normalize("NFC")
 
     return compose(text)
 

@@ -159,7 +159,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
             count(*) - count({value}) AS null_count,
             bigint({blanks}) AS blank_count,
             int({longest}) AS max_length,
-            hll_sketch_estimate({distinct_sketch(value)}) AS distinct_values) AS {value}"""
+            hll_sketch_estimate({distinct_sketch(value)}) AS distinct_values)"""
 
-    profiles = rows.selectExpr(*map(profile, rows.columns))
-    return profiles.unpivot([], None, "column_name", "profile").select("column_name", "profile.*")
+    profiles = rows.selectExpr(f"array({', '.join(map(profile, rows.columns))}) AS profiles")
+    name = constant(rows.columns, "array<string>")[F.col("pos")].alias("column_name")
+    return profiles.select(F.posexplode("profiles")).select(name, "col.*")

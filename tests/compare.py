@@ -66,3 +66,8 @@ def assert_scalable(rows: DataFrame) -> None:
         assert operator not in plan, plan
     unpartitioned = r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) NULLS)"
     assert not re.search(unpartitioned, plan), plan
+
+
+def local_path(path: str) -> Path:
+    """A warehouse path as one that Python can open."""
+    return Path(path.removeprefix("file:"))

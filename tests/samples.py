@@ -132,7 +132,7 @@ def odd_extracts(seed: int = 7) -> dict[str, list[dict]]:
     def some_product() -> dict:
         return {
             "product_id": pick(*products),
-            "product_category_name": pick("toys", "Toys", "toys ", "", "café", "café"),
+            "product_category_name": pick("toys", "Toys", "toys ", "", "café", "cafe\u0301"),
             "product_weight_g": pick(0, 300, "4999.999999", 5000),
             "product_length_cm": pick(10, 50),
             "product_height_cm": pick(30, "29.999999"),

@@ -62,7 +62,7 @@ def test_spellings(spark, data_type):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])
 def test_null_is_kept_apart_from_empty_text(spark, csv_file, ending):
-    path = csv_file(ending.join(["﻿note,amount", ",1", '"",', "NA,2", ""]))
+    path = csv_file(ending.join(["\ufeffnote,amount", ",1", '"",', "NA,2", ""]))
     assert_rows(read_csv_typed(spark, path, NOTES), [(None, 1), ("", None), ("NA", 2)])
 
 
