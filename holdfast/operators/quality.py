@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import BadDataError
-from holdfast.functions.arithmetic import fraction, rounded_ratio
+from holdfast.functions.arithmetic import constant, fraction, rounded_ratio
 from holdfast.functions.sketches import distinct_sketch
 from holdfast.operators.joins import look_up
 from holdfast.schemas import TEXT, TOTAL
