@@ -51,11 +51,15 @@ def is_boolean(text: Column) -> Column:
     return (F.octet_length(text) <= len("false")) & F.lower(text).isin(*TRUE_WORDS, *FALSE_WORDS)
 
 
+def has_exponent(number: Column) -> Column:
+    """Whether text that matches ``NUMBER`` is in scientific notation."""
+    return number.contains("e") | number.contains("E")
+
+
 def to_decimal(number: Column, data_type: DecimalType) -> Column:
     """Text that matches ``NUMBER``, rounded half away from zero; null if it is too large."""
     # Casting a number such as 1e-999999999 would first work out all of its digits.
-    has_exponent = number.contains("e") | number.contains("E")
-    vanishes = has_exponent & (F.abs(number.try_cast("double")) < 1e-40)
+    vanishes = has_exponent(number) & (F.abs(number.try_cast("double")) < 1e-40)
     return F.when(vanishes, "0").otherwise(number).try_cast(data_type)
 
 

@@ -20,3 +20,8 @@ def mean(millionths: str, count: str) -> str:
     """A total divided by a count and rounded half away from zero, as an amount; null for x / 0."""
     half = f"if({millionths} < 0, -{count}, {count})"
     return to_amount(f"(2 * {millionths} + {half}) div if({count} > 0, 2 * {count}, NULL)")
+
+
+def share(part: str, whole: str) -> str:
+    """One count divided by another and rounded half up, as an amount; null for x / 0."""
+    return to_amount(f"(2000000 * {part} + {whole}) div if({whole} > 0, 2 * {whole}, NULL)")

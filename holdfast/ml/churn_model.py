@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import map_concurrently
+from holdfast.frames import require_columns, small_table
 from holdfast.functions.arithmetic import flag
 from holdfast.ml.preparation import (
     SEED,
@@ -23,7 +24,6 @@ from holdfast.ml.preparation import (
     stratified_split,
 )
 from holdfast.operators.features import FEATURES
-from holdfast.sources.extracts import require_columns, small_table
 from holdfast.sources.scratch import cached
 from holdfast.sources.tables import Table
 
@@ -56,6 +56,7 @@ class ChurnModel:
         return F.expr(f"1 / (1 + exp(-{linear_combination(terms, self.intercept)}))")
 
     def fit_summary(self) -> dict:
+        """How the fit ended, for reports."""
         return {"iterations": self.iterations, "converged": self.converged}
 
     def terms(self, spark: SparkSession) -> DataFrame:
@@ -73,9 +74,11 @@ class ChurnModel:
 
     @classmethod
     def load(cls, table: Table) -> "ChurnModel":
+        """The model that was last saved in the table."""
         *features, intercept = sorted(table.read().collect())
         _, names, means, scales, coefficients = zip(*features)
-        return cls(Scaling(names, means, scales), coefficients, intercept.coefficient, **table.note())
+        scaling = Scaling(names, means, scales)
+        return cls(scaling, coefficients, intercept.coefficient, **table.note())
 
 
 def fit_churn_models(
@@ -159,9 +162,31 @@ def score_churn(model: ChurnModel, rows: DataFrame, threshold: float = THRESHOLD
     return with_prediction(rows.withColumn("churn_prob", model.probability()), threshold)
 
 
+def churn_reasons(model: ChurnModel, rows: DataFrame, top: int = 3) -> DataFrame:
+    """For each predicted churner, the ``top`` features that raise their risk most, by ``rank``.
+
+    ``log_odds`` is what the feature adds to the log odds of churn, compared with a customer who
+    has its training mean. A feature that lowers the risk is never a reason.
+    """
+    scaled = model.scaling.expressions()
+    effects = ", ".join(
+        f"struct({scaled[name]} * ({weight!r}D) AS log_odds, '{name}' AS feature)"
+        for name, weight in zip(scaled, model.coefficients, strict=True)
+    )
+    strongest = f"slice(sort_array(array({effects}), false), 1, {top:d})"
+    return (
+        score_churn(model, rows)
+        .where("churn_pred_0_1 = 1")
+        .selectExpr("cust_uid", "churn_prob", f"posexplode({strongest})")
+        .selectExpr("cust_uid", "churn_prob", "pos + 1 AS rank", "col.feature", "col.log_odds")
+        .where("log_odds > 0")
+    )
+
+
 def as_predictions(scored: DataFrame, label: str) -> DataFrame:
     """The columns in which predictions are handed on, the label becoming ``churn_true``."""
-    return scored.select("cust_uid", "churn_prob", "churn_pred_0_1", F.col(label).alias("churn_true"))
+    truth = F.col(label).alias("churn_true")
+    return scored.select("cust_uid", "churn_prob", "churn_pred_0_1", truth)
 
 
 def churn_predictions(

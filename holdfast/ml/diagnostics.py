@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.frames import small_table, stack
+from holdfast.functions.arithmetic import constant, flag, fraction
 from holdfast.ml.preparation import Scaling, feature_vector
 from holdfast.operators.features import FEATURES, LABEL
 from holdfast.operators.quantiles import exact_cut_points
-from holdfast.sources.extracts import small_table
 
 # An empty bin counts as holding this share, which keeps the logarithm finite.
 MIN_BIN_SHARE = 0.0001
@@ -23,40 +24,41 @@ def feature_drift(
 
     Nulls count as 0, and equal values always share a bin. An empty baseline gives no rows.
     """
-    values = {name: f"CAST(coalesce({name}, 0) AS decimal(18,6))" for name in features}
-    cuts = exact_cut_points(baseline, values, bins)
+    values = {name: f"coalesce({name}, 0)" for name in features}
+    cuts = [list(map(float, own)) for own in exact_cut_points(baseline, values, bins).values()]
 
-    def profile(name: str) -> str:
-        """The feature's mean, and the share of rows at or below each end of its bins."""
-        inner = (f"count_if({name} <= {cut:f})" for cut in sorted(set(cuts[name][:-1])))
-        shares = ", ".join(["0D", *(f"try_divide({count}, count(*))" for count in inner), "1D"])
-        mean = f"try_divide(double(sum({name})), count(*))"
-        return f"struct('{name}' AS feature, {mean} AS mean, array({shares}) AS through)"
+    sides = {"baseline": baseline, "current": current}
+    as_doubles = ", ".join(f"double({value})" for value in values.values())
+    observations = stack(
+        rows.selectExpr(f"true AS {side}", *features) for side, rows in sides.items()
+    ).selectExpr(*sides, f"posexplode(array({as_doubles})) AS (index, value)")
 
-    def binned(rows: DataFrame, side: str) -> DataFrame:
-        share = f"greatest(through[bin] - through[bin - 1], {MIN_BIN_SHARE})"
-        return (
-            rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
-            .selectExpr(f"array({', '.join(map(profile, features))}) AS profiles")
-            .selectExpr("inline(profiles)")
-            .selectExpr(
-                "feature",
-                f"mean AS {side}_mean",
-                f"transform(sequence(1, size(through) - 1), bin -> {share}) AS {side}",
-            )
-        )
+    own_cuts = constant(cuts, "array<array<double>>")[F.col("index")]
+    bin_number = sum(flag(F.get(own_cuts, k) < F.col("value")) for k in range(bins - 1))
+    cells = observations.groupBy("index", bin_number).agg(
+        *(F.count_if(side).alias(side) for side in sides),
+        *(F.expr(f"sum(if({side}, value, 0)) AS {side}_sum") for side in sides),
+    )
+
+    def share(side: str) -> Column:
+        everyone = F.sum(side).over(Window.partitionBy("index"))
+        return F.greatest(fraction(side, everyone), F.lit(MIN_BIN_SHARE))
 
-    shifts = "zip_with(baseline, current, (b, c) -> (c - b) * ln(c / b))"
+    feature = constant(list(features), "array<string>")[F.col("index")].alias("feature")
     return (
-        binned(baseline, "baseline")
+        cells.withColumns({"was": share("baseline"), "now": share("current")})
+        .groupBy(feature)
+        .agg(
+            *(fraction(F.sum(f"{side}_sum"), F.sum(side)).alias(f"{side}_mean") for side in sides),
+            F.expr("sum((now - was) * ln(now / was)) AS stability_index"),
+        )
         .where("baseline_mean IS NOT NULL")
-        .join(binned(current, "current"), "feature")
-        .withColumn("stability_index", F.expr(f"aggregate({shifts}, 0D, (so_far, x) -> so_far + x)"))
-        .drop("baseline", "current")
     )
 
 
-def feature_correlations(table: DataFrame, variables: Sequence[str] = (*FEATURES, LABEL)) -> DataFrame:
+def feature_correlations(
+    table: DataFrame, variables: Sequence[str] = (*FEATURES, LABEL)
+) -> DataFrame:
     """The Pearson coefficient of every pair of variables; null where one of them is constant."""
     names = sorted(variables)
     customers = table.count()

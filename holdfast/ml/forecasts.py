@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from holdfast.ml.churn_model import as_predictions, with_prediction
 from holdfast.ml.preparation import (
     SEED,
-    Scaling,
     balanced_weights,
     class_sizes,
     clean_features,
@@ -33,7 +32,8 @@ def challenger_predictions(
     need that many for each tree.
     """
     sizes = class_sizes(train, LABEL, at_least=2)
-    rows = in_repeatable_order(clean_features(train).select("cust_uid", LABEL, *FEATURES), sum(sizes))
+    cleaned = clean_features(train).select("cust_uid", LABEL, *FEATURES)
+    rows = in_repeatable_order(cleaned, sum(sizes))
     forest = RandomForestClassifier(
         labelCol=LABEL,
         weightCol="weight",

@@ -4,13 +4,16 @@ Predictions have one row per customer, with ``churn_prob``, ``churn_pred_0_1`` a
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import fraction, or_zero
+from holdfast.concurrency import map_concurrently
+from holdfast.frames import small_table
+from holdfast.functions.arithmetic import constant, fraction, or_zero
 from holdfast.ml.churn_model import THRESHOLD, with_prediction
-from holdfast.operators.campaigns import dedupe_predictions
+from holdfast.operators.campaigns import dedupe_predictions, likeliest_first
 from holdfast.operators.features import LABEL, forward_churn_label
 from holdfast.operators.ranking import tile_of, with_row_number, with_running_totals
 
@@ -80,7 +83,8 @@ def _cell_counts(predictions: DataFrame) -> DataFrame:
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """Customers by true and predicted class: always four rows."""
     cells = ", ".join(f"{t}, {p}, n{t}{p}" for t in _CLASSES for p in _CLASSES)
-    return _cell_counts(predictions).selectExpr(f"stack(4, {cells}) (churn_true, churn_pred_0_1, n)")
+    matrix = _cell_counts(predictions).selectExpr(f"stack(4, {cells})")
+    return matrix.toDF("churn_true", "churn_pred_0_1", "n")
 
 
 def classification_report(predictions: DataFrame) -> DataFrame:
@@ -95,43 +99,45 @@ def classification_report(predictions: DataFrame) -> DataFrame:
 
     stays, churns = map(measures, _CLASSES)
     pairs = list(zip(stays, churns, strict=True))
+    weighted = [_ratio(a * support[0] + b * support[1], everyone) for a, b in pairs]
     lines = {
         "0": [*stays, support[0]],
         "1": [*churns, support[1]],
         "accuracy": [*[_ratio(F.expr("n00 + n11"), everyone)] * 3, everyone],
         "macro avg": [*((a + b) / 2 for a, b in pairs), everyone],
-        "weighted avg": [*(_ratio(a * support[0] + b * support[1], everyone) for a, b in pairs), everyone],
+        "weighted avg": [*weighted, everyone],
     }
     cells = (cell for line, figures in lines.items() for cell in (F.lit(line), *figures))
-    report = F.stack(F.lit(len(lines)), *cells).alias("line", "precision", "recall", "f1", "support")
-    return _cell_counts(predictions).select(report)
+    report = _cell_counts(predictions).select(F.stack(F.lit(len(lines)), *cells))
+    return report.toDF("line", "precision", "recall", "f1", "support")
 
 
 def decile_lift(predictions: DataFrame, tiles: int = 10) -> DataFrame:
     """Calibration, lift and cumulative gain by equal groups of customers, highest scores first."""
-    order = [F.desc("churn_prob"), "cust_uid"]
-    ranked, n = with_row_number(predictions.select("cust_uid", "churn_prob", "churn_true"), order, "place")
-    deciles = ranked.groupBy(tile_of(F.col("place"), n, tiles).alias("decile")).agg(
+    scores = predictions.select("cust_uid", "churn_prob", "churn_true")
+    ranked, n = with_row_number(scores, likeliest_first(), "place")
+    by_decile = ranked.groupBy(tile_of(F.col("place"), n, tiles).alias("decile")).agg(
         F.count("*").alias("customers"),
         F.sum("churn_true").alias("churners"),
         F.avg("churn_prob").alias("avg_score"),
     )
-    side_by_side = deciles.agg(F.collect_list(F.struct("*")).alias("all"))
-    churners_through = "aggregate(all, 0L, (n, other) -> n + if(other.decile <= {}, other.churners, 0))"
-    all_churners = F.expr(churners_through.format(tiles))
-    churn_rate = fraction("churners", "customers")
-    return side_by_side.select("all", F.inline("all")).select(
-        *deciles.columns,
+    deciles = sorted(by_decile.collect())
+    churners_through = list(accumulate((decile.churners for decile in deciles), initial=0))
+    reached = constant(churners_through, "array<bigint>")[F.col("decile")]
+    all_churners, churn_rate = F.lit(churners_through[-1]), fraction("churners", "customers")
+    return small_table(predictions.sparkSession, deciles, by_decile.schema).select(
+        "*",
         churn_rate.alias("churn_rate"),
         fraction(churn_rate * n, all_churners).alias("lift"),
-        fraction(F.expr(churners_through.format("decile")), all_churners).alias("cumulative_gain"),
+        fraction(reached, all_churners).alias("cumulative_gain"),
     )
 
 
 def evaluation_summary(predictions: DataFrame) -> dict:
     """Area under the ROC curve, classification report and confusion matrix, as plain values."""
-    return {
-        "auc": roc_auc(predictions).first().auc,
-        "classification_report": [r.asDict() for r in classification_report(predictions).collect()],
-        "confusion_matrix": [r.asDict() for r in confusion_matrix(predictions).collect()],
-    }
+    [area], report, matrix = map_concurrently(
+        predictions.sparkSession,
+        lambda measure: [row.asDict() for row in measure(predictions).collect()],
+        [roc_auc, classification_report, confusion_matrix],
+    )
+    return {"auc": area["auc"], "classification_report": report, "confusion_matrix": matrix}

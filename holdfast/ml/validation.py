@@ -1,22 +1,27 @@
 """Judging the churn model on customers, or at times, that it has not seen."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import map_concurrently
+from holdfast.frames import small_table, stack
 from holdfast.functions.orders import CHURN_DAYS
 from holdfast.ml.churn_model import fit_churn_model, fit_churn_models
 from holdfast.ml.metrics import roc_auc
 from holdfast.ml.preparation import SEED, class_sizes, stratified_folds
 from holdfast.operators.features import FEATURES, LABEL, days_before, snapshots
-from holdfast.operators.quality import stack
 from holdfast.operators.rfm import reference_date
-from holdfast.sources.extracts import small_table
 
 STRENGTHS = (0.01, 0.1, 1.0, 10.0)
+_VALIDATIONS = (
+    "c double, customers bigint, churners bigint, mean_auc double, min_auc double, "
+    "max_auc double, is_best boolean"
+)
 _BACKTESTS = (
     "test_date date, train_date date, train_customers bigint, test_customers bigint, "
     "test_churners bigint, auc double"
@@ -50,23 +55,15 @@ def cross_validate(
         return held_out.select("fold", F.col(label).alias("churn_true"), F.inline(F.array(*scores)))
 
     scores = stack(map_concurrently(table.sparkSession, score_fold, range(folds)))
-    summary = (
-        roc_auc(scores, by=["c", "fold"])
-        .groupBy("c")
-        .agg(
-            F.lit(stays + churns).cast("bigint").alias("customers"),
-            F.lit(churns).cast("bigint").alias("churners"),
-            # Decimals add up alike in any order, so equal areas give exactly equal means.
-            F.avg(F.col("auc").cast("decimal(21,20)")).cast("double").alias("mean_auc"),
-            F.min("auc").alias("min_auc"),
-            F.max("auc").alias("max_auc"),
-        )
-    )
-    return (
-        summary.selectExpr("collect_list(struct(*)) AS all", "min_by(c, (-mean_auc, c)) AS best_c")
-        .select("best_c", F.inline("all"))
-        .selectExpr(*summary.columns, "c = best_c AS is_best")
-    )
+    areas = defaultdict(list)
+    for measured in roc_auc(scores, by=["c", "fold"]).collect():
+        areas[measured.c].append(measured.auc)
+    best = min(areas, key=lambda c: (-fmean(areas[c]), c))
+    summary = [
+        (c, stays + churns, churns, fmean(own), min(own), max(own), c == best)
+        for c, own in sorted(areas.items())
+    ]
+    return small_table(table.sparkSession, summary, _VALIDATIONS)
 
 
 def out_of_time_backtest(
@@ -83,11 +80,13 @@ def out_of_time_backtest(
         return small_table(spark, [], _BACKTESTS)
     dates = [days_before(latest_day, horizon_days * back) for back in range(1, periods + 2)]
     history = snapshots(orders, dates, horizon_days)
-    counts = {(day, label): n for day, label, n in history.groupBy("snapshot_date", LABEL).count().collect()}
+    sizes = defaultdict(lambda: [0, 0])
+    for day, label, customers in history.groupBy("snapshot_date", LABEL).count().collect():
+        sizes[day][label] = customers
 
     def backtest(test_date: date) -> tuple:
         train_date = days_before(test_date, horizon_days)
-        train, test = ([counts.get((day, label), 0) for label in (0, 1)] for day in (train_date, test_date))
+        train, test = sizes[train_date], sizes[test_date]
         auc = None
         if min(train + test) >= 2:
             model = fit_churn_model(history.where(F.col("snapshot_date") == train_date), LABEL)

@@ -10,14 +10,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.frames import require_columns
 from holdfast.functions.arithmetic import constant, or_zero
-from holdfast.operators.ranking import with_row_number, with_running_totals
+from holdfast.operators.ranking import with_bucket, with_row_number, with_running_totals
 from holdfast.schemas import SCORES
-from holdfast.sources.extracts import require_columns
 
 DEFAULT_FRACTIONS = (0.1, 0.2, 0.25, 0.3)
 DEFAULT_DISCOUNTS = (0.05, 0.07, 0.10)
@@ -83,7 +82,8 @@ def campaign_audience(predictions: DataFrame, snapshot: DataFrame | None = None)
     return audience.select("cust_uid", "churn_prob", p0.alias("p0"), order_value.alias("aov"))
 
 
-def _likeliest_first() -> list[Column]:
+def likeliest_first() -> list[Column]:
+    """The order in which customers are targeted: highest churn score first, then by id."""
     return [F.desc_nulls_last("churn_prob"), F.asc("cust_uid")]
 
 
@@ -101,8 +101,8 @@ def _in_each_segment(rows: DataFrame, segments: list[dict]) -> DataFrame:
 
 
 def target_top_fraction(audience: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
-    """For each fraction, the ``ceil(fraction * n)`` likeliest churners, numbered by ``priority``."""
-    ranked, size = with_row_number(audience, _likeliest_first(), "priority")
+    """For each fraction, the ``ceil(fraction * n)`` likeliest churners by ``priority``."""
+    ranked, size = with_row_number(audience, likeliest_first(), "priority")
     targeted = _in_each_segment(ranked, _segments(campaign, size))
     return targeted.select("target_pct", "cust_uid", "priority", "churn_prob", "p0", "aov")
 
@@ -118,34 +118,39 @@ def fill_segment_aov(targeted: DataFrame, fallback: float = FALLBACK_AOV) -> Dat
     )
 
 
-# Every policy figure follows from the sums of these terms over a segment, with q0 = 1 - p0. Each
-# is summed as it is, and weighted by the given power of the order value.
-_TERMS = {"one": ("1", 1), "p": ("p0", 1), "q": ("q0", 1), "pq": ("p0 * q0", 2), "qq": ("q0 * q0", 2)}
+# Every policy figure follows from these sums over a segment's customers.
+_SEGMENT_SUMS = {
+    "order_value": "{aov}",
+    "returners": "p0",
+    "churners": "1 - p0",
+    "returning_value": "{aov} * p0",
+    "churning_value": "{aov} * (1 - p0)",
+    "value_variance": "pow({aov}, 2) * p0 * (1 - p0)",
+    "churning_squares": "pow({aov} * (1 - p0), 2)",
+}
 
 
 def _segment_sums(audience: DataFrame, campaign: Campaign) -> DataFrame:
-    """Per fraction: each of ``_TERMS`` summed as ``<name>`` and, weighted, as ``a_<name>``.
+    """``_SEGMENT_SUMS`` per fraction, at the fallback order value if nobody in it has one.
 
     Segments are nested, so each customer is added once, to the band between two segment ends, and
     only the bands are repeated for the segments that hold them.
     """
-    ranked, size = with_row_number(audience, _likeliest_first(), "priority")
+    ranked, size = with_row_number(audience, likeliest_first(), "priority")
     segments = _segments(campaign, size)
     ends = sorted({segment["n_target"] for segment in segments})
-    splits = [-math.inf, *(end + 0.5 for end in ends), math.inf]
-    banded = Bucketizer(splits=splits, inputCol="priority", outputCol="band").transform(ranked)
+    banded = with_bucket(ranked, "priority", [end + 1 for end in ends], "band")
 
     per_band = ["bool_and(p0 IS NOT NULL) AS scored", "bool_and(aov = 0) AS valueless"]
     per_segment = []
-    for name, (term, power) in _TERMS.items():
-        per_band += [f"sum({term}) AS {name}", f"sum({term} * pow(aov, {power})) AS a_{name}"]
-        known = "true" if name == "one" else "bool_and(scored)"
-        weighted = f"if(bool_and(valueless), sum({name}) * {FALLBACK_AOV**power}D, sum(a_{name}))"
-        per_segment += [f"if({known}, sum({name}), NULL) AS {name}"]
-        per_segment += [f"if({known}, {weighted}, NULL) AS a_{name}"]
+    for name, term in _SEGMENT_SUMS.items():
+        per_band.append(f"sum({term.format(aov='aov')}) AS {name}")
+        per_band.append(f"sum({term.format(aov=f'{FALLBACK_AOV}D')}) AS fallback_{name}")
+        chosen = f"if(bool_and(valueless), sum(fallback_{name}), sum({name}))"
+        known = "bool_and(scored)" if "p0" in term else "true"
+        per_segment.append(f"if({known}, {chosen}, NULL) AS {name}")
     bands = (
         banded.where(F.col("priority") <= ends[-1])
-        .withColumn("q0", 1 - F.col("p0"))
         .groupBy("band")
         .agg(F.max("priority").alias("priority"), *map(F.expr, per_band))
     )
@@ -162,6 +167,9 @@ def evaluate_policies(audience: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN
     """
     discounts = constant([float(discount) for discount in campaign.discounts], "array<double>")
     economics = {"won": campaign.won_over(F.col("discount")), "margin": F.lit(campaign.margin)}
+    profit_variance = (
+        "pow(margin - discount, 2) * treated_variance + pow(margin, 2) * value_variance"
+    )
     return (
         _segment_sums(audience, campaign)
         .withColumn("discount", F.explode(discounts))
@@ -169,17 +177,17 @@ def evaluate_policies(audience: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN
         .selectExpr(
             "*",
             # Those won over bring the reduced margin; those who would return anyway only cost.
-            "won * a_q * (margin - discount) - a_p * discount AS gain",
-            "(a_p + won * a_q) * discount AS cost",
-            "pow(margin - discount, 2) * (1 - won) * (a_pq + won * a_qq) AS treated_variance",
+            "won * churning_value * (margin - discount) - returning_value * discount AS gain",
+            "(returning_value + won * churning_value) * discount AS cost",
+            "(1 - won) * (value_variance + won * churning_squares) AS treated_variance",
         )
-        .withColumn("spread", F.expr("sqrt(treated_variance + pow(margin, 2) * a_pq)"))
+        .withColumn("spread", F.sqrt(F.expr(profit_variance)))
         .selectExpr(
             *POLICY,
-            "a_one / n_target AS avg_aov",
-            "p / n_target AS avg_p0",
-            "(p + won * q) / n_target AS avg_p1",
-            "won * q / n_target AS lift_abs",
+            "order_value / n_target AS avg_aov",
+            "returners / n_target AS avg_p0",
+            "(returners + won * churners) / n_target AS avg_p1",
+            "won * churners / n_target AS lift_abs",
             "gain AS delta_profit_expectation",
             "spread AS delta_profit_sd",
             f"gain - {Z_95} * spread AS delta_profit_ci_lo",
@@ -237,7 +245,7 @@ def best_offers(audience: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN) -> D
         .select("cust_uid", "churn_prob", F.lit(1).alias("offers"), F.inline(F.array(best)))
         .where("loss < 0")
     )
-    return with_running_totals(offers, _likeliest_first(), ["offers", "cost"]).selectExpr(
+    return with_running_totals(offers, likeliest_first(), ["offers", "cost"]).selectExpr(
         "cust_uid",
         "offers_through AS priority",
         "churn_prob",

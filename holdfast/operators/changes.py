@@ -20,7 +20,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def unapplied_changes(winners: DataFrame, applied: DataFrame) -> DataFrame:
     """The winning changes that are newer than what has been applied to their order already."""
-    known = applied.select(F.col("order_id").alias("known_id"), F.struct(*PRECEDENCE).alias("known"))
+    known = applied.select(
+        F.col("order_id").alias("known_id"), F.struct(*PRECEDENCE).alias("known")
+    )
     outdated = [F.col("order_id") == F.col("known_id"), F.struct(*PRECEDENCE) <= F.col("known")]
     return winners.join(known, outdated, "left_anti")
 
@@ -41,9 +43,10 @@ def restated_days(daily: DataFrame, removed: DataFrame, added: DataFrame) -> Dat
     )
     before = or_zero("orders")
     after = before + F.col("orders_shift")
+    action = F.when(before == 0, "insert").when(after == 0, "delete").otherwise("update")
     return shifts.join(daily, "d", "left").select(
         "d",
-        F.when(before == 0, "insert").when(after == 0, "delete").otherwise("update").alias("action"),
+        action.alias("action"),
         before.alias("orders_before"),
         after.cast("int").alias("orders_after"),
         or_zero("gmv").alias("gmv_before"),

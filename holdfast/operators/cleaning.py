@@ -11,10 +11,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.frames import require_columns
 from holdfast.functions.arithmetic import flag
 from holdfast.operators.joins import look_up
 from holdfast.schemas import RAW_TABLES
-from holdfast.sources.extracts import require_columns
 from holdfast.sources.scratch import materialize
 
 
@@ -177,7 +177,8 @@ def _one_row_per_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     merit = F.struct(sum(flag(F.isnotnull(name)) for name in columns), "copies", row.alias("row"))
     contested = look_up(versions, versions.groupBy(key).agg(F.max(merit).row.alias("best")), key)
     won = row == F.col("best")
-    kept = marked.where("count IS NULL").select(*columns).union(contested.where(won).select(*columns))
+    uncontested = marked.where("count IS NULL").select(*columns)
+    kept = uncontested.union(contested.where(won).select(*columns))
     surplus = contested.select(
         *columns,
         F.when(won, "repeated_row").otherwise("conflicting_version").alias("reason"),

@@ -4,7 +4,7 @@ Every order row is first turned into tallies that can simply be added up. One gr
 yields all features of a customer at once, and the averages are ratios of two summed tallies.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -58,7 +58,7 @@ _SHARES = {
     "heavy_bulky_share": "any_heavy_bulky",
     "ontime_rate": "ontime_flag = 1",
 }
-# What one order row adds to its customer's totals. Spend, points and shares are in millionths.
+# What one order row adds to its customer's totals. Spend and review points are in millionths.
 _TALLIES = {
     "order_rows": "1",
     "spend": millionths.from_amount("coalesce(gmv, 0)"),
@@ -66,22 +66,15 @@ _TALLIES = {
     "deliveries": "int(delivery_seconds IS NOT NULL)",
     "review_points": millionths.from_amount("review_score"),
     "reviews": "int(review_score IS NOT NULL)",
-    **{f"{name}_part": f"if({condition}, 1000000, 0)" for name, condition in _SHARES.items()},
+    **{f"{name}_rows": f"if({condition}, 1, 0)" for name, condition in _SHARES.items()},
 }
-
-
-def _sum(tally: str) -> str:
-    """The tally summed over the rows that are ``counted``."""
-    return f"sum(if(counted, {tally}, NULL))"
-
-
-_AVERAGES = {
-    "avg_order_value": millionths.mean(_sum("spend"), _sum("order_rows")),
-    "avg_delivery_days": rounded_ratio_sql(
-        _sum("delivery_seconds"), f"{_sum('deliveries')} * {SECONDS_PER_DAY}"
-    ),
-    "avg_review_score": millionths.mean(_sum("review_points"), _sum("reviews")),
-    **{name: millionths.mean(_sum(f"{name}_part"), _sum("order_rows")) for name in _SHARES},
+# The features that follow from a customer's summed tallies.
+_FROM_TOTALS = {
+    "monetary": millionths.to_amount("spend"),
+    "avg_order_value": millionths.mean("spend", "order_rows"),
+    "avg_delivery_days": rounded_ratio_sql("delivery_seconds", f"deliveries * {SECONDS_PER_DAY}"),
+    "avg_review_score": millionths.mean("review_points", "reviews"),
+    **{name: millionths.share(f"{name}_rows", "order_rows") for name in _SHARES},
 }
 _DISTINCT_ORDERS = "count(DISTINCT if(counted, order_id, NULL))"
 
@@ -95,69 +88,79 @@ def _tally(orders: DataFrame) -> DataFrame:
     )
 
 
-def _trailing_counts(days: Sequence[int]) -> list[str]:
-    """Aggregates: counted rows that are less than N days older than ``as_of``."""
-    recent = "if(datediff(as_of, day) < {:d}, order_rows, 0)"
-    return [f"int({_sum(recent.format(length))}) AS orders_{length}d" for length in days]
-
-
-def _averages(names: Iterable[str]) -> list[str]:
-    return [f"{_AVERAGES[name]} AS {name}" for name in names]
-
+def _unscored_features(
+    tallies: DataFrame,
+    keys: Sequence[str],
+    frequency: str = _DISTINCT_ORDERS,
+    days: Sequence[int] = TRAILING_DAYS,
+) -> DataFrame:
+    """Per key: every feature but r, f and m, from the tallies that are ``counted``.
 
-def _unscored_features(frequency: str) -> list[str]:
-    """Aggregates: every feature but r, f and m, from the ``counted`` tallies, as of ``as_of``."""
-    return [
-        "min(if(counted, datediff(as_of, day), NULL)) AS recency_days",
-        f"int({frequency}) AS frequency",
-        f"{millionths.to_amount(_sum('spend'))} AS monetary",
-        *_trailing_counts(TRAILING_DAYS),
-        *_averages(_AVERAGES),
+    Each tally has its ``age`` in days. Those not counted give the label and ``future_gmv``.
+    """
+    recent = "sum(if(counted AND age < {:d}, order_rows, 0))".format
+    counts = {
+        LABEL: "bool_and(counted)",
+        "recency_days": "min(if(counted, age, NULL))",
+        "frequency": frequency,
+        **{f"orders_{length}d": recent(length) for length in days},
+    }
+    aggregates = [
+        *(f"int({count}) AS {name}" for name, count in counts.items()),
+        *(f"sum(if(counted, {tally}, NULL)) AS {tally}" for tally in _TALLIES),
+        "sum(if(counted, 0, spend)) AS later_spend",
     ]
+    totals = tallies.groupBy(*keys).agg(*map(F.expr, aggregates))
+    amounts = _FROM_TOTALS | {"future_gmv": millionths.to_amount("later_spend")}
+    return totals.where("order_rows > 0").selectExpr(
+        *keys, *counts, *(f"{amount} AS {name}" for name, amount in amounts.items())
+    )
 
 
 def _over_all_orders(
-    orders: DataFrame, aggregates: Sequence[str], as_of: date | None = None
+    orders: DataFrame, as_of: date | None = None, days: Sequence[int] = TRAILING_DAYS
 ) -> DataFrame:
-    everything = {"counted": F.lit(True), "as_of": F.lit(as_of).cast("date")}
-    return _tally(orders).withColumns(everything).groupBy("cust_uid").agg(*map(F.expr, aggregates))
+    """``_unscored_features`` with every row counted. Spark computes only the selected ones."""
+    everything = {"counted": F.lit(True), "age": F.datediff(F.lit(as_of), "day")}
+    return _unscored_features(_tally(orders).withColumns(everything), ["cust_uid"], days=days)
 
 
 def trailing_order_counts(
     orders: DataFrame, ref_date: date | str | None = None, days: Sequence[int] = TRAILING_DAYS
 ) -> DataFrame:
     """Per customer, ``orders_<N>d``: order rows later than N days before the reference date."""
-    return _over_all_orders(orders, _trailing_counts(days), rfm.reference_date(orders, ref_date))
+    customers = _over_all_orders(orders, rfm.reference_date(orders, ref_date), days)
+    return customers.select("cust_uid", *(f"orders_{length}d" for length in days))
 
 
 def avg_order_value(orders: DataFrame) -> DataFrame:
     """Per customer, the mean order value, counting a missing value as 0."""
-    return _over_all_orders(orders, _averages(["avg_order_value"]))
+    return _over_all_orders(orders).select("cust_uid", "avg_order_value")
 
 
 def avg_delivery_days(orders: DataFrame) -> DataFrame:
     """Per customer, the mean fractional days from purchase to delivery; null if none arrived."""
-    return _over_all_orders(orders, _averages(["avg_delivery_days"]))
+    return _over_all_orders(orders).select("cust_uid", "avg_delivery_days")
 
 
 def avg_review_score(orders: DataFrame) -> DataFrame:
     """Per customer, the mean of their review scores; null if they gave none."""
-    return _over_all_orders(orders, _averages(["avg_review_score"]))
+    return _over_all_orders(orders).select("cust_uid", "avg_review_score")
 
 
 def payment_mix(orders: DataFrame) -> DataFrame:
     """Per customer, the shares of all their orders paid by card, boleto and voucher."""
-    return _over_all_orders(orders, _averages(PAYMENT_SHARES))
+    return _over_all_orders(orders).select("cust_uid", *PAYMENT_SHARES)
 
 
 def heavy_bulky_share(orders: DataFrame) -> DataFrame:
     """Per customer, the share of orders declared to hold a heavy or bulky item."""
-    return _over_all_orders(orders, _averages(["heavy_bulky_share"]))
+    return _over_all_orders(orders).select("cust_uid", "heavy_bulky_share")
 
 
 def ontime_rate(orders: DataFrame) -> DataFrame:
     """Per customer, the share of orders delivered by the promised time."""
-    return _over_all_orders(orders, _averages(["ontime_rate"]))
+    return _over_all_orders(orders).select("cust_uid", "ontime_rate")
 
 
 def churn_features(
@@ -168,9 +171,21 @@ def churn_features(
     ``ref_date`` only moves the day that recency and the trailing counts look back from. To see
     customers as they were on an earlier day, use ``churn_snapshot``.
     """
-    as_of = rfm.reference_date(orders, ref_date)
-    unscored = _over_all_orders(orders, _unscored_features(_DISTINCT_ORDERS), as_of)
-    return scorer(materialize(unscored)).select("cust_uid", *FEATURES)
+    unscored = _over_all_orders(orders, rfm.reference_date(orders, ref_date))
+    return scorer(materialize(unscored.drop(LABEL, "future_gmv"))).select("cust_uid", *FEATURES)
+
+
+def churn_features_from_scores(
+    scored: DataFrame, orders: DataFrame, ref_date: date | str | None = None
+) -> DataFrame:
+    """``churn_features`` where the same orders and date have been RFM-scored already.
+
+    That saves counting distinct orders and ranking the customers a second time.
+    """
+    others = [name for name in FEATURES if name not in scored.columns]
+    behaviour = _over_all_orders(orders, rfm.reference_date(orders, ref_date))
+    joined = scored.join(behaviour.select("cust_uid", *others), "cust_uid")
+    return joined.select("cust_uid", *FEATURES)
 
 
 def days_before(day: date | None, days: int) -> date | None:
@@ -212,23 +227,17 @@ def unscored_snapshots(
     """``snapshots`` without r, f and m. It is lazy, so unused features are never computed."""
     tallies = _tally(orders).where("day IS NOT NULL")
     if len(dates) == 1:
-        dated = tallies.withColumn("as_of", F.lit(dates[0]).cast("date"))
-        frequency = _DISTINCT_ORDERS
+        each_date, frequency = F.lit(dates[0]).cast("date"), _DISTINCT_ORDERS
     else:
-        periods = _roll_up_to_periods(tallies, dates, horizon_days)
-        dated = periods.withColumn("as_of", F.explode(constant(list(dates), "array<date>")))
-        frequency = _sum("coalesce(first_seen_orders, 0)")
-    return (
-        dated.where(F.datediff("day", "as_of") <= horizon_days)
-        .withColumn("counted", F.expr("day <= as_of"))
-        .groupBy("cust_uid", F.col("as_of").alias("snapshot_date"))
-        .agg(
-            F.expr(f"int(bool_and(counted)) AS {LABEL}"),
-            F.expr(f"{millionths.to_amount('sum(if(counted, 0, spend))')} AS future_gmv"),
-            *map(F.expr, _unscored_features(frequency)),
-        )
-        .where("recency_days IS NOT NULL")
+        tallies = _roll_up_to_periods(tallies, list(filter(None, dates)), horizon_days)
+        each_date = F.explode(constant(list(dates), "array<date>"))
+        frequency = "coalesce(sum(if(counted, first_seen_orders, NULL)), 0)"
+    aged = (
+        tallies.withColumn("snapshot_date", each_date)
+        .selectExpr("*", "datediff(snapshot_date, day) AS age", "day <= snapshot_date AS counted")
+        .where(F.col("age") >= -horizon_days)
     )
+    return _unscored_features(aged, ["cust_uid", "snapshot_date"], frequency)
 
 
 def _roll_up_to_periods(tallies: DataFrame, dates: Sequence[date], horizon_days: int) -> DataFrame:
@@ -267,19 +276,17 @@ def snapshots(
     dates = list(dict.fromkeys(dates))
     unscored = materialize(unscored_snapshots(orders, dates, horizon_days))
     ranked = {name: standing for name, standing in rfm.standings().items() if name != "f"}
-    date_number = F.array_position(constant(dates, "array<date>"), F.col("snapshot_date"))
-    indexed = unscored.withColumn("date_index", date_number.cast("int") - 1)
-    cuts = exact_cut_points_by_group(indexed, ranked, rfm.SCORE_LEVELS, "date_index", len(dates))
-
-    def cut_of_date(name: str, k: int) -> str:
-        each_date = (f"{of_date[k]:f}" if of_date else "NULL" for of_date in cuts[name])
-        return f"get(array({', '.join(each_date)}), date_index)"
+    date_index = F.array_position(constant(dates, "array<date>"), F.col("snapshot_date")) - 1
+    cuts = exact_cut_points_by_group(unscored, ranked, rfm.SCORE_LEVELS, date_index, len(dates))
 
     scores = {"f": rfm.frequency_rule_score(F.col("frequency"))}
     for name, standing in ranked.items():
-        own_cuts = [cut_of_date(name, k) for k in range(rfm.SCORE_LEVELS)]
-        scores[name] = F.expr(rfm.quintile_score(standing, own_cuts))
-    scored = indexed.withColumns(scores)
+        on_each_date = (
+            F.when(F.col("snapshot_date") == day, F.expr(rfm.quintile_score(standing, own_cuts)))
+            for day, own_cuts in zip(dates, cuts[name], strict=True)
+        )
+        scores[name] = F.coalesce(*on_each_date)
+    scored = unscored.withColumns(scores)
     return scored.select("cust_uid", "snapshot_date", LABEL, *FEATURES, "future_gmv")
 
 

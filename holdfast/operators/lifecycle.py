@@ -4,7 +4,7 @@ Orders are reduced to one row per customer and day (or month) before any window
 partition is therefore bounded by the calendar, however many orders a customer has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import flag, fraction, mean, or_zero, total
@@ -73,7 +73,8 @@ def customer_lifecycle_monthly(orders: DataFrame, churn_days: int = CHURN_DAYS)
     )
     lapse_day = F.date_add("day", churn_days)
     lapses = (lapse_day <= latest_day) & (F.isnull("next_day") | (F.col("next_day") > lapse_day))
-    events = F.stack(F.lit(2), month, buyer_kind, F.trunc(lapse_day, "month"), F.when(lapses, "lapsed"))
+    lapse_month = F.trunc(lapse_day, "month")
+    events = F.stack(F.lit(2), month, buyer_kind, lapse_month, F.when(lapses, "lapsed"))
     kinds = ("new", "retained", "won_back", "lapsed")
     return (
         _buying_days(orders)
@@ -151,7 +152,7 @@ def churn_by_delivery_experience(orders: DataFrame, horizon_days: int = CHURN_DA
     """
     known = F.col("period") == "history"
 
-    def worst_of_last(column: str):
+    def worst_of_last(column: str) -> Column:
         latest_then_worst = F.struct("order_ts", (-F.col(column)).alias("badness"))
         return -F.max(F.when(known, latest_then_worst)).badness
 

@@ -16,7 +16,9 @@ def category_performance(items: DataFrame, products: DataFrame, reviews: DataFra
     A product listed under several categories takes the first in byte order. Each order's mean
     score counts once per category, however many of its items belong there.
     """
-    categories = products.groupBy("product_id").agg(F.min("product_category_name").alias("category"))
+    categories = products.groupBy("product_id").agg(
+        F.min("product_category_name").alias("category")
+    )
     sold = materialize(
         look_up(items, categories, "product_id").select(
             "category", "order_id", "seller_id", item_revenue().alias("revenue")

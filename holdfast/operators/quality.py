@@ -3,18 +3,20 @@
 Checks that compare tables stack them and group once, instead of joining them pair by pair.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import BadDataError
+from holdfast.frames import stack
 from holdfast.functions.arithmetic import constant, fraction, rounded_ratio
 from holdfast.functions.sketches import distinct_sketch
-from holdfast.operators.joins import look_up
+from holdfast.operators.joins import join_null_safe, look_up
 from holdfast.schemas import TEXT, TOTAL
+from holdfast.sources.scratch import materialize
 
 # Amounts that differ by no more than this agree.
 TOLERANCE = "0.01"
@@ -32,26 +34,29 @@ ORDER_RULES = {
 }
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several tables, matched by column name; a column that one lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
-
-
-def _breaks_key(keys: Sequence[str]) -> Column:
-    return reduce(or_, map(F.isnull, keys), F.col("n") > 1)
+def _broken_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values that are null or repeated, with their ``n`` rows. Reads only the key columns."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    return counts.where(reduce(or_, map(F.isnull, keys), F.col("n") > 1))
 
 
 def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values that are null or repeated, with ``n`` rows of which ``versions`` differ."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    counts = versions.groupBy(*keys).agg(F.sum("_copies").alias("n"), F.count("*").alias("versions"))
-    return counts.where(_breaks_key(keys))
+    """Key values that are null or repeated, with ``n`` rows of which ``versions`` differ.
+
+    The keys are counted first, so that only the offending rows are compared in full width.
+    """
+    offending = join_null_safe(rows, materialize(_broken_keys(rows, keys)), keys, "left_semi")
+    return (
+        offending.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*keys)
+        .agg(F.sum("_copies").alias("n"), F.count("*").alias("versions"))
+    )
 
 
 def require_key(rows: DataFrame, keys: Sequence[str], what: str) -> None:
-    """Raise ``BadDataError`` unless the key is filled and unique. Reads only the key columns."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("n"))
-    example = counts.where(_breaks_key(keys)).first()
+    """Raise ``BadDataError`` unless the key is filled and unique."""
+    example = _broken_keys(rows, keys).first()
     if example:
         raise BadDataError(f"{what} has null or repeated keys, such as {example.asDict()}")
 
@@ -85,9 +90,9 @@ def _absent_ids(
     key: str, tables: Mapping[str, DataFrame], relations: Sequence[tuple[str, str]]
 ) -> DataFrame:
     uses = stack(
-        rows.where(F.isnotnull(key)).select(F.col(key).alias("key_value"), F.lit(name).alias("user"))
+        rows.select(F.col(key).alias("key_value"), F.lit(name).alias("user"))
         for name, rows in tables.items()
-    )
+    ).where("key_value IS NOT NULL")
     counts = uses.groupBy("key_value").agg(
         *(F.count_if(F.col("user") == name).alias(name) for name in tables)
     )
@@ -100,7 +105,11 @@ def _absent_ids(
 
 
 def orphan_references(
-    orders: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame, payments: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    reviews: DataFrame,
+    payments: DataFrame,
 ) -> DataFrame:
     """Ids that one table uses and its related table lacks, with the ``n`` rows that carry them."""
     order_users = {"order": orders, "item": items, "review": reviews, "payment": payments}
@@ -138,13 +147,14 @@ def order_reconciliation(
         *(value.cast(TOTAL).alias(f"recomputed_{name}") for name, value in measures.items())
     )
     pairs = ", ".join(f"'{name}', {name}, recomputed_{name}" for name in measures)
-    return (
+    disagreeing = (
         look_up(orders.where("order_id IS NOT NULL"), recomputed, "order_id")
         .selectExpr("order_id", f"stack({len(measures)}, {pairs}) AS (measure, stated, recomputed)")
         .where(f"abs(stated - recomputed) > {TOLERANCE} OR isnull(stated) != isnull(recomputed)")
-        .distinct()
-        .withColumn("difference", (F.col("stated") - F.col("recomputed")).cast(TOTAL))
     )
+    difference = (F.col("stated") - F.col("recomputed")).cast(TOTAL)
+    # Spark will not split a crowded order id in a join whose partitions a grouping goes on to use.
+    return materialize(disagreeing).distinct().withColumn("difference", difference)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

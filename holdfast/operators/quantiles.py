@@ -9,7 +9,7 @@ are usual, and five are enough for any ``decimal(18,6)`` values.
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import constant
@@ -30,19 +30,20 @@ def exact_cut_points(
     Measures are SQL expressions. Nulls are skipped, and a measure without values has no cut
     points. The rows are scanned once per pass, so they should come from a stored table.
     """
-    found = exact_cut_points_by_group(rows, measures, parts, group="0", groups=1)
+    found = exact_cut_points_by_group(rows, measures, parts, group=F.lit(0), groups=1)
     return {name: by_group[0] for name, by_group in found.items()}
 
 
 def exact_cut_points_by_group(
-    rows: DataFrame, measures: Mapping[str, str], parts: int, group: str, groups: int
+    rows: DataFrame, measures: Mapping[str, str], parts: int, group: Column, groups: int
 ) -> dict[str, list[CutPoints]]:
     """``exact_cut_points`` for a few groups at once, which ``group`` numbers from 0."""
     amounts = ", ".join(f"CAST({measure} AS decimal(18,6))" for measure in measures.values())
     values = (
-        rows.selectExpr(f"{group} AS grp", f"posexplode(array({amounts})) AS (measure, value)")
+        rows.withColumn("_group", group.cast("int"))
+        .selectExpr("_group", f"posexplode(array({amounts})) AS (measure, value)")
         .where("value IS NOT NULL")
-        .selectExpr(f"measure * {groups} + grp AS series", "value")
+        .selectExpr(f"measure * {groups} + _group AS series", "value")
     )
     series_count = len(measures) * groups
     found: list[CutPoints] = [[] for _ in range(series_count)]

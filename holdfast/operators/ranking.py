@@ -4,9 +4,11 @@ The rows are cut into ordered ranges of similar size. Each range is worked on by
 one subtotal per range is needed to turn its local results into global ones.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
@@ -57,7 +59,9 @@ def with_running_totals(
     ranged = materialize(_cut_into_ranges(rows, [*within, *order]))
     subtotals = ranged.groupBy(*within, "_range").agg(*(F.sum(a).alias(a) for a in amounts))
     if within:
-        ranged = join_null_safe(ranged, _group_offsets(subtotals, amounts, within), [*within, "_range"])
+        # Stored so that Spark sees how few offsets there are, before it plans the join.
+        offsets = materialize(_group_offsets(subtotals, amounts, within))
+        ranged = join_null_safe(ranged, offsets, [*within, "_range"])
     else:
         ranged = ranged.withColumns(_table_offsets(subtotals, amounts))
     in_range = Window.partitionBy(*within, "_range").orderBy(*order)
@@ -77,7 +81,9 @@ def _table_offsets(subtotals: DataFrame, amounts: Sequence[str]) -> dict[str, Co
     return columns
 
 
-def _group_offsets(subtotals: DataFrame, amounts: Sequence[str], within: Sequence[str]) -> DataFrame:
+def _group_offsets(
+    subtotals: DataFrame, amounts: Sequence[str], within: Sequence[str]
+) -> DataFrame:
     group = Window.partitionBy(*within)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     return subtotals.select(
@@ -95,6 +101,14 @@ def with_grand_totals(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
     return stored.withColumn("_totals", totals).select(*rows.columns, "_totals.*")
 
 
+def with_bucket(rows: DataFrame, column: str, ends: Sequence[float], name: str) -> DataFrame:
+    """Add how many of the ascending ``ends`` the column has reached, found by binary search."""
+    if not ends:
+        return rows.withColumn(name, F.lit(0))
+    bucketizer = Bucketizer(splits=[-math.inf, *ends, math.inf], inputCol=column, outputCol=name)
+    return bucketizer.transform(rows).withColumn(name, F.col(name).cast("int"))
+
+
 def tile_ends(row_count: int, tiles: int) -> list[int]:
     """The last row number of each of ``tiles`` equal groups; the first ones take the remainder."""
     size, remainder = divmod(row_count, tiles)

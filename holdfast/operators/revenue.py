@@ -68,11 +68,12 @@ def revenue_by_all_dimensions(orders: DataFrame) -> DataFrame:
     }
     facts = orders.withColumns(dimensions)
     totalled_over = {
-        name: F.expr(f"if(level & {bit} = 0, {name}, NULL)") for name, bit in zip(dimensions, (4, 2, 1))
+        name: F.expr(f"if(level & {bit} = 0, {name}, NULL)")
+        for name, bit in zip(dimensions, (4, 2, 1), strict=True)
     }
 
     def at_every_level(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("level", F.expr("explode(sequence(0, 7))")).withColumns(totalled_over)
+        return rows.selectExpr("*", "explode(sequence(0, 7)) AS level").withColumns(totalled_over)
 
     cells = facts.groupBy(*dimensions).agg(F.count("*").alias("orders"), F.sum("gmv").alias("gmv"))
     visits = facts.where("cust_uid IS NOT NULL").select("cust_uid", *dimensions).distinct()
@@ -141,11 +142,10 @@ def payment_installment_profile(payments: DataFrame) -> DataFrame:
             F.sum(flag(F.col("n_payment_methods") > 1)).alias("multi_method"),
         )
     )
-    through = F.col("valued_through")
+    places = F.expr("valued_through - valued + 1"), F.col("valued_through")
     middles = (whole_quotient(F.col("valued_total") + step, 2) for step in (1, 2))
     lower, upper = (
-        F.max(F.when(middle.between(through - F.col("valued") + 1, through), F.col("payment_value")))
-        for middle in middles
+        F.max(F.when(middle.between(*places), F.col("payment_value"))) for middle in middles
     )
     return (
         with_running_totals(amounts, ["payment_value"], ["valued"], within=plan)

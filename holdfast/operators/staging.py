@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType, StructType
 
 from holdfast import schemas
+from holdfast.frames import require_columns
 from holdfast.schemas import TEXT
-from holdfast.sources.extracts import require_columns
 
 # A product is heavy or bulky from this weight, or from this length x height x width.
 MIN_HEAVY_WEIGHT_G = 5_000

@@ -49,7 +49,8 @@ def rfm_customers(
     averages = snapshot.selectExpr(
         "cust_uid", "avg_order_value AS aov", "ontime_rate", "heavy_bulky_share"
     )
-    customers = scored.select("cust_uid", "r", "f", "m", "rfm_sum").join(averages, "cust_uid", "left")
+    scores = scored.select("cust_uid", "r", "f", "m", "rfm_sum")
+    customers = scores.join(averages, "cust_uid", "left")
     if predictions is None:
         return customers.withColumn("churn_prob", F.lit(None).cast("double"))
     return customers.join(dedupe_predictions(predictions), "cust_uid", "left")

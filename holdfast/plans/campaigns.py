@@ -4,22 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import schemas
-from holdfast.operators import campaigns, features
+from holdfast.operators import campaigns, experiments, features
 from holdfast.operators.campaigns import DEFAULT_CAMPAIGN, FINE_GRID, POLICY, Campaign
-from holdfast.sources.staged import delivered_scores, staged_orders
+from holdfast.operators.experiments import DEFAULT_EXPERIMENT, DEFAULT_FRACTION
 from holdfast.sources.csv_input import read_csv_columns
 from holdfast.sources.csv_output import export_csv, read_export
+from holdfast.sources.staged import delivered_scores, staged_orders
 from holdfast.sources.warehouse import Warehouse
 
 POLICIES_EXPORT = "ab_sim_results.csv"
 _ORDER_VALUES = schemas.layout(cust_uid=schemas.TEXT, avg_order_value=schemas.AMOUNT)
 
 
+def _snapshot(spark: SparkSession, source: str) -> DataFrame:
+    orders = staged_orders(spark, source)
+    return features.unscored_snapshots(orders, [features.latest_snapshot_date(orders)])
+
+
 def campaign_audience(spark: SparkSession, source: str) -> DataFrame:
     """Every scored customer once, with their return probability and snapshot order value."""
-    scores, orders = delivered_scores(spark, source), staged_orders(spark, source)
-    snapshot = features.unscored_snapshots(orders, [features.latest_snapshot_date(orders)])
-    return campaigns.campaign_audience(scores, snapshot)
+    return campaigns.campaign_audience(delivered_scores(spark, source), _snapshot(spark, source))
 
 
 def publish_policies(warehouse: Warehouse, audience: DataFrame, campaign: Campaign) -> DataFrame:
@@ -59,7 +63,9 @@ def value_campaigns_from_csv(
     return publish_policies(Warehouse(spark, warehouse), audience, campaign)
 
 
-def _audience_from_csv(spark: SparkSession, scores_path: str, snapshot_path: str | None) -> DataFrame:
+def _audience_from_csv(
+    spark: SparkSession, scores_path: str, snapshot_path: str | None
+) -> DataFrame:
     scores = read_csv_columns(spark, scores_path, schemas.SCORES)
     if snapshot_path is None:
         return campaigns.campaign_audience(scores)
@@ -74,7 +80,7 @@ def campaign_without_snapshot(
     warehouse: str | None = None,
     campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> DataFrame:
-    """Hand the scores over as a lone CSV file and value the policies at the fallback order value."""
+    """Hand the scores over as a lone CSV file, and value policies at the fallback order value."""
     store = Warehouse(spark, warehouse)
     scores_path = store.output_path("handover", "churn_scores.csv")
     export_csv(delivered_scores(spark, source), scores_path)
@@ -103,7 +109,8 @@ def top_policies_fine_grid(
 ) -> DataFrame:
     """The most profitable of 2,000 policies: every whole percent targeted, at 1 to 20% off."""
     policies = campaigns.evaluate_policies(campaign_audience(spark, source), campaign)
-    return campaigns.rank_policies(policies.select(*POLICY, "delta_profit_expectation", "treat_roi"), top)
+    profits = policies.select(*POLICY, "delta_profit_expectation", "treat_roi")
+    return campaigns.rank_policies(profits, top)
 
 
 def campaign_best_offers(
@@ -111,3 +118,30 @@ def campaign_best_offers(
 ) -> DataFrame:
     """The most profitable discount for each customer, with a running cost to cut at any budget."""
     return campaigns.best_offers(campaign_audience(spark, source), campaign)
+
+
+def campaign_experiment_arms(
+    spark: SparkSession,
+    source: str,
+    *,
+    fraction: float = DEFAULT_FRACTION,
+    experiment: str = DEFAULT_EXPERIMENT,
+) -> DataFrame:
+    """Split the likeliest churners into a treated and a control group of matching churn risk."""
+    scores = campaigns.dedupe_predictions(delivered_scores(spark, source))
+    return experiments.assign_arms(scores, fraction, experiment)
+
+
+def campaign_experiment_readout(
+    spark: SparkSession,
+    source: str,
+    *,
+    fraction: float = DEFAULT_FRACTION,
+    experiment: str = DEFAULT_EXPERIMENT,
+) -> DataFrame:
+    """Compare what the treated and the control group bought in the last 90 days.
+
+    Run before any offer goes out, it shows how large a difference arises by chance alone.
+    """
+    arms = campaign_experiment_arms(spark, source, fraction=fraction, experiment=experiment)
+    return experiments.experiment_readout(arms, _snapshot(spark, source))

@@ -1,6 +1,7 @@
 """The campaign jobs, restated in DuckDB SQL with one row per customer and policy."""
 
 from holdfast.plans.marts_sql import CHURN_SNAPSHOT
+from holdfast.plans.staging_sql import DATED_ORDERS
 
 BEST_SCORES = """(
 SELECT cust_uid, max(churn_prob) FILTER (NOT isnan(churn_prob)) AS churn_prob
@@ -79,3 +80,25 @@ best AS (
 SELECT cust_uid, row_number() OVER queue AS priority, churn_prob, discount, expected_gain,
        expected_cost, sum(expected_cost) OVER queue AS cumulative_cost
 FROM best WHERE expected_gain > 0 WINDOW queue AS (ORDER BY churn_prob DESC, cust_uid)"""
+
+EXPERIMENT_ARMS = f"""
+SELECT cust_uid, churn_prob,
+       row_number() OVER (ORDER BY churn_prob DESC NULLS LAST, cust_uid) AS priority,
+       if((md5('retention:' || ((priority + 1) // 2)) < '8') = (priority % 2 = 1),
+          'treatment', 'control') AS arm
+FROM {BEST_SCORES} QUALIFY priority <= ceil(0.3::DOUBLE * count(*) OVER ())"""
+
+EXPERIMENT_READOUT = f"""
+WITH outcomes AS (
+    SELECT cust_uid, bool_or(latest_day - day < 90)::DOUBLE AS return_rate,
+           ifnull(sum(gmv) FILTER (latest_day - day < 90), 0)::DOUBLE AS gmv_per_customer
+    FROM {DATED_ORDERS} GROUP BY cust_uid HAVING bool_or(latest_day - day >= 90)),
+observed AS (
+    SELECT measure, if(arm = 'treatment', value, NULL) AS t, if(arm = 'control', value, NULL) AS c
+    FROM (UNPIVOT outcomes ON return_rate, gmv_per_customer INTO NAME measure VALUE value)
+    JOIN ({EXPERIMENT_ARMS}) USING (cust_uid))
+SELECT measure, count(t) AS treatment_customers, count(c) AS control_customers,
+       avg(t) AS treatment_mean, avg(c) AS control_mean, avg(t) - avg(c) AS difference,
+       difference - 1.959964 * sqrt(var_samp(t) / count(t) + var_samp(c) / count(c)) AS ci_lo,
+       2 * difference - ci_lo AS ci_hi
+FROM observed GROUP BY measure"""

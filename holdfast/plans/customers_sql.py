@@ -35,7 +35,8 @@ PAYMENT_MIX = f"SELECT cust_uid, COLUMNS('^pay_share_') FROM ({CHURN_FEATURES})"
 FORWARD_CHURN_LABEL = f"SELECT cust_uid, churn_90d FROM ({CHURN_SNAPSHOT})"
 
 CUSTOMER_DAILY_GMV = f"""
-SELECT cust_uid, day AS d, sum(ifnull(gmv, 0))::DECIMAL(18, 6) AS gmv FROM {PURCHASES} GROUP BY ALL"""
+SELECT cust_uid, day AS d, sum(ifnull(gmv, 0))::DECIMAL(18, 6) AS gmv
+FROM {PURCHASES} GROUP BY ALL"""
 
 _EARLIER = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP"
 _TOO_OLD = "count(*) OVER (by_day RANGE BETWEEN UNBOUNDED PRECEDING AND {} PRECEDING)"

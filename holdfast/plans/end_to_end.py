@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.concurrency import map_concurrently
+from holdfast.concurrency import run_concurrently
 from holdfast.errors import MissingInputError
 from holdfast.operators import campaigns, value
 from holdfast.operators.campaigns import DEFAULT_CAMPAIGN, Campaign
@@ -39,8 +39,7 @@ def drop_folder_to_dashboards(
     store = Warehouse(spark, warehouse)
     for outcome in ingest_directory(store, folder):
         if outcome.table_name in _ESSENTIAL_TABLES and not outcome.is_available:
-            problem = outcome.problem or f"{outcome.file_name} is missing"
-            raise MissingInputError(f"cannot build the marts: {problem}")
+            raise MissingInputError(f"cannot build the marts: {outcome.problem}")
     raw_versions = {name: store.raw(name).version_number() for name in _ESSENTIAL_TABLES}
     refresh = MartRefresh(store, input_version=repr(raw_versions))
     refresh.publish_staging_views()
@@ -68,10 +67,12 @@ def retention_full_run(
     refresh.build(["churn_snapshot", "rfm_scored"])
     snapshot, scored = store.mart("churn_snapshot").read(), store.mart("rfm_scored").read()
     predictions = train_and_export(store, snapshot, LABEL, SNAPSHOT_PREDICTIONS)
-    steps = (
-        lambda: publish_policies(store, campaigns.campaign_audience(predictions, snapshot), campaign),
+    audience = campaigns.campaign_audience(predictions, snapshot)
+    customer_list = value.rfm_customers(scored, snapshot, predictions)
+    policies, *_ = run_concurrently(
+        spark,
+        lambda: publish_policies(store, audience, campaign),
         lambda: exports.CHURN_SNAPSHOT.write(store, snapshot),
-        lambda: exports.RFM_CUSTOMERS.write(store, value.rfm_customers(scored, snapshot, predictions)),
+        lambda: exports.RFM_CUSTOMERS.write(store, customer_list),
     )
-    policies, *_ = map_concurrently(spark, lambda step: step(), steps)
     return policies

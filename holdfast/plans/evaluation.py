@@ -24,7 +24,9 @@ def classification_report(
     return metrics.classification_report(_judged(spark, source, threshold))
 
 
-def confusion_matrix(spark: SparkSession, source: str, *, threshold: float = THRESHOLD) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession, source: str, *, threshold: float = THRESHOLD
+) -> DataFrame:
     """Customers by true and predicted churn at a threshold."""
     return metrics.confusion_matrix(_judged(spark, source, threshold))
 

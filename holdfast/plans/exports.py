@@ -1,4 +1,4 @@
-"""Jobs that hand the marts to modellers and dashboards as sorted CSV, and check what was written."""
+"""Jobs that hand the marts to modellers and dashboards as sorted CSV, and check the result."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import map_concurrently
+from holdfast.frames import require_columns, stack
 from holdfast.functions.arithmetic import total
 from holdfast.operators import value
 from holdfast.operators.features import FEATURES, LABEL
-from holdfast.operators.quality import stack
-from holdfast.sources.staged import delivered_scores
 from holdfast.plans.refresh import start_refresh
+from holdfast.schemas import SCORES
+from holdfast.sources.csv_input import read_csv_columns
 from holdfast.sources.csv_output import export_csv, read_export
-from holdfast.sources.extracts import require_columns
+from holdfast.sources.staged import delivered_scores
 from holdfast.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Export:
-    """A CSV export at ``path`` below the warehouse's outputs, with the column that reconciles it."""
+    """A CSV export at ``path`` below the warehouse's outputs, reconciled by ``control``."""
 
     path: str
     order_by: Sequence[str]
@@ -153,12 +154,21 @@ def export_model_csvs(
     return export_model_marts(store)
 
 
-def export_bi_csvs(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
+def export_bi_csvs(
+    spark: SparkSession,
+    source: str,
+    *,
+    warehouse: str | None = None,
+    scores_path: str | None = None,
+) -> DataFrame:
     """Build the dashboard marts, export them to ``outputs/bi_exports``, and confirm the result.
 
-    Churn scores are optional: without them the customer list has no probabilities.
+    Churn scores come from the CSV file at ``scores_path``, such as a model's predictions, or else
+    from the source. They are optional: without them the customer list has no probabilities.
     """
     store = Warehouse(spark, warehouse)
     refresh = start_refresh(store, source, extracts=["features_orders", "order_items_clean"])
     refresh.build([*DASHBOARD_EXPORTS, "rfm_scored", "churn_snapshot"])
+    if scores_path:
+        return export_dashboards(store, read_csv_columns(spark, scores_path, SCORES, optional=True))
     return export_dashboards(store, delivered_scores(spark, source, optional=True))

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import schemas
+from holdfast.frames import require_columns
 from holdfast.operators import changes, revenue, rfm
 from holdfast.operators.staging import stage_orders
 from holdfast.plans.publishing import publish_mart
-from holdfast.sources.extracts import read_extract, require_columns
+from holdfast.sources.extracts import read_extract
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Table
 from holdfast.sources.warehouse import Warehouse
@@ -56,8 +57,8 @@ class _Backlog:
         changed = orders.keys_upserted_since(seen) if seen else None
         if changed is None:
             return None
-        then, now = orders.read(seen), orders.read()
-        return cls(*(stage_orders(rows.join(changed, "order_id", "left_semi")) for rows in (then, now)))
+        then, now = stage_orders(orders.read(seen)), stage_orders(orders.read())
+        return cls(*(rows.join(changed, "order_id", "left_semi") for rows in (then, now)))
 
 
 def refresh_rfm_scores(warehouse: Warehouse) -> DataFrame:
@@ -96,7 +97,7 @@ def restate_daily_revenue(warehouse: Warehouse) -> DataFrame:
     if backlog is None:
         removed, added = daily.read(), revenue.daily_revenue(stage_orders(orders.read()))
     else:
-        removed, added = revenue.daily_revenue(backlog.removed), revenue.daily_revenue(backlog.added)
+        removed, added = map(revenue.daily_revenue, (backlog.removed, backlog.added))
     restated = warehouse.table("audit", "daily_revenue_restatement").replace(
         changes.restated_days(daily.read(), removed, added)
     )
@@ -133,7 +134,7 @@ def _with_orders(spark: SparkSession, source: str, warehouse: str | None) -> War
 def rfm_incremental_refresh(
     spark: SparkSession, source: str, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Apply the change feed and update the stored customer scores, building them first if absent."""
+    """Apply the change feed and update the stored RFM scores, building them first if absent."""
     store = _with_orders(spark, source, warehouse)
     if not store.mart("rfm_scored").exists():
         refresh_rfm_scores(store)

@@ -8,7 +8,8 @@ SELECT DISTINCT ON (order_id) * FROM order_changes ORDER BY changed_at DESC, cha
 MERGED_ORDERS = f"""
 SELECT * FROM features_orders ANTI JOIN order_changes USING (order_id)
 UNION ALL
-SELECT * EXCLUDE (change_id, changed_at, is_deleted) FROM ({WINNING_CHANGES}) WHERE NOT is_deleted"""
+SELECT * EXCLUDE (change_id, changed_at, is_deleted)
+FROM ({WINNING_CHANGES}) WHERE NOT is_deleted"""
 
 
 def _after_changes(query: str) -> str:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from holdfast import schemas
 from holdfast.errors import BadDataError
+from holdfast.frames import require_columns, small_table
 from holdfast.sources import csv_input, inference
-from holdfast.sources.extracts import require_columns, small_table
 from holdfast.sources.ingest import ingest_directory
 from holdfast.sources.landing import LandingZone
 from holdfast.sources.scratch import materialize
@@ -35,7 +35,7 @@ def ingest_drop_folder(
 def read_csv_typed(spark: SparkSession, source: str) -> DataFrame:
     """Read the delivered orders file strictly, as the declared orders schema."""
     landing = LandingZone(spark, source)
-    file_name = landing.find("features_orders.csv").file_name
+    file_name = landing.find("features_orders.csv")
     path = f"{landing.restore([file_name])}/{file_name}"
     return csv_input.read_csv_typed(spark, path, schemas.ORDERS)
 
@@ -43,9 +43,19 @@ def read_csv_typed(spark: SparkSession, source: str) -> DataFrame:
 def infer_column_types(spark: SparkSession, source: str) -> DataFrame:
     """The name and type that each column of each delivered CSV file would be loaded with."""
     landing = LandingZone(spark, source)
-    is_csv = F.lower("file_name").endswith(".csv")
-    columns = inference.infer_column_types(landing.headers.where(is_csv), landing.records.where(is_csv))
-    return columns.drop("fitting_types")
+    headers = {
+        name: csv_input.header_names(line)
+        for name, line in landing.header_lines.items()
+        if inference.is_csv(name)
+    }
+    profiles = inference.profile_files(headers, landing.records_of(headers))
+    columns = [
+        (file_name, position, column.name, column.type_name())
+        for file_name, profile in profiles.items()
+        for position, column in enumerate(profile.columns, start=1)
+    ]
+    schema = "file_name string, position int, column_name string, column_type string"
+    return small_table(spark, columns, schema)
 
 
 def quarantine_bad_csv_records(
@@ -61,12 +71,14 @@ def quarantine_bad_csv_records(
     the same name under ``quarantine``, with their original text and the reason.
     """
     landing = LandingZone(spark, source)
-    file = landing.find(file_name)
-    header = csv_input.header_names(file.header_line)
+    delivered_as = landing.find(file_name)
+    header = csv_input.header_names(landing.header_lines[delivered_as])
     require_columns(header, schemas.ORDERS.names, file_name)
-    records = landing.records_of(file.file_name)
-    judged = csv_input.check_records(records, len(header), schemas.ORDERS)
-    judged = materialize(judged.withColumn("record_text", F.expr("nvl2(reason, record_text, NULL)")))
+    records = landing.records_of([delivered_as]).drop("file_name")
+    positions = [header.index(name) for name in schemas.ORDERS.names]
+    checked = csv_input.check_records(records, len(header), schemas.ORDERS, positions)
+    text_if_rejected = F.when(F.isnotnull("reason"), F.col("record_text"))
+    judged = materialize(checked.withColumn("record_text", text_if_rejected))
 
     store, name = Warehouse(spark, warehouse), inference.table_name(file_name)
     rejected = store.table("quarantine", name).replace(

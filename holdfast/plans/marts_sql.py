@@ -4,7 +4,7 @@ from holdfast.plans.staging_sql import DATED_ORDERS, STAGED_ITEMS
 
 
 def six_places(numerator: str, denominator: str, precision: int = 18) -> str:
-    """A quotient rounded half away from zero, in whole numbers because DuckDB divides in doubles."""
+    """A quotient rounded half away from zero, in integers because DuckDB divides in doubles."""
     a = f"(({numerator})::DECIMAL(31, 6) * 1000000)::HUGEINT"
     b = f"nullif((({denominator})::DECIMAL(31, 6) * 1000000)::HUGEINT, 0)"
     millionths = f"sign({a}) * sign({b}) * ((abs({a}) * 2000000 + abs({b})) // (2 * abs({b})))"

@@ -1,18 +1,32 @@
 """Jobs that prepare, train, validate and apply the customer models."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType
 
-from holdfast.concurrency import map_concurrently
+from holdfast import schemas
+from holdfast.concurrency import map_concurrently, run_concurrently
 from holdfast.functions.orders import CHURN_DAYS
-from holdfast.ml import churn_model, clusters, diagnostics, forecasts, metrics, preparation, validation
+from holdfast.ml import (
+    churn_model,
+    clusters,
+    diagnostics,
+    forecasts,
+    metrics,
+    preparation,
+    validation,
+)
 from holdfast.ml.churn_model import ChurnModel
 from holdfast.ml.preparation import SEED, TEST_SHARE, Scaling
 from holdfast.operators import features, rfm
+from holdfast.operators.campaigns import likeliest_first
 from holdfast.operators.features import FEATURES, LABEL
-from holdfast.sources.staged import staged_orders
+from holdfast.sources.csv_input import open_csv, typed_columns
 from holdfast.sources.csv_output import export_csv
 from holdfast.sources.scratch import materialize
+from holdfast.sources.staged import staged_orders
 from holdfast.sources.warehouse import Warehouse
 
 RECENCY_PREDICTIONS = "churn_predictions"
@@ -67,11 +81,12 @@ def train_and_export(warehouse: Warehouse, table: DataFrame, label: str, name: s
     held_out, model = churn_model.churn_predictions(table, label)
     predictions = materialize(held_out)
     path = warehouse.output_path(f"{name}.csv")
-    steps = (
-        lambda: warehouse.report(name, model.fit_summary() | metrics.evaluation_summary(predictions)),
-        lambda: export_csv(predictions, path, [F.desc("churn_prob"), "cust_uid"]),
+    findings, _ = run_concurrently(
+        warehouse.spark,
+        lambda: metrics.evaluation_summary(predictions),
+        lambda: export_csv(predictions, path, likeliest_first()),
     )
-    map_concurrently(warehouse.spark, lambda step: step(), steps)
+    warehouse.report(name, model.fit_summary() | findings)
     return predictions
 
 
@@ -91,6 +106,22 @@ def train_churn_snapshot(
     return train_and_export(Warehouse(spark, warehouse), snapshot, LABEL, SNAPSHOT_PREDICTIONS)
 
 
+def train_churn_from_csv(
+    spark: SparkSession, path: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """Train on a CSV file of features, such as an exported mart; return held-out predictions.
+
+    A file with ``churn_90d`` trains the forward-looking model, and one without it the baseline.
+    """
+    store, file = Warehouse(spark, warehouse), open_csv(spark, path)
+    columns = schemas.layout(cust_uid=schemas.TEXT, **dict.fromkeys(FEATURES, DoubleType()))
+    if LABEL in file.header:
+        snapshot = materialize(typed_columns(file, columns.add(LABEL, IntegerType())))
+        return train_and_export(store, snapshot, LABEL, SNAPSHOT_PREDICTIONS)
+    table = preparation.recency_churn_label(materialize(typed_columns(file, columns)))
+    return train_and_export(store, table, "churn", RECENCY_PREDICTIONS)
+
+
 def _fit_and_save(warehouse: Warehouse, snapshot: DataFrame) -> None:
     model = churn_model.fit_churn_model(snapshot, LABEL)
     model.save(warehouse.table("models", "churn"))
@@ -100,7 +131,7 @@ def _fit_and_save(warehouse: Warehouse, snapshot: DataFrame) -> None:
 def churn_model_coefficients(
     spark: SparkSession, source: str, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Fit the churn model on the whole snapshot, save it as ``models/churn``, and list its terms."""
+    """Fit the churn model on the whole snapshot, save it as ``models/churn``, list its terms."""
     store = Warehouse(spark, warehouse)
     _fit_and_save(store, _snapshot(spark, source))
     return store.table("models", "churn").read().drop("position")
@@ -116,11 +147,21 @@ def score_all_customers(
     scores = churn_model.score_churn(ChurnModel.load(store.table("models", "churn")), today)
     return store.mart("churn_scores").replace(
         scores.selectExpr(
-            "cust_uid", "snapshot_date AS as_of_date", "recency_days", "churn_prob", "churn_pred_0_1"
+            "cust_uid",
+            "snapshot_date AS as_of_date",
+            "recency_days",
+            "churn_prob",
+            "churn_pred_0_1",
         )
     )
 
 
+def churn_reasons(spark: SparkSession, source: str, *, top: int = 3) -> DataFrame:
+    """Why each of today's predicted churners is at risk: the features that count most."""
+    snapshot, today = _snapshots_of(spark, source, CHURN_DAYS, 0)
+    return churn_model.churn_reasons(churn_model.fit_churn_model(snapshot, LABEL), today, top)
+
+
 def churn_cross_validation(spark: SparkSession, source: str) -> DataFrame:
     """Choose the churn model's penalty by five-fold cross-validation."""
     return validation.cross_validate(_snapshot(spark, source))
@@ -147,11 +188,12 @@ def churn_challenger_model(
     def forest() -> DataFrame:
         return materialize(forecasts.challenger_predictions(train, test))
 
-    def judged(contender) -> tuple[DataFrame, float | None]:
+    def judged(contender: Callable[[], DataFrame]) -> tuple[DataFrame, float | None]:
         predictions = contender()
         return predictions, metrics.roc_auc(predictions).first().auc
 
-    (_, logistic_auc), (predictions, forest_auc) = map_concurrently(spark, judged, [logistic, forest])
+    verdicts = map_concurrently(spark, judged, [logistic, forest])
+    (_, logistic_auc), (predictions, forest_auc) = verdicts
     findings = {"challenger_auc": forest_auc, "logistic_auc": logistic_auc}
     Warehouse(spark, warehouse).report("churn_challenger", findings)
     return predictions

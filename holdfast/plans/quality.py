@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from holdfast.concurrency import map_concurrently
 from holdfast.errors import BadDataError
+from holdfast.frames import small_table, stack
 from holdfast.operators import cleaning, quality
 from holdfast.schemas import RAW_TABLES
-from holdfast.sources.extracts import read_extract, small_table
+from holdfast.sources.extracts import read_extract
 from holdfast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,12 +21,14 @@ RAW_KEYS = {rules.table: rules.key for rules in cleaning.RULES if rules.key}
 
 def key_violations(spark: SparkSession, source: str) -> DataFrame:
     """Null and repeated keys in the raw tables, and whether their rows are all copies."""
-    return quality.stack(
-        quality.key_violations(read_extract(spark, source, name), [key]).select(
+
+    def check(name: str) -> DataFrame:
+        key = RAW_KEYS[name]
+        return quality.key_violations(read_extract(spark, source, name), [key]).select(
             F.lit(name).alias("table_name"), F.col(key).alias("key_value"), "n", "versions"
         )
-        for name, key in RAW_KEYS.items()
-    )
+
+    return stack(map_concurrently(spark, check, RAW_KEYS))
 
 
 def order_quality_checks(
@@ -68,7 +71,7 @@ def order_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Nulls, blanks, longest text and estimated distinct values of every raw column."""
-    return quality.stack(
+    return stack(
         quality.column_profile(read_extract(spark, source, name)).select(
             F.lit(name).alias("table_name"), "*"
         )

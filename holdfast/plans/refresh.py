@@ -1,6 +1,5 @@
 """Rebuilding the staging views and all marts together, in a way that survives being stopped."""
 
-import hashlib
 import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
@@ -9,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import map_concurrently
+from holdfast.frames import stack
 from holdfast.functions.arithmetic import total
 from holdfast.functions.orders import CHURN_DAYS
 from holdfast.operators import features, revenue, rfm, sellers, staging, value
-from holdfast.operators.quality import stack
 from holdfast.plans.publishing import MARTS, OrderProfile, publish_mart
 from holdfast.plans.staging import publish_staging_view
 from holdfast.schemas import RAW_TABLES
-from holdfast.sources import files
-from holdfast.sources.extracts import extract_path
+from holdfast.sources.extracts import extract_version
 from holdfast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,8 +23,7 @@ log = logging.getLogger(__name__)
 # Within a chain, a mart is built from the one before it. Chains are independent of each other.
 _CHAINS = (
     ("seller_pareto", "geo_state"),
-    ("rfm", "rfm_scored"),
-    ("churn_features",),
+    ("rfm", "rfm_scored", "churn_features"),
     ("churn_snapshot",),
     ("bi_orders_daily", "daily_revenue"),
     ("clv_proxy",),
@@ -119,7 +116,9 @@ class MartRefresh:
         return {
             "rfm": lambda: rfm.rfm(orders, as_of),
             "rfm_scored": lambda: self._scorer(stored("rfm")),
-            "churn_features": lambda: features.churn_features(orders, as_of, self._scorer),
+            "churn_features": lambda: features.churn_features_from_scores(
+                stored("rfm_scored"), orders, as_of
+            ),
             "churn_snapshot": lambda: features.churn_snapshot(orders, snapshot_date=snapshot_date),
             "clv_proxy": lambda: value.clv_proxy(orders),
             "bi_orders_daily": lambda: revenue.daily_kpis(orders),
@@ -139,14 +138,9 @@ def start_refresh(
 ) -> MartRefresh:
     """Take the source's extracts as the raw tables, stage them, and open or resume a refresh."""
     spark = warehouse.spark
-
-    def attach(name: str) -> list:
-        table, path = warehouse.attach_extract(source, name), extract_path(source, name)
-        sizes = [files.size_in_bytes(spark, path), files.modified_at(spark, path)]
-        return sizes + sorted(table.read().inputFiles())
-
-    listing = repr(map_concurrently(spark, attach, extracts))
-    refresh = MartRefresh(warehouse, hashlib.sha256(listing.encode()).hexdigest(), ref_date, scoring)
+    map_concurrently(spark, lambda name: warehouse.attach_extract(source, name), extracts)
+    input_version = "; ".join(extract_version(spark, source, name) for name in extracts)
+    refresh = MartRefresh(warehouse, input_version, ref_date, scoring)
     refresh.publish_staging_views()
     return refresh
 

@@ -5,6 +5,7 @@ Run again on the same warehouse, a job resumes from its checkpoint and reads onl
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators.staging import stage_order_items, stage_orders
 from holdfast.sources.extracts import read_extract
 from holdfast.sources.tables import Table
 from holdfast.sources.warehouse import Warehouse
@@ -12,9 +13,16 @@ from holdfast.streaming import customers, orders, revenue
 from holdfast.streaming.replay import Replay
 
 
-def _prepare(spark: SparkSession, source: str, warehouse: str | None, name: str) -> tuple[Replay, Table]:
+def _prepare(
+    spark: SparkSession, source: str, warehouse: str | None, name: str
+) -> tuple[Replay, Table]:
     store = Warehouse(spark, warehouse)
-    return Replay(store, source), store.table("live", name)
+    return Replay(store, source, job=name), store.table("live", name)
+
+
+def _arriving_orders(replay: Replay, *columns: str) -> DataFrame:
+    """A stream of these columns of the staged orders."""
+    return replay.stream("features_orders", lambda raw: stage_orders(raw).select(*columns))
 
 
 def stream_clean_orders(
@@ -41,7 +49,10 @@ def stream_order_payment_match(
 ) -> DataFrame:
     """Keep ``live/payment_status``: which orders are paid, unpaid, wrongly paid or unknown."""
     replay, table = _prepare(spark, source, warehouse, "payment_status")
-    placed, paid = replay.stream("features_orders"), replay.stream("payments_order_agg")
+    placed, paid = (
+        replay.stream(name, lambda raw: raw.select("order_id", "pay_total"))
+        for name in ("features_orders", "payments_order_agg")
+    )
     replay.run(orders.order_payment_match(placed, paid, table))
     return table.read()
 
@@ -51,7 +62,8 @@ def stream_daily_kpis(
 ) -> DataFrame:
     """Keep the daily dashboard figures in ``live/daily_kpis``."""
     replay, table = _prepare(spark, source, warehouse, "daily_kpis")
-    replay.run(revenue.daily_kpis(replay.stream("features_orders"), table))
+    columns = ("order_ts", "gmv", "ontime_flag", "review_score", "any_heavy_bulky")
+    replay.run(revenue.daily_kpis(_arriving_orders(replay, *columns), table))
     return table.read()
 
 
@@ -61,7 +73,8 @@ def stream_rolling_revenue(
     """Keep each state's trailing 30-day orders and revenue in ``live/rolling_revenue``."""
     replay, table = _prepare(spark, source, warehouse, "rolling_revenue")
     days = replay.warehouse.table("state", "revenue_by_state_and_day")
-    replay.run(revenue.rolling_revenue(replay.stream("features_orders"), table, days))
+    arriving = _arriving_orders(replay, "cust_state", "order_ts", "gmv")
+    replay.run(revenue.rolling_revenue(arriving, table, days))
     return table.read()
 
 
@@ -71,7 +84,8 @@ def stream_seller_gmv(
     """Keep each seller's revenue by destination state in ``live/seller_gmv``."""
     replay, table = _prepare(spark, source, warehouse, "seller_gmv")
     stored_orders = read_extract(spark, source, "features_orders")
-    replay.run(revenue.seller_gmv(replay.stream("order_items_clean"), stored_orders, table))
+    arriving = replay.stream("order_items_clean", stage_order_items)
+    replay.run(revenue.seller_gmv(arriving, stored_orders, table))
     return table.read()
 
 
@@ -80,7 +94,8 @@ def stream_customer_rfm(
 ) -> DataFrame:
     """Keep each customer's last purchase day, order count and spend in ``live/customer_rfm``."""
     replay, table = _prepare(spark, source, warehouse, "customer_rfm")
-    replay.run(customers.customer_rfm(replay.stream("features_orders"), table))
+    arriving = _arriving_orders(replay, "cust_uid", "order_id", "order_ts", "gmv")
+    replay.run(customers.customer_rfm(arriving, table))
     return table.read()
 
 
@@ -90,5 +105,6 @@ def stream_churn_alerts(
     """Keep ``live/churn_alerts``: who went 90 days without buying, and when they came back."""
     replay, table = _prepare(spark, source, warehouse, "churn_alerts")
     spells = replay.warehouse.table("state", "buying_spells")
-    replay.run(customers.churn_alerts(replay.stream("features_orders"), table, spells))
+    arriving = _arriving_orders(replay, "cust_uid", "order_ts", "gmv")
+    replay.run(customers.churn_alerts(arriving, table, spells))
     return table.read()

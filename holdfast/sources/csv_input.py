@@ -8,17 +8,16 @@ of quotes precede it. A "file" may also be a folder of pieces that each start wi
 import csv
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from holdfast.errors import BadDataError, MissingInputError
-from holdfast.functions.arithmetic import constant, flag
+from holdfast.frames import require_columns, small_table
+from holdfast.functions.arithmetic import constant, flag, or_zero
 from holdfast.functions.csv_values import has_open_quote, parse, split_record, unquote
-from holdfast.operators.ranking import with_running_totals
 from holdfast.schemas import TEXT
 from holdfast.sources import files
-from holdfast.sources.extracts import require_columns, small_table
 from holdfast.sources.scratch import materialize
 
 WRONG_FIELD_COUNT = "field_count"
@@ -43,7 +42,9 @@ def open_csv(spark: SparkSession, path: str) -> CsvFile:
     if not files.exists(spark, path):
         raise MissingInputError(f"there is no file {path}")
     lines = spark.read.text(files.without_globs(path), lineSep="\n").selectExpr(
-        "value AS line", "_metadata.file_path AS piece", "_metadata.file_block_start AS block"
+        "value AS line",
+        "xxhash64(_metadata.file_path) AS piece",
+        "_metadata.file_block_start AS block",
     )
     first = lines.where("block = 0").first()
     if first is None:
@@ -63,32 +64,52 @@ def open_csv(spark: SparkSession, path: str) -> CsvFile:
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """One ``line`` per data record. Only the lines of multi-line records are regrouped."""
-    marked = lines.select(
-        "*",
-        F.monotonically_increasing_id().alias("arrival"),
-        F.lit(1).alias("lines"),
-        flag(has_open_quote(F.col("line"))).alias("toggles"),
+    """One ``line`` per data record, where quoted line breaks may spread a record over several.
+
+    A line with an odd number of quotes toggles between outside and inside a record. Each block
+    counts its own toggles, and adds those of the blocks before it.
+    """
+    block = ["piece", "block"]
+    so_far = Window.partitionBy(*block).orderBy("arrival").rowsBetween(Window.unboundedPreceding, 0)
+    counted = materialize(
+        lines.withColumn("arrival", F.monotonically_increasing_id())
+        .withColumn("toggle", flag(has_open_quote(F.col("line"))))
+        .select(
+            *block,
+            "line",
+            "toggle",
+            F.row_number().over(so_far).alias("place"),
+            F.sum("toggle").over(so_far).alias("toggles"),
+        )
     )
-    counted = with_running_totals(marked, ["block", "arrival"], ["lines", "toggles"], ["piece"])
-    data = counted.where("lines_through > 1")
-    is_whole = F.expr("toggles = 0 AND toggles_through % 2 = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("lines_through", "line"))).line
+    before = Window.partitionBy("piece").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counted.groupBy(*block).agg(F.sum(F.sum("toggle")).over(before).alias("earlier"))
+    data = (
+        counted.where("block > 0 OR place > 1")
+        .join(materialize(offsets), block)
+        .withColumn("toggles", F.col("toggles") + or_zero("earlier"))
+    )
+    is_whole = F.expr("toggle = 0 AND toggles % 2 = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line"))).line
     joined = (
         data.where(~is_whole)
-        .groupBy("piece", F.expr("(toggles_through + 1) div 2"))
+        .groupBy("piece", F.expr("(toggles + 1) div 2"))
         .agg(F.array_join(in_order, "\n").alias("line"))
     )
-    return materialize(data.where(is_whole).select("line").union(joined.select("line")))
+    return data.where(is_whole).select("line").union(joined.select("line"))
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, the split ``record_text``.
+def _with_fenced(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` through a generator, so that a costly value is worked out once per row.
 
-    The generator keeps Spark from pushing later filters below the split, where every mention of
-    a field would split the record again.
+    Spark would otherwise push later filters below it, and repeat it wherever they mention it.
     """
-    return records.withColumn("fields", F.explode(F.array(split_record(F.col("record_text")))))
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add ``fields``, the split ``record_text``."""
+    return _with_fenced(records, "fields", split_record(F.col("record_text")))
 
 
 def check_records(
@@ -97,40 +118,44 @@ def check_records(
     """Add each record's typed ``values`` and the ``reason`` it is invalid, null if it is valid.
 
     The reason is 'field_count' or the name of the leftmost column with an invalid value. The
-    schema's columns are the first of the ``width`` fields, unless ``positions`` says where they are.
+    schema's columns are the first of the ``width`` fields, unless ``positions`` says otherwise.
     """
     field_of = {
         name: f"get(fields, {position})"
         for name, position in zip(schema.names, positions or range(len(schema)), strict=True)
     }
-    # Columns are parsed in one loop per type. Spelled out one by one, the generated code of a wide
-    # file grows too long for the JVM to compile, and runs several times slower.
-    parsed, value_of = [], {}
-    for group, data_type in enumerate(dict.fromkeys(column.dataType for column in schema)):
-        names = [column.name for column in schema if column.dataType == data_type]
-        texts = F.transform(F.expr(f"array({', '.join(map(field_of.get, names))})"), unquote)
-        parsed.append(_parse_each(texts, data_type).alias(f"of_{group}"))
-        value_of |= {name: f"parsed.of_{group}[{index}]" for index, name in enumerate(names)}
-
+    parsed, value_of = _parse_by_type(schema, field_of)
+    values = ", ".join(f"{value_of[name]} AS `{name}`" for name in schema.names)
     faults = [f"WHEN NOT array_size(fields) <=> {width} THEN 0"] + [
         f"WHEN {field_of[name]} != '' AND {value_of[name]} IS NULL THEN {number}"
         for number, name in enumerate(schema.names, start=1)
         if schema[name].dataType != TEXT
     ]
     reasons = constant([WRONG_FIELD_COUNT, *schema.names], "array<string>")
-    return (
-        with_fields(records)
-        .withColumn("parsed", F.explode(F.array(F.struct(*parsed))))
-        .select(
-            *records.columns,
-            F.expr(f"struct({', '.join(f'{value_of[n]} AS `{n}`' for n in schema.names)}) AS values"),
-            reasons[F.expr(f"CASE {' '.join(faults)} END")].alias("reason"),
-        )
+    return _with_fenced(with_fields(records), "parsed", parsed).select(
+        *records.columns,
+        F.expr(f"struct({values}) AS values"),
+        reasons[F.expr(f"CASE {' '.join(faults)} END")].alias("reason"),
     )
 
 
-def _parse_each(texts: Column, data_type: DataType) -> Column:
-    return F.transform(texts, lambda text: parse(text, data_type))
+def _parse_by_type(schema: StructType, field_of: dict[str, str]) -> tuple[Column, dict[str, str]]:
+    """The struct ``parsed``, with an array of values per type, and SQL for each column's value.
+
+    Parsed one by one instead of in a loop per type, the columns of a wide file generate more code
+    than the JVM will compile, and take twice as long.
+    """
+    arrays, value_of = [], {}
+    for group, data_type in enumerate(dict.fromkeys(column.dataType for column in schema)):
+        names = [column.name for column in schema if column.dataType == data_type]
+        fields = F.expr(f"array({', '.join(field_of[name] for name in names)})")
+        arrays.append(_parse_each(fields, data_type).alias(f"of_{group}"))
+        value_of |= {name: f"parsed.of_{group}[{index}]" for index, name in enumerate(names)}
+    return F.struct(*arrays), value_of
+
+
+def _parse_each(fields: Column, data_type: DataType) -> Column:
+    return F.transform(F.transform(fields, unquote), lambda text: parse(text, data_type))
 
 
 def typed_rows(file: CsvFile, schema: StructType, positions: list[int] | None = None) -> DataFrame:
@@ -138,11 +163,19 @@ def typed_rows(file: CsvFile, schema: StructType, positions: list[int] | None =
     if len(file.header) < len(schema):
         missing = ", ".join(schema.names[len(file.header) :])
         raise MissingInputError(f"{file.name} lacks the columns {missing}")
-    message = F.format_string("invalid record in %s (%s): %s", F.lit(file.name), "reason", "record_text")
+    message = F.format_string(
+        "invalid record in %s (%s): %s", F.lit(file.name), "reason", "record_text"
+    )
     checked = check_records(file.records, len(file.header), schema, positions)
     return checked.where(F.assert_true(F.isnull("reason"), message).isNull()).select("values.*")
 
 
+def typed_columns(file: CsvFile, schema: StructType) -> DataFrame:
+    """``typed_rows`` with the schema's columns found by name, wherever they are in the file."""
+    require_columns(file.header, schema.names, file.name)
+    return typed_rows(file, schema, [file.header.index(name) for name in schema.names])
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a file's first columns, by position, as the declared schema."""
     return typed_rows(open_csv(spark, path), schema)
@@ -154,6 +187,4 @@ def read_csv_columns(
     """Read the schema's columns by name. An absent file is an empty table if it is optional."""
     if optional and not files.exists(spark, path):
         return small_table(spark, [], schema)
-    file = open_csv(spark, path)
-    require_columns(file.header, schema.names, path)
-    return typed_rows(file, schema, [file.header.index(name) for name in schema.names])
+    return typed_columns(open_csv(spark, path), schema)

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from holdfast.sources import files
 
+# The folders beside an export that hold unfinished and replaced copies of it.
+LEFTOVER_FOLDERS = _DRAFTS, _SUPERSEDED = "_drafts", "_superseded"
+
 # Standard quoting, with white space kept. Null is an empty field and empty text is quoted.
 _DIALECT = {
     "header": True,
@@ -31,14 +34,14 @@ def export_csv(
     path = files.absolute(spark, path)
     parent, name = path.rsplit("/", 1)
     run_name = files.unique_name(name)
-    draft = f"{parent}/_drafts/{run_name}"
+    draft = f"{parent}/{_DRAFTS}/{run_name}"
     if one_piece:
         rows = rows.repartition(1)
     if order_by:
         rows = rows.sortWithinPartitions(*order_by) if one_piece else rows.orderBy(*order_by)
     rows.write.options(**_DIALECT).csv(draft)
     if files.exists(spark, path):
-        files.move(spark, path, f"{parent}/_superseded/{run_name}")
+        files.move(spark, path, f"{parent}/{_SUPERSEDED}/{run_name}")
     files.move(spark, draft, path)
 
 

@@ -1,44 +1,46 @@
-"""Reading input tables, and failing early and clearly when something is missing."""
+"""Reading the input tables of a source folder.
 
-from collections.abc import Iterable, Sequence
+An extract is either ``<name>.parquet``, one Parquet file or a folder of them, or a stored table
+called ``<name>``. So a warehouse's ``raw`` and ``clean`` folders are sources too, and every job
+can run on loaded CSV files or on cleaned rows.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from holdfast.errors import MissingInputError
+from holdfast.frames import small_table
 from holdfast.schemas import EXTRACTS
 from holdfast.sources import files
-
-
-def require_columns(present: Iterable[str], needed: Iterable[str], what: str) -> None:
-    """Raise ``MissingInputError`` naming every needed column that is not present."""
-    missing = sorted(set(needed) - set(present))
-    if missing:
-        raise MissingInputError(f"{what} lacks the columns {', '.join(missing)}")
-
-
-def small_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
-) -> DataFrame:
-    """A DataFrame of a few Python rows. Going through Arrow keeps Python workers out of it."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+from holdfast.sources.tables import Table
 
 
 def extract_path(source: str, name: str) -> str:
-    """Where the extract of that name lies: one Parquet file, or a folder of them."""
+    """Where the extract lies if it is plain Parquet."""
     return f"{str(source).rstrip('/')}/{name}.parquet"
 
 
+def extract_table(spark: SparkSession, source: str, name: str) -> Table:
+    """Where the extract lies if it is a stored table."""
+    return Table(spark, files.absolute(spark, f"{source}/{name}"))
+
+
 def read_extract(spark: SparkSession, source: str, name: str, optional: bool = False) -> DataFrame:
     """Scan one extract. An absent one is an error, or an empty table if it is optional."""
     path = extract_path(source, name)
     if files.exists(spark, path):
         return spark.read.parquet(files.without_globs(path))
+    table = extract_table(spark, source, name)
+    if table.exists():
+        return table.read()
     if optional:
         return small_table(spark, [], EXTRACTS[name])
     raise MissingInputError(f"the extract {name} is not at {path}")
+
+
+def extract_version(spark: SparkSession, source: str, name: str) -> str:
+    """A stamp that changes when the extract is rewritten or added to, without reading its rows."""
+    path = extract_path(source, name)
+    if files.exists(spark, path):
+        return f"{path}, {files.size_in_bytes(spark, path)} bytes, {files.modified_at(spark, path)}"
+    table = extract_table(spark, source, name)
+    return f"{table.path}, version {table.version_number()}"

@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    storage, location = _locate(spark, path)
+    return storage.exists(location) and storage.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's files and subfolders."""
     storage, location = _locate(spark, folder)

@@ -1,17 +1,25 @@
-"""Choosing names and types for the columns of a CSV file, from all of its records."""
+"""Choosing names and types for the columns of a CSV file, from all of its records.
+
+One pass finds which kinds of value occur in each column. The type follows from those kinds, and
+so does the answer to whether the whole file can be loaded.
+"""
 
 import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from enum import IntEnum, auto
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from holdfast.functions.arithmetic import constant
 from holdfast.functions.csv_values import (
     NUMBER,
+    has_exponent,
     is_boolean,
     parse,
-    split_record,
     to_decimal,
     unquote,
 )
@@ -42,87 +50,147 @@ TYPES_BY_NAME = {
     ),
     "n_items": "decimal(18,6)",
 }
-_UNSAFE_CHARACTER = "[^A-Za-z0-9]"
+
+
+class Kind(IntEnum):
+    """What a single field looks like."""
+
+    NULL = auto()
+    TEXT = auto()
+    TIME = auto()
+    BOOLEAN_WORD = auto()
+    ZERO_OR_ONE = auto()
+    WHOLE = auto()
+    WHOLE_BEYOND_DECIMAL = auto()
+    WHOLE_BEYOND_BIGINT = auto()
+    FRACTIONAL = auto()
+    FRACTIONAL_BEYOND_DECIMAL = auto()
+
+
+# The kinds of value that a column of each type can hold, besides null.
+_HOLDS = {
+    "boolean": {Kind.BOOLEAN_WORD, Kind.ZERO_OR_ONE},
+    "bigint": {Kind.ZERO_OR_ONE, Kind.WHOLE, Kind.WHOLE_BEYOND_DECIMAL},
+    "decimal(18,6)": {Kind.ZERO_OR_ONE, Kind.WHOLE, Kind.FRACTIONAL},
+    "timestamp_ntz": {Kind.TIME},
+}
+_WHOLE_NUMBERS = _HOLDS["bigint"] | {Kind.WHOLE_BEYOND_BIGINT}
+_NUMBERS = _WHOLE_NUMBERS | {Kind.FRACTIONAL, Kind.FRACTIONAL_BEYOND_DECIMAL}
+
+
+@dataclass(frozen=True)
+class ColumnProfile:
+    """A column's name as the header spells it, and the kinds of value that occur in it."""
+
+    header: str
+    kinds: frozenset[Kind]
+
+    @property
+    def name(self) -> str:
+        return safe_name(self.header)
+
+    def type_name(self, types_by_name: Mapping[str, str] = TYPES_BY_NAME) -> str:
+        """The type to load the column as, one of ``COLUMN_TYPES``."""
+        values = self.kinds - {Kind.NULL}
+        if not values:
+            return "string"
+        if named_type := types_by_name.get(self.header.strip().lower()):
+            return named_type
+        if values <= _NUMBERS and Kind.NULL in self.kinds:
+            return "decimal(18,6)"
+        if self.fits("boolean"):
+            return "boolean"
+        if values <= _NUMBERS:
+            return "bigint" if values <= _WHOLE_NUMBERS else "decimal(18,6)"
+        return "timestamp_ntz" if self.fits("timestamp_ntz") else "string"
+
+    def fits(self, type_name: str) -> bool:
+        """False if the column is known to have a value that the type cannot hold."""
+        return self.kinds - {Kind.NULL} <= _HOLDS.get(type_name, set(Kind))
+
+
+@dataclass(frozen=True)
+class FileProfile:
+    """A file's columns, and whether every record has as many fields as the header."""
+
+    columns: list[ColumnProfile]
+    is_even: bool
+
+    def schema(self, types_by_name: Mapping[str, str] = TYPES_BY_NAME) -> StructType:
+        """The names and types that the file would be loaded with."""
+        return StructType(
+            [StructField(c.name, COLUMN_TYPES[c.type_name(types_by_name)]) for c in self.columns]
+        )
 
 
 def is_csv(file_name: str) -> bool:
+    """Whether the name ends in .csv, in any case."""
     return file_name.lower().endswith(".csv")
 
 
+def safe_name(name: str) -> str:
+    """The name in lower case, with an underscore for anything but ASCII letters and digits."""
+    return re.sub("[^A-Za-z0-9]", "_", name).lower()
+
+
 def table_name(file_name: str) -> str:
     """The table that a CSV file loads into."""
-    return re.sub(_UNSAFE_CHARACTER, "_", file_name[: -len(".csv")]).lower()
+    return safe_name(file_name[: -len(".csv")])
 
 
-def infer_column_types(
-    headers: DataFrame, records: DataFrame, types_by_name: dict[str, str] = TYPES_BY_NAME
-) -> DataFrame:
-    """A safe ``column_name`` and a ``column_type`` for every column of every file.
+def profile_files(
+    headers: Mapping[str, Sequence[str]], records: DataFrame
+) -> dict[str, FileProfile]:
+    """Profile the files whose column names ``headers`` gives, in one pass over their ``records``.
 
-    ``headers`` has a ``header_line`` and ``records`` each ``record_text`` by ``file_name``. Records
-    with another number of fields than their header have no say. ``fitting_types`` lists the types
-    that all of a column's values can be loaded as; it is empty if the file has such records.
+    Each record has a ``file_name`` and a ``record_text``. One with another number of fields than
+    its header has no say in the types.
     """
-    names = split_record(F.col("header_line"))
-    columns = headers.select(
-        "file_name", F.size(names).alias("width"), F.posexplode(names).alias("index", "header")
-    )
-    profiles = _profile_values(records)
-    widths = profiles.groupBy("file_name").agg(F.min("width").alias("fewest"), F.max("width").alias("most"))
-    header = F.coalesce(unquote(F.col("header")), F.lit(""))
-    named_type = constant(types_by_name, "map<string,string>")[F.lower(F.trim(header))]
-    column_type = (
-        F.when(~F.coalesce("has_value", F.lit(False)), "string")
-        .when(named_type.isNotNull(), named_type)
-        .when(F.col("numbers") & F.col("has_null"), "decimal(18,6)")
-        .when(F.col("boolean"), "boolean")
-        .when(F.col("whole_numbers"), "bigint")
-        .when(F.col("numbers"), "decimal(18,6)")
-        .when(F.col("timestamp_ntz"), "timestamp_ntz")
-        .otherwise("string")
+    widths = constant({name: len(header) for name, header in headers.items()}, "map<string,int>")
+    even_fields = F.when(F.array_size("fields") == widths[F.col("file_name")], F.col("fields"))
+    occurring = (
+        with_fields(records)
+        .select("file_name", F.posexplode_outer(even_fields).alias("index", "field"))
+        .withColumn("text", F.trim(unquote(F.col("field"))))
+        .select("file_name", "index", _kind_of(F.col("text")))
+        .distinct()
     )
-    even = F.expr("coalesce(fewest = width AND most = width, true)")
-    fitting = (F.when(even & F.coalesce(f"`{name}`", F.lit(True)), name) for name in COLUMN_TYPES)
-    return (
-        columns.join(profiles, ["file_name", "width", "index"], "left")
-        .join(widths, "file_name", "left")
-        .select(
-            "file_name",
-            (F.col("index") + 1).alias("position"),
-            F.lower(F.regexp_replace(header, _UNSAFE_CHARACTER, "_")).alias("column_name"),
-            column_type.alias("column_type"),
-            F.array_compact(F.array(*fitting)).alias("fitting_types"),
+    kinds = defaultdict(frozenset)
+    for file_name, index, kind in occurring.collect():
+        kinds[file_name, index] |= {Kind(kind)}
+    return {
+        file_name: FileProfile(
+            [ColumnProfile(name, kinds[file_name, index]) for index, name in enumerate(header)],
+            is_even=not kinds[file_name, None],
         )
-    )
+        for file_name, header in headers.items()
+    }
 
 
-def _profile_values(records: DataFrame) -> DataFrame:
-    """What all values at each field index have in common, per file and record width."""
-    text, number = F.col("text"), F.col("number")
-    values = (
-        with_fields(records)
-        .selectExpr(
-            "file_name",
-            "coalesce(array_size(fields), 0) AS width",
-            "posexplode_outer(fields) AS (index, field)",
-        )
-        .withColumn("text", F.trim(unquote(F.col("field"))))
-        .withColumn("number", text.rlike(NUMBER))
+def _kind_of(text: Column) -> Column:
+    """The ``Kind`` of a trimmed field. Only a number that might be too large is converted."""
+    is_short = (F.octet_length(text) <= AMOUNT.precision - AMOUNT.scale) & ~has_exponent(text)
+    fits_decimal = is_short | to_decimal(text, AMOUNT).isNotNull()
+    is_fractional = text.contains(".") | has_exponent(text)
+    number = _first_match(
+        [
+            (fits_decimal, _first_match([(is_fractional, Kind.FRACTIONAL)], Kind.WHOLE)),
+            (is_fractional, Kind.FRACTIONAL_BEYOND_DECIMAL),
+            (text.try_cast("bigint").isNotNull(), Kind.WHOLE_BEYOND_DECIMAL),
+        ],
+        Kind.WHOLE_BEYOND_BIGINT,
     )
-    whole = number & ~(text.contains(".") | text.contains("e") | text.contains("E"))
-    # The costly tests run only on values for which they could hold.
-    tests = {
-        "numbers": number,
-        "whole_numbers": whole,
-        "string": F.lit(True),
-        "boolean": is_boolean(text),
-        "bigint": whole & text.try_cast("bigint").isNotNull(),
-        "decimal(18,6)": number & to_decimal(text, AMOUNT).isNotNull(),
-        "timestamp_ntz": text.contains("-") & parse(text, TIME).isNotNull(),
-    }
-    absent = text.isNull()
-    return values.groupBy("file_name", "width", "index").agg(
-        F.bool_or(~absent).alias("has_value"),
-        F.bool_or(absent).alias("has_null"),
-        *(F.bool_and(absent | holds).alias(name) for name, holds in tests.items()),
+    return _first_match(
+        [
+            (text.isNull(), Kind.NULL),
+            (text.isin("0", "1"), Kind.ZERO_OR_ONE),
+            (text.rlike(NUMBER), number),
+            (is_boolean(text), Kind.BOOLEAN_WORD),
+            (text.contains("-") & parse(text, TIME).isNotNull(), Kind.TIME),
+        ],
+        Kind.TEXT,
     )
+
+
+def _first_match(cases: Sequence[tuple[Column, Column | Kind]], otherwise: Kind) -> Column:
+    return F.coalesce(*(F.when(test, kind) for test, kind in cases), F.lit(otherwise))

@@ -5,15 +5,14 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from holdfast.concurrency import map_concurrently
 from holdfast.errors import BadDataError, MissingInputError
 from holdfast.schemas import RAW_TABLES
 from holdfast.sources import files
 from holdfast.sources.csv_input import CsvFile, open_csv, typed_rows
-from holdfast.sources.extracts import small_table
-from holdfast.sources.inference import COLUMN_TYPES, infer_column_types, is_csv, table_name
+from holdfast.sources.inference import FileProfile, is_csv, profile_files, table_name
 from holdfast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,11 +53,12 @@ def ingest_directory(
         raise BadDataError(f"{folder} holds files whose names differ only in case: {wanted}")
 
     outcomes = map_concurrently(spark, lambda name: _load(warehouse, folder, name), wanted)
-    outcomes += [FileOutcome(name, table_name(name), "missing") for name in sorted(expected - found)]
+    for name in sorted(expected - found):
+        outcomes.append(FileOutcome(name, table_name(name), "missing", None, f"{name} is missing"))
     outcomes += [FileOutcome(name, None, "ignored") for name in present if name not in wanted]
     for outcome in outcomes:
-        if outcome.status in ("failed", "missing"):
-            log.warning("%s was not loaded: %s", outcome.file_name, outcome.problem or "it is missing")
+        if outcome.problem:
+            log.warning("%s was not loaded: %s", outcome.table_name, outcome.problem)
     warehouse.report("ingest", {outcome.file_name: outcome._asdict() for outcome in outcomes})
     return outcomes
 
@@ -71,33 +71,26 @@ def _load(warehouse: Warehouse, folder: str, file_name: str) -> FileOutcome:
         return FileOutcome(file_name, name, "skipped", table.read().count())
     try:
         file = open_csv(warehouse.spark, f"{folder}/{file_name}")
-        schema = _checked_schema(file, table.read().schema if table.exists() else None)
+        schema = loadable_schema(file, table.read().schema if table.exists() else None)
     except BadDataError as problem:
         return FileOutcome(file_name, name, "failed", problem=str(problem))
     return FileOutcome(file_name, name, "loaded", table.replace(typed_rows(file, schema)).count())
 
 
-def infer_schema(file: CsvFile) -> StructType:
-    """The names and types that the file would be loaded with."""
-    return _checked_schema(file, None)
+def _profile(file: CsvFile) -> FileProfile:
+    return profile_files({"": file.header}, file.records.withColumn("file_name", F.lit("")))[""]
 
 
-def _checked_schema(file: CsvFile, declared: StructType | None) -> StructType:
+def loadable_schema(file: CsvFile, declared: StructType | None = None) -> StructType:
     """The declared schema, or else the inferred one, provided that every record fits it."""
-    spark = file.records.sparkSession
-    header_line = ",".join('"' + name.replace('"', '""') + '"' for name in file.header)
-    headers = small_table(spark, [("", header_line)], "file_name string, header_line string")
-    records = file.records.withColumn("file_name", F.lit(""))
-    columns = sorted(infer_column_types(headers, records).collect(), key=lambda c: c.position)
-    schema = declared or StructType(
-        [StructField(column.column_name, COLUMN_TYPES[column.column_type]) for column in columns]
-    )
-    if len(schema) != len(columns) or not columns[0].fitting_types:
+    profile = _profile(file)
+    schema = declared or profile.schema()
+    if len(schema) != len(profile.columns) or not profile.is_even:
         raise BadDataError(f"{file.name} has records without exactly {len(schema)} fields")
     if "" in schema.names or len(set(schema.names)) < len(schema):
         raise BadDataError(f"{file.name} has empty or repeated column names: {schema.names}")
-    for field, column in zip(schema, columns, strict=True):
+    for field, column in zip(schema, profile.columns, strict=True):
         type_name = field.dataType.simpleString()
-        if type_name in COLUMN_TYPES and type_name not in column.fitting_types:
+        if not column.fits(type_name):
             raise BadDataError(f"{file.name} has values in {field.name} that are no {type_name}")
     return schema

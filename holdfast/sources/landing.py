@@ -1,60 +1,82 @@
 """The landing zone: delivered files, archived as a table of headers and a table of records."""
 
+import math
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.concurrency import map_concurrently
 from holdfast.errors import BadDataError, MissingInputError
+from holdfast.functions.arithmetic import constant
+from holdfast.operators.ranking import with_bucket
 from holdfast.sources import files
 from holdfast.sources.extracts import read_extract
 from holdfast.sources.scratch import scratch_path
 
+_MIN_RECORDS_PER_TASK = 50_000
+
 
 class LandingZone:
     """The extracts ``landing_files`` and ``landing_records`` in the folder ``source``."""
 
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
-        self.headers = read_extract(spark, source, "landing_files")
+        listing = read_extract(spark, source, "landing_files").select("file_name", "header_line")
+        self.header_lines: dict[str, str] = dict(listing.collect())
         self.records = read_extract(spark, source, "landing_records")
 
-    def find(self, file_name: str) -> Row:
-        """The ``file_name`` and ``header_line`` of a delivered file, matched in any case."""
-        found = self.headers.where(F.lower("file_name") == file_name.lower()).first()
-        if found is None:
-            raise MissingInputError(f"no file {file_name} was delivered")
-        return found
+    def find(self, file_name: str) -> str:
+        """The name under which a file was delivered, matched in any case."""
+        for name in self.header_lines:
+            if name.lower() == file_name.lower():
+                return name
+        raise MissingInputError(f"no file {file_name} was delivered")
 
-    def records_of(self, file_name: str) -> DataFrame:
-        """The ``record_id`` and ``record_text`` of one file's records."""
-        return self.records.where(F.col("file_name") == file_name).select("record_id", "record_text")
+    def records_of(self, file_names: Collection[str]) -> DataFrame:
+        """The ``file_name``, ``record_id`` and ``record_text`` of those files' records."""
+        return self.records.where(F.col("file_name").isin(list(file_names)))
 
     def restore(self, only: Collection[str] | None = None) -> str:
         """Lay the files out in a fresh drop folder on shared storage, and return its path.
 
-        So that no single task has to write a whole file, one with records becomes a folder of
-        consecutive pieces, each starting with the header.
+        So that no single task has to write a whole file, each becomes a folder of consecutive
+        pieces that start with the header. One pass over the records writes all files.
         """
-        folder = scratch_path(self.spark, "drop")
+        names = list(self.header_lines if only is None else only)
+        for name in names:
+            if "/" in name or name in ("", ".", ".."):
+                raise BadDataError(f"{name!r} is not a file name")
+        written, folder = scratch_path(self.spark, "pieces"), scratch_path(self.spark, "drop")
+        self._lines_in_order(names).write.partitionBy("file").text(written, lineSep="\n")
         files.make_folder(self.spark, folder)
-        listed = self.headers if only is None else self.headers.where(F.col("file_name").isin(*only))
-        map_concurrently(
-            self.spark,
-            lambda file: self._write(folder, file.file_name, file.header_line),
-            listed.collect(),
-        )
+        for number, name in enumerate(names):
+            files.move(self.spark, f"{written}/file={number}", f"{folder}/{name}")
         return folder
 
-    def _write(self, folder: str, file_name: str, header_line: str) -> None:
-        if "/" in file_name or file_name in ("", ".", ".."):
-            raise BadDataError(f"{file_name!r} is not a file name")
-        records = self.records_of(file_name)
-        if records.isEmpty():
-            files.write_text(self.spark, f"{folder}/{file_name}", f"{header_line}\n")
-            return
-        # The generated ids of a partition count up from its number shifted left by 33 bits.
-        opens_piece = F.monotonically_increasing_id() % 2**33 == 0
-        text = F.concat(F.when(opens_piece, f"{header_line}\n").otherwise(""), "record_text")
-        records.orderBy("record_id").select(text).write.text(f"{folder}/{file_name}", lineSep="\n")
+    def _lines_in_order(self, names: list[str]) -> DataFrame:
+        """Each ``line`` with its ``file`` number, in one partition per range of record ids."""
+        numbers = constant({name: number for number, name in enumerate(names)}, "map<string,int>")
+        records = self.records_of(names).select(
+            numbers[F.col("file_name")].alias("file"), "record_id", F.expr("record_text AS line")
+        )
+        ends = self._piece_ends(records)
+        header_lines = constant([self.header_lines[name] for name in names], "array<string>")
+        headers = self.spark.range(len(ends) + 1, numPartitions=1).select(
+            F.expr("int(id) AS piece"), F.posexplode(header_lines).alias("file", "line")
+        )
+        return (
+            with_bucket(records, "record_id", ends, "piece")
+            .unionByName(headers, allowMissingColumns=True)
+            .repartitionById(len(ends) + 1, "piece")
+            .sortWithinPartitions("file", F.asc_nulls_first("record_id"))
+            .select("file", "line")
+        )
+
+    def _piece_ends(self, records: DataFrame) -> list[float]:
+        """Record ids that cut the records into ranges of similar size."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        pieces = min(tasks, math.ceil(records.count() / _MIN_RECORDS_PER_TASK))
+        if pieces <= 1:
+            return []
+        shares = [piece / pieces for piece in range(1, pieces)]
+        return sorted(set(records.approxQuantile("record_id", shares, 0.1 / pieces)))

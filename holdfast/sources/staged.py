@@ -7,10 +7,12 @@ from holdfast.sources.extracts import read_extract
 
 
 def staged_orders(spark: SparkSession, source: str) -> DataFrame:
+    """The order rows with short time names and the on-time flag."""
     return staging.stage_orders(read_extract(spark, source, "features_orders"))
 
 
 def staged_items(spark: SparkSession, source: str) -> DataFrame:
+    """The item rows, with missing amounts as zero."""
     return staging.stage_order_items(read_extract(spark, source, "order_items_clean"))
 
 

@@ -9,7 +9,8 @@ running readers are not disturbed. A table must have one writer at a time.
 
 import dataclasses
 import json
-from collections.abc import Callable, Iterable, Sequence
+import posixpath
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.errors import MissingInputError
+from holdfast.frames import small_table
 from holdfast.sources import catalog, files
-from holdfast.sources.extracts import small_table
 
 # Upserts are stored as patches. Beyond this many, they are folded into a fresh copy of the table.
 MAX_PATCHES = 16
@@ -70,9 +71,11 @@ class Table:
         return files.count_entries(self.spark, f"{self.path}/_versions")
 
     def exists(self) -> bool:
+        """Whether anything was ever published, even an empty table."""
         return self.version_number() > 0
 
     def has_rows(self) -> bool:
+        """Whether the table exists and is not empty."""
         return self.exists() and not self.read().isEmpty()
 
     def note(self) -> dict:
@@ -126,16 +129,28 @@ class Table:
         """Make existing Parquet data the table's content without copying or changing it."""
         self._publish(Version(schema.jsonValue(), {"": files.absolute(self.spark, location)}))
 
+    def attach_table(self, other: "Table") -> None:
+        """Make another table's present content this one's too, without copying it."""
+        if other.path == self.path:
+            self.register()
+        else:
+            self._publish(other._version())
+
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows to a table that is never upserted."""
-        self._add_folders(rows, {files.unique_name("append"): self.write_unpublished(rows)}, note)
+        folder = self.write_unpublished(rows)
+        self._add_folders(rows, {posixpath.basename(folder): folder}, note)
 
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Replace the partitions whose ``column`` values occur in the rows, and keep the rest."""
         folder = self._new_folder()
         rows.withColumn("part", F.col(column)).write.partitionBy("part").parquet(folder)
-        written = [name for name in files.list_names(self.spark, folder) if name.startswith("part=")]
-        self._add_folders(rows, {name.removeprefix("part="): f"{folder}/{name}" for name in written})
+        written = {
+            name.removeprefix("part="): f"{folder}/{name}"
+            for name in files.list_names(self.spark, folder)
+            if name.startswith("part=")
+        }
+        self._add_folders(rows, written, None)
 
     def partitions(self) -> set[str]:
         """The values, as text, for which ``replace_partitions`` has stored rows."""
@@ -173,15 +188,23 @@ class Table:
         return folder
 
     def register(self) -> None:
-        """Point the table's SQL name at its published content."""
-        version = self._version()
-        if version.folders:
-            rows = _parquet_relation(version.folders.values())
-        else:
-            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) `{c.name}`" for c in version.schema)
-            rows = f"(SELECT {', '.join(nulls)} LIMIT 0)"
-        query = version.select_from(rows, _parquet_relation(version.patches))
-        catalog.replace_view(self.spark, self.sql_name, query)
+        """Point the table's SQL name, if it has one, at its published content."""
+        if self.sql_name:
+            version = self._version()
+            rows = self._relation(version.folders.values(), version.schema)
+            query = version.select_from(rows, self._relation(version.patches, version.schema))
+            catalog.replace_view(self.spark, self.sql_name, query)
+
+    def folders_in_use(self, versions: int = 1) -> set[str]:
+        """The Parquet folders that the latest ``versions`` versions read."""
+        latest = self.version_number()
+        recent = map(self._version, range(max(1, latest - versions + 1), latest + 1))
+        return {path for kept in recent for path in (*kept.folders.values(), *kept.patches)}
+
+    def folders_written(self) -> list[str]:
+        """The Parquet folders below the table's own, whether in use, replaced or unpublished."""
+        names = files.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith("data-")]
 
     def _new_folder(self) -> str:
         return f"{self.path}/{files.unique_name('data')}"
@@ -204,7 +227,18 @@ class Table:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _add_folders(self, rows: DataFrame, added: dict[str, str], note: dict | None = None) -> None:
+    def _relation(self, folders: Collection[str], schema: StructType) -> str:
+        """``_scan`` as SQL that a view can hold."""
+        if not folders:
+            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+            return f"(SELECT {', '.join(nulls)} LIMIT 0)"
+        patterns = [files.without_globs(folder) for folder in folders]
+        home = files.without_globs(f"{self.path}/")
+        if len(patterns) > 1 and all(pattern.startswith(home) for pattern in patterns):
+            patterns = [home + "{" + ",".join(p.removeprefix(home) for p in patterns) + "}"]
+        return f"({' UNION ALL '.join(f'SELECT * FROM parquet.`{p}`' for p in patterns)})"
+
+    def _add_folders(self, rows: DataFrame, added: dict[str, str], note: dict | None) -> None:
         current = self._version_or_empty(rows)
         self._publish(dataclasses.replace(current, folders=current.folders | added), note)
 
@@ -213,10 +247,4 @@ class Table:
         record = dataclasses.asdict(dataclasses.replace(version, note=note or {}))
         files.write_text(self.spark, draft, json.dumps(record))
         files.move(self.spark, draft, self._version_file(self.version_number() + 1))
-        if self.sql_name:
-            self.register()
-
-
-def _parquet_relation(folders: Iterable[str]) -> str:
-    scans = (f"SELECT * FROM parquet.`{files.without_globs(folder)}`" for folder in folders)
-    return f"({' UNION ALL '.join(scans)})"
+        self.register()

@@ -4,10 +4,10 @@ import json
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from holdfast.sources import catalog, files
-from holdfast.sources.extracts import extract_path, read_extract
+from holdfast.sources.extracts import extract_path, extract_table, read_extract
 from holdfast.sources.scratch import scratch_path
 from holdfast.sources.tables import Table
 
@@ -30,6 +30,7 @@ class Warehouse:
             catalog.create_namespace(spark, self._prefix + layer, self.path(layer))
 
     def path(self, *parts: str) -> str:
+        """A path below the warehouse's root."""
         return "/".join([self.root, *parts])
 
     def output_path(self, *parts: str) -> str:
@@ -42,16 +43,31 @@ class Warehouse:
         return Table(self.spark, self.path(layer, name), sql_name)
 
     def raw(self, name: str) -> Table:
+        """A table of the raw layer."""
         return self.table("raw", name)
 
     def mart(self, name: str) -> Table:
+        """A table of the mart layer."""
         return self.table("mart", name)
 
-    def attach_extract(self, source: str, name: str) -> Table:
-        """Make a Parquet extract the raw table of its name, without copying it."""
-        table = self.raw(name)
-        table.attach(extract_path(source, name), read_extract(self.spark, source, name).schema)
-        return table
+    def tables(self) -> list[Table]:
+        """Every table that was ever written to, in any layer."""
+
+        def subfolders(*parts: str) -> list[str]:
+            names = files.list_names(self.spark, self.path(*parts))
+            return [name for name in names if files.is_folder(self.spark, self.path(*parts, name))]
+
+        layers = [layer for layer in subfolders() if layer not in ("outputs", "reports")]
+        return [self.table(layer, name) for layer in layers for name in subfolders(layer)]
+
+    def attach_extract(self, source: str, name: str) -> None:
+        """Make an extract the raw table of its name, without copying it."""
+        path = extract_path(source, name)
+        schema = read_extract(self.spark, source, name).schema
+        if files.exists(self.spark, path):
+            self.raw(name).attach(path, schema)
+        else:
+            self.raw(name).attach_table(extract_table(self.spark, source, name))
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view in the staging namespace."""

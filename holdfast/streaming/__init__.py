@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep stored tables current while rows arrive."""
+"""Structured Streaming jobs that keep stored tables current while rows arrive.
+
+Each job takes streaming DataFrames and returns writers that are ready to start, so the source and
+the trigger are the caller's choice. No row is ever dropped for being late.
+"""

@@ -1,4 +1,4 @@
-"""Streams that keep customer-level tables current."""
+"""Streams that keep customer-level tables current. They take staged orders."""
 
 from datetime import date
 
@@ -10,9 +10,9 @@ from holdfast.functions.arithmetic import total
 from holdfast.functions.orders import purchase_day
 from holdfast.operators.lifecycle import merge_spells, single_day_spells
 from holdfast.operators.rfm import parse_date
-from holdfast.operators.staging import stage_orders
 from holdfast.schemas import AMOUNT
 from holdfast.sources.tables import Table
+from holdfast.streaming.dedupe import first_arrivals
 from holdfast.streaming.sinks import batch_note, has_batch, upsert_into, write_once
 
 
@@ -22,8 +22,8 @@ def customer_rfm(orders: DataFrame, table: Table) -> DataStreamWriter:
     Order ids are remembered one per state entry rather than as a set per customer, so a customer
     with very many orders is spread over all state partitions.
     """
-    known = stage_orders(orders).where("cust_uid IS NOT NULL")
-    new_ids = known.where("order_id IS NOT NULL").select("cust_uid", "order_id").dropDuplicates()
+    known = orders.where("cust_uid IS NOT NULL")
+    new_ids = first_arrivals(known.where("order_id IS NOT NULL").select("cust_uid", "order_id"))
     purchases = known.select("cust_uid", purchase_day().alias("day"), "gmv")
     customers = (
         purchases.unionByName(new_ids, allowMissingColumns=True)
@@ -51,7 +51,7 @@ def churn_alerts(orders: DataFrame, alerts: Table, spells: Table) -> DataStreamW
             _extend_spells(spells, batch, batch_id)
         _revise_alerts(alerts, spells)
 
-    return write_once(stage_orders(orders).select("cust_uid", "order_ts", "gmv"), alerts, write)
+    return write_once(orders.select("cust_uid", "order_ts", "gmv"), alerts, write)
 
 
 def _clock(table: Table) -> date:

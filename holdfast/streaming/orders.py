@@ -1,31 +1,18 @@
-"""Streams that keep order-level tables current. No row is ever dropped for being late.
-
-Each function takes streaming DataFrames in the layout of the raw extracts and returns writers
-that are ready to start, so the source and the trigger are the caller's choice.
-"""
+"""Streams that keep order-level tables current. They take rows in the layout of the extracts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.frames import stack
 from holdfast.operators.changes import latest_changes
-from holdfast.operators.quality import TOLERANCE, stack
+from holdfast.operators.quality import TOLERANCE
 from holdfast.schemas import TOTAL
 from holdfast.sources.tables import Table
+from holdfast.streaming.dedupe import first_arrivals
 from holdfast.streaming.sinks import append_to, upsert_into
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
-
-    ``dropDuplicates`` would send every copy of a row to the same task. An aggregate merges the
-    copies before the shuffle, and a row is new if the first batch that held it is also the last.
-    """
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return seen.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
-
-
 def _missing_key() -> Column:
     keys = ("order_id", "cust_uid", "order_purchase_timestamp")
     return F.coalesce(*(F.when(F.isnull(key), f"null_{key}") for key in keys))

@@ -2,18 +2,24 @@
 
 import math
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from holdfast.errors import BadDataError
+from holdfast.frames import require_columns
 from holdfast.schemas import EXTRACTS
 from holdfast.sources import files
-from holdfast.sources.extracts import extract_path, read_extract, require_columns
+from holdfast.sources.extracts import extract_path, extract_version, read_extract
+from holdfast.sources.tables import Table
 from holdfast.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
+# A long history takes more batches, so that a stop never undoes more than this much work.
+MAX_FILES_PER_BATCH = 4_000
 _BYTES_PER_STATE_PARTITION = 4 * 2**20
 
 # These jobs drop nothing for lateness, so their state only grows. RocksDB keeps it off the heap,
@@ -45,32 +51,53 @@ def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 class Replay:
-    """Reads the extracts of ``source`` as streams of about ``batches`` micro-batches each."""
+    """Reads the extracts of ``source`` as streams for the named ``job``, in several batches."""
 
-    def __init__(self, warehouse: Warehouse, source: str, batches: int = DEFAULT_BATCHES):
+    def __init__(self, warehouse: Warehouse, source: str, job: str, batches: int = DEFAULT_BATCHES):
         if batches < 1:
             raise ValueError(f"batches must be at least 1, not {batches}")
         self.warehouse = warehouse
         self.source = source
+        self.job = job
         self.batches = batches
-        self._bytes = 0
+        # How large the streamed extracts can get; a folder can grow without limit.
+        self._max_bytes = 0.0
 
-    def stream(self, name: str) -> DataFrame:
-        """The extract as a file stream with its declared schema."""
+    def stream(
+        self, name: str, project: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The extract as a stream with its declared schema, put through a row-wise ``project``.
+
+        A folder is watched as it is, so a later run picks up the files that were added. A lone
+        file or a stored table could only arrive all at once, so it is first cut into pieces.
+        """
         spark, schema = self.warehouse.spark, EXTRACTS[name]
-        rows, folder = read_extract(spark, self.source, name), extract_path(self.source, name)
+        rows, path = read_extract(spark, self.source, name), extract_path(self.source, name)
         require_columns(rows.columns, schema.names, name)
-        self._bytes += files.size_in_bytes(spark, folder)
-        if len(rows.inputFiles()) < max(self.batches, 2):
-            # A file is the smallest unit that can arrive, so too few files are cut up, once.
-            inbox = self.warehouse.table("inbox", name)
-            if not inbox.exists():
-                pieces = self.batches * self._partitions()
-                inbox.replace(rows, rows_per_file=math.ceil(rows.count() / pieces))
-            rows, folder = inbox.read(), inbox.location()
-        per_batch = math.ceil(len(rows.inputFiles()) / self.batches)
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
-        return reader.parquet(files.without_globs(folder))
+        if files.is_folder(spark, path):
+            self._max_bytes = math.inf
+            return project(self._watch(path, schema, len(rows.inputFiles())))
+        is_lone_file = files.exists(spark, path)
+        self._max_bytes += files.size_in_bytes(spark, path) if is_lone_file else math.inf
+        inbox = self._cut_up(name, project(rows.to(schema)))
+        pieces = inbox.read()
+        return self._watch(inbox.location(), pieces.schema, len(pieces.inputFiles()))
+
+    def _cut_up(self, name: str, rows: DataFrame) -> Table:
+        """Store the rows in enough files for all batches, unless an earlier run has done so."""
+        inbox = self.warehouse.table("inbox", f"{name}_for_{self.job}")
+        origin = {"extract": extract_version(self.warehouse.spark, self.source, name)}
+        if not inbox.exists():
+            rows_per_file = math.ceil(rows.count() / (self.batches * self._partitions()))
+            inbox.replace(rows, origin, rows_per_file=rows_per_file)
+        elif inbox.note() != origin:
+            raise BadDataError(f"{name} has changed since it was streamed; only a folder can grow")
+        return inbox
+
+    def _watch(self, folder: str, schema: StructType, file_count: int) -> DataFrame:
+        per_batch = min(math.ceil(file_count / self.batches), MAX_FILES_PER_BATCH)
+        reader = self.warehouse.spark.readStream.option("maxFilesPerTrigger", per_batch)
+        return reader.schema(schema).parquet(files.without_globs(folder))
 
     def run(self, *writers: DataStreamWriter) -> None:
         """Run the writers side by side, from their checkpoints, until their input is exhausted."""
@@ -89,4 +116,4 @@ class Replay:
     def _partitions(self) -> int:
         """Every state partition costs a checkpoint per batch, so small inputs get fewer."""
         configured = int(self.warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
-        return min(configured, max(2, math.ceil(self._bytes / _BYTES_PER_STATE_PARTITION)))
+        return math.ceil(min(configured, max(2, self._max_bytes / _BYTES_PER_STATE_PARTITION)))

@@ -1,4 +1,4 @@
-"""Streams that keep revenue figures current. Late rows correct the days they belong to."""
+"""Streams that keep revenue figures current. They take staged orders and items."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.functions.arithmetic import total
 from holdfast.functions.orders import known_state, purchase_day
 from holdfast.operators import revenue, sellers
-from holdfast.operators.staging import stage_order_items, stage_orders
 from holdfast.sources.scratch import cached, materialize
 from holdfast.sources.tables import Table
 from holdfast.streaming.sinks import batch_note, has_batch, upsert_into, write_once
@@ -15,7 +14,7 @@ from holdfast.streaming.sinks import batch_note, has_batch, upsert_into, write_o
 
 def daily_kpis(orders: DataFrame, table: Table) -> DataStreamWriter:
     """Keep the daily dashboard figures, computed by the same operator as the mart."""
-    return upsert_into(revenue.daily_kpis(stage_orders(orders)), table, ["d"])
+    return upsert_into(revenue.daily_kpis(orders), table, ["d"])
 
 
 def rolling_revenue(
@@ -27,8 +26,7 @@ def rolling_revenue(
     into ``days_table`` instead, and only the periods that hold a changed day are summed again.
     """
     daily = (
-        stage_orders(orders)
-        .where("order_ts IS NOT NULL")
+        orders.where("order_ts IS NOT NULL")
         .groupBy(known_state().alias("state"), purchase_day().alias("day"))
         .agg(F.count("*").alias("orders"), total("gmv").alias("gmv"))
     )
@@ -68,8 +66,10 @@ def seller_gmv(items: DataFrame, stored_orders: DataFrame, table: Table) -> Data
         if table.exists():
             sales = sales.unionByName(table.read(), allowMissingColumns=True)
         totals = sales.groupBy(*key).agg(
-            F.sum("items").alias("items"), total("gmv").alias("gmv"), F.max("is_new").alias("changed")
+            F.sum("items").alias("items"),
+            total("gmv").alias("gmv"),
+            F.bool_or("is_new").alias("changed"),
         )
         table.upsert(totals.where("changed").drop("changed"), key, note=batch_note(batch_id))
 
-    return write_once(stage_order_items(items).drop("product_id"), table, write)
+    return write_once(items.drop("product_id"), table, write)

@@ -13,6 +13,7 @@ from holdfast.sources.tables import Table
 
 
 def batch_note(batch_id: int) -> dict:
+    """The note with which a table is published once it has the batch's rows."""
     return {"batch_id": batch_id}
 
 
@@ -42,7 +43,7 @@ def write_once(
 
 
 def upsert_into(stream: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregate, writing only the rows that each batch changes."""
+    """Keep a table equal to a streaming aggregate, writing only the rows that changed."""
     return write_once(stream, table, lambda rows, n: table.upsert(rows, key, note=batch_note(n)))
 
 

@@ -9,7 +9,8 @@ import pandas as pd
 
 from holdfast.operators.features import FEATURES
 
-_BOOLEANS = dict.fromkeys("true t yes y 1".split(), True) | dict.fromkeys("false f no n 0".split(), False)
+_BOOLEANS = dict.fromkeys("true t yes y 1".split(), True)
+_BOOLEANS |= dict.fromkeys("false f no n 0".split(), False)
 
 
 def split_fields(record: str) -> list[str | None]:

@@ -108,7 +108,9 @@ def odd_extracts(seed: int = 7) -> dict[str, list[dict]]:
             skewed("reseller", customers),
             pick(at),
             gmv=pick(*amounts),
-            delivered=pick(promised, promised + timedelta(hours=12), at - timedelta(1.3), at + timedelta(3)),
+            delivered=pick(
+                promised, promised + timedelta(hours=12), at - timedelta(1.3), at + timedelta(3)
+            ),
             promised=pick(promised),
             customer_id=pick(f"k{draw.randrange(1500)}"),
             cust_state=skewed("SP", ["RJ", "MG", "UNK", "sp", "SP ", ""]),
@@ -146,7 +148,8 @@ def odd_extracts(seed: int = 7) -> dict[str, list[dict]]:
         return dict(zip(EXTRACTS["order_reviews_dedup"].names, values, strict=True))
 
     def some_payment() -> dict:
-        values = pick(*order_ids, "unknown"), pick(*payment_types), pick(*amounts), pick(0, 1, 3), pick(1, 2)
+        values = pick(*order_ids, "unknown"), pick(*payment_types), pick(*amounts)
+        values += pick(0, 1, 3), pick(1, 2)
         return dict(zip(EXTRACTS["payments_order_agg"].names, values, strict=True))
 
     def some_score() -> dict:

@@ -6,9 +6,9 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
+from holdfast.frames import small_table
 from holdfast.functions import millionths
 from holdfast.functions.arithmetic import rounded_ratio, rounded_ratio_sql
-from holdfast.sources.extracts import small_table
 
 
 def six_places(numerator: Decimal, denominator: int) -> Decimal | None:
@@ -21,7 +21,10 @@ def six_places(numerator: Decimal, denominator: int) -> Decimal | None:
 
 def test_every_ratio_is_rounded_once_and_away_from_zero(spark):
     draw = random.Random(1)
-    cases = [(Decimal(draw.randint(-(10**13), 10**13)).scaleb(-6), draw.randint(1, 999)) for _ in range(500)]
+    cases = [
+        (Decimal(draw.randint(-(10**13), 10**13)).scaleb(-6), draw.randint(1, 999))
+        for _ in range(500)
+    ]
     cases += [(Decimal("0.01"), 20_001), (Decimal(41), 640), (Decimal(-41), 640), (Decimal(1), 0)]
     cases += [(Decimal("-0.000001"), 2), (Decimal("999999999999.999999"), 1), (Decimal(0), 5)]
     results = small_table(spark, cases, "a decimal(18,6), b bigint").select(
@@ -33,3 +36,10 @@ def test_every_ratio_is_rounded_once_and_away_from_zero(spark):
     )
     for a, b, *quotients in results.collect():
         assert quotients == [six_places(a, b)] * 3, (a, b)
+
+
+def test_shares_of_counts_are_rounded_half_up(spark):
+    cases = [(41, 640), (1, 3), (2, 3), (1, 2_000_000), (1, 2_000_001), (0, 7), (7, 7), (0, 0)]
+    counts = small_table(spark, cases, "a bigint, b bigint")
+    for a, b, share in counts.selectExpr("a", "b", millionths.share("a", "b")).collect():
+        assert share == six_places(Decimal(a), b), (a, b)

@@ -5,10 +5,10 @@ import math
 import pytest
 
 from holdfast.errors import MissingInputError
+from holdfast.frames import small_table
 from holdfast.operators import campaigns
 from holdfast.operators.campaigns import Campaign
 from holdfast.plans.campaigns import POLICIES_EXPORT, value_campaigns_from_csv
-from holdfast.sources.extracts import small_table
 from tests.compare import assert_rows, local_path
 
 
@@ -18,7 +18,9 @@ def audience(spark, rows):
 
 
 def test_policy_figures(spark):
-    customers = audience(spark, [("A", 0.9, 100), ("B", 0.8, 200), ("C", 0.5, None), ("E", 0.2, 50)])
+    customers = audience(
+        spark, [("A", 0.9, 100), ("B", 0.8, 200), ("C", 0.5, None), ("E", 0.2, 50)]
+    )
     policies = campaigns.evaluate_policies(customers, Campaign((0.5, 0.6), (0, 0.1)))
     figures = sorted(policies.drop("delta_profit_ci_lo", "delta_profit_ci_hi").collect())
     expected = [
@@ -42,7 +44,12 @@ def test_only_a_list_without_any_order_value_gets_the_fallback(spark):
     lists = campaigns.fill_segment_aov(campaigns.target_top_fraction(customers, campaign))
     assert_rows(
         lists.where("cust_uid != 'B'").select("target_pct", "cust_uid", "p0", "aov"),
-        [(0.3, "A", 1e-6, 100.0), (0.6, "A", 1e-6, 0.0), (1.0, "A", 1e-6, 0.0), (1.0, "C", None, 5.0)],
+        [
+            (0.3, "A", 1e-6, 100.0),
+            (0.6, "A", 1e-6, 0.0),
+            (1.0, "A", 1e-6, 0.0),
+            (1.0, "C", None, 5.0),
+        ],
     )
     policies = campaigns.evaluate_policies(customers, campaign)
     assert_rows(

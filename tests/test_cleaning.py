@@ -25,7 +25,9 @@ def test_orders_are_normalised_repaired_and_reduced_to_one_per_id(spark):
         order("o5", "c", DAY, -1),
         order(None, None, None),
     ]
-    clean, rejected = cleaning.clean_extract(samples.raw(spark, "features_orders", rows), cleaning.ORDER_RULES)
+    clean, rejected = cleaning.clean_extract(
+        samples.raw(spark, "features_orders", rows), cleaning.ORDER_RULES
+    )
     expected = [order("o1", "ab", DAY, 5, cust_state="SP"), order("o2", "c", DAY, 7)]
     assert_rows(clean, rows_of(samples.raw(spark, "features_orders", expected)))
     assert_rows(
@@ -53,24 +55,36 @@ def test_equal_items_are_units_but_need_a_clean_order(spark):
 def test_categories_share_one_spelling_and_volumes_follow_the_sides(spark):
     sides = {"product_length_cm": 2, "product_height_cm": 3, "product_width_cm": 4}
     rows = [
-        {"product_id": "a", "product_category_name": "Cafe\u0301 ", "product_volume_cm3": 1, **sides},
+        {
+            "product_id": "a",
+            "product_category_name": "Cafe\u0301 ",
+            "product_volume_cm3": 1,
+            **sides,
+        },
         {"product_id": "b", "product_category_name": "café", "product_weight_g": 0},
     ]
-    clean, _ = cleaning.clean_extract(samples.raw(spark, "products_clean", rows), cleaning.PRODUCT_RULES)
+    clean, _ = cleaning.clean_extract(
+        samples.raw(spark, "products_clean", rows), cleaning.PRODUCT_RULES
+    )
     measured = clean.select("product_category_name", "product_weight_g", "product_volume_cm3")
     assert_rows(measured, [("café", None, 24), ("café", None, None)])
 
 
 @pytest.mark.parametrize("source", ["odd_source", "empty_source"])
-def test_every_row_is_accounted_for_and_clean_tables_keep_their_rules(spark, request, source, warehouse):
+def test_every_row_is_accounted_for_and_clean_tables_keep_their_rules(
+    spark, request, source, warehouse
+):
     source = request.getfixturevalue(source)
     accounted = Counter()
-    for table, _, rows in quality.clean_and_normalize_extracts(spark, source, warehouse=warehouse.root).collect():
+    outcomes = quality.clean_and_normalize_extracts(spark, source, warehouse=warehouse.root)
+    for table, _, rows in outcomes.collect():
         accounted[table] += rows
     clean = {name: warehouse.table("clean", name).read() for name in RAW_TABLES}
     for rules in cleaning.RULES:
         rows = clean[rules.table]
-        assert accounted[rules.table] == spark.read.parquet(f"{source}/{rules.table}.parquet").count()
+        assert accounted[rules.table] == spark.read.parquet(
+            f"{source}/{rules.table}.parquet"
+        ).count()
         assert rows.where(" OR ".join(rules.faults.values())).isEmpty()
         if rules.key:
             assert rows.select(rules.key).distinct().count() == rows.count()
@@ -78,10 +92,14 @@ def test_every_row_is_accounted_for_and_clean_tables_keep_their_rules(spark, req
             assert rows.join(clean[rules.parent], "order_id", "left_anti").isEmpty()
 
 
-def test_failing_orders_are_stored_with_their_rules_and_only_warned_about(spark, tmp_path, warehouse, caplog):
+def test_failing_orders_are_stored_with_their_rules_and_only_warned_about(
+    spark, tmp_path, warehouse, caplog
+):
     rows = [order("o1", "a", DAY, 1, cust_state="SP"), order("o2", None, DAY, -1, cust_state="")]
     source = samples.write_source(tmp_path / "source", features_orders=rows)
     quality.order_quality_checks(spark, source, warehouse=warehouse.root)
     failing = warehouse.table("quarantine", "failing_orders").read()
-    assert_rows(failing.select("order_id", "broken_rules"), [("o2", ["null_cust_uid", "negative_gmv"])])
+    assert_rows(
+        failing.select("order_id", "broken_rules"), [("o2", ["null_cust_uid", "negative_gmv"])]
+    )
     assert "1 of 2 order rows break a rule" in caplog.text

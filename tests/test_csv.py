@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType
 
 from holdfast.errors import BadDataError, MissingInputError
+from holdfast.frames import small_table
 from holdfast.functions.csv_values import parse
 from holdfast.schemas import AMOUNT, TEXT, TIME, layout
 from holdfast.sources.csv_input import read_csv_columns, read_csv_typed
 from holdfast.sources.csv_output import export_csv, read_export
-from holdfast.sources.extracts import small_table
 from tests.compare import assert_rows
 
 NOTES = layout(note=TEXT, amount=AMOUNT)
@@ -39,7 +39,9 @@ SPELLINGS = {
         "2018-01-05": datetime(2018, 1, 5),
         " 2018-11-04T00:30:00.25": datetime(2018, 11, 4, 0, 30, 0, 250_000),
         **dict.fromkeys(["2018", "2018-02-30", "2018/01/05", "2018-1-5", "2018-01-05 24:00:00"]),
-        **dict.fromkeys(["2018-01-05 06:00", "2018-01-05 06:00:00Z", "2018-01-05 06:00:00.1234567"]),
+        **dict.fromkeys(
+            ["2018-01-05 06:00", "2018-01-05 06:00:00Z", "2018-01-05 06:00:00.1234567"]
+        ),
     },
 }
 
@@ -115,7 +117,10 @@ def test_columns_can_be_picked_by_name_from_an_optional_file(spark, csv_file, tm
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
     moment = datetime(2018, 11, 4, 0, 30, 0, 1)
-    rows = [(text, Decimal(n).scaleb(-6), date(2018, 1, 1), moment, n / 3) for n, text in enumerate(AWKWARD)]
+    rows = [
+        (text, Decimal(n).scaleb(-6), date(2018, 1, 1), moment, n / 3)
+        for n, text in enumerate(AWKWARD)
+    ]
     rows.append((None,) * 5)
     table = small_table(spark, rows, "a string, b decimal(18,6), c date, d timestamp_ntz, e double")
     path = str(tmp_path / "out" / "table.csv")

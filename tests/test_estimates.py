@@ -29,7 +29,9 @@ def test_approximate_scores_are_those_of_a_nearby_position(spark, source):
     scored = customers.approx_rfm_score(spark, source)
     assert_matches_sql(scored.drop("r", "f", "m", "rfm_sum"), marts_sql.RFM, source)
     table = scored.toPandas()
-    standings = {"r": table.recency_days.fillna(math.inf), "f": -table.frequency, "m": -table.monetary}
+    standings = {
+        "r": table.recency_days.fillna(math.inf), "f": -table.frequency, "m": -table.monetary
+    }
     for name, standing in standings.items():
         share = standing.astype(float).rank(method="max", pct=True)
         slack = 0.005 + 1 / max(len(table), 1)
@@ -61,7 +63,9 @@ def test_delivery_percentiles(spark, source):
         FROM {DATED_ORDERS} WHERE delivered_ts - order_ts IS NOT NULL GROUP BY ALL"""
     in_order = dict(exact(source, days))
     estimates = sales.approx_delivery_percentiles(spark, source).collect()
-    assert {row.state: row.deliveries for row in estimates} == {s: len(v) for s, v in in_order.items()}
+    assert {row.state: row.deliveries for row in estimates} == {
+        s: len(v) for s, v in in_order.items()
+    }
     for state, n, *quantiles in estimates:
         for p, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             low, high = max(math.floor((p - 0.002) * n), 1), min(math.ceil((p + 0.002) * n) + 1, n)
@@ -74,8 +78,11 @@ def test_column_profile(spark, source):
         for column in schema:
             name = column.name
             text = f"count(*) FILTER (replace({name}, ' ', '') = ''), max(length({name}))"
-            figures = f"count(*), count(*) - count({name}), {text if column.dataType == TEXT else 'NULL, NULL'}"
-            [(*counts, distinct)] = exact(source, f"SELECT {figures}, count(DISTINCT {name}) FROM {table}")
+            figures = f"count(*), count(*) - count({name}), "
+            figures += text if column.dataType == TEXT else "NULL, NULL"
+            [(*counts, distinct)] = exact(
+                source, f"SELECT {figures}, count(DISTINCT {name}) FROM {table}"
+            )
             expected[(table, name, *counts)] = close_to(distinct)
     profile = quality.raw_column_profile(spark, source).collect()
     assert {row[:-1]: row.distinct_values for row in profile} == expected

@@ -39,7 +39,10 @@ def test_identity_groups_span_long_chains_and_shared_kiosks(spark):
     uses = [(who, f"link{n + step}") for n, who in enumerate(chain) for step in (0, 1)]
     uses += [(who, "kiosk") for who in kiosk]
     uses += [("x", None), ("y", None), (None, "kiosk"), (None, "link0")]
-    orders = samples.orders(spark, [order("o", who, None, 1, customer_id=used) for who, used in uses])
-    expected = [(who, "c000", 200, 400) for who in chain] + [(who, "k000", 150, 150) for who in kiosk]
+    orders = samples.orders(
+        spark, [order("o", who, None, 1, customer_id=used) for who, used in uses]
+    )
+    expected = [(who, "c000", 200, 400) for who in chain]
+    expected += [(who, "k000", 150, 150) for who in kiosk]
     expected += [("x", "x", 1, 1), ("y", "y", 1, 1)]
     assert_rows(identity.customer_identity_groups(orders), expected)

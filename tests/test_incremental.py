@@ -20,7 +20,9 @@ STORED = [
 @pytest.fixture
 def apply(spark, warehouse):
     warehouse.raw("features_orders").replace(samples.raw(spark, "features_orders", STORED))
-    return lambda *feed: incremental.apply_order_changes(warehouse, samples.raw(spark, "order_changes", feed))
+    return lambda *feed: incremental.apply_order_changes(
+        warehouse, samples.raw(spark, "order_changes", feed)
+    )
 
 
 def test_an_old_or_resent_feed_changes_nothing(warehouse, apply):

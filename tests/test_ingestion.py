@@ -7,9 +7,9 @@ import pytest
 
 from holdfast import schemas
 from holdfast.errors import MissingInputError
+from holdfast.frames import small_table
 from holdfast.plans import end_to_end, ingestion, marts_sql
-from holdfast.sources.extracts import small_table
-from holdfast.sources.inference import TYPES_BY_NAME, infer_column_types
+from holdfast.sources.inference import TYPES_BY_NAME, profile_files
 from holdfast.sources.ingest import ingest_directory
 from tests import brute_force, samples
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -60,20 +60,33 @@ def test_type_rules(spark):
         ("a", ["2018-01-05 06:00:00", "2018-01-06", ""], "timestamp_ntz"),
         ("a", ["2018-01-05", "2018-13-01"], "string"),
     ]
-    headers = [(str(n), f"{name},end") for n, (name, _, _) in enumerate(cases)]
+    headers = {str(n): [name, "end"] for n, (name, _, _) in enumerate(cases)}
     records = [(str(n), f"{value},x") for n, (_, values, _) in enumerate(cases) for value in values]
-    columns = infer_column_types(
-        small_table(spark, headers, "file_name string, header_line string"),
-        small_table(spark, records, "file_name string, record_text string"),
-    )
-    expected = [(str(n), kind) for n, (_, _, kind) in enumerate(cases)]
-    assert_rows(columns.where("position = 1").select("file_name", "column_type"), expected)
+    table = small_table(spark, records, "file_name string, record_text string")
+    chosen = [profile.columns[0].type_name() for profile in profile_files(headers, table).values()]
+    assert chosen == [kind for _, _, kind in cases]
+
+
+def test_numbers_too_large_for_their_type_do_not_fit_it(spark):
+    fits = {
+        "999999999999": ("bigint", True),
+        "9223372036854775807": ("bigint", True),
+        "9223372036854775808": ("bigint", False),
+        "999999999999.9999994": ("decimal(18,6)", True),
+        "999999999999.9999995": ("decimal(18,6)", False),
+        "1e12": ("decimal(18,6)", False),
+    }
+    record = small_table(spark, [("f", ",".join(fits))], "file_name string, record_text string")
+    columns = profile_files({"f": list(fits)}, record)["f"].columns
+    assert {c.header: (c.type_name(), c.fits(c.type_name())) for c in columns} == fits
 
 
 def test_each_file_loads_wholly_or_not_at_all(spark, warehouse, drop_folder):
     folder = drop_folder(
         {
-            "Features_Orders.CSV": 'order_id,Pay Total (R$),note\n007,1.5,"a\nb"\n007,1.5,"a\nb"\n8,,""\n',
+            "Features_Orders.CSV": (
+                'order_id,Pay Total (R$),note\n007,1.5,"a\nb"\n007,1.5,"a\nb"\n8,,""\n'
+            ),
             "products_clean.csv": "product_id,is_heavy_bulky\np1,yes\np2,perhaps\n",
             "order_items_clean.csv": "order_id,price\no1,5\no2\n",
             "order_reviews_dedup.csv": "order_id,review_score\n",
@@ -101,7 +114,10 @@ def test_a_stopped_load_resumes_without_losing_or_doubling_rows(spark, warehouse
     items.replace(small_table(spark, [], declared))
     items.write_unpublished(small_table(spark, [("o1", None)], declared))
     folder = drop_folder(
-        {"features_orders.csv": "other\n1\n2\n", "order_items_clean.csv": "order_id,price\no1,5\no1,5\n"}
+        {
+            "features_orders.csv": "other\n1\n2\n",
+            "order_items_clean.csv": "order_id,price\no1,5\no1,5\n",
+        }
     )
     for status in ("loaded", "skipped"):
         outcomes = statuses(ingest_directory(warehouse, folder))
@@ -123,12 +139,16 @@ def test_dashboards_need_the_items(spark, drop_folder):
 
 
 def test_landed_files_load_unless_a_record_is_uneven(spark, medium_source, landed):
-    expected = {f"{table}.csv": (f"{table}.csv", table, "missing", None) for table in schemas.RAW_TABLES}
+    expected = {
+        f"{table}.csv": (f"{table}.csv", table, "missing", None) for table in schemas.RAW_TABLES
+    }
     for name, (header, records) in landed.items():
         even = all(len(fields) == len(header) for fields in records.values())
         outcome = ("loaded", len(records)) if even else ("failed", None)
-        allowed = name.lower() in expected
-        expected[name.lower()] = (name, name.lower()[:-4], *outcome) if allowed else (name, None, "ignored", None)
+        if name.lower() in expected:
+            expected[name.lower()] = (name, name.lower()[:-4], *outcome)
+        else:
+            expected[name.lower()] = (name, None, "ignored", None)
     assert_rows(ingestion.ingest_csv_folder(spark, medium_source), expected.values())
 
 
@@ -166,7 +186,9 @@ def test_bad_records_are_quarantined_with_their_text(spark, medium_source, lande
     header, records = landed["orders_unchecked.csv"]
 
     def verdict(fields):
-        invalid = (n for n, f, t in zip(header, fields, ORDER_TYPES) if not brute_force.all_are([f], t))
+        invalid = (
+            n for n, f, t in zip(header, fields, ORDER_TYPES) if not brute_force.all_are([f], t)
+        )
         reason = "field_count" if len(fields) != len(header) else next(invalid, None)
         if reason:
             return False, reason, None, None
@@ -192,7 +214,11 @@ def test_landed_files_become_dashboards_once(spark, medium_source, landed, wareh
                 for fields in records.values()
             ]
     first = end_to_end.csv_folder_to_dashboards(spark, medium_source, warehouse=warehouse.root)
-    assert_matches_sql(first, marts_sql.GEO_STATE, samples.write_source(tmp_path / "parsed", **extracts))
+    assert_matches_sql(
+        first, marts_sql.GEO_STATE, samples.write_source(tmp_path / "parsed", **extracts)
+    )
     states = rows_of(first)
-    assert_rows(end_to_end.csv_folder_to_dashboards(spark, medium_source, warehouse=warehouse.root), states)
+    assert_rows(
+        end_to_end.csv_folder_to_dashboards(spark, medium_source, warehouse=warehouse.root), states
+    )
     assert "loaded" not in {file["status"] for file in warehouse.latest_report("ingest").values()}

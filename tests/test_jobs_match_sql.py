@@ -98,6 +98,8 @@ JOBS = [
     (campaigns.policy_profit_interval, campaigns_sql.POLICY_INTERVALS),
     (campaigns.top_policies_fine_grid, campaigns_sql.TOP_POLICIES),
     (campaigns.campaign_best_offers, campaigns_sql.BEST_OFFERS),
+    (campaigns.campaign_experiment_arms, campaigns_sql.EXPERIMENT_ARMS),
+    (campaigns.campaign_experiment_readout, campaigns_sql.EXPERIMENT_READOUT),
     (incremental.orders_upsert, incremental_sql.MERGED_ORDERS),
     (incremental.rfm_incremental_refresh, incremental_sql.RFM_SCORES_AFTER_CHANGES),
     (incremental.daily_revenue_restatement, incremental_sql.RESTATED_DAYS),
@@ -129,7 +131,9 @@ def comparisons(request, spark, small_source, odd_source, empty_source):
         assert_scalable(result)
         assert_matches_sql(result, sql, sources[source])
 
-    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = [
+        test.callspec.params for test in request.session.items if test.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {(case["job"], case["source"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

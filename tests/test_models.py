@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.errors import BadDataError, MissingInputError
+from holdfast.frames import small_table
 from holdfast.ml import churn_model, clusters, diagnostics, forecasts, preparation, validation
 from holdfast.ml.churn_model import ChurnModel
 from holdfast.ml.preparation import Scaling
@@ -15,9 +16,8 @@ from holdfast.operators import features, rfm
 from holdfast.operators.features import FEATURES, LABEL
 from holdfast.plans import modelling
 from holdfast.sources.csv_output import read_export
-from holdfast.sources.extracts import small_table
 from holdfast.sources.staged import staged_orders
-from tests.brute_force import ExactLogistic, auc
+from tests.brute_force import ExactLogistic, auc, feature_matrix
 from tests.compare import assert_rows, rows_of
 
 RFM_COLUMNS = "cust_uid string, recency_days int, frequency int, monetary decimal(18,6)"
@@ -29,7 +29,9 @@ def snapshot_of(spark, medium_source):
     orders = staged_orders(spark, medium_source)
     latest_day = rfm.reference_date(orders)
     history = features.snapshots(orders, [latest_day - timedelta(90 * back) for back in range(6)])
-    return lambda days_ago: history.where(F.col("snapshot_date") == latest_day - timedelta(days_ago))
+    return lambda days_ago: history.where(
+        F.col("snapshot_date") == latest_day - timedelta(days_ago)
+    )
 
 
 def by_customer(rows):
@@ -58,7 +60,9 @@ def test_rows_are_scaled_by_the_training_population(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("sizes", "expected"), [((7, 3), (2, 1)), ((2, 2), (1, 1)), ((2, 98), (1, 29)), ((5, 96), (2, 29))]
+    ("sizes", "expected"), [
+        ((7, 3), (2, 1)), ((2, 2), (1, 1)), ((2, 98), (1, 29)), ((5, 96), (2, 29))
+    ]
 )
 def test_held_out_places_go_by_largest_remainder(sizes, expected):
     assert preparation.held_out_sizes(sizes, 0.3) == expected
@@ -104,7 +108,8 @@ def test_the_coefficients_minimise_the_objective(spark, request, source, warehou
     exact = ExactLogistic(features.churn_snapshot(staged_orders(spark, source)).toPandas(), LABEL)
     terms = modelling.churn_model_coefficients(spark, source, warehouse=warehouse.root).toPandas()
     terms = terms.set_index("term").loc[[*FEATURES, "intercept"]]
-    assert exact.objective(terms.coefficient.to_numpy()) <= exact.objective(exact.solution) * 1.000001
+    reached = exact.objective(terms.coefficient.to_numpy())
+    assert reached <= exact.objective(exact.solution) * 1.000001
     np.testing.assert_allclose(terms.feature_mean, [*exact.means, np.nan], atol=1e-9)
     np.testing.assert_allclose(terms.feature_scale, [*exact.scales, np.nan])
     assert warehouse.latest_report("churn_model")["converged"]
@@ -113,7 +118,10 @@ def test_the_coefficients_minimise_the_objective(spark, request, source, warehou
 def test_the_fit_copes_with_copied_and_constant_features_and_a_giant(snapshot_of):
     giant = F.when(F.col("frequency") > 100, 10_000).otherwise(1)
     table = snapshot_of(90).withColumns(
-        {name: F.col(name) * giant for name in ("frequency", "monetary", "orders_30d", "orders_90d")}
+        {
+            name: F.col(name) * giant
+            for name in ("frequency", "monetary", "orders_30d", "orders_90d")
+        }
     )
     table = table.withColumns({"orders_60d": F.col("orders_90d"), "ontime_rate": F.lit(0.3)})
     model, exact = churn_model.fit_churn_model(table, LABEL), ExactLogistic(table.toPandas(), LABEL)
@@ -121,7 +129,9 @@ def test_the_fit_copes_with_copied_and_constant_features_and_a_giant(snapshot_of
     assert exact.objective(terms) <= exact.objective(exact.solution) * 1.000001
 
 
-def test_held_out_customers_are_scored_by_a_model_of_the_others(spark, medium_source, snapshot_of, warehouse):
+def test_held_out_customers_are_scored_by_a_model_of_the_others(
+    spark, medium_source, snapshot_of, warehouse
+):
     result = modelling.train_churn_snapshot(spark, medium_source, warehouse=warehouse.root)
     predictions, everyone = by_customer(result), by_customer(snapshot_of(90))
     split = by_customer(modelling.stratified_split(spark, medium_source))
@@ -143,13 +153,16 @@ def test_the_recency_baseline_on_odd_rows(spark, odd_source):
     everyone = by_customer(features.churn_features(staged_orders(spark, odd_source)))
     everyone["churn"] = (everyone.recency_days >= 90).astype(int)
     predictions = by_customer(modelling.train_churn_recency(spark, odd_source))
-    exact, held_out = ExactLogistic(everyone.drop(predictions.index), "churn"), everyone.loc[predictions.index]
+    exact = ExactLogistic(everyone.drop(predictions.index), "churn")
+    held_out = everyone.loc[predictions.index]
     assert (predictions.churn_true == held_out.churn).all()
     assert np.abs(predictions.churn_prob - exact.probabilities(held_out)).mean() < 1e-4
 
 
 def test_the_saved_model_scores_todays_customers(spark, medium_source, snapshot_of, warehouse):
-    scores = by_customer(modelling.score_all_customers(spark, medium_source, warehouse=warehouse.root))
+    scores = by_customer(
+        modelling.score_all_customers(spark, medium_source, warehouse=warehouse.root)
+    )
     today, exact = by_customer(snapshot_of(0)), ExactLogistic(snapshot_of(90).toPandas(), LABEL)
     assert (scores.recency_days == today.recency_days).all()
     assert (scores.as_of_date == today.snapshot_date).all()
@@ -157,6 +170,25 @@ def test_the_saved_model_scores_todays_customers(spark, medium_source, snapshot_
     assert ChurnModel.load(warehouse.table("models", "churn")).scaling.features == FEATURES
 
 
+def test_reasons_are_the_largest_terms_that_raise_the_risk(spark, odd_source):
+    orders = staged_orders(spark, odd_source)
+    latest_day = rfm.reference_date(orders)
+    history = features.snapshots(orders, [latest_day - timedelta(90), latest_day]).toPandas()
+    (_, snapshot), (_, today) = history.groupby("snapshot_date")
+    exact = ExactLogistic(snapshot, LABEL)
+    churners = today[exact.probabilities(today) >= 0.5]
+    effects = (feature_matrix(churners) - exact.means) / exact.scales * exact.solution[:-1]
+    expected = {
+        (who, rank, FEATURES[index]): own[index]
+        for who, own in zip(churners.cust_uid, effects, strict=True)
+        for rank, index in enumerate(np.argsort(-own)[:3], start=1)
+        if own[index] > 0
+    }
+    reasons = modelling.churn_reasons(spark, odd_source).collect()
+    found = {(reason.cust_uid, reason.rank, reason.feature): reason.log_odds for reason in reasons}
+    assert expected and found == pytest.approx(expected, abs=1e-3)
+
+
 def test_cross_validation_matches_exact_fits_on_the_same_folds(spark, odd_source):
     snapshot = features.churn_snapshot(staged_orders(spark, odd_source))
     dealt = preparation.stratified_folds(snapshot, LABEL, 5).toPandas()
@@ -164,7 +196,10 @@ def test_cross_validation_matches_exact_fits_on_the_same_folds(spark, odd_source
     results = modelling.churn_cross_validation(spark, odd_source).collect()
     for result in results:
         areas = [
-            auc(ExactLogistic(dealt[dealt.fold != fold], LABEL, result.c).probabilities(rows), rows[LABEL])
+            auc(
+                ExactLogistic(dealt[dealt.fold != fold], LABEL, result.c).probabilities(rows),
+                rows[LABEL],
+            )
             for fold, rows in dealt.groupby("fold")
         ]
         expected = (len(dealt), dealt[LABEL].sum(), np.mean(areas), min(areas), max(areas))
@@ -174,7 +209,9 @@ def test_cross_validation_matches_exact_fits_on_the_same_folds(spark, odd_source
 
 
 def test_the_backtest_matches_exact_fits(spark, medium_source, snapshot_of):
-    results = sorted(modelling.churn_out_of_time_backtest(spark, medium_source).collect(), reverse=True)
+    results = sorted(
+        modelling.churn_out_of_time_backtest(spark, medium_source).collect(), reverse=True
+    )
     for days_ago, result in zip((90, 180, 270, 360), results, strict=True):
         train, test = snapshot_of(days_ago + 90).toPandas(), snapshot_of(days_ago).toPandas()
         assert result[:2] == (test.snapshot_date[0], train.snapshot_date[0])
@@ -184,7 +221,9 @@ def test_the_backtest_matches_exact_fits(spark, medium_source, snapshot_of):
 
 
 def test_the_backtest_has_no_area_before_the_first_customers(spark, odd_source, empty_source):
-    backtests = validation.out_of_time_backtest(staged_orders(spark, odd_source), 1, horizon_days=300)
+    backtests = validation.out_of_time_backtest(
+        staged_orders(spark, odd_source), 1, horizon_days=300
+    )
     assert_rows(backtests.select("train_customers", "auc"), [(0, None)])
     assert modelling.churn_out_of_time_backtest(spark, empty_source).isEmpty()
 
@@ -192,14 +231,18 @@ def test_the_backtest_has_no_area_before_the_first_customers(spark, odd_source,
 def test_the_challenger_is_accurate_and_repeatable(spark, medium_source, snapshot_of, warehouse):
     result = modelling.churn_challenger_model(spark, medium_source, warehouse=warehouse.root)
     predictions, report = result.toPandas(), warehouse.latest_report("churn_challenger")
-    assert report["challenger_auc"] == pytest.approx(auc(predictions.churn_prob, predictions.churn_true))
+    assert report["challenger_auc"] == pytest.approx(
+        auc(predictions.churn_prob, predictions.churn_true)
+    )
     assert min(report.values()) >= 0.82
     again = forecasts.challenger_predictions(snapshot_of(180).repartition(3), snapshot_of(90))
     assert_rows(again, rows_of(result))
 
 
 def test_value_forecasts_find_the_big_spenders(spark, medium_source, warehouse):
-    forecast = modelling.future_value_model(spark, medium_source, warehouse=warehouse.root).toPandas()
+    forecast = modelling.future_value_model(
+        spark, medium_source, warehouse=warehouse.root
+    ).toPandas()
     actual = forecast.sort_values("predicted_gmv", ascending=False).actual_gmv.astype(float)
     assert actual.head(len(actual) // 5).sum() >= 0.6 * actual.sum()
     assert 0.5 <= forecast.predicted_gmv.sum() / actual.sum() <= 2
@@ -224,13 +267,18 @@ def test_clusters_are_tight_settled_and_repeatable(spark, medium_source, warehou
     own = distances[np.arange(len(table)), table.segment - 1]
     assert own.sum() <= 0.4 * (points**2).sum()
     assert (own == distances.min(axis=1)).mean() >= 0.95
-    assert sum(s["customers"] for s in warehouse.latest_report("rfm_clusters")["segments"]) == len(table)
+    segments = warehouse.latest_report("rfm_clusters")["segments"]
+    assert sum(segment["customers"] for segment in segments) == len(table)
     assert_rows(clusters.rfm_clusters(result.drop("segment").repartition(3)), rows_of(result))
 
 
 @pytest.mark.parametrize("distinct_points", [0, 3, 5, 6])
 def test_few_distinct_points_fill_as_many_segments_as_they_can(spark, distinct_points):
-    rows = [(f"{n}-{copy}", n * n, 1, 10) for n in range(distinct_points) for copy in range(1 + 50 * (n == 0))]
+    rows = [
+        (f"{n}-{copy}", n * n, 1, 10)
+        for n in range(distinct_points)
+        for copy in range(1 + 50 * (n == 0))
+    ]
     customers = small_table(spark, [*rows, ("undated", None, 1, 10)], RFM_COLUMNS)
     pairs = rows_of(clusters.rfm_clusters(customers).select("recency_days", "segment").distinct())
     assert len(pairs) == distinct_points
@@ -239,5 +287,7 @@ def test_few_distinct_points_fill_as_many_segments_as_they_can(spark, distinct_p
 
 @pytest.mark.parametrize("customers", [0, 1, 4])
 def test_constant_variables_have_no_correlation(spark, customers):
-    pairs = diagnostics.feature_correlations(labelled(spark, customers // 2, customers - customers // 2))
+    pairs = diagnostics.feature_correlations(
+        labelled(spark, customers // 2, customers - customers // 2)
+    )
     assert_rows(pairs.groupBy("customers", "correlation").count(), [(customers, None, 153)])

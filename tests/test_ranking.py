@@ -9,9 +9,9 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from holdfast.frames import small_table
 from holdfast.operators.quantiles import exact_cut_points
 from holdfast.operators.ranking import tile_ends, with_row_number, with_running_totals
-from holdfast.sources.extracts import small_table
 from tests.compare import assert_rows
 
 

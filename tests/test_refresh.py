@@ -7,7 +7,7 @@ import pytest
 from holdfast import cli
 from holdfast.errors import MissingInputError
 from holdfast.operators import sellers
-from holdfast.plans import campaigns, end_to_end, exports, marts, marts_sql, refresh_sql
+from holdfast.plans import campaigns, end_to_end, exports, marts, marts_sql, modelling, refresh_sql
 from holdfast.plans.publishing import MARTS
 from holdfast.plans.refresh import refresh_all_marts, start_refresh
 from tests import samples
@@ -29,15 +29,20 @@ def test_a_failed_refresh_keeps_old_content_and_resumes(spark, odd_source, wareh
     restarted = start_refresh(warehouse, odd_source)
     assert restarted.build() == ["geo_state"]
     assert_matches_sql(restarted.finish(), refresh_sql.MART_SUMMARY, odd_source)
+    assert_matches_sql(spark.table("mart.churn_features"), marts_sql.CHURN_FEATURES, odd_source)
     assert {warehouse.mart(name).version_number() for name in MARTS} == {2}
     assert len(spark.sql("SHOW VIEWS IN staging").where("NOT isTemporary").collect()) == 5
 
 
 def test_changed_input_or_settings_are_not_mistaken_for_a_restart(warehouse, tmp_path):
-    source = samples.write_source(tmp_path / "source", features_orders=[order("o1", "A", "2018-01-01", 5)])
+    source = samples.write_source(
+        tmp_path / "source", features_orders=[order("o1", "A", "2018-01-01", 5)]
+    )
 
     def build(**settings):
-        return start_refresh(warehouse, source, extracts=["features_orders"], **settings).build(["rfm"])
+        return start_refresh(
+            warehouse, source, extracts=["features_orders"], **settings
+        ).build(["rfm"])
 
     assert (build(), build()) == (["rfm"], [])
     samples.write_source(tmp_path / "source", features_orders=[order("o1", "A", "2018-01-01", 6)])
@@ -56,7 +61,9 @@ def test_rows_left_out_are_reported(spark, warehouse, tmp_path):
 
 def test_a_backfill_builds_only_the_missing_dates(spark, odd_source, warehouse):
     def backfill(**settings):
-        return marts.churn_snapshot_backfill(spark, odd_source, warehouse=warehouse.root, **settings)
+        return marts.churn_snapshot_backfill(
+            spark, odd_source, warehouse=warehouse.root, **settings
+        )
 
     first_files = set(backfill(count=2).inputFiles())
     completed = backfill()
@@ -71,7 +78,9 @@ def test_exports_need_their_marts_and_columns(spark, warehouse):
     with pytest.raises(MissingInputError, match="has not been built"):
         exports.export_model_marts(warehouse)
     with pytest.raises(MissingInputError, match="clv_90d"):
-        exports.CLV_PROXY.write(warehouse, spark.sql("SELECT 'A' cust_uid, current_date as_of_date"))
+        exports.CLV_PROXY.write(
+            warehouse, spark.sql("SELECT 'A' cust_uid, current_date as_of_date")
+        )
 
 
 def test_the_retention_run_values_the_predictions_that_it_writes(spark, odd_source, warehouse):
@@ -89,7 +98,18 @@ def test_the_retention_run_values_the_predictions_that_it_writes(spark, odd_sour
         warehouse.output_path(exports.RFM_CUSTOMERS.path), header=True, multiLine=True, escape='"'
     )
     assert customer_list.where("churn_prob IS NOT NULL").count() == held_out
-    assert_rows(end_to_end.retention_full_run(spark, odd_source, warehouse=warehouse.root), policies)
+    assert_rows(
+        end_to_end.retention_full_run(spark, odd_source, warehouse=warehouse.root), policies
+    )
+
+
+def test_an_exported_snapshot_trains_the_same_model(spark, odd_source, warehouse):
+    exports.CHURN_SNAPSHOT.write(warehouse, marts.churn_snapshot(spark, odd_source))
+    exported = warehouse.output_path(exports.CHURN_SNAPSHOT.path)
+    from_file = modelling.train_churn_from_csv(spark, exported)
+    from_orders = modelling.train_churn_snapshot(spark, odd_source)
+    expected = dict(from_orders.select("cust_uid", "churn_prob").collect())
+    assert dict(from_file.select("cust_uid", "churn_prob").collect()) == pytest.approx(expected)
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, odd_source, tmp_path):

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from holdfast.errors import MissingInputError
+from holdfast.frames import small_table
 from holdfast.operators import staging
 from holdfast.plans import staging as jobs
-from holdfast.sources.extracts import small_table
 from tests import samples
 from tests.compare import assert_rows, rows_of
 
@@ -18,7 +18,9 @@ def text_table(spark, view, rows):
 
 
 def test_amounts_loaded_as_text_count_empty_text_as_zero(spark):
-    raw = text_table(spark, staging.ORDER_ITEMS, [("o", "", "s", "", "1.5"), ("o", "p", "s", "2", None)])
+    raw = text_table(
+        spark, staging.ORDER_ITEMS, [("o", "", "s", "", "1.5"), ("o", "p", "s", "2", None)]
+    )
     expected = [("o", "", "s", 0, Decimal("1.5")), ("o", "p", "s", 2, 0)]
     assert_rows(staging.stage_order_items(raw), expected)
 

@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast import schemas
+from holdfast.errors import BadDataError
+from holdfast.operators.staging import stage_orders
 from holdfast.plans import incremental_sql, marts_sql, streams, streams_sql
 from holdfast.sources import tables
 from holdfast.sources.tables import Table
@@ -66,25 +68,52 @@ def test_rows_without_keys_are_quarantined_and_settings_restored(spark, odd_sour
     settings = spark.conf.getAll
     streams.stream_clean_orders(spark, odd_source, warehouse=warehouse.root)
     rejected = warehouse.table("quarantine", "live_orders").read().drop("reason")
-    keyless = "FROM features_orders WHERE (order_id || cust_uid || order_purchase_timestamp) IS NULL"
+    keyless = (
+        "FROM features_orders WHERE (order_id || cust_uid || order_purchase_timestamp) IS NULL"
+    )
     assert_matches_sql(rejected, keyless, odd_source)
     assert warehouse.table("live", "orders").note()["batch_id"] == 2
     assert spark.conf.getAll == settings
 
 
+def test_a_rerun_reads_only_the_files_that_were_added_to_a_folder(spark, warehouse, tmp_path):
+    folder = tmp_path / "features_orders.parquet"
+    folder.mkdir()
+    for delivered in (range(1), range(1, 4)):
+        for n in delivered:
+            rows = samples.as_arrow("features_orders", [order(f"o{n}", "A", "2018-01-01", 10)])
+            pq.write_table(rows, folder / f"{n}.parquet")
+        days = streams.stream_daily_kpis(spark, str(tmp_path), warehouse=warehouse.root)
+        assert_rows(days.select("orders"), [(delivered.stop,)])
+
+
+def test_a_lone_file_that_was_rewritten_is_not_silently_ignored(spark, warehouse, tmp_path):
+    source = samples.write_source(tmp_path / "source")
+    streams.stream_daily_kpis(spark, source, warehouse=warehouse.root)
+    samples.write_source(tmp_path / "source", features_orders=[order("o1", "A", "2018-01-01")])
+    with pytest.raises(BadDataError, match="has changed"):
+        streams.stream_daily_kpis(spark, source, warehouse=warehouse.root)
+
+
 def test_alerts_follow_the_clock_and_late_rows(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     alerts, spells = warehouse.table("live", "alerts"), warehouse.table("state", "spells")
 
     def after(row):
-        pq.write_table(samples.as_arrow("features_orders", [row]), inbox / f"{row['order_id']}.parquet")
+        pq.write_table(
+            samples.as_arrow("features_orders", [row]), inbox / f"{row['order_id']}.parquet"
+        )
         arriving = spark.readStream.schema(schemas.ORDERS).parquet(str(inbox))
-        writer = customers.churn_alerts(arriving, alerts, spells)
+        writer = customers.churn_alerts(stage_orders(arriving), alerts, spells)
         writer.trigger(availableNow=True).start().awaitTermination()
         return alerts.read().select("cust_uid", "alert_day", "returned_day")
 
     assert_rows(after(order("first", "A", "2018-01-01")), [])
-    assert_rows(after(order("moves the clock", None, "2018-04-01")), [("A", date(2018, 4, 1), None)])
-    assert_rows(after(order("return", "A", "2018-05-01")), [("A", date(2018, 4, 1), date(2018, 5, 1))])
+    assert_rows(
+        after(order("moves the clock", None, "2018-04-01")), [("A", date(2018, 4, 1), None)]
+    )
+    assert_rows(
+        after(order("return", "A", "2018-05-01")), [("A", date(2018, 4, 1), date(2018, 5, 1))]
+    )
     assert_rows(after(order("late and closes the gap", "A", "2018-03-01")), [])

@@ -5,12 +5,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdfast.errors import BadDataError, MissingInputError
+from holdfast.frames import small_table
+from holdfast.plans import housekeeping, marts, staging
 from holdfast.plans.publishing import publish_mart
 from holdfast.sources import tables
-from holdfast.sources.extracts import small_table
+from holdfast.sources.csv_output import export_csv
 from holdfast.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from holdfast.sources.warehouse import Warehouse
+from tests import samples
 from tests.compare import assert_rows
+from tests.samples import order
 
 
 @pytest.fixture
@@ -77,6 +81,36 @@ def test_a_warehouse_path_may_hold_spaces_and_signs(spark, tmp_path, pairs):
     table.replace(pairs(("a", 1)))
     assert_rows(table.read(), [("a", 1)])
     assert_rows(spark.table("mart.pairs"), [("a", 1)])
+    table.append(pairs(("b", 2)))
+    assert_rows(spark.table("mart.pairs"), [("a", 1), ("b", 2)])
+
+
+def test_stored_tables_can_be_the_source_of_other_jobs(spark, warehouse):
+    stored = warehouse.raw("features_orders")
+    stored.replace(samples.raw(spark, "features_orders", [order("o1", "A", "2018-01-01", 5)]))
+    corrected = samples.raw(spark, "features_orders", [order("o1", "B", "2018-01-01", 7)])
+    stored.upsert(corrected, ["order_id"])
+    source = warehouse.path("raw")
+    assert_rows(marts.rfm(spark, source), [("B", 0, 1, 7)])
+    for target in (warehouse.root, None):
+        staging.stage_orders(spark, source, warehouse=target)
+        assert_rows(spark.table("staging.orders").select("cust_uid"), [("B",)])
+    assert stored.version_number() == 2
+
+
+def test_only_data_that_nothing_reads_is_listed_as_superseded(spark, warehouse, pairs):
+    table, folders = warehouse.mart("pairs"), []
+    for n in range(4):
+        table.replace(pairs(("a", n)))
+        folders.append(table.location())
+        export_csv(table.read(), warehouse.output_path("bi_exports", "pairs.csv"))
+        if n == 0:
+            warehouse.raw("pairs").attach_table(table)
+    warehouse.mart("by_n").replace_partitions(pairs(("a", 1)), "n")
+    abandoned = table.write_unpublished(pairs(("a", 9)))
+    expected = [folders[1], abandoned, warehouse.output_path("bi_exports", "_superseded")]
+    listed = housekeeping.superseded_data(spark, warehouse.root).where("bytes > 0")
+    assert_rows(listed.select("path"), [(path,) for path in expected])
 
 
 def test_intermediate_rows_are_stored_in_the_shared_folder(spark):

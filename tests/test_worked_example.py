@@ -49,7 +49,10 @@ def table(text: str) -> list[list]:
             return Decimal(word)
         return None if word == "-" else word
 
-    return [[cell(word) for word in line.split()] for line in text.strip().replace(";", "\n").splitlines()]
+    return [
+        [cell(word) for word in line.split()]
+        for line in text.strip().replace(";", "\n").splitlines()
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -163,7 +166,9 @@ def test_review_distribution(orders):
 
 def test_sellers_and_states(spark, orders):
     pareto = sellers.seller_pareto(samples.items(spark, ITEMS), orders)
-    assert_rows(pareto, table("s1 SP 260 1 0.346667; s2 RJ 90 4 1; s3 RJ 200 2 0.88; s4 MG 200 2 0.88"))
+    assert_rows(
+        pareto, table("s1 SP 260 1 0.346667; s2 RJ 90 4 1; s3 RJ 200 2 0.88; s4 MG 200 2 0.88")
+    )
     expected = """
         BA 0.166667 0    0.066667 0.166667
         MG 0.166667 0.25 0.266667 -0.083333
