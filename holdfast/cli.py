@@ -14,7 +14,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import plans
+from holdfast.errors import BadDataError, MissingInputError
 from holdfast.operators.campaigns import Campaign
+from holdfast.session import size_shuffles
 
 Job = Callable[..., DataFrame]
 
@@ -47,6 +49,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="holdfast", description="Run one analytics job.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in find_jobs().items():
@@ -55,7 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         _, source, *options = inspect.signature(job).parameters.values()
-        command.add_argument(source.name)
+        command.add_argument("input_path", metavar=source.name)
         for option in options:
             _add_option(command, option.name, option.default)
         command.add_argument("--output", help="a new folder to write the result to, as Parquet")
@@ -65,13 +68,18 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name; store its result, or else show the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, output = options.pop("job"), options.pop("output")
+    job, input_path, output = map(options.pop, ("job", "input_path", "output"))
     if "campaign" in inspect.signature(job).parameters:
         settings = {field.name: options.pop(field.name) for field in dataclasses.fields(Campaign)}
         options["campaign"] = Campaign(**settings)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    result = job(SparkSession.builder.appName(f"holdfast {job.__name__}").getOrCreate(), **options)
+    spark = SparkSession.builder.appName(f"holdfast {job.__name__}").getOrCreate()
+    size_shuffles(spark, input_path)
+    try:
+        result = job(spark, input_path, **options)
+    except (BadDataError, MissingInputError) as problem:
+        raise SystemExit(f"{job.__name__} failed: {problem}") from problem
     if output:
         result.write.parquet(output)
     else:

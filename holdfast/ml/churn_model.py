@@ -10,7 +10,6 @@ from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.concurrency import map_concurrently
 from holdfast.frames import require_columns, small_table
 from holdfast.functions.arithmetic import flag
 from holdfast.ml.preparation import (
@@ -49,10 +48,9 @@ class ChurnModel:
     iterations: int
     converged: bool
 
-    def probability(self, already_scaled: bool = False) -> Column:
+    def probability(self) -> Column:
         """The probability of churn, as a plain expression over the feature columns."""
-        scaled = self.scaling.features if already_scaled else self.scaling.expressions().values()
-        terms = zip(scaled, self.coefficients, strict=True)
+        terms = zip(self.scaling.expressions().values(), self.coefficients, strict=True)
         return F.expr(f"1 / (1 + exp(-{linear_combination(terms, self.intercept)}))")
 
     def fit_summary(self) -> dict:
@@ -81,45 +79,41 @@ class ChurnModel:
         return cls(scaling, coefficients, intercept.coefficient, **table.note())
 
 
-def fit_churn_models(
+def fit_churn_model(
     train: DataFrame,
     label: str,
-    strengths: Sequence[float],
+    c: float = DEFAULT_C,
     features: Sequence[str] = FEATURES,
     max_iterations: int = MAX_ITERATIONS,
     min_class_size: int = 2,
-) -> list[ChurnModel]:
-    """One ``fit_churn_model`` per value of ``c``, sharing the scaling and the class weights."""
-    if not all(c > 0 for c in strengths):
-        raise ValueError(f"c must be positive: {strengths}")
+) -> ChurnModel:
+    """Minimise the class-balanced log loss plus ``1 / (2c)`` times the squared coefficients."""
+    if not c > 0:
+        raise ValueError(f"c must be positive, not {c}")
     sizes = class_sizes(train, label, at_least=min_class_size)
     scaling = Scaling.fit(train, features)
-    n = sum(sizes)
+    # MLlib minimises the mean loss, so the penalty is divided by the total weight too.
+    penalty = 1 / (c * sum(sizes))
     weighted = balanced_weights(scaling.apply(train), label, sizes)
     with cached(weighted.select(feature_vector(features), label, "weight")) as matrix:
-        rotated, axes = _on_principal_axes(matrix, max(1e-6 / (n * max(strengths)), _NOISE))
-
-        def fit(c: float) -> ChurnModel:
-            if not axes.size:
-                return ChurnModel(scaling, (0.0,) * len(features), 0.0, 0, True)
-            # MLlib minimises the mean loss, so the penalty is divided by the total weight too.
-            fitted = LogisticRegression(
-                featuresCol="position",
-                labelCol=label,
-                weightCol="weight",
-                regParam=1 / (c * n),
-                standardization=False,
-                maxIter=max_iterations,
-                tol=_TOLERANCE,
-            ).fit(rotated)
-            iterations = fitted.summary.totalIterations
-            converged = iterations < max_iterations
-            if not converged:
-                log.warning("the churn model did not converge in %d iterations", max_iterations)
-            coefficients = tuple((axes @ fitted.coefficients.toArray()).tolist())
-            return ChurnModel(scaling, coefficients, fitted.intercept, iterations, converged)
-
-        return map_concurrently(train.sparkSession, fit, strengths)
+        rotated, axes = _on_principal_axes(matrix, max(1e-6 * penalty, _NOISE))
+        if not axes.size:
+            return ChurnModel(scaling, (0.0,) * len(features), 0.0, 0, True)
+        fitted = LogisticRegression(
+            featuresCol="position",
+            labelCol=label,
+            weightCol="weight",
+            regParam=penalty,
+            standardization=False,
+            maxIter=max_iterations,
+            tol=_TOLERANCE,
+        ).fit(rotated)
+    iterations = fitted.summary.totalIterations
+    converged = iterations < max_iterations
+    if not converged:
+        log.warning("the churn model did not converge in %d iterations", max_iterations)
+    coefficients = tuple((axes @ fitted.coefficients.toArray()).tolist())
+    return ChurnModel(scaling, coefficients, fitted.intercept, iterations, converged)
 
 
 def _on_principal_axes(matrix: DataFrame, min_variance: float) -> tuple[DataFrame, np.ndarray]:
@@ -140,17 +134,6 @@ def _on_principal_axes(matrix: DataFrame, min_variance: float) -> tuple[DataFram
     return slicer.transform(pca.transform(matrix)), axes
 
 
-def fit_churn_model(
-    train: DataFrame,
-    label: str,
-    c: float = DEFAULT_C,
-    features: Sequence[str] = FEATURES,
-    max_iterations: int = MAX_ITERATIONS,
-) -> ChurnModel:
-    """Minimise the class-balanced log loss plus ``1 / (2c)`` times the squared coefficients."""
-    return fit_churn_models(train, label, [c], features, max_iterations)[0]
-
-
 def with_prediction(scores: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``churn_pred_0_1``: 1 where ``churn_prob`` is at least the threshold."""
     return scores.withColumn("churn_pred_0_1", flag(F.col("churn_prob") >= threshold))
@@ -195,5 +178,5 @@ def churn_predictions(
     """Hold customers out, fit on the others, and return the held-out predictions and the model."""
     require_columns(table.columns, ["cust_uid", label, *FEATURES], "the training table")
     rows = stratified_split(table.select("cust_uid", label, *FEATURES), label, test_share, seed)
-    [model] = fit_churn_models(rows.where("split = 'train'"), label, [DEFAULT_C], min_class_size=1)
+    model = fit_churn_model(rows.where("split = 'train'"), label, min_class_size=1)
     return as_predictions(score_churn(model, rows.where("split = 'test'")), label), model

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 from statistics import fmean
 
@@ -9,15 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import map_concurrently
-from holdfast.frames import small_table, stack
+from holdfast.frames import small_table
+from holdfast.functions.arithmetic import constant
 from holdfast.functions.orders import CHURN_DAYS
-from holdfast.ml.churn_model import fit_churn_model, fit_churn_models
+from holdfast.ml.churn_model import ChurnModel, fit_churn_model
+from holdfast.ml.fold_models import fit_fold_models
 from holdfast.ml.metrics import roc_auc
-from holdfast.ml.preparation import SEED, class_sizes, stratified_folds
+from holdfast.ml.preparation import SEED, class_sizes, clean_features, stratified_folds
 from holdfast.operators.features import FEATURES, LABEL, days_before, snapshots
 from holdfast.operators.rfm import reference_date
 
 STRENGTHS = (0.01, 0.1, 1.0, 10.0)
+_FOLD_MODELS = """array<array<struct<c: double, intercept: double,
+    means: array<double>, scales: array<double>, coefficients: array<double>>>>"""
 _VALIDATIONS = (
     "c double, customers bigint, churners bigint, mean_auc double, min_auc double, "
     "max_auc double, is_best boolean"
@@ -39,22 +44,13 @@ def cross_validate(
 
     Scaling and class weights are fitted inside each fold. The smaller ``c`` wins a tie.
     """
+    if folds < 2 or not strengths or min(strengths) <= 0:
+        raise ValueError("there must be at least two folds, and every c must be positive")
     stays, churns = class_sizes(table, label, at_least=folds)
-    dealt = stratified_folds(table.select("cust_uid", label, *FEATURES), label, folds, seed)
-
-    def score_fold(fold: int) -> DataFrame:
-        models = fit_churn_models(dealt.where(F.col("fold") != fold), label, strengths)
-        scores = (
-            F.struct(
-                F.lit(float(c)).alias("c"),
-                model.probability(already_scaled=True).alias("churn_prob"),
-            )
-            for c, model in zip(strengths, models, strict=True)
-        )
-        held_out = models[0].scaling.apply(dealt.where(F.col("fold") == fold))
-        return held_out.select("fold", F.col(label).alias("churn_true"), F.inline(F.array(*scores)))
-
-    scores = stack(map_concurrently(table.sparkSession, score_fold, range(folds)))
+    rows = clean_features(table).select("cust_uid", label, *FEATURES)
+    dealt = stratified_folds(rows, label, folds, seed)
+    models = fit_fold_models(dealt, label, folds, strengths)
+    scores = _score_held_out(dealt, models, strengths).withColumnRenamed(label, "churn_true")
     areas = defaultdict(list)
     for measured in roc_auc(scores, by=["c", "fold"]).collect():
         areas[measured.c].append(measured.auc)
@@ -66,6 +62,25 @@ def cross_validate(
     return small_table(table.sparkSession, summary, _VALIDATIONS)
 
 
+def _score_held_out(
+    dealt: DataFrame, models: list[list[ChurnModel]], strengths: Sequence[float]
+) -> DataFrame:
+    """Each row once per ``c``, with the ``churn_prob`` of the model that did not see its fold."""
+    by_fold = [
+        [
+            {"c": float(c), **asdict(model.scaling), **asdict(model)}
+            for c, model in zip(strengths, of_fold, strict=True)
+        ]
+        for of_fold in models
+    ]
+    log_odds = "intercept" + "".join(
+        f" + ({name} - means[{index}]) / scales[{index}] * coefficients[{index}]"
+        for index, name in enumerate(FEATURES)
+    )
+    paired = dealt.select("*", F.inline(constant(by_fold, _FOLD_MODELS)[F.col("fold")]))
+    return paired.withColumn("churn_prob", F.expr(f"1 / (1 + exp(-({log_odds})))"))
+
+
 def out_of_time_backtest(
     orders: DataFrame, periods: int = 4, horizon_days: int = CHURN_DAYS
 ) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.frames import join_null_safe
 from holdfast.functions.arithmetic import or_zero, total
-from holdfast.operators.joins import join_null_safe
 from holdfast.operators.rfm import purchase_totals
 from holdfast.schemas import AMOUNT
 

@@ -1,9 +1,6 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.sources.scratch import materialize
 
@@ -17,12 +14,3 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     small and shuffled if it is not.
     """
     return rows.join(materialize(table), key, how)
-
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join in which a null key matches a null key."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())

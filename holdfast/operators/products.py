@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.frames import join_null_safe
 from holdfast.functions.arithmetic import fraction, mean, or_zero, total
 from holdfast.functions.orders import SECONDS_PER_DAY, delivery_seconds, item_revenue, known_state
-from holdfast.operators.joins import join_null_safe, look_up
+from holdfast.operators.joins import look_up
 from holdfast.operators.ranking import with_grand_totals
 from holdfast.sources.scratch import materialize
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import BadDataError
-from holdfast.frames import stack
+from holdfast.frames import join_null_safe, stack
 from holdfast.functions.arithmetic import constant, fraction, rounded_ratio
 from holdfast.functions.sketches import distinct_sketch
-from holdfast.operators.joins import join_null_safe, look_up
+from holdfast.operators.joins import look_up
 from holdfast.schemas import TEXT, TOTAL
 from holdfast.sources.scratch import materialize
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
 
+from holdfast.frames import join_null_safe
 from holdfast.functions.arithmetic import constant, flag, or_zero
-from holdfast.operators.joins import join_null_safe
 from holdfast.sources.scratch import materialize
 
 Ordering = Sequence[Column | str]
@@ -57,6 +57,7 @@ def with_running_totals(
     Amounts must not be null.
     """
     ranged = materialize(_cut_into_ranges(rows, [*within, *order]))
+    range_count = max(1, len(ranged.inputFiles()))
     subtotals = ranged.groupBy(*within, "_range").agg(*(F.sum(a).alias(a) for a in amounts))
     if within:
         # Stored so that Spark sees how few offsets there are, before it plans the join.
@@ -66,7 +67,8 @@ def with_running_totals(
         ranged = ranged.withColumns(_table_offsets(subtotals, amounts))
     in_range = Window.partitionBy(*within, "_range").orderBy(*order)
     through = {f"{a}_through": F.col(f"{a}_through") + F.sum(a).over(in_range) for a in amounts}
-    return ranged.withColumns(through).drop("_range")
+    # Left to itself, the window would hash several ranges into one task and leave others idle.
+    return ranged.repartitionById(range_count, "_range").withColumns(through).drop("_range")
 
 
 def _table_offsets(subtotals: DataFrame, amounts: Sequence[str]) -> dict[str, Column]:

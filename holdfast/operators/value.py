@@ -31,13 +31,15 @@ def clv_proxy(orders: DataFrame, window_days: int = CHURN_DAYS) -> DataFrame:
     """Per customer and purchase day, ``clv_90d``: mean daily spend over the window ending then.
 
     The window runs over daily totals, so it holds at most one row per calendar day of a customer.
+    Customers are gathered by ranges of their id, so that once stored a lookup reads a single file.
     """
     if window_days < 1:
         raise ValueError(f"window_days must be at least 1, not {window_days}")
     by_day = Window.partitionBy("cust_uid").orderBy(F.unix_date("d"))
     trailing = by_day.rangeBetween(1 - window_days, 0)
     daily_spend = rounded_ratio(F.sum("gmv").over(trailing), F.lit(window_days))
-    return customer_daily_gmv(orders).select(
+    days = customer_daily_gmv(orders).repartitionByRange("cust_uid")
+    return days.select(
         "cust_uid", F.col("d").alias("as_of_date"), daily_spend.alias("clv_90d")
     )
 

@@ -5,8 +5,6 @@ orders upserted since then, as they were and as they are. The merge and each cat
 all-or-nothing steps, so after a stop anywhere it is enough to run them again.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from holdfast.operators.staging import stage_orders
 from holdfast.plans.publishing import publish_mart
 from holdfast.sources.extracts import read_extract
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import Table
+from holdfast.sources.tables import Changes, Table
 from holdfast.sources.warehouse import Warehouse
 
 ORDERS = "features_orders"
@@ -43,22 +41,14 @@ def apply_order_changes(warehouse: Warehouse, feed: DataFrame) -> bool:
     return True
 
 
-@dataclass(frozen=True)
-class _Backlog:
-    """The staged order rows that upserts have removed and added since a table last caught up."""
-
-    removed: DataFrame
-    added: DataFrame
+def _backlog(derived: Table, orders: Table) -> Changes | None:
+    """The staged order rows removed and added since a derived table last caught up.
 
-    @classmethod
-    def of(cls, derived: Table, orders: Table) -> "_Backlog | None":
-        """None if the difference cannot be told, because either table was replaced whole."""
-        seen = derived.note().get(_REFLECTS)
-        changed = orders.keys_upserted_since(seen) if seen else None
-        if changed is None:
-            return None
-        then, now = stage_orders(orders.read(seen)), stage_orders(orders.read())
-        return cls(*(rows.join(changed, "order_id", "left_semi") for rows in (then, now)))
+    None if the difference cannot be told, because either table was replaced whole.
+    """
+    seen = derived.note().get(_REFLECTS)
+    raw_changes = orders.changes_since(seen) if seen else None
+    return raw_changes and Changes(*map(stage_orders, raw_changes))
 
 
 def refresh_rfm_scores(warehouse: Warehouse) -> DataFrame:
@@ -81,7 +71,7 @@ def refresh_rfm_scores(warehouse: Warehouse) -> DataFrame:
 
 
 def _catch_up_totals(totals: Table, orders: Table, note: dict) -> None:
-    staged, backlog = stage_orders(orders.read()), _Backlog.of(totals, orders)
+    staged, backlog = stage_orders(orders.read()), _backlog(totals, orders)
     if backlog is None:
         totals.replace(rfm.purchase_totals(staged), note)
         return
@@ -93,11 +83,11 @@ def _catch_up_totals(totals: Table, orders: Table, note: dict) -> None:
 def restate_daily_revenue(warehouse: Warehouse) -> DataFrame:
     """Correct the days of ``mart.daily_revenue`` that the raw orders now contradict; list them."""
     orders, daily = warehouse.raw(ORDERS), warehouse.mart("daily_revenue")
-    backlog = _Backlog.of(daily, orders)
+    backlog = _backlog(daily, orders)
     if backlog is None:
         removed, added = daily.read(), revenue.daily_revenue(stage_orders(orders.read()))
     else:
-        removed, added = map(revenue.daily_revenue, (backlog.removed, backlog.added))
+        removed, added = map(revenue.daily_revenue, backlog)
     restated = warehouse.table("audit", "daily_revenue_restatement").replace(
         changes.restated_days(daily.read(), removed, added)
     )

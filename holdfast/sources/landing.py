@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import BadDataError, MissingInputError
 from holdfast.functions.arithmetic import constant
 from holdfast.operators.ranking import with_bucket
+from holdfast.session import shuffle_partitions
 from holdfast.sources import files
 from holdfast.sources.extracts import read_extract
 from holdfast.sources.scratch import scratch_path
@@ -74,7 +75,7 @@ class LandingZone:
 
     def _piece_ends(self, records: DataFrame) -> list[float]:
         """Record ids that cut the records into ranges of similar size."""
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(self.spark)
         pieces = min(tasks, math.ceil(records.count() / _MIN_RECORDS_PER_TASK))
         if pieces <= 1:
             return []

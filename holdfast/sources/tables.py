@@ -12,13 +12,14 @@ import json
 import posixpath
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.errors import MissingInputError
-from holdfast.frames import small_table
+from holdfast.frames import join_null_safe, small_table
 from holdfast.sources import catalog, files
 
 # Upserts are stored as patches. Beyond this many, they are folded into a fresh copy of the table.
@@ -58,6 +59,13 @@ class Version:
             ) WHERE _patch = _latest AND NOT _deleted"""
 
 
+class Changes(NamedTuple):
+    """The rows that upserts have taken out of a table, and those they have put in."""
+
+    removed: DataFrame
+    added: DataFrame
+
+
 class Table:
     """A table stored under ``path``, and visible to SQL as ``sql_name`` if that is given."""
 
@@ -88,22 +96,18 @@ class Table:
 
     def read(self, version_number: int | None = None) -> DataFrame:
         """The published rows, now or as they were at an earlier version."""
-        version = self._version(version_number)
-        rows = self._scan(version.folders.values(), version.schema)
-        if not version.patches:
-            return rows
-        patch_schema = version.schema.add("_patch", "integer").add("_deleted", "boolean")
-        patches = self._scan(version.patches, patch_schema)
-        query = version.select_from("{rows}", "{patches}")
-        return self.spark.sql(query, rows=rows, patches=patches)
+        return self._rows(self._version(version_number))
 
-    def keys_upserted_since(self, version_number: int) -> DataFrame | None:
-        """The keys changed after that version, or None if more than upserts happened since."""
+    def changes_since(self, version_number: int) -> Changes | None:
+        """What changed after that version, or None if more than upserts happened since."""
         then, now = self._version(version_number), self._version()
         earlier = len(then.patches)
         if now.folders != then.folders or now.patches[:earlier] != then.patches or not now.patches:
             return None
-        return self._scan(now.patches[earlier:], now.schema).select(*now.key)
+        later = dataclasses.replace(now, folders={}, patches=now.patches[earlier:])
+        keys = self._scan(later.patches, now.schema).select(*now.key)
+        removed = join_null_safe(self._rows(then), keys, now.key, "left_semi")
+        return Changes(removed, added=self._rows(later))
 
     def keys_last_upserted(self) -> DataFrame:
         """The keys changed by the latest upsert."""
@@ -221,6 +225,15 @@ class Table:
     def _version_or_empty(self, rows: DataFrame) -> Version:
         return self._version() if self.exists() else Version(rows.schema.jsonValue())
 
+    def _rows(self, version: Version) -> DataFrame:
+        rows = self._scan(version.folders.values(), version.schema)
+        if not version.patches:
+            return rows
+        patch_schema = version.schema.add("_patch", "integer").add("_deleted", "boolean")
+        patches = self._scan(version.patches, patch_schema)
+        query = version.select_from("{rows}", "{patches}")
+        return self.spark.sql(query, rows=rows, patches=patches)
+
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [files.without_globs(folder) for folder in folders]
         if not paths:

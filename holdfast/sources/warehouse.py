@@ -23,9 +23,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, str(root or scratch_path(spark, "warehouse")))
+        self.is_throwaway = not root
         # A throw-away run must not repoint the names that others use in a lasting catalog.
         lasting_catalog = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
-        self._prefix = "scratch_" if root is None and lasting_catalog else ""
+        self._prefix = "scratch_" if self.is_throwaway and lasting_catalog else ""
         for layer in NAMESPACES:
             catalog.create_namespace(spark, self._prefix + layer, self.path(layer))
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from holdfast.errors import BadDataError
 from holdfast.frames import require_columns
 from holdfast.schemas import EXTRACTS
+from holdfast.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from holdfast.sources import files
 from holdfast.sources.extracts import extract_path, extract_version, read_extract
 from holdfast.sources.tables import Table
@@ -60,7 +61,7 @@ class Replay:
         self.source = source
         self.job = job
         self.batches = batches
-        # How large the streamed extracts can get; a folder can grow without limit.
+        # How large the streamed extracts can get while this job's checkpoint lasts.
         self._max_bytes = 0.0
 
     def stream(
@@ -68,17 +69,18 @@ class Replay:
     ) -> DataFrame:
         """The extract as a stream with its declared schema, put through a row-wise ``project``.
 
-        A folder is watched as it is, so a later run picks up the files that were added. A lone
-        file or a stored table could only arrive all at once, so it is first cut into pieces.
+        A folder is watched as it is, so a later run picks up the files that were added. An extract
+        that cannot grow, and has too few files to arrive in batches, is first cut into pieces.
         """
         spark, schema = self.warehouse.spark, EXTRACTS[name]
         rows, path = read_extract(spark, self.source, name), extract_path(self.source, name)
         require_columns(rows.columns, schema.names, name)
-        if files.is_folder(spark, path):
-            self._max_bytes = math.inf
-            return project(self._watch(path, schema, len(rows.inputFiles())))
-        is_lone_file = files.exists(spark, path)
-        self._max_bytes += files.size_in_bytes(spark, path) if is_lone_file else math.inf
+        is_folder, file_count = files.is_folder(spark, path), len(rows.inputFiles())
+        may_grow = is_folder and not self.warehouse.is_throwaway
+        has_final_size = files.exists(spark, path) and not may_grow
+        self._max_bytes += files.size_in_bytes(spark, path) if has_final_size else math.inf
+        if may_grow or (is_folder and file_count >= self.batches):
+            return project(self._watch(path, schema, file_count))
         inbox = self._cut_up(name, project(rows.to(schema)))
         pieces = inbox.read()
         return self._watch(inbox.location(), pieces.schema, len(pieces.inputFiles()))
@@ -101,7 +103,7 @@ class Replay:
 
     def run(self, *writers: DataStreamWriter) -> None:
         """Run the writers side by side, from their checkpoints, until their input is exhausted."""
-        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self._partitions())}
+        settings = STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(self._partitions())}
         queries = []
         try:
             with _STARTING, _settings(self.warehouse.spark, settings):
@@ -115,5 +117,5 @@ class Replay:
 
     def _partitions(self) -> int:
         """Every state partition costs a checkpoint per batch, so small inputs get fewer."""
-        configured = int(self.warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+        configured = shuffle_partitions(self.warehouse.spark)
         return math.ceil(min(configured, max(2, self._max_bytes / _BYTES_PER_STATE_PARTITION)))

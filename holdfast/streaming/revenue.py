@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.frames import join_null_safe
 from holdfast.functions.arithmetic import total
 from holdfast.functions.orders import known_state, purchase_day
 from holdfast.operators import revenue, sellers
@@ -56,20 +57,18 @@ def seller_gmv(items: DataFrame, stored_orders: DataFrame, table: Table) -> Data
     """Keep each seller's items and revenue by destination state, looking arriving items up.
 
     The join runs inside the batch, where a batch's items can be totalled before it and Spark can
-    still adapt its plan. The stored totals are the only state.
+    still adapt its plan. The stored totals are the only state, and only those that a batch adds
+    to are summed again.
     """
     destinations = materialize(sellers.order_row_counts(stored_orders, ["cust_state"]))
     key = ["seller_id", "cust_state"]
+    totals = F.sum("items").alias("items"), total("gmv").alias("gmv")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sales = sellers.seller_sales(batch, destinations).withColumn("is_new", F.lit(True))
-        if table.exists():
-            sales = sales.unionByName(table.read(), allowMissingColumns=True)
-        totals = sales.groupBy(*key).agg(
-            F.sum("items").alias("items"),
-            total("gmv").alias("gmv"),
-            F.bool_or("is_new").alias("changed"),
-        )
-        table.upsert(totals.where("changed").drop("changed"), key, note=batch_note(batch_id))
+        with cached(sellers.seller_sales(batch, destinations)) as sales:
+            if table.exists():
+                earlier = join_null_safe(table.read(), sales.select(*key), key, "left_semi")
+                sales = sales.unionByName(earlier).groupBy(*key).agg(*totals)
+            table.upsert(sales, key, note=batch_note(batch_id))
 
     return write_once(items.drop("product_id"), table, write)

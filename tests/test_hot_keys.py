@@ -5,10 +5,11 @@ import random
 import pytest
 
 from holdfast.operators import history, identity, reach
+from holdfast.operators.joins import look_up
 from holdfast.plans import customers_sql, sales_sql
 from holdfast.sources.staged import staged_items, staged_orders
 from tests import samples
-from tests.compare import assert_matches_sql, assert_rows, assert_scalable
+from tests.compare import assert_matches_sql, assert_rows, assert_scalable, physical_plan
 from tests.samples import order
 
 
@@ -46,3 +47,14 @@ def test_identity_groups_span_long_chains_and_shared_kiosks(spark):
     expected += [(who, "k000", 150, 150) for who in kiosk]
     expected += [("x", "x", 1, 1), ("y", "y", 1, 1)]
     assert_rows(identity.customer_identity_groups(orders), expected)
+
+
+def test_a_look_up_splits_a_crowded_key_between_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 50_000, numPartitions=8).selectExpr("id", "if(id % 4 = 0, id, 0) key")
+    joined = look_up(rows, rows.groupBy("key").count(), "key").where("id + count < 0")
+    assert joined.collect() == []
+    assert "skew=true" in physical_plan(joined)

@@ -11,6 +11,7 @@ from holdfast.errors import BadDataError, MissingInputError
 from holdfast.frames import small_table
 from holdfast.ml import churn_model, clusters, diagnostics, forecasts, preparation, validation
 from holdfast.ml.churn_model import ChurnModel
+from holdfast.ml.fold_models import fit_fold_models
 from holdfast.ml.preparation import Scaling
 from holdfast.operators import features, rfm
 from holdfast.operators.features import FEATURES, LABEL
@@ -189,6 +190,20 @@ def test_reasons_are_the_largest_terms_that_raise_the_risk(spark, odd_source):
     assert expected and found == pytest.approx(expected, abs=1e-3)
 
 
+def test_models_fitted_together_each_reach_their_own_minimum(snapshot_of):
+    giant = F.when(F.col("frequency") > 100, 10_000).otherwise(1)
+    awkward = {name: F.col(name) * giant for name in ("frequency", "monetary", "orders_90d")}
+    table = snapshot_of(90).withColumns(awkward | {"ontime_rate": F.lit(0.3)})
+    dealt, strengths = preparation.stratified_folds(table, LABEL, 3), (0.01, 10.0)
+    rows = dealt.toPandas()
+    for fold, models in enumerate(fit_fold_models(dealt.repartition(3), LABEL, 3, strengths)):
+        for c, model in zip(strengths, models, strict=True):
+            exact = ExactLogistic(rows[rows.fold != fold], LABEL, c)
+            reached = exact.objective(np.array([*model.coefficients, model.intercept]))
+            assert model.converged and reached <= exact.objective(exact.solution) * 1.000001
+            np.testing.assert_allclose(model.scaling.scales, exact.scales)
+
+
 def test_cross_validation_matches_exact_fits_on_the_same_folds(spark, odd_source):
     snapshot = features.churn_snapshot(staged_orders(spark, odd_source))
     dealt = preparation.stratified_folds(snapshot, LABEL, 5).toPandas()
