@@ -1,13 +1,13 @@
 """The 17 churn features, as of today or as of earlier snapshot dates with a churn label.
 
 Every order row is first turned into tallies that can simply be added up. One grouping then
-yields all features of a customer at once, and the averages are ratios of two summed tallies.
+yields a customer's totals all at once, and the averages are ratios of two summed tallies.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import millionths
@@ -76,7 +76,6 @@ _FROM_TOTALS = {
     "avg_review_score": millionths.mean("review_points", "reviews"),
     **{name: millionths.share(f"{name}_rows", "order_rows") for name in _SHARES},
 }
-_DISTINCT_ORDERS = "count(DISTINCT if(counted, order_id, NULL))"
 
 
 def _tally(orders: DataFrame) -> DataFrame:
@@ -88,22 +87,18 @@ def _tally(orders: DataFrame) -> DataFrame:
     )
 
 
-def _unscored_features(
-    tallies: DataFrame,
-    keys: Sequence[str],
-    frequency: str = _DISTINCT_ORDERS,
-    days: Sequence[int] = TRAILING_DAYS,
+def _sum_tallies(
+    tallies: DataFrame, keys: Sequence[str], days: Sequence[int] = TRAILING_DAYS, **more_counts: str
 ) -> DataFrame:
-    """Per key: every feature but r, f and m, from the tallies that are ``counted``.
+    """Per key: the features that follow from adding up the tallies that are ``counted``.
 
     Each tally has its ``age`` in days. Those not counted give the label and ``future_gmv``.
     """
-    recent = "sum(if(counted AND age < {:d}, order_rows, 0))".format
     counts = {
         LABEL: "bool_and(counted)",
         "recency_days": "min(if(counted, age, NULL))",
-        "frequency": frequency,
-        **{f"orders_{length}d": recent(length) for length in days},
+        **{f"orders_{n}d": f"sum(if(counted AND age < {n:d}, order_rows, 0))" for n in days},
+        **more_counts,
     }
     aggregates = [
         *(f"int({count}) AS {name}" for name, count in counts.items()),
@@ -117,12 +112,23 @@ def _unscored_features(
     )
 
 
+def _with_frequency(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each customer's ``frequency``, the number of their distinct order ids.
+
+    Counted among the other tallies, it would make Spark keep and shuffle all of them per order.
+    The outer join lets Spark skip the count where nothing uses it.
+    """
+    frequency = F.count_distinct("order_id").cast("int").alias("frequency")
+    return customers.join(orders.groupBy("cust_uid").agg(frequency), "cust_uid", "left")
+
+
 def _over_all_orders(
     orders: DataFrame, as_of: date | None = None, days: Sequence[int] = TRAILING_DAYS
 ) -> DataFrame:
-    """``_unscored_features`` with every row counted. Spark computes only the selected ones."""
+    """Every feature but r, f and m, from all rows. Spark computes only the selected ones."""
     everything = {"counted": F.lit(True), "age": F.datediff(F.lit(as_of), "day")}
-    return _unscored_features(_tally(orders).withColumns(everything), ["cust_uid"], days=days)
+    tallies = _tally(orders).withColumns(everything)
+    return _with_frequency(_sum_tallies(tallies, ["cust_uid"], days), tallies)
 
 
 def trailing_order_counts(
@@ -226,18 +232,21 @@ def unscored_snapshots(
 ) -> DataFrame:
     """``snapshots`` without r, f and m. It is lazy, so unused features are never computed."""
     tallies = _tally(orders).where("day IS NOT NULL")
+    keys = ["cust_uid", "snapshot_date"]
+
+    def seen_from(rows: DataFrame, snapshot_date: Column) -> DataFrame:
+        return (
+            rows.withColumn("snapshot_date", snapshot_date)
+            .selectExpr("*", "datediff(snapshot_date, day) AS age", "age >= 0 AS counted")
+            .where(F.col("age") >= -horizon_days)
+        )
+
     if len(dates) == 1:
-        each_date, frequency = F.lit(dates[0]).cast("date"), _DISTINCT_ORDERS
-    else:
-        tallies = _roll_up_to_periods(tallies, list(filter(None, dates)), horizon_days)
-        each_date = F.explode(constant(list(dates), "array<date>"))
-        frequency = "coalesce(sum(if(counted, first_seen_orders, NULL)), 0)"
-    aged = (
-        tallies.withColumn("snapshot_date", each_date)
-        .selectExpr("*", "datediff(snapshot_date, day) AS age", "day <= snapshot_date AS counted")
-        .where(F.col("age") >= -horizon_days)
-    )
-    return _unscored_features(aged, ["cust_uid", "snapshot_date"], frequency)
+        aged = seen_from(tallies, F.lit(dates[0]).cast("date"))
+        return _with_frequency(_sum_tallies(aged, keys), aged.where("counted"))
+    periods = _roll_up_to_periods(tallies, list(filter(None, dates)), horizon_days)
+    aged = seen_from(periods, F.explode(constant(list(dates), "array<date>")))
+    return _sum_tallies(aged, keys, frequency="sum(if(counted, coalesce(first_seen_orders, 0), 0))")
 
 
 def _roll_up_to_periods(tallies: DataFrame, dates: Sequence[date], horizon_days: int) -> DataFrame:

@@ -27,7 +27,7 @@ def superseded_data(spark: SparkSession, warehouse: str, *, keep_versions: int =
     unused = [path for table in tables for path in table.folders_written() if path not in in_use]
     unused += _export_leftovers(spark, store.output_path())
     sized = [(path, files.size_in_bytes(spark, path)) for path in unused]
-    return small_table(spark, sized, "path string, bytes bigint")
+    return small_table(spark, sized, "path string, bytes bigint").where("bytes > 0")
 
 
 def _export_leftovers(spark: SparkSession, folder: str) -> Iterator[str]:

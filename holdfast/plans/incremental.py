@@ -20,23 +20,26 @@ from holdfast.sources.warehouse import Warehouse
 
 ORDERS = "features_orders"
 _REFLECTS = "orders_version"
+_MERGED = {"merged_with": "order_changes"}
 
 
 def apply_order_changes(warehouse: Warehouse, feed: DataFrame) -> bool:
     """Merge a feed into the raw orders as one change. Returns whether it held anything new.
 
     ``audit/applied_order_changes`` remembers each order's latest change, so that a feed which
-    is sent again, or after a newer one, undoes nothing.
+    is sent again, or after a newer one, undoes nothing. Loading the orders afresh clears it.
     """
     require_columns(feed.columns, schemas.ORDER_CHANGES.names, "the change feed")
-    applied = warehouse.table("audit", "applied_order_changes")
+    orders, applied = warehouse.raw(ORDERS), warehouse.table("audit", "applied_order_changes")
+    if applied.exists() and orders.note() != _MERGED:
+        applied.replace(applied.read().limit(0))
     winners = changes.latest_changes(feed)
     if applied.exists():
         winners = changes.unapplied_changes(winners, applied.read())
     winners = materialize(winners)
     if winners.isEmpty():
         return False
-    warehouse.raw(ORDERS).upsert(winners, ["order_id"], delete_if=F.col("is_deleted"))
+    orders.upsert(winners, ["order_id"], delete_if=F.col("is_deleted"), note=_MERGED)
     applied.upsert(winners.select("order_id", *changes.PRECEDENCE), ["order_id"])
     return True
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +64,8 @@ class MartRefresh:
     def publish_staging_views(self) -> None:
         """Publish the view of every raw table that has been loaded."""
         loaded = [view for view in staging.VIEWS if self.warehouse.raw(view.source).exists()]
-        for view in loaded:
-            publish_staging_view(self.warehouse, view)
+        publish = partial(publish_staging_view, self.warehouse)
+        map_concurrently(self.warehouse.spark, publish, loaded)
 
     def build(self, marts: Collection[str] = tuple(MARTS)) -> list[str]:
         """Build those of the marts, and of what they need, that are still due. Returns them."""

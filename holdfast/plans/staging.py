@@ -11,6 +11,8 @@ def publish_staging_view(warehouse: Warehouse, view: StagingView) -> DataFrame:
     """Create or replace a view and return its rows; fail if its raw table lacks a column."""
     raw = warehouse.raw(view.source)
     rows = raw.read()
+    # The table may have been loaded in an earlier session, whose catalog is gone.
+    raw.register()
     warehouse.publish_view(view.name, view.query(raw.sql_name, rows.schema))
     return view.apply(rows)
 

@@ -9,7 +9,8 @@ from holdfast.sources import files
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Parquet grows several times over as shuffled rows, which should still fit a task's memory.
 _INPUT_BYTES_PER_PARTITION = 128 * 2**20
-_MAX_PARTITIONS = 200_000
+# Spark numbers output files with five digits, so more would not sort by name.
+_MAX_PARTITIONS = 100_000
 
 
 def partitions_for(input_bytes: int, cores: int) -> int:

@@ -5,6 +5,8 @@ called ``<name>``. So a warehouse's ``raw`` and ``clean`` folders are sources to
 can run on loaded CSV files or on cleaned rows.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import MissingInputError
@@ -40,7 +42,9 @@ def read_extract(spark: SparkSession, source: str, name: str, optional: bool = F
 def extract_version(spark: SparkSession, source: str, name: str) -> str:
     """A stamp that changes when the extract is rewritten or added to, without reading its rows."""
     path = extract_path(source, name)
-    if files.exists(spark, path):
-        return f"{path}, {files.size_in_bytes(spark, path)} bytes, {files.modified_at(spark, path)}"
-    table = extract_table(spark, source, name)
-    return f"{table.path}, version {table.version_number()}"
+    if not files.exists(spark, path):
+        table = extract_table(spark, source, name)
+        return f"{table.path}, version {table.version_number()}"
+    scan = spark.read.schema(EXTRACTS[name]).parquet(files.without_globs(path))
+    size, modified = files.size_in_bytes(spark, path), files.modified_at(spark, path)
+    return hashlib.sha256(repr([size, modified, sorted(scan.inputFiles())]).encode()).hexdigest()

@@ -135,9 +135,7 @@ class Table:
 
     def attach_table(self, other: "Table") -> None:
         """Make another table's present content this one's too, without copying it."""
-        if other.path == self.path:
-            self.register()
-        else:
+        if other.path != self.path:
             self._publish(other._version())
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:

@@ -34,6 +34,15 @@ def test_an_old_or_resent_feed_changes_nothing(warehouse, apply):
     assert_rows(warehouse.raw("features_orders").read().select("gmv"), [(None,), (20,), (5,)])
 
 
+def test_a_feed_applies_again_after_the_orders_were_reloaded(spark, warehouse, apply):
+    orders = warehouse.raw("features_orders")
+    first, second = (change(n, "2018-02-02", {"order_id": f"o{n}"}, deleted=True) for n in (1, 2))
+    apply(first, second)
+    orders.replace(samples.raw(spark, "features_orders", STORED))
+    assert apply(first) and apply(second)
+    assert_rows(orders.read().select("order_id"), [("o3",)])
+
+
 def test_scores_catch_up_with_several_feeds_at_once(warehouse, apply):
     incremental.refresh_rfm_scores(warehouse)
     apply(change(1, "2018-02-01", order("o1", "C", "2018-01-01", 10)))

@@ -50,6 +50,14 @@ def test_changed_input_or_settings_are_not_mistaken_for_a_restart(warehouse, tmp
     assert_rows(warehouse.mart("rfm").read(), [("A", 30, 1, 6)])
 
 
+def test_tables_loaded_in_an_earlier_session_get_their_views(spark, odd_source, warehouse):
+    items = samples.raw(spark, "order_items_clean", [samples.item("o1", "s1", 5)])
+    warehouse.raw("order_items_clean").replace(items)
+    spark.sql("DROP VIEW raw.order_items_clean")
+    start_refresh(warehouse, odd_source, extracts=["features_orders"])
+    assert_rows(spark.table("staging.order_items").select("seller_id"), [("s1",)])
+
+
 def test_rows_left_out_are_reported(spark, warehouse, tmp_path):
     rows = [order("o", who, when) for who in ("A", None) for when in ("2018-01-01", None, None)]
     source = samples.write_source(tmp_path / "source", features_orders=rows)

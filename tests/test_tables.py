@@ -109,7 +109,7 @@ def test_only_data_that_nothing_reads_is_listed_as_superseded(spark, warehouse,
     warehouse.mart("by_n").replace_partitions(pairs(("a", 1)), "n")
     abandoned = table.write_unpublished(pairs(("a", 9)))
     expected = [folders[1], abandoned, warehouse.output_path("bi_exports", "_superseded")]
-    listed = housekeeping.superseded_data(spark, warehouse.root).where("bytes > 0")
+    listed = housekeeping.superseded_data(spark, warehouse.root)
     assert_rows(listed.select("path"), [(path,) for path in expected])
 
 
