@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import total
+from holdfast.operators.graphs import connected_components
 from holdfast.operators.joins import look_up
 from holdfast.sources.scratch import materialize
 
@@ -42,39 +43,3 @@ def _profile_links(orders: DataFrame) -> DataFrame:
         .drop("last_user")
     )
     return look_up(uses, shared, "customer_id", "inner").selectExpr("cust_uid AS high", "low")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """For links ``high >= low``: each node but a component's smallest, with that smallest node.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014). The links never grow in number, and a chain of any length
-    collapses in a logarithmic number of steps.
-    """
-    links = materialize(links.where("high > low").distinct())
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
-
-
-def _smallest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours over to its smallest neighbour."""
-    handed = look_up(links, _smallest_neighbours(links, "low"), "low")
-    return handed.selectExpr("high", "coalesce(smallest, low) AS low")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    handed = look_up(links, _smallest_neighbours(links, "high"), "high", "inner")
-    return handed.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
-
-
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node that points to another has no further link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, points)")
-    tangled = F.bool_or("points") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()

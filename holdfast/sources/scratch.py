@@ -17,10 +17,10 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
-    return context.getCheckpointDir()
+    # A local session is a single process, so all of its tasks see this machine's folders.
+    return f"file:{tempfile.gettempdir()}"
 
 
 @functools.lru_cache(maxsize=16)
