@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import bpe, line_dedup, packing, pii, substring_dedup
+from holdfast.llm import (
+    bpe,
+    embedding_dedup,
+    language_model,
+    line_dedup,
+    near_dedup,
+    neighbours,
+    packing,
+    pii,
+    substring_dedup,
+    toxicity,
+)
 from holdfast.llm.vocabulary import tokenizer_path
 from holdfast.sources.extracts import read_extract
 
@@ -11,12 +22,67 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 CORE_PII_KINDS = ("email", "ip", "card", "phone")
+# The fold that each model does not learn from, and how many folds there are.
+TOXICITY_FOLD = (0, 5)
+LANGUAGE_MODEL_FOLD = (2, 7)
 
 
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     return read_extract(spark, source, "documents")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % folds
+    return remainder.eqNullSafe(fold).alias("held_out")
+
+
+def embedding_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Every embedding with the group that cosines of 0.93 or more form within its label."""
+    return embedding_dedup.near_duplicate_vectors(read_extract(spark, source, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The ten nearest embeddings found for each one whose id is a multiple of 100."""
+    embeddings = read_extract(spark, source, "embeddings")
+    queries = embeddings.where("vec_id % 100 = 0")
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries)
+
+
+def toxicity_model(spark: SparkSession, source: str) -> toxicity.ToxicityModel:
+    """The model learned from a source's labelled documents, a fifth of which are held out."""
+    labels = read_extract(spark, source, "labels").where(~_in_fold(*TOXICITY_FOLD))
+    return toxicity.fit_toxicity(_documents(spark, source), labels)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's toxicity, its offending sentences, and whether its label was held out."""
+    scored = toxicity.score_toxicity(_documents(spark, source), toxicity_model(spark, source))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _in_fold(*TOXICITY_FOLD), "score", predicted, "sentences")
+
+
+def document_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with the group that it forms with those sharing 80% of their word pairs."""
+    word_pairs = near_dedup.Similarity(shingle_words=2)
+    return near_dedup.near_duplicate_groups(_documents(spark, source), word_pairs)
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's log10 probability under a model that a seventh of them is held out from."""
+    docs, held_out = _documents(spark, source), _in_fold(*LANGUAGE_MODEL_FOLD)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out,
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def deduplicated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Every document without the passages that an earlier place has too, and what was cut."""
     docs = _documents(spark, source).select("doc_id", "text")
