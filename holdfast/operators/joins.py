@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 from holdfast.sources.scratch import materialize
 
+# So many 64-bit keys make a hash table of about 130 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows that may crowd on one key to an aggregate that has one row per key.
@@ -14,3 +17,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     small and shuffled if it is not.
     """
     return rows.join(materialize(table), key, how)
+
+
+def key_set(keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Store distinct keys of fixed width, ready for a semi or anti join with much wider rows.
+
+    If a count shows them to be few, they are broadcast and the wide rows stay where they are.
+    Otherwise both sides are shuffled, but the wide rows are not sorted.
+    """
+    stored = materialize(keys)
+    return stored.hint("broadcast" if stored.count() <= max_broadcast else "shuffle_hash")
