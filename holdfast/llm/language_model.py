@@ -174,9 +174,9 @@ def fit_language_model(
     shared = batches.share(spark, vocabulary)
 
     network, train_tokens = maxent.MaxEnt(vocabulary.slot_masses, hash_bits), int(totals.sum())
-    # Each task sends a whole table of changes, so it should have read much more than that.
-    tasks = max(spark.sparkContext.defaultParallelism, train_tokens // (steps * tokens_per_task))
     for step in range(steps):
+        # Each task sends a whole table of changes, so it should have read much more than that.
+        tasks = max(spark.sparkContext.defaultParallelism, train_tokens // steps // tokens_per_task)
         part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
         _train_step(part.coalesce(tasks), shared, network)
     trained = batches.share(spark, network)

@@ -25,7 +25,7 @@ from holdfast.llm import batches, hyperminhash
 from holdfast.llm.components import LINKS, component_roots, with_component
 from holdfast.llm.documents import texts_of
 from holdfast.llm.words import bytes_of
-from holdfast.operators.joins import look_up
+from holdfast.operators.joins import key_set, look_up
 from holdfast.operators.ranking import with_running_totals
 from holdfast.sources.scratch import materialize
 
@@ -249,9 +249,9 @@ def near_duplicate_groups(
         lambda: materialize(copies.where("node > other").select("node", "other")),
     )
 
-    suspects = look_up(texts, members.selectExpr("node AS doc_id").distinct(), "doc_id", "left_semi")
-    sets = _describe(suspects, similarity, with_sets=True).where("n_shingles > 0")
-    sets = materialize(sets.dropDuplicates(["node", "digest"]))
+    suspects = key_set(members.selectExpr("node AS doc_id").distinct())
+    sets = _describe(texts.join(suspects, "doc_id", "left_semi"), similarity, with_sets=True)
+    sets = materialize(sets.where("n_shingles > 0").dropDuplicates(["node", "digest"]))
     first_roots = component_roots(_first_links(members, sets, similarity))
     members = with_component(members, "node", first_roots).drop("kept")
     links = first_roots.union(_remaining_links(members, sets, similarity, block_shingles))
@@ -262,11 +262,12 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that their group keeps. Rows equal in id and text are kept once."""
-    verdicts = materialize(
+    verdicts = key_set(
         near_duplicate_groups(docs, similarity)
         .groupBy("doc_id", "kept")
         .count()
         .where("NOT kept OR count > 1")
+        .drop("count")
     )
     same_id = docs["doc_id"].eqNullSafe(verdicts["doc_id"])
     kept, repeated = docs.join(verdicts, same_id, "left_anti"), verdicts.where("kept")
