@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from holdfast.llm import batches
 from holdfast.llm.documents import doc_id, texts_of
@@ -22,10 +23,19 @@ from holdfast.llm.words import bytes_of, cut_bytes, sorted_distinct
 
 # How byte-level tokenizers cut a text into the pieces that merges stay within.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_BEYOND_LATIN = "\u0250"
 # The bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
 
+def _pieces(word: str) -> list[str]:
+    """Beyond the Latin blocks the library splits, as what is a letter depends on its Unicode."""
+    if word.isascii() or max(word) < _BEYOND_LATIN:
+        return _PIECE.findall(word)
+    located = ByteLevel(add_prefix_space=False).pre_tokenize_str(word)
+    return [word[start:end] for _, (start, end) in located]
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The byte that each character of a vocabulary stands for. Visible ones stand for themselves."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -90,11 +100,11 @@ class ByteBpe:
 
     def _split_around_added(self, word: str) -> list[str]:
         parts = regex.split(self._added_pattern, word)
-        return [p for part in parts for p in ([part] if part in self._added else _PIECE.findall(part))]
+        return [p for part in parts for p in ([part] if part in self._added else _pieces(part))]
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         has_added = regex.search(self._added_pattern, " ".join(words))
-        by_word = list(map(self._split_around_added if has_added else _PIECE.findall, words))
+        by_word = list(map(self._split_around_added if has_added else _pieces, words))
         pieces = pa.array(list(chain.from_iterable(by_word)), pa.string()).dictionary_encode()
         data, offsets = bytes_of(pieces.dictionary)
         ids = self._rules.apply(self._byte_ids[data], offsets)
