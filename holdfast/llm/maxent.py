@@ -15,7 +15,9 @@ SLOTS = WIDTH * WIDTH
 # How far back the tokens of each feature lie: a bigram, a trigram and a skip bigram.
 TEMPLATES = ((1,), (1, 2), (2,))
 _BATCH_TOKENS = 1024
-_LEARNING_RATE, _DAMPING_VISITS, _MAX_BATCH_STEP = 0.8, 60, 3.0
+_LEARNING_RATE, _DAMPING_VISITS, _MAX_BATCH_STEP = 4.0, 100, 3.0
+# Keeps the odds within the range of 32-bit floats.
+_MAX_LOGIT = 40
 _ONES = np.ones(WIDTH, np.float32)
 
 
@@ -53,7 +55,7 @@ class MaxEnt:
         for template_rows in rows:
             logits += self.weights.take(template_rows, axis=0)
         chosen = np.arange(len(steps)) * WIDTH + np.concatenate([classes, members])
-        return rows, np.exp(logits, out=logits), chosen
+        return rows, np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits), chosen
 
     def log10_probabilities(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each token's slot, given the tokens before it in its text."""

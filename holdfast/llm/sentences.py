@@ -8,7 +8,7 @@ from holdfast.llm.batches import offsets_of, owners_of
 from holdfast.llm.words import bytes_of, cut_bytes, hash_values, sorted_distinct
 
 # Word beginnings of these lengths stand in for stems, so that inflected forms share evidence.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _WIDE_PUNCTUATION = "¡¿«»‘’‚“”„…–— "
 
@@ -34,10 +34,12 @@ class Sentences:
         self.word_rows = words.indices.to_numpy()
         self.word_sentences = owners_of(np.diff(np.searchsorted(word_starts, self._bounds)))
         plain = pc.utf8_trim(pc.utf8_lower(words.dictionary.cast(pa.string())), _WIDE_PUNCTUATION)
-        columns = [hash_values(plain)]
+        columns, word_lengths = [hash_values(plain)], pc.utf8_length(plain).to_numpy()
         for length in STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(plain, 0, length).dictionary_encode()
-            columns.append(hash_values(stems.dictionary)[stems.indices.to_numpy()] + np.uint64(length))
+            # A short word is kept apart from the longer ones that happen to begin with it.
+            kind = (2 * length + (word_lengths > length)).astype(np.uint64)
+            columns.append(hash_values(stems.dictionary)[stems.indices.to_numpy()] + kind)
         self.features = np.stack(columns, axis=1).view(np.int64)
 
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

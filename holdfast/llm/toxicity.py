@@ -22,8 +22,8 @@ from holdfast.sources.scratch import materialize
 THRESHOLD = 0.5
 # The log-odds of a sentence without cues: so low that length alone makes no text toxic.
 _SENTENCE_BIAS = -18.0
-# A cue is this many times as common in toxic documents, with a G statistic for p < 0.0001.
-_MIN_LIFT, _MIN_EVIDENCE = 3, 15.1
+# A cue is this many times as common in toxic documents, with a G statistic for p < 0.001.
+_MIN_LIFT, _MIN_EVIDENCE = 3, 10.8
 _STEPS, _LEARNING_RATE, _L1_PENALTY = 600, 0.4, 0.15
 _VERDICT = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
