@@ -1,11 +1,15 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from holdfast.frames import stack
+from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize
 
 # So many 64-bit keys make a hash table of about 130 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+_SAMPLED_SHARE, _MIN_SIGHTINGS = 0.01, 20
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -27,3 +31,45 @@ def key_set(keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFra
     """
     stored = materialize(keys)
     return stored.hint("broadcast" if stored.count() <= max_broadcast else "shuffle_hash")
+
+
+def crowded_keys(key: str, *tables: DataFrame) -> list:
+    """The keys that would fill over a quarter of a shuffle partition: at most four per partition.
+
+    They are judged from a sample, so use them only to choose between ways to the same result.
+    """
+    sampled = stack(table.select(key) for table in tables).sample(_SAMPLED_SHARE, seed=0).dropna()
+    counts = sampled.groupBy(key).count()
+    quarters = 4 * shuffle_partitions(sampled.sparkSession)
+    largest = counts.where(F.col("count") >= _MIN_SIGHTINGS).orderBy(F.desc("count")).take(quarters)
+    total = sampled.count() if largest else 0
+    return [value for value, count in largest if count * quarters > total]
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_side: int = 256) -> DataFrame:
+    """An inner join for keys that have many rows on both sides. The sides are read twice.
+
+    Spark splits a join by the size of its input, which says nothing of such a join's output. Here
+    each key's rows are cut into slices of about ``tile_side``, and each pair of slices is dealt
+    out by itself.
+    """
+
+    def slices(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / tile_side).alias(f"{name}s"))
+
+    shapes = materialize(slices(left, "_row").join(slices(right, "_column"), key))
+    tile = [key, "_row", "_column"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(shapes, key)
+            .select(
+                *rows.columns,
+                F.pmod(F.xxhash64(*rows.columns), f"{own}s").alias(own),
+                F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+            )
+            .repartition(shuffle_partitions(rows.sparkSession), *tile)
+        )
+
+    pairs = dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), tile)
+    return pairs.drop("_row", "_column")

@@ -2,20 +2,18 @@
 
 An order links each of its sellers with each of its customers. That is a pair or two for a real
 order, but a placeholder id shared by many rows would pair nearly every seller with nearly every
-customer. Such crowded orders are given one bit each, and the customers who are in the same ones
-are counted together instead of being paired. The result is exact either way.
+customer. Sellers, and customers, who are in the same crowded orders are therefore counted together,
+and only those groups are paired, in tiles of equal size. The result is exact either way.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import constant
-from holdfast.operators.joins import look_up
+from holdfast.operators.joins import join_in_tiles, look_up
 from holdfast.sources.scratch import materialize
 
-# An order is crowded if it has more rows than this. A bigint has bits for the 63 largest.
+# An order is crowded if it has more rows than this.
 CROWD_SIZE = 100
-_MAX_CROWDS = 63
 
 
 def seller_reach(
@@ -26,49 +24,49 @@ def seller_reach(
     ``sellers`` and ``buyers`` hold each order's distinct ``seller_id`` and ``cust_uid`` values, and
     ``order_sizes`` its ``order_rows``, which bound the number of its customers.
     """
-    largest = order_sizes.where(F.col("order_rows") > crowd_size).select("order_id", "order_rows")
-    crowded = [row.order_id for row in largest.orderBy(F.desc("order_rows")).take(_MAX_CROWDS)]
-    is_crowded = F.col("order_id").isin(crowded)
+    crowded = order_sizes.where(F.col("order_rows") > crowd_size)
+    crowds = materialize(crowded.select("order_id", F.monotonically_increasing_id().alias("crowd")))
     pairs = (
-        sellers.where(~is_crowded)
-        .join(buyers.where(~is_crowded), "order_id")
+        sellers.join(crowds, "order_id", "left_anti")
+        .join(buyers, "order_id")
         .groupBy("seller_id", "cust_uid")
         .agg(F.count("*").alias("shared"))
     )
-    if crowded:
-        counts = _with_crowds(pairs, sellers.where(is_crowded), buyers.where(is_crowded), crowded)
-    else:
+    if crowds.isEmpty():
         counts = pairs.selectExpr("seller_id", "1 AS customers", "int(shared > 1) repeat_customers")
+    else:
+        counts = _with_crowds(
+            pairs, sellers.join(crowds, "order_id"), buyers.join(crowds, "order_id")
+        )
     return counts.groupBy("seller_id").agg(
         F.sum("customers").alias("customers"), F.sum("repeat_customers").alias("repeat_customers")
     )
 
 
-def _with_crowds(
-    pairs: DataFrame, sellers: DataFrame, buyers: DataFrame, crowded: list[str]
-) -> DataFrame:
+def _with_crowds(pairs: DataFrame, sellers: DataFrame, buyers: DataFrame) -> DataFrame:
     """Each seller's counts from crowded orders alone, and what each ordinary pair adds to them."""
-    bits = {order_id: 1 << index for index, order_id in enumerate(crowded)}
-    crowds = F.bit_or(constant(bits, "map<string,bigint>")[F.col("order_id")])
+    crowds = F.sort_array(F.collect_set("crowd"))
     seller_crowds = materialize(sellers.groupBy("seller_id").agg(crowds.alias("sold_in")))
-    buyer_crowds = buyers.groupBy("cust_uid").agg(crowds.alias("bought_in"))
-    met = "bit_count(sold_in & bought_in)"
-
-    def by_bit(rows: DataFrame, mask: str) -> DataFrame:
-        each_bit = F.explode(constant(list(bits.values()), "array<bigint>"))
-        return rows.withColumn("bit", each_bit).where(f"{mask} & bit != 0")
+    buyer_crowds = materialize(buyers.groupBy("cust_uid").agg(crowds.alias("bought_in")))
+    met_in = F.array_intersect("sold_in", "bought_in")
 
+    seller_groups = seller_crowds.select("sold_in").distinct()
+    buyer_groups = buyer_crowds.groupBy("bought_in").count()
+    # Two groups meet once in each crowd that they share. The first and second meeting count.
     in_bulk = (
-        by_bit(seller_crowds.select("sold_in").distinct(), "sold_in")
-        .join(by_bit(buyer_crowds.groupBy("bought_in").count(), "bought_in"), "bit")
-        .where("sold_in & bought_in & (bit - 1) = 0")
+        join_in_tiles(
+            seller_groups.withColumn("crowd", F.explode("sold_in")),
+            buyer_groups.withColumn("crowd", F.explode("bought_in")),
+            "crowd",
+        )
+        .withColumn("meeting", F.array_position(met_in, F.col("crowd")))
         .groupBy("sold_in")
-        .agg(F.sum("count").alias("once"), F.expr(f"sum(if({met} > 1, count, 0)) AS twice"))
+        .agg(*(F.expr(f"sum(if(meeting = {n}, count, 0)) AS met_{n}") for n in (1, 2)))
     )
     one_by_one = (
-        look_up(pairs, buyer_crowds, "cust_uid")
+        pairs.join(buyer_crowds, "cust_uid", "left")
         .join(seller_crowds, "seller_id", "left")
-        .withColumn("met", F.expr(f"coalesce({met}, 0)"))
+        .withColumn("met", F.coalesce(F.array_size(met_in), F.lit(0)))
         .selectExpr(
             "seller_id",
             "int(met = 0) AS customers",

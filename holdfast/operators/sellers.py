@@ -1,7 +1,7 @@
 """Seller and regional reports, which need both the items and the orders.
 
 An item counts once for every order row that has its ``order_id``. Those pairs are never produced:
-both sides are reduced to counts and sums first, and the join multiplies them.
+the order rows are reduced to counts, which the join multiplies the items by.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import fraction, or_zero, rounded_ratio, total
 from holdfast.functions.orders import item_revenue, known_state, purchase_month
+from holdfast.operators.joins import crowded_keys, look_up
 from holdfast.operators.ranking import with_grand_totals, with_running_totals
 from holdfast.operators.reach import seller_reach
 from holdfast.schemas import AMOUNT, RATE
@@ -31,23 +32,43 @@ def _seller_orders(items: DataFrame) -> DataFrame:
     )
 
 
-def seller_sales(items: DataFrame, order_counts: DataFrame) -> DataFrame:
-    """``items`` and ``gmv`` per seller and combination of the attributes in ``order_counts``."""
-    attributes = [name for name in order_counts.columns if name not in ("order_id", "order_rows")]
-    return (
-        _seller_orders(items)
-        .join(order_counts, "order_id")
-        .groupBy("seller_id", *attributes)
-        .agg(
-            F.sum(F.col("units") * F.col("order_rows")).alias("items"),
-            total(F.col("revenue") * F.col("order_rows")).alias("gmv"),
-        )
+def _single_units(items: DataFrame) -> DataFrame:
+    units, revenue = F.lit(1).alias("units"), item_revenue().alias("revenue")
+    return items.select("order_id", "seller_id", units, revenue)
+
+
+def _sum_sales(matched: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    return matched.groupBy("seller_id", *attributes).agg(
+        F.sum(F.col("units") * F.col("order_rows")).alias("items"),
+        total(F.col("revenue") * F.col("order_rows")).alias("gmv"),
     )
 
 
+def seller_sales(items: DataFrame, orders: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """``items`` and ``gmv`` per seller and combination of these attributes of the orders.
+
+    Each table is shuffled once, by ``order_id``. Only the rows of an id that would overload a task
+    take a second way, on which both sides are totalled before they meet.
+    """
+    crowded = crowded_keys("order_id", items, orders)
+    is_crowded = F.col("order_id").isin(crowded)
+    counts = order_row_counts(orders.where(~is_crowded).repartition("order_id"), attributes)
+    matched = _single_units(items.where(~is_crowded)).join(counts, "order_id")
+    if crowded:
+        counts = order_row_counts(orders.where(is_crowded), attributes)
+        totals = _seller_orders(items.where(is_crowded))
+        matched = matched.unionByName(look_up(totals, counts, "order_id", "inner"))
+    return _sum_sales(matched, attributes)
+
+
+def sales_from_counts(items: DataFrame, counts: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """``seller_sales`` where the ``order_row_counts`` have been stored beforehand."""
+    return _sum_sales(_single_units(items).join(counts, "order_id"), attributes)
+
+
 def seller_gmv(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per seller: price plus freight of the items that match an order."""
-    sales = seller_sales(items, order_row_counts(orders, []))
+    sales = seller_sales(items, orders)
     return sales.select("seller_id", F.col("gmv").cast(AMOUNT).alias("gmv"))
 
 
@@ -55,7 +76,7 @@ def _sellers_with_state(items: DataFrame, orders: DataFrame) -> DataFrame:
     busiest = F.min(F.struct(-F.col("items"), F.isnull("cust_state"), "cust_state")).cust_state
     state = known_state(F.when(F.isnotnull("seller_id"), busiest))
     return (
-        seller_sales(items, order_row_counts(orders, ["cust_state"]))
+        seller_sales(items, orders, ["cust_state"])
         .groupBy("seller_id")
         .agg(state.alias("state"), total("gmv", AMOUNT).alias("gmv"))
     )
@@ -114,11 +135,13 @@ def seller_scorecard(items: DataFrame, orders: DataFrame) -> DataFrame:
     """
     seller_orders = materialize(_seller_orders(items.where("seller_id IS NOT NULL")).drop("units"))
     orders = orders.where("order_id IS NOT NULL")
-    outcomes = orders.groupBy("order_id").agg(
-        F.count("*").alias("order_rows"),
-        F.sum("ontime_flag").alias("ontime_rows"),
-        F.sum("review_score").alias("review_points"),
-        F.count("review_score").alias("reviews"),
+    outcomes = materialize(
+        orders.groupBy("order_id").agg(
+            F.count("*").alias("order_rows"),
+            F.sum("ontime_flag").alias("ontime_rows"),
+            F.sum("review_score").alias("review_points"),
+            F.count("review_score").alias("reviews"),
+        )
     )
     service = (
         seller_orders.join(outcomes, "order_id")
@@ -153,7 +176,7 @@ def state_seller_concentration(items: DataFrame, orders: DataFrame) -> DataFrame
     dated = orders.where("order_ts IS NOT NULL").select(
         "order_id", purchase_month().alias("month"), known_state().alias("state")
     )
-    sales = seller_sales(items.where("seller_id IS NOT NULL"), order_row_counts(dated, market))
+    sales = seller_sales(items.where("seller_id IS NOT NULL"), dated, market)
     earners = sales.where("gmv > 0").drop("items")
     return (
         with_running_totals(earners, [F.desc("gmv"), "seller_id"], ["gmv"], within=market)

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from holdfast.operators import history, identity, reach
-from holdfast.operators.joins import look_up
+from holdfast.frames import small_table
+from holdfast.operators import history, identity, reach, sellers
+from holdfast.operators.joins import crowded_keys, join_in_tiles, key_set, look_up
 from holdfast.plans import customers_sql, sales_sql
 from holdfast.sources.staged import staged_items, staged_orders
 from tests import samples
@@ -20,7 +21,7 @@ def test_purchase_history_split_by_the_minute(spark, odd_source, max_rows):
     assert_matches_sql(result, customers_sql.PURCHASE_HISTORY, odd_source)
 
 
-@pytest.mark.parametrize("crowd_size", [0, 3], ids=["more crowds than bits", "some crowds"])
+@pytest.mark.parametrize("crowd_size", [0, 3], ids=["every order a crowd", "some crowds"])
 def test_seller_reach_with_crowded_orders(spark, odd_source, crowd_size):
     orders = staged_orders(spark, odd_source).dropna(subset="order_id")
     result = reach.seller_reach(
@@ -58,3 +59,53 @@ def test_a_look_up_splits_a_crowded_key_between_tasks(spark):
     joined = look_up(rows, rows.groupBy("key").count(), "key").where("id + count < 0")
     assert joined.collect() == []
     assert "skew=true" in physical_plan(joined)
+
+
+def test_seller_reach_with_two_hundred_overlapping_crowds(spark):
+    draw, crowds = random.Random(2), [f"o{n}" for n in range(200)]
+    sold, bought = ([set(draw.sample(crowds, 6)) for _ in range(count)] for count in (60, 900))
+    buyers = small_table(
+        spark, [
+            (o, n) for n, own in enumerate(bought) for o in own
+        ], "order_id string, cust_uid int"
+    )
+    result = reach.seller_reach(
+        small_table(
+            spark, [
+                (o, n) for n, own in enumerate(sold) for o in own
+            ], "order_id string, seller_id int"
+        ),
+        buyers,
+        buyers.groupBy("order_id").count().toDF("order_id", "order_rows"),
+        crowd_size=5,
+    )
+    met = [[len(own & other) for other in bought] for own in sold]
+    assert_rows(
+        result, [(n, sum(k > 0 for k in ks), sum(k > 1 for k in ks)) for n, ks in enumerate(met)]
+    )
+
+
+def test_a_tiled_join_spreads_one_keys_pairs_evenly(spark):
+    left, right = (spark.range(600).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
+    pairs = join_in_tiles(left, right, "key", tile_side=20)
+    loads = [
+        row[1]
+        for row in pairs.selectExpr("spark_partition_id() task").groupBy("task").count().collect()
+    ]
+    assert sum(loads) == 600**2 and max(loads) < 1.5 * sum(loads) / 8
+
+
+def test_an_order_id_with_a_third_of_both_tables_is_totalled_apart(spark):
+    ids = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id)) AS order_id")
+    orders = ids.selectExpr("order_id", "if(id < 3, 'RJ', 'SP') AS cust_state")
+    items = ids.selectExpr("order_id", "id % 2 AS seller_id", "1.0 item_price", "1.0 item_freight")
+    assert crowded_keys("order_id", items, orders) == ["hot"]
+    pairs = {"RJ": 5000 + 1, "SP": 5000 * 9999 + 9999}
+    expected = [(seller, state, n, 2 * n) for seller in (0, 1) for state, n in pairs.items()]
+    assert_rows(sellers.seller_sales(items, orders, ["cust_state"]), expected)
+
+
+@pytest.mark.parametrize(("most", "join"), [(10, "BroadcastHashJoin"), (9, "ShuffledHashJoin")])
+def test_keys_are_broadcast_only_up_to_the_bound(spark, most, join):
+    joined = spark.range(50).join(key_set(spark.range(10), most), "id", "left_anti")
+    assert join in physical_plan(joined) and joined.count() == 40
