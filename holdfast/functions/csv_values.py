@@ -25,6 +25,9 @@ TIME = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)?\z"
 
 # One field and the comma after it. Commas inside a quoted stretch do not end the field.
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+# A field whose closing quote is still to come, and a field with quotes around it or not at all.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_WHOLE_FIELD = rf'(?:{_OPEN_FIELD}"|[^",]*+)'
 
 
 def split_record(record: Column) -> Column:
@@ -39,6 +42,11 @@ def has_open_quote(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
+def quotes_enclose_fields(text: Column) -> Column:
+    """Whether each quote in the start of a record begins or ends a field, or is doubled in one."""
+    return text.rlike(rf"\A(?:{_WHOLE_FIELD},)*+(?:{_WHOLE_FIELD}\r?|{_OPEN_FIELD})\z")
+
+
 def unquote(field: Column) -> Column:
     """A field's text. Only an unquoted empty field is null; a quoted one is empty text."""
     # Within a field, a quoted stretch that another follows directly is joined to it by one quote.

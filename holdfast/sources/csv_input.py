@@ -8,19 +8,27 @@ of quotes precede it. A "file" may also be a folder of pieces that each start wi
 import csv
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from holdfast.errors import BadDataError, MissingInputError
 from holdfast.frames import require_columns, small_table
 from holdfast.functions.arithmetic import constant, flag, or_zero
-from holdfast.functions.csv_values import has_open_quote, parse, split_record, unquote
+from holdfast.functions.csv_values import (
+    has_open_quote,
+    parse,
+    quotes_enclose_fields,
+    split_record,
+    unquote,
+)
 from holdfast.schemas import TEXT
 from holdfast.sources import files
 from holdfast.sources.scratch import materialize
 
 WRONG_FIELD_COUNT = "field_count"
+# A record has to fit into one task's memory. A file with a longer one is refused.
+MAX_RECORD_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -58,12 +66,12 @@ def open_csv(spark: SparkSession, path: str) -> CsvFile:
     ).first()
     if broken:
         raise BadDataError(f"{path} has a quote that is never closed, or pieces with other headers")
-    records = lines.where(~is_header) if one_line_each else _join_continued_lines(lines)
+    records = lines.where(~is_header) if one_line_each else _join_continued_lines(lines, path)
     text = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text")
     return CsvFile(path, header_names(first.line), records.select(text))
 
 
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
+def _join_continued_lines(lines: DataFrame, path: str) -> DataFrame:
     """One ``line`` per data record, where quoted line breaks may spread a record over several.
 
     A line with an odd number of quotes toggles between outside and inside a record. Each block
@@ -90,15 +98,25 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
         .withColumn("toggles", F.col("toggles") + or_zero("earlier"))
     )
     is_whole = F.expr("toggle = 0 AND toggles % 2 = 0")
+    records = data.where(~is_whole).groupBy("piece", F.expr("(toggles + 1) div 2"))
+    _require_true_continuations(records, path)
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line"))).line
-    joined = (
-        data.where(~is_whole)
-        .groupBy("piece", F.expr("(toggles + 1) div 2"))
-        .agg(F.array_join(in_order, "\n").alias("line"))
-    )
+    joined = records.agg(F.array_join(in_order, "\n").alias("line"))
     return data.where(is_whole).select("line").union(joined.select("line"))
 
 
+def _require_true_continuations(records: GroupedData, path: str) -> None:
+    """Refuse a file in which stray quotes, as in ``a 5" nail``, would swallow the lines between."""
+    reopened = F.expr("""if((toggles - toggle) % 2 = 1, '"' || line, line)""")
+    stray = F.min(F.when(~quotes_enclose_fields(reopened), F.substring("line", 1, 200)))
+    checked = records.agg(stray.alias("stray"), F.sum(F.octet_length("line") + 1).alias("size"))
+    example, longest = checked.agg(F.min("stray"), or_zero(F.max("size"))).first()
+    if example is not None:
+        raise BadDataError(f"{path} has a stray quote in the line {example!r}")
+    if longest > MAX_RECORD_BYTES:
+        raise BadDataError(f"{path} has a quote that stays open for {longest} bytes")
+
+
 def _with_fenced(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` through a generator, so that a costly value is worked out once per row.
 

@@ -13,6 +13,7 @@ from holdfast.errors import BadDataError, MissingInputError
 from holdfast.frames import small_table
 from holdfast.functions.csv_values import parse
 from holdfast.schemas import AMOUNT, TEXT, TIME, layout
+from holdfast.sources import csv_input
 from holdfast.sources.csv_input import read_csv_columns, read_csv_typed
 from holdfast.sources.csv_output import export_csv, read_export
 from tests.compare import assert_rows
@@ -102,6 +103,22 @@ def test_a_file_without_structure_is_refused(spark, csv_file, text):
         read_csv_typed(spark, csv_file(text), NOTES)
 
 
+@pytest.mark.parametrize("task_bytes", ["200", "1m"])
+@pytest.mark.parametrize("stray", ['a 5" nail', '"so-so'])
+def test_stray_quotes_do_not_swallow_the_records_between_them(spark, csv_file, task_bytes, stray):
+    notes = [stray if n in (10, 990) else "fine" for n in range(1000)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
+    with pytest.raises(BadDataError, match="stray quote"):
+        read_csv_typed(session, csv_file("note,amount\n" + ",1\n".join([*notes, ""])), NOTES)
+
+
+def test_a_record_too_long_for_a_task_is_refused(spark, csv_file, monkeypatch):
+    monkeypatch.setattr(csv_input, "MAX_RECORD_BYTES", 100)
+    with pytest.raises(BadDataError, match="stays open"):
+        read_csv_typed(spark, csv_file('note,amount\n"' + "x,1\n" * 50 + '",1\n'), NOTES)
+
+
 @pytest.mark.parametrize("read", [read_csv_typed, read_csv_columns])
 def test_missing_files_and_columns_are_named(spark, csv_file, tmp_path, read):
     with pytest.raises(MissingInputError, match="absent.csv"):
