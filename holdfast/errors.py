@@ -7,3 +7,7 @@ class MissingInputError(ValueError):
 
 class BadDataError(ValueError):
     """The rows break a rule that the job cannot work around, such as a declared key."""
+
+
+class NotConvergedError(RuntimeError):
+    """A fit used up its iterations, so its model would not be the one that was asked for."""

@@ -17,8 +17,10 @@ from holdfast.ml.preparation import (
     TEST_SHARE,
     Scaling,
     balanced_weights,
-    class_sizes,
+    checked_sizes,
+    feature_moments,
     feature_vector,
+    label_class,
     linear_combination,
     stratified_split,
 )
@@ -90,8 +92,9 @@ def fit_churn_model(
     """Minimise the class-balanced log loss plus ``1 / (2c)`` times the squared coefficients."""
     if not c > 0:
         raise ValueError(f"c must be positive, not {c}")
-    sizes = class_sizes(train, label, at_least=min_class_size)
-    scaling = Scaling.fit(train, features)
+    classes = feature_moments(train, features, [label_class(train, label)])
+    sizes = checked_sizes(classes, label, at_least=min_class_size)
+    scaling = Scaling.pooled(features, sorted(classes, key=lambda group: group["label"]))
     # MLlib minimises the mean loss, so the penalty is divided by the total weight too.
     penalty = 1 / (c * sum(sizes))
     weighted = balanced_weights(scaling.apply(train), label, sizes)

@@ -5,19 +5,17 @@ for five folds and four penalties. Here one pass adds up the loss, gradient and
 the models, and each then takes a Newton step. A dozen or two such passes are enough.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from holdfast.errors import NotConvergedError
 from holdfast.ml.churn_model import ChurnModel
 from holdfast.ml.preparation import Scaling, clean_features, feature_moments
 from holdfast.operators.features import FEATURES
 
-log = logging.getLogger(__name__)
-
 MAX_PASSES = 100
 # A model is fitted once a further step would gain less than this share of its objective.
 _TOLERANCE = 1e-10
@@ -50,7 +48,7 @@ def fit_fold_models(
         if not pending:
             break
     else:
-        log.warning("%d models did not converge in %d passes", len(pending), MAX_PASSES)
+        raise NotConvergedError(f"{len(pending)} models are unfinished after {MAX_PASSES} passes")
     return [[s.model(scalings[fold]) for s in searches if s.fold == fold] for fold in range(folds)]
 
 

@@ -1,11 +1,14 @@
 """Models that learn from one snapshot and are applied to a later one."""
 
+import sys
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.errors import NotConvergedError
 from holdfast.ml.churn_model import as_predictions, with_prediction
 from holdfast.ml.preparation import (
     SEED,
@@ -15,12 +18,14 @@ from holdfast.ml.preparation import (
     feature_vector,
     in_repeatable_order,
     linear_combination,
+    signed_log,
 )
 from holdfast.operators.features import FEATURES, LABEL
 from holdfast.sources.scratch import cached
 
-# No forecast exceeds what an amount column can hold.
-_MAX_SPEND = 1e12
+MAX_ITERATIONS = 100
+# Stands for a forecast that is too large for a double.
+OVERFLOWED = sys.float_info.max
 
 
 def challenger_predictions(
@@ -54,20 +59,22 @@ def predict_future_value(train: DataFrame, test: DataFrame) -> DataFrame:
     negative, add up to the spend it was fitted on, and grow in proportion for customers far larger
     than any it has seen, which trees cannot do. Net refunds are learned as no spend.
     """
-    logged = [f"signum({name}) * log1p(abs({name}))" for name in FEATURES]
+    logged = list(map(signed_log, FEATURES))
     spend = F.expr("greatest(double(future_gmv), 0D) AS spend")
     with cached(clean_features(train).select(feature_vector(logged), spend)) as matrix:
         least, most, typical = matrix.selectExpr("min(spend)", "max(spend)", "avg(spend)").first()
         forecast = F.lit(typical or 0.0)
         if least != most:
-            fitted = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-4).fit(
-                matrix.withColumn("label", F.col("spend") / typical)
-            )
+            fitted = GeneralizedLinearRegression(
+                family="poisson", regParam=1e-3, tol=1e-4, maxIter=MAX_ITERATIONS
+            ).fit(matrix.withColumn("label", F.col("spend") / typical))
+            if fitted.summary.numIterations >= MAX_ITERATIONS:
+                raise NotConvergedError(f"the value model needs over {MAX_ITERATIONS} iterations")
             terms = zip(logged, fitted.coefficients.toArray().tolist(), strict=True)
             forecast *= F.exp(F.expr(linear_combination(terms, fitted.intercept)))
     return clean_features(test).select(
         "cust_uid",
-        F.least(forecast, F.lit(_MAX_SPEND)).alias("predicted_gmv"),
+        F.least(forecast, F.lit(OVERFLOWED)).alias("predicted_gmv"),
         F.col("future_gmv").alias("actual_gmv"),
     )
 

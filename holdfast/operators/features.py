@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import millionths
-from holdfast.functions.arithmetic import constant, flag, rounded_ratio_sql
+from holdfast.functions.arithmetic import constant, flag, or_zero, rounded_ratio_sql
 from holdfast.functions.orders import (
     CHURN_DAYS,
     SECONDS_PER_DAY,
@@ -184,14 +184,16 @@ def churn_features(
 def churn_features_from_scores(
     scored: DataFrame, orders: DataFrame, ref_date: date | str | None = None
 ) -> DataFrame:
-    """``churn_features`` where the same orders and date have been RFM-scored already.
+    """The features of the ``scored`` customers, who keep their six RFM columns as they are.
 
-    That saves counting distinct orders and ranking the customers a second time.
+    That saves counting distinct orders and ranking the customers a second time. A customer who no
+    longer has an order has shares of 0 for payment types and heavy items, and null for the rest.
     """
     others = [name for name in FEATURES if name not in scored.columns]
     behaviour = _over_all_orders(orders, rfm.reference_date(orders, ref_date))
-    joined = scored.join(behaviour.select("cust_uid", *others), "cust_uid")
-    return joined.select("cust_uid", *FEATURES)
+    joined = scored.join(behaviour.select("cust_uid", *others), "cust_uid", "left")
+    shares = {name: or_zero(name) for name in (*PAYMENT_SHARES, "heavy_bulky_share")}
+    return joined.withColumns(shares).select("cust_uid", *FEATURES)
 
 
 def days_before(day: date | None, days: int) -> date | None:
@@ -273,17 +275,31 @@ def _roll_up_to_periods(tallies: DataFrame, dates: Sequence[date], horizon_days:
     )
 
 
+def _without_amounts_after(orders: DataFrame, day: date | None) -> DataFrame:
+    """The orders with later amounts and scores blanked, so that no sum of them can overflow."""
+    is_known = purchase_day() <= F.lit(day).cast("date")
+    return orders.withColumns(
+        {name: F.when(is_known, F.col(name)) for name in ("gmv", "review_score")}
+    )
+
+
 def snapshots(
-    orders: DataFrame, dates: Sequence[date | None], horizon_days: int = CHURN_DAYS
+    orders: DataFrame,
+    dates: Sequence[date | None],
+    horizon_days: int = CHURN_DAYS,
+    with_future_gmv: bool = False,
 ) -> DataFrame:
     """Customers as they were on each date: one row per date and customer who had bought by then.
 
-    The features use only orders purchased up to the date. ``churn_90d`` and ``future_gmv`` tell
-    what the customer did in the ``horizon_days`` after it. r and m rank that date's customers,
-    and f follows the fixed frequency rule. All dates share the same passes over the orders.
+    The features use only orders purchased up to the date. ``churn_90d`` and, on request,
+    ``future_gmv`` tell what the customer did in the ``horizon_days`` after it. r and m rank that
+    date's customers, and f follows the fixed frequency rule. All dates share the same passes.
     """
     dates = list(dict.fromkeys(dates))
-    unscored = materialize(unscored_snapshots(orders, dates, horizon_days))
+    unwanted = [] if with_future_gmv else ["future_gmv"]
+    if unwanted:
+        orders = _without_amounts_after(orders, max(filter(None, dates), default=None))
+    unscored = materialize(unscored_snapshots(orders, dates, horizon_days).drop(*unwanted))
     ranked = {name: standing for name, standing in rfm.standings().items() if name != "f"}
     date_index = F.array_position(constant(dates, "array<date>"), F.col("snapshot_date")) - 1
     cuts = exact_cut_points_by_group(unscored, ranked, rfm.SCORE_LEVELS, date_index, len(dates))
@@ -295,8 +311,8 @@ def snapshots(
             for day, own_cuts in zip(dates, cuts[name], strict=True)
         )
         scores[name] = F.coalesce(*on_each_date)
-    scored = unscored.withColumns(scores)
-    return scored.select("cust_uid", "snapshot_date", LABEL, *FEATURES, "future_gmv")
+    columns = ["cust_uid", "snapshot_date", LABEL, *FEATURES, "future_gmv"]
+    return unscored.withColumns(scores).select([name for name in columns if name not in unwanted])
 
 
 def churn_snapshot(
@@ -304,4 +320,4 @@ def churn_snapshot(
 ) -> DataFrame:
     """The training table: ``snapshots`` for one date, by default the latest with a full label."""
     snapshot_date = snapshot_date or latest_snapshot_date(orders, horizon_days)
-    return snapshots(orders, [snapshot_date], horizon_days).drop("future_gmv")
+    return snapshots(orders, [snapshot_date], horizon_days)

@@ -37,12 +37,14 @@ def _snapshot(spark: SparkSession, source: str) -> DataFrame:
     return features.churn_snapshot(staged_orders(spark, source))
 
 
-def _snapshots_of(spark: SparkSession, source: str, *days_ago: int) -> list[DataFrame]:
+def _snapshots_of(
+    spark: SparkSession, source: str, *days_ago: int, with_future_gmv: bool = False
+) -> list[DataFrame]:
     """The customers as of several days before the latest purchase, from shared passes."""
     orders = staged_orders(spark, source)
     latest_day = rfm.reference_date(orders)
     dates = [features.days_before(latest_day, days) for days in days_ago]
-    history = features.snapshots(orders, dates)
+    history = features.snapshots(orders, dates, with_future_gmv=with_future_gmv)
     return [history.where(F.col("snapshot_date") == day) for day in dates]
 
 
@@ -204,12 +206,15 @@ def future_value_model(
 ) -> DataFrame:
     """Forecast each snapshot customer's next 90 days of spend with a model from a quarter earlier.
 
-    Its error is reported beside that of simply repeating the last 90 days' spend.
+    Its error is reported beside that of simply repeating the last 90 days' spend, and so is
+    the number of forecasts, if any, that are too large for a double.
     """
-    train, test = _snapshots_of(spark, source, 2 * CHURN_DAYS, CHURN_DAYS)
+    train, test = _snapshots_of(spark, source, 2 * CHURN_DAYS, CHURN_DAYS, with_future_gmv=True)
     forecast = forecasts.predict_future_value(train, test)
     errors = forecasts.forecast_errors(forecast, train).collect()
     findings = {error.forecast: {"mae": error.mae, "rmse": error.rmse} for error in errors}
+    if overflowed := forecast.where(F.col("predicted_gmv") == forecasts.OVERFLOWED).count():
+        findings["overflowed_forecasts"] = overflowed
     Warehouse(spark, warehouse).report("future_value", findings)
     return forecast
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.errors import BadDataError, MissingInputError
+from holdfast.errors import BadDataError, MissingInputError, NotConvergedError
 from holdfast.frames import small_table
 from holdfast.ml import churn_model, clusters, diagnostics, forecasts, preparation, validation
 from holdfast.ml.churn_model import ChurnModel
@@ -306,3 +306,26 @@ def test_constant_variables_have_no_correlation(spark, customers):
         labelled(spark, customers // 2, customers - customers // 2)
     )
     assert_rows(pairs.groupBy("customers", "correlation").count(), [(customers, None, 153)])
+
+
+def test_a_forecast_may_exceed_any_stored_amount(spark):
+    sizes = labelled(spark, 20, 20).withColumn("monetary", F.expr("pow(1.9, int(cust_uid))"))
+    giant = labelled(spark, 1, 0).withColumn("monetary", F.lit(9e11))
+    forecast = forecasts.predict_future_value(
+        sizes.withColumn("future_gmv", F.expr("5 * monetary")), giant
+    )
+    assert forecast.first().predicted_gmv == pytest.approx(4.5e12, rel=0.1)
+
+
+@pytest.mark.parametrize(
+    ("limit", "job"),
+    [
+        ("fold_models.MAX_PASSES", modelling.churn_cross_validation),
+        ("clusters.MAX_ITERATIONS", modelling.rfm_clusters),
+        ("forecasts.MAX_ITERATIONS", modelling.future_value_model),
+    ],
+)
+def test_an_unfinished_fit_is_an_error(spark, odd_source, monkeypatch, limit, job):
+    monkeypatch.setattr(f"holdfast.ml.{limit}", 1)
+    with pytest.raises(NotConvergedError):
+        job(spark, odd_source)
