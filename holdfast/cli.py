@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import plans
-from holdfast.errors import BadDataError, MissingInputError
+from holdfast.errors import BadDataError, MissingInputError, NotConvergedError
 from holdfast.operators.campaigns import Campaign
 from holdfast.session import size_shuffles
 
@@ -36,7 +36,9 @@ def find_jobs() -> dict[str, Job]:
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
     option = "--" + name.replace("_", "-")
     described = {"default": default, "help": "default: %(default)s"}
-    if isinstance(default, Campaign):
+    if default is inspect.Parameter.empty:
+        command.add_argument(option, required=True)
+    elif isinstance(default, Campaign):
         for setting, value in dataclasses.asdict(default).items():
             _add_option(command, setting, value)
     elif isinstance(default, bool):
@@ -78,7 +80,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     size_shuffles(spark, input_path)
     try:
         result = job(spark, input_path, **options)
-    except (BadDataError, MissingInputError) as problem:
+    except (BadDataError, MissingInputError, NotConvergedError) as problem:
         raise SystemExit(f"{job.__name__} failed: {problem}") from problem
     if output:
         result.write.parquet(output)

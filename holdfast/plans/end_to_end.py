@@ -9,16 +9,16 @@ from holdfast.operators.campaigns import DEFAULT_CAMPAIGN, Campaign
 from holdfast.operators.features import LABEL
 from holdfast.plans import exports
 from holdfast.plans.campaigns import publish_policies
+from holdfast.plans.incremental import apply_order_changes
 from holdfast.plans.modelling import SNAPSHOT_PREDICTIONS, train_and_export
-from holdfast.plans.refresh import MartRefresh, start_refresh
+from holdfast.plans.refresh import MART_INPUTS, MartRefresh, refresh_warehouse, start_refresh
 from holdfast.sources.csv_output import read_export
+from holdfast.sources.extracts import read_extract
 from holdfast.sources.ingest import ingest_directory
 from holdfast.sources.landing import LandingZone
+from holdfast.sources.staged import delivered_scores
 from holdfast.sources.warehouse import Warehouse
 
-# The marts are built from these two raw tables alone.
-_ESSENTIAL_TABLES = ("features_orders", "order_items_clean")
-
 
 def csv_folder_to_dashboards(
     spark: SparkSession, source: str, *, warehouse: str | None = None
@@ -38,10 +38,9 @@ def drop_folder_to_dashboards(
     """
     store = Warehouse(spark, warehouse)
     for outcome in ingest_directory(store, folder):
-        if outcome.table_name in _ESSENTIAL_TABLES and not outcome.is_available:
+        if outcome.table_name in MART_INPUTS and not outcome.is_available:
             raise MissingInputError(f"cannot build the marts: {outcome.problem}")
-    raw_versions = {name: store.raw(name).version_number() for name in _ESSENTIAL_TABLES}
-    refresh = MartRefresh(store, input_version=repr(raw_versions))
+    refresh = MartRefresh(store)
     refresh.publish_staging_views()
     refresh.finish()
     exports.export_dashboards(store)
@@ -49,6 +48,17 @@ def drop_folder_to_dashboards(
     return read_export(spark, store.output_path(exports.GEO_STATE.path), states.schema)
 
 
+def nightly_run(spark: SparkSession, source: str, *, warehouse: str) -> DataFrame:
+    """Merge the source's change feed into a warehouse, refresh it and export the dashboards.
+
+    Each step is a command of its own too. Returns a description of each export as it reads back.
+    """
+    store = Warehouse.open(spark, warehouse)
+    apply_order_changes(store, read_extract(spark, source, "order_changes"))
+    refresh_warehouse(spark, warehouse)
+    return exports.export_dashboards(store, delivered_scores(spark, source, optional=True))
+
+
 def retention_full_run(
     spark: SparkSession,
     source: str,

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import map_concurrently
@@ -21,7 +21,7 @@ from holdfast.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Export:
-    """A CSV export at ``path`` below the warehouse's outputs, reconciled by ``control``."""
+    """A CSV export at ``path`` below a folder of outputs, reconciled by ``control``."""
 
     path: str
     order_by: Sequence[str]
@@ -32,10 +32,14 @@ class Export:
     def file_name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
-    def write(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Replace the export with these rows, and return them as read back from it."""
+    def select_from(self, rows: DataFrame) -> DataFrame:
+        """The export's columns of a table, which must have them all."""
         require_columns(rows.columns, self.columns, f"the table for {self.file_name}")
-        rows, path = rows.select(*self.columns), warehouse.output_path(self.path)
+        return rows.select(*self.columns)
+
+    def write(self, warehouse: Warehouse, rows: DataFrame, folder: str | None = None) -> DataFrame:
+        """Replace the export with these rows, and return them as read back from it."""
+        rows, path = self.select_from(rows), f"{folder or warehouse.output_path()}/{self.path}"
         export_csv(rows, path, self.order_by)
         return read_export(warehouse.spark, path, rows.schema)
 
@@ -99,20 +103,52 @@ DASHBOARD_EXPORTS = {
     "law3_scores": REVIEW_SCORES,
 }
 
+Content = tuple[Export, DataFrame]
+
 
 def _write_all(
-    warehouse: Warehouse, contents: Sequence[tuple[Export, DataFrame]]
-) -> list[tuple[Export, DataFrame]]:
-    def write(content: tuple[Export, DataFrame]) -> tuple[Export, DataFrame]:
+    warehouse: Warehouse, contents: Sequence[Content], folder: str | None = None
+) -> list[Content]:
+    """Write the exports, or none if a table lacks a column, and return what reads back."""
+    for export, rows in contents:
+        export.select_from(rows)
+
+    def write(content: Content) -> Content:
         export, rows = content
-        return export, export.write(warehouse, rows)
+        return export, export.write(warehouse, rows, folder)
 
     return map_concurrently(warehouse.spark, write, contents)
 
 
+def _marts(warehouse: Warehouse, exports: dict[str, Export]) -> list[Content]:
+    return [(export, warehouse.mart(name).read()) for name, export in exports.items()]
+
+
+def _dashboards(warehouse: Warehouse, predictions: DataFrame | None) -> list[Content]:
+    scored = RFM_SCORED.select_from(warehouse.mart("rfm_scored").read())
+    snapshot = CHURN_SNAPSHOT.select_from(warehouse.mart("churn_snapshot").read())
+    customers = value.rfm_customers(scored, snapshot, predictions)
+    return [*_marts(warehouse, DASHBOARD_EXPORTS), (RFM_CUSTOMERS, customers)]
+
+
+def _description(export: Export, written: DataFrame) -> list[Column]:
+    """Aggregates that name an export and count its rows and null fields."""
+    return [
+        F.lit(export.file_name).alias("file_name"),
+        F.lit(",".join(written.columns)).alias("header_line"),
+        F.count("*").alias("row_count"),
+        sum(F.count_if(F.isnull(name)) for name in written.columns).alias("null_fields"),
+    ]
+
+
+def _scores(spark: SparkSession, source: str | None, scores_path: str | None) -> DataFrame | None:
+    if scores_path:
+        return read_csv_columns(spark, scores_path, SCORES, optional=True)
+    return delivered_scores(spark, source, optional=True) if source else None
+
+
 def export_model_marts(warehouse: Warehouse) -> DataFrame:
     """Export a warehouse's four modelling marts, and describe each export as it reads back."""
-    marts = [(export, warehouse.mart(name).read()) for name, export in MODEL_EXPORTS.items()]
     place = F.struct("_metadata.file_name", F.monotonically_increasing_id())
     return stack(
         written.withColumn("place", place).select(
@@ -123,25 +159,57 @@ def export_model_marts(warehouse: Warehouse) -> DataFrame:
             F.max_by("cust_uid", "place").alias("last_cust_uid"),
             total(export.control).alias("control_total"),
         )
-        for export, written in _write_all(warehouse, marts)
+        for export, written in _write_all(warehouse, _marts(warehouse, MODEL_EXPORTS))
     )
 
 
 def export_dashboards(warehouse: Warehouse, predictions: DataFrame | None = None) -> DataFrame:
     """Export a warehouse's five dashboard data sets, and describe each export as it reads back."""
-    marts = [(export, warehouse.mart(name).read()) for name, export in DASHBOARD_EXPORTS.items()]
-    customers = value.rfm_customers(
-        warehouse.mart("rfm_scored").read(), warehouse.mart("churn_snapshot").read(), predictions
+    return stack(
+        written.select(*_description(export, written), total(export.control).alias("control_total"))
+        for export, written in _write_all(warehouse, _dashboards(warehouse, predictions))
     )
+
+
+def export_published_dashboards(
+    spark: SparkSession,
+    warehouse: str,
+    *,
+    scores_source: str | None = None,
+    scores_path: str | None = None,
+) -> DataFrame:
+    """Write the five dashboard exports from the marts as they stand, rebuilding nothing."""
+    store = Warehouse.open(spark, warehouse)
+    return export_dashboards(store, _scores(spark, scores_source, scores_path))
+
+
+def export_published_marts(
+    spark: SparkSession,
+    warehouse: str,
+    *,
+    folder: str | None = None,
+    scores_source: str | None = None,
+    scores_path: str | None = None,
+) -> DataFrame:
+    """Write all nine exports from the marts as they stand, whatever date and scoring built them.
+
+    They go to ``folder``, by default the warehouse's ``outputs``. The optional churn scores come
+    from a source folder or a CSV file. The totals of recency and scores in the result show which
+    date and scoring each export carries.
+    """
+    store = Warehouse.open(spark, warehouse)
+    dashboards = _dashboards(store, _scores(spark, scores_source, scores_path))
+
+    def total_of(written: DataFrame, *columns: str) -> Column:
+        return total(sum((F.col(c) for c in columns if c in written.columns), F.lit(0)), "bigint")
+
     return stack(
         written.select(
-            F.lit(export.file_name).alias("file_name"),
-            F.lit(",".join(written.columns)).alias("header_line"),
-            F.count("*").alias("row_count"),
-            sum(F.count_if(F.isnull(name)) for name in written.columns).alias("null_fields"),
-            total(export.control).alias("control_total"),
+            *_description(export, written),
+            total_of(written, "recency_days").alias("recency_total"),
+            total_of(written, "r", "f", "m").alias("score_total"),
         )
-        for export, written in _write_all(warehouse, [*marts, (RFM_CUSTOMERS, customers)])
+        for export, written in _write_all(store, _marts(store, MODEL_EXPORTS) + dashboards, folder)
     )
 
 
@@ -169,6 +237,4 @@ def export_bi_csvs(
     store = Warehouse(spark, warehouse)
     refresh = start_refresh(store, source, extracts=["features_orders", "order_items_clean"])
     refresh.build([*DASHBOARD_EXPORTS, "rfm_scored", "churn_snapshot"])
-    if scores_path:
-        return export_dashboards(store, read_csv_columns(spark, scores_path, SCORES, optional=True))
-    return export_dashboards(store, delivered_scores(spark, source, optional=True))
+    return export_dashboards(store, _scores(spark, source, scores_path))

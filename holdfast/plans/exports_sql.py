@@ -6,7 +6,7 @@ from holdfast.plans.customers_sql import CUSTOMER_LIST
 
 _FEATURES = ",".join(FEATURES)
 
-_MODEL_EXPORTS = (
+MODEL_EXPORTS = (
     (
         "rfm_scored",
         marts_sql.RFM_SCORES,
@@ -28,10 +28,10 @@ MODEL_EXPORT_SUMMARY = "\nUNION ALL\n".join(
                min(cust_uid) AS first_cust_uid, max(cust_uid) AS last_cust_uid,
                ifnull(sum({control}), 0)::DECIMAL(28, 6) AS control_total
         FROM ({rows})"""
-    for name, rows, control, header in _MODEL_EXPORTS
+    for name, rows, control, header in MODEL_EXPORTS
 )
 
-_DASHBOARD_EXPORTS = (
+DASHBOARD_EXPORTS = (
     (
         "bi_orders_daily",
         marts_sql.DAILY_KPIS,
@@ -64,5 +64,5 @@ DASHBOARD_EXPORT_SUMMARY = "\nUNION ALL\n".join(
                {" + ".join(f"count(*) - count({c})" for c in header.split(","))} AS null_fields,
                ifnull(sum({control}), 0)::DECIMAL(28, 6) AS control_total
         FROM ({rows})"""
-    for name, rows, control, header in _DASHBOARD_EXPORTS
+    for name, rows, control, header in DASHBOARD_EXPORTS
 )

@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import schemas
+from holdfast.errors import MissingInputError
 from holdfast.frames import require_columns
 from holdfast.operators import changes, revenue, rfm
 from holdfast.operators.staging import stage_orders
 from holdfast.plans.publishing import publish_mart
-from holdfast.sources.extracts import read_extract
+from holdfast.sources.extracts import extract_version, read_extract
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import Changes, Table
-from holdfast.sources.warehouse import Warehouse
+from holdfast.sources.warehouse import LOADED_FROM, MERGED_WITH, Warehouse
 
 ORDERS = "features_orders"
 _REFLECTS = "orders_version"
-_MERGED = {"merged_with": "order_changes"}
 
 
 def apply_order_changes(warehouse: Warehouse, feed: DataFrame) -> bool:
@@ -31,7 +31,9 @@ def apply_order_changes(warehouse: Warehouse, feed: DataFrame) -> bool:
     """
     require_columns(feed.columns, schemas.ORDER_CHANGES.names, "the change feed")
     orders, applied = warehouse.raw(ORDERS), warehouse.table("audit", "applied_order_changes")
-    if applied.exists() and orders.note() != _MERGED:
+    if not orders.exists():
+        raise MissingInputError(f"the warehouse at {warehouse.root} has no orders to change")
+    if applied.exists() and MERGED_WITH not in orders.note():
         applied.replace(applied.read().limit(0))
     winners = changes.latest_changes(feed)
     if applied.exists():
@@ -39,7 +41,8 @@ def apply_order_changes(warehouse: Warehouse, feed: DataFrame) -> bool:
     winners = materialize(winners)
     if winners.isEmpty():
         return False
-    orders.upsert(winners, ["order_id"], delete_if=F.col("is_deleted"), note=_MERGED)
+    note = orders.note() | {MERGED_WITH: "order_changes"}
+    orders.upsert(winners, ["order_id"], delete_if=F.col("is_deleted"), note=note)
     applied.upsert(winners.select("order_id", *changes.PRECEDENCE), ["order_id"])
     return True
 
@@ -67,7 +70,8 @@ def refresh_rfm_scores(warehouse: Warehouse) -> DataFrame:
     table = warehouse.table("state", "customer_totals")
     if table.note() != current:
         _catch_up_totals(table, orders, current)
-    totals = table.read()
+    # Scoring takes several passes, each of which would apply the upserts again.
+    totals = materialize(table.read())
     latest_day = totals.agg(F.max("last_purchase_day")).first()[0]
     rows = rfm.rfm_score(rfm.rfm_from_totals(totals, latest_day))
     return publish_mart(warehouse, "rfm_scored", rows, note=current)
@@ -110,7 +114,8 @@ def orders_upsert(spark: SparkSession, source: str, *, warehouse: str | None = N
     store = Warehouse(spark, warehouse)
     orders = store.raw(ORDERS)
     if not orders.exists():
-        orders.replace(read_extract(spark, source, ORDERS))
+        origin = {LOADED_FROM: extract_version(spark, source, ORDERS)}
+        orders.replace(read_extract(spark, source, ORDERS), origin)
     feed = read_extract(spark, source, "order_changes")
     if apply_order_changes(store, feed) and apply_order_changes(store, feed):
         raise RuntimeError("the change feed still holds new changes after it was applied")

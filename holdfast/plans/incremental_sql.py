@@ -12,18 +12,19 @@ SELECT * EXCLUDE (change_id, changed_at, is_deleted)
 FROM ({WINNING_CHANGES}) WHERE NOT is_deleted"""
 
 
-def _after_changes(query: str) -> str:
+def after_changes(query: str) -> str:
+    """The query with the merged orders in place of the extract."""
     return f"""
 WITH merged AS ({MERGED_ORDERS})
 FROM (WITH features_orders AS (FROM merged) FROM ({query}))"""
 
 
-RFM_SCORES_AFTER_CHANGES = _after_changes(RFM_SCORES)
+RFM_SCORES_AFTER_CHANGES = after_changes(RFM_SCORES)
 
 RESTATED_DAYS = f"""
 SELECT d, CASE WHEN b.orders IS NULL THEN 'insert' WHEN a.orders IS NULL THEN 'delete'
                ELSE 'update' END AS action,
        ifnull(b.orders, 0) AS orders_before, ifnull(a.orders, 0) AS orders_after,
        ifnull(b.gmv, 0) AS gmv_before, ifnull(a.gmv, 0) AS gmv_after
-FROM ({DAILY_REVENUE}) b FULL JOIN ({_after_changes(DAILY_REVENUE)}) a USING (d)
+FROM ({DAILY_REVENUE}) b FULL JOIN ({after_changes(DAILY_REVENUE)}) a USING (d)
 WHERE orders_before <> orders_after OR gmv_before <> gmv_after"""

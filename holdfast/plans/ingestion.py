@@ -32,6 +32,15 @@ def ingest_drop_folder(
     )
 
 
+def reload_extracts(spark: SparkSession, source: str, *, warehouse: str) -> DataFrame:
+    """Make the source's five extracts the raw tables again, discarding any merged changes."""
+    store = Warehouse(spark, warehouse)
+    for name in schemas.RAW_TABLES:
+        store.attach_extract(source, name, reload=True)
+    sizes = [(name, store.raw(name).read().count()) for name in schemas.RAW_TABLES]
+    return small_table(spark, sizes, "table_name string, row_count bigint")
+
+
 def read_csv_typed(spark: SparkSession, source: str) -> DataFrame:
     """Read the delivered orders file strictly, as the declared orders schema."""
     landing = LandingZone(spark, source)

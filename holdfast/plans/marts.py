@@ -1,4 +1,4 @@
-"""Jobs that each rebuild one mart from the extracts and return its published rows."""
+"""Jobs that each rebuild one mart, from the extracts or from other marts, and return its rows."""
 
 from datetime import date
 
@@ -9,7 +9,9 @@ from holdfast.functions.orders import CHURN_DAYS
 from holdfast.operators import features, revenue, sellers, value
 from holdfast.operators import rfm as scoring_rules
 from holdfast.operators.rfm import DEFAULT_SCORING, parse_date, scorer_named
-from holdfast.plans.publishing import OrderProfile, publish_mart
+from holdfast.operators.staging import stage_orders
+from holdfast.plans.publishing import OrderProfile, publish_in_one_pass, publish_mart
+from holdfast.sources.extracts import extract_version
 from holdfast.sources.scratch import materialize
 from holdfast.sources.staged import staged_items, staged_orders
 from holdfast.sources.warehouse import Warehouse
@@ -18,9 +20,10 @@ from holdfast.sources.warehouse import Warehouse
 PINNED_DATE = date(2018, 10, 17)
 
 
-def _profiled_orders(spark: SparkSession, source: str) -> tuple[DataFrame, OrderProfile]:
-    orders = staged_orders(spark, source)
-    return orders, OrderProfile.of(orders)
+def _open(spark: SparkSession, source: str, warehouse: str | None) -> tuple[Warehouse, DataFrame]:
+    """The warehouse, and the staged orders with any changes that it has merged into them."""
+    store = Warehouse(spark, warehouse)
+    return store, stage_orders(store.current_rows(source, "features_orders"))
 
 
 def rfm(
@@ -31,9 +34,10 @@ def rfm(
     ref_date: date | str | None = None,
 ) -> DataFrame:
     """Rebuild ``mart.rfm``: each customer's recency, order count and spend."""
-    orders, profile = _profiled_orders(spark, source)
+    store, orders = _open(spark, source, warehouse)
+    profile = OrderProfile.of(orders)
     rows = scoring_rules.rfm(orders, parse_date(ref_date) or profile.latest_day)
-    return publish_mart(Warehouse(spark, warehouse), "rfm", rows, profile)
+    return publish_mart(store, "rfm", rows, profile)
 
 
 def rfm_score(
@@ -46,9 +50,10 @@ def rfm_score(
 ) -> DataFrame:
     """Rebuild ``mart.rfm_scored``, by default from 5 (best) to 1 with ties kept together."""
     scorer = scorer_named(scoring)
-    orders, profile = _profiled_orders(spark, source)
+    store, orders = _open(spark, source, warehouse)
+    profile = OrderProfile.of(orders)
     customers = materialize(scoring_rules.rfm(orders, parse_date(ref_date) or profile.latest_day))
-    return publish_mart(Warehouse(spark, warehouse), "rfm_scored", scorer(customers), profile)
+    return publish_mart(store, "rfm_scored", scorer(customers), profile)
 
 
 def rfm_score_equal_groups(
@@ -75,9 +80,10 @@ def churn_features(
 ) -> DataFrame:
     """Rebuild ``mart.churn_features``: the 17 model features of every customer."""
     scorer = scorer_named(scoring)
-    orders, profile = _profiled_orders(spark, source)
+    store, orders = _open(spark, source, warehouse)
+    profile = OrderProfile.of(orders)
     rows = features.churn_features(orders, parse_date(ref_date) or profile.latest_day, scorer)
-    return publish_mart(Warehouse(spark, warehouse), "churn_features", rows, profile)
+    return publish_mart(store, "churn_features", rows, profile)
 
 
 def churn_features_pinned_date(
@@ -89,10 +95,11 @@ def churn_features_pinned_date(
 
 def churn_snapshot(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild ``mart.churn_snapshot``: customers as of 90 days ago, and whether they came back."""
-    orders, profile = _profiled_orders(spark, source)
+    store, orders = _open(spark, source, warehouse)
+    profile = OrderProfile.of(orders)
     snapshot_date = features.days_before(profile.latest_day, CHURN_DAYS)
     rows = features.churn_snapshot(orders, snapshot_date=snapshot_date)
-    return publish_mart(Warehouse(spark, warehouse), "churn_snapshot", rows, profile)
+    return publish_mart(store, "churn_snapshot", rows, profile)
 
 
 def churn_snapshot_backfill(
@@ -103,63 +110,87 @@ def churn_snapshot_backfill(
     count: int = 12,
     step_days: int = 30,
     rebuild: bool = False,
+    only_date: date | str | None = None,
 ) -> DataFrame:
     """Complete ``mart.churn_snapshot_history`` with the last ``count`` snapshots, and return them.
 
-    Only dates that are not stored yet are built, unless ``rebuild`` is set. Either way, the rows
-    of other dates are left alone.
+    A date is skipped if it was built from the orders as they are now, unless ``rebuild`` is set.
+    ``only_date`` rebuilds and returns that one date. The rows of other dates are left alone.
     """
     if count < 1 or step_days < 1:
         raise ValueError("count and step_days must be at least 1")
-    orders = staged_orders(spark, source)
+    store, orders = _open(spark, source, warehouse)
     latest = features.latest_snapshot_date(orders)
     dates = [features.days_before(latest, step * step_days) for step in range(count)]
-    history = Warehouse(spark, warehouse).mart("churn_snapshot_history")
-    stored = set() if rebuild else history.partitions()
-    missing = [day for day in dates if str(day) not in stored]
-    if missing:
-        rows = features.snapshots(orders, missing).drop("future_gmv")
-        history.replace_partitions(rows, "snapshot_date")
+    if only_date:
+        dates, rebuild = [parse_date(only_date)], True
+        if not latest or dates[0] > latest:
+            raise ValueError(f"the orders do not cover the {CHURN_DAYS} days after {only_date}")
+    history, raw = store.mart("churn_snapshot_history"), store.raw("features_orders")
+    built_from = history.note()
+    stamp = [extract_version(spark, source, "features_orders"), raw.version_number()]
+    if due := [day for day in dates if rebuild or built_from.get(str(day)) != stamp]:
+        built_from |= {str(day): stamp for day in due}
+        history.replace_partitions(
+            features.snapshots(orders, due), "snapshot_date", due, built_from
+        )
     return history.read().where(F.col("snapshot_date").isin(dates))
 
 
 def clv_proxy(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild ``mart.clv_proxy``: mean daily spend over the 90 days up to each purchase day."""
-    orders, profile = _profiled_orders(spark, source)
-    return publish_mart(Warehouse(spark, warehouse), "clv_proxy", value.clv_proxy(orders), profile)
+    store, orders = _open(spark, source, warehouse)
+    return publish_in_one_pass(store, "clv_proxy", orders, value.clv_proxy)
 
 
 def daily_revenue(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild ``mart.daily_revenue``: order rows and revenue per purchase day."""
-    orders, profile = _profiled_orders(spark, source)
-    rows = revenue.daily_revenue(orders)
-    return publish_mart(Warehouse(spark, warehouse), "daily_revenue", rows, profile)
+    store, orders = _open(spark, source, warehouse)
+    return publish_in_one_pass(store, "daily_revenue", orders, revenue.daily_revenue)
 
 
 def daily_kpis(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild ``mart.bi_orders_daily``: the dashboard's figures per purchase day."""
-    orders, profile = _profiled_orders(spark, source)
-    rows = revenue.daily_kpis(orders)
-    return publish_mart(Warehouse(spark, warehouse), "bi_orders_daily", rows, profile)
+    store, orders = _open(spark, source, warehouse)
+    return publish_in_one_pass(store, "bi_orders_daily", orders, revenue.daily_kpis)
 
 
 def review_distribution(
     spark: SparkSession, source: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Rebuild ``mart.law3_scores``: how review scores spread over on-time and late orders."""
-    rows = revenue.review_distribution(staged_orders(spark, source))
-    return publish_mart(Warehouse(spark, warehouse), "law3_scores", rows)
+    store, orders = _open(spark, source, warehouse)
+    return publish_mart(store, "law3_scores", revenue.review_distribution(orders))
 
 
 def seller_pareto(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild ``mart.seller_pareto``: sellers ranked by revenue, with the cumulative share."""
-    rows = sellers.seller_pareto(staged_items(spark, source), staged_orders(spark, source))
-    return publish_mart(Warehouse(spark, warehouse), "seller_pareto", rows)
+    store, orders = _open(spark, source, warehouse)
+    rows = sellers.seller_pareto(staged_items(spark, source), orders)
+    return publish_mart(store, "seller_pareto", rows)
 
 
 def geo_state(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild ``mart.geo_state``: each state's share of customers, sellers and revenue."""
-    orders = staged_orders(spark, source)
+    store, orders = _open(spark, source, warehouse)
     seller_states = sellers.seller_dominant_state(staged_items(spark, source), orders)
-    rows = sellers.geo_state(orders, seller_states)
-    return publish_mart(Warehouse(spark, warehouse), "geo_state", rows)
+    return publish_mart(store, "geo_state", sellers.geo_state(orders, seller_states))
+
+
+def churn_features_from_marts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rebuild ``mart.churn_features`` on the published ``rfm`` and ``rfm_scored`` as they are."""
+    store = Warehouse.open(spark, warehouse)
+    scores = store.mart("rfm_scored").read().select("cust_uid", "r", "f", "m")
+    scored = store.mart("rfm").read().join(scores, "cust_uid")
+    orders = stage_orders(store.raw("features_orders").read())
+    profile = OrderProfile.of(orders)
+    rows = features.churn_features_from_scores(scored, orders, profile.latest_day)
+    return publish_mart(store, "churn_features", rows, profile)
+
+
+def geo_state_from_marts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rebuild ``mart.geo_state`` on the published ``seller_pareto``, without reading any item."""
+    store = Warehouse.open(spark, warehouse)
+    seller_states = store.mart("seller_pareto").read()
+    orders = stage_orders(store.raw("features_orders").read())
+    return publish_mart(store, "geo_state", sellers.geo_state(orders, seller_states))

@@ -65,13 +65,19 @@ def _habit_columns(as_of: str) -> str:
 _HABITS = "COLUMNS('^(orders_|avg_|pay_share_|heavy_|ontime_)')"
 
 
-def _features_as_of(as_of: str) -> str:
+def equal_groups(measure: str) -> str:
+    """The scoring into five equally sized groups."""
+    return f"ntile(5) OVER (ORDER BY {_BEST_FIRST[measure]}, cust_uid)"
+
+
+def features_as_of(as_of: str, score=_score) -> str:
+    """The churn features with this reference date and scoring."""
     unscored = f"""
 SELECT cust_uid, {_rfm_columns(as_of)}, {_habit_columns(as_of)}
 FROM {DATED_ORDERS} WHERE cust_uid IS NOT NULL GROUP BY cust_uid"""
     return f"""
 SELECT cust_uid, recency_days, frequency, monetary, r, f, m, {_HABITS}
-FROM ({_with_scores(unscored)})"""
+FROM ({_with_scores(unscored, score)})"""
 
 
 def snapshots_of(days_ago: list[int]) -> str:
@@ -101,11 +107,9 @@ FROM {DATED_ORDERS} WHERE cust_uid IS NOT NULL GROUP BY ALL"""
 
 RFM_SCORES = _with_scores(RFM)
 RFM_SCORES_UNCLAMPED = _with_scores(RFM, lambda measure: f"5 - {_fifths_passed(measure)}")
-RFM_SCORES_EQUAL_GROUPS = _with_scores(
-    RFM, lambda measure: f"ntile(5) OVER (ORDER BY {_BEST_FIRST[measure]}, cust_uid)"
-)
-CHURN_FEATURES = _features_as_of("latest_day")
-CHURN_FEATURES_PINNED = _features_as_of("DATE '2018-10-17'")
+RFM_SCORES_EQUAL_GROUPS = _with_scores(RFM, equal_groups)
+CHURN_FEATURES = features_as_of("latest_day")
+CHURN_FEATURES_PINNED = features_as_of("DATE '2018-10-17'")
 CHURN_SNAPSHOT = snapshots_of([90])
 SNAPSHOT_HISTORY = snapshots_of(list(range(90, 421, 30)))
 

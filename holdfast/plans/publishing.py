@@ -1,13 +1,19 @@
 """What each mart promises its readers, and publishing one only once it keeps that promise."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from holdfast.errors import BadDataError
 from holdfast.functions.orders import purchase_day
 from holdfast.operators.quality import require_key
+from holdfast.sources.tables import Table
 from holdfast.sources.warehouse import Warehouse
 
 
@@ -16,13 +22,13 @@ class Mart:
     """A mart's filled and unique ``key``, and the ``control`` column summed to reconcile it.
 
     Order rows with a null in one of the columns it ``needs`` cannot be placed and are left out.
-    Files are sorted by ``sort_by``, so that lookups can skip most of each one.
+    If it ``is_sorted``, its files are in key order, so that lookups can skip most of each one.
     """
 
     control: str
     key: tuple[str, ...] = ()
     needs: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
+    is_sorted: bool = False
 
 
 _CUSTOMER, _TIME, _CUSTOMER_DAY = ("cust_uid",), ("order_ts",), ("cust_uid", "as_of_date")
@@ -32,7 +38,7 @@ MARTS = {
     "churn_features": Mart("orders_90d", _CUSTOMER, _CUSTOMER),
     "churn_snapshot": Mart("churn_90d", _CUSTOMER, _CUSTOMER + _TIME),
     "daily_revenue": Mart("gmv", ("d",), _TIME),
-    "clv_proxy": Mart("clv_90d", _CUSTOMER_DAY, _CUSTOMER + _TIME, sort_by=_CUSTOMER_DAY),
+    "clv_proxy": Mart("clv_90d", _CUSTOMER_DAY, _CUSTOMER + _TIME, is_sorted=True),
     "bi_orders_daily": Mart("orders", ("d",), _TIME),
     "seller_pareto": Mart("gmv"),
     "geo_state": Mart("cust_share", ("state",)),
@@ -40,26 +46,56 @@ MARTS = {
 }
 
 
+def _profile_measures() -> list[Column]:
+    no_customer, no_time = F.isnull("cust_uid"), F.isnull("order_ts")
+    return [
+        F.max(F.unix_date(purchase_day())).alias("latest_epoch_day"),
+        F.count_if(no_customer).alias("null_cust_uid"),
+        F.count_if(no_time).alias("null_order_ts"),
+        F.count_if(no_customer | no_time).alias("null_either"),
+    ]
+
+
 @dataclass(frozen=True)
 class OrderProfile:
     """The latest purchase day, and how many order rows lack which of customer and purchase time."""
 
-    latest_day: date | None
-    rows_by_gaps: dict[frozenset[str], int]
+    measures: dict[str, int | None]
 
     @classmethod
     def of(cls, orders: DataFrame) -> "OrderProfile":
-        columns = _CUSTOMER + _TIME
-        gaps = orders.groupBy(*(F.isnull(name).alias(name) for name in columns))
-        groups = gaps.agg(F.count("*").alias("n"), F.max(purchase_day()).alias("day")).collect()
-        return cls(
-            max((group.day for group in groups if group.day), default=None),
-            {frozenset(name for name in columns if group[name]): group.n for group in groups},
-        )
+        return cls(orders.agg(*_profile_measures()).first().asDict())
+
+    @property
+    def latest_day(self) -> date | None:
+        days = self.measures["latest_epoch_day"]
+        return None if days is None else date(1970, 1, 1) + timedelta(days)
+
+    def report(self, warehouse: Warehouse, name: str) -> None:
+        """Report the order rows that a mart has left out, and why."""
+        nulls = {f"null_{column}": self.measures[f"null_{column}"] for column in MARTS[name].needs}
+        if nulls:
+            left_out = self.measures["null_either"] if len(nulls) > 1 else sum(nulls.values())
+            warehouse.report(name, {"order_rows_left_out": left_out, **nulls})
+
 
-    def rows_lacking(self, *columns: str) -> int:
-        """How many rows have a null in at least one of the columns."""
-        return sum(n for gaps, n in self.rows_by_gaps.items() if gaps.intersection(columns))
+def _publish_sorted(
+    table: Table, rows: DataFrame, key: tuple[str, ...], note: dict | None
+) -> DataFrame:
+    """Write rows in key order, checking each key against the one before it on the way."""
+    problem = f"the mart {table.sql_name} has null or repeated keys"
+    in_order = Window.partitionBy(key[0]).orderBy(*key[1:])
+    repeated = F.lag(F.struct(*key)).over(in_order).eqNullSafe(F.struct(*key))
+    broken = reduce(or_, map(F.isnull, key), repeated)
+    checked = rows.withColumn("_broken", broken).where(
+        F.assert_true(~F.col("_broken"), problem).isNull()
+    )
+    try:
+        return table.replace(checked.drop("_broken").sortWithinPartitions(*key), note)
+    except PySparkException as error:
+        if problem not in str(error):
+            raise
+        raise BadDataError(problem) from error
 
 
 def publish_mart(
@@ -73,16 +109,28 @@ def publish_mart(
 
     With the ``profile`` of its orders, the rows that the mart left out are reported.
     """
-    mart = MARTS[name]
+    mart, table = MARTS[name], warehouse.mart(name)
 
     def audit(written: DataFrame) -> None:
         if mart.key:
             require_key(written, mart.key, f"the mart {name}")
 
-    if mart.sort_by:
-        rows = rows.sortWithinPartitions(*mart.sort_by)
-    published = warehouse.mart(name).replace(rows, note, audit)
-    if profile and mart.needs:
-        nulls = {f"null_{column}": profile.rows_lacking(column) for column in mart.needs}
-        warehouse.report(name, {"order_rows_left_out": profile.rows_lacking(*mart.needs), **nulls})
+    if mart.is_sorted:
+        published = _publish_sorted(table, rows, mart.key, note)
+    else:
+        published = table.replace(rows, note, audit)
+    if profile:
+        profile.report(warehouse, name)
+    return published
+
+
+def publish_in_one_pass(
+    warehouse: Warehouse, name: str, orders: DataFrame, build: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Publish a mart that needs no reference date, profiling the orders as they are read."""
+    seen = Observation()
+    published = publish_mart(warehouse, name, build(orders.observe(seen, *_profile_measures())))
+    # When a shuffle turns out empty, Spark drops the plan below it together with its observation.
+    profile = OrderProfile.of(orders) if published.isEmpty() else OrderProfile(seen.get)
+    profile.report(warehouse, name)
     return published

@@ -16,7 +16,6 @@ from holdfast.operators import features, revenue, rfm, sellers, staging, value
 from holdfast.plans.publishing import MARTS, OrderProfile, publish_mart
 from holdfast.plans.staging import publish_staging_view
 from holdfast.schemas import RAW_TABLES
-from holdfast.sources.extracts import extract_version
 from holdfast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,7 +29,8 @@ _CHAINS = (
     ("clv_proxy",),
     ("law3_scores",),
 )
-CUSTOMER_SCORE_MARTS = ("rfm", "rfm_scored")
+# The marts are built from these two raw tables alone.
+MART_INPUTS = ("features_orders", "order_items_clean")
 
 
 class MartRefresh:
@@ -38,13 +38,12 @@ class MartRefresh:
 
     Each mart is published with a stamp of the refresh that built it. A refresh stays open until
     ``finish`` records it, so one that is started again after a stop finds its own stamp and skips
-    those marts. Different settings, or a different ``input_version``, make a different stamp.
+    those marts. Different settings, or any change to the raw tables, make a different stamp.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        input_version: str,
         ref_date: date | str | None = None,
         scoring: str = rfm.DEFAULT_SCORING,
     ):
@@ -56,7 +55,7 @@ class MartRefresh:
         self._summaries = warehouse.table("audit", "mart_refresh")
         self._stamp = {
             "refresh": self._summaries.version_number() + 1,
-            "input_version": input_version,
+            "raw_versions": [warehouse.raw(name).version_number() for name in MART_INPUTS],
             "as_of": str(self._as_of),
             "scoring": scoring,
         }
@@ -140,8 +139,7 @@ def start_refresh(
     """Take the source's extracts as the raw tables, stage them, and open or resume a refresh."""
     spark = warehouse.spark
     map_concurrently(spark, lambda name: warehouse.attach_extract(source, name), extracts)
-    input_version = "; ".join(extract_version(spark, source, name) for name in extracts)
-    refresh = MartRefresh(warehouse, input_version, ref_date, scoring)
+    refresh = MartRefresh(warehouse, ref_date, scoring)
     refresh.publish_staging_views()
     return refresh
 
@@ -158,14 +156,14 @@ def refresh_all_marts(
     return start_refresh(Warehouse(spark, warehouse), source, ref_date, scoring).finish()
 
 
-def refresh_scores_first(
-    spark: SparkSession, source: str, *, warehouse: str | None = None
+def refresh_warehouse(
+    spark: SparkSession,
+    warehouse: str,
+    *,
+    ref_date: date | str | None = None,
+    scoring: str = rfm.DEFAULT_SCORING,
 ) -> DataFrame:
-    """``refresh_all_marts`` in two legs, so that the customer scores are out as early as possible.
-
-    The first leg stops once ``rfm_scored`` is published. The second is an ordinary restart, which
-    knows of the first only what it finds in the warehouse.
-    """
-    store = Warehouse(spark, warehouse)
-    start_refresh(store, source).build(CUSTOMER_SCORE_MARTS)
-    return start_refresh(store, source).finish()
+    """``refresh_all_marts`` from the raw tables that a warehouse holds, without any source."""
+    refresh = MartRefresh(Warehouse.open(spark, warehouse), ref_date, scoring)
+    refresh.publish_staging_views()
+    return refresh.finish()

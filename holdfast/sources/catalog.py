@@ -19,3 +19,9 @@ def replace_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or replace a view. A table of that name is never dropped; it raises an error."""
     with _NAME_LOCKS[name]:
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def view_names(spark: SparkSession, namespace: str) -> list[str]:
+    """The names of the views in a namespace."""
+    views = spark.sql(f"SHOW VIEWS IN {namespace}").collect()
+    return [view.viewName for view in views if not view.isTemporary]

@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,9 @@ from holdfast.errors import MissingInputError
 from holdfast.frames import join_null_safe, small_table
 from holdfast.sources import catalog, files
 
-# Upserts are stored as patches. Beyond this many, they are folded into a fresh copy of the table.
+# Upserts are stored as patches and appends as folders. Beyond so many, small ones are merged.
 MAX_PATCHES = 16
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,10 @@ class Version:
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
+    @property
+    def patch_schema(self) -> StructType:
+        return self.schema.add("_patch", "integer").add("_deleted", "boolean")
+
     def select_from(self, rows: str, patches: str) -> str:
         """The query for this version's content, given relations for its folders and patches."""
         columns = ", ".join(f"`{name}`" for name in self.schema.names)
@@ -76,7 +81,11 @@ class Table:
 
     def version_number(self) -> int:
         """How many changes have been published; 0 if the table does not exist yet."""
-        return files.count_entries(self.spark, f"{self.path}/_versions")
+        # Versions are numbered without gaps, so only stray files can make the count too high.
+        number = files.count_entries(self.spark, f"{self.path}/_versions")
+        while number and not files.exists(self.spark, self._version_file(number)):
+            number -= 1
+        return number
 
     def exists(self) -> bool:
         """Whether anything was ever published, even an empty table."""
@@ -94,9 +103,9 @@ class Table:
         """The Parquet folder that holds the table, if it was last replaced whole."""
         return self._version().folders[""]
 
-    def read(self, version_number: int | None = None) -> DataFrame:
-        """The published rows, now or as they were at an earlier version."""
-        return self._rows(self._version(version_number))
+    def read(self) -> DataFrame:
+        """The published rows."""
+        return self._rows(self._version())
 
     def changes_since(self, version_number: int) -> Changes | None:
         """What changed after that version, or None if more than upserts happened since."""
@@ -109,11 +118,6 @@ class Table:
         removed = join_null_safe(self._rows(then), keys, now.key, "left_semi")
         return Changes(removed, added=self._rows(later))
 
-    def keys_last_upserted(self) -> DataFrame:
-        """The keys changed by the latest upsert."""
-        now = self._version()
-        return self._scan(now.patches[-1:], now.schema).select(*now.key)
-
     def replace(
         self,
         rows: DataFrame,
@@ -129,34 +133,39 @@ class Table:
         self._publish(Version(rows.schema.jsonValue(), {"": folder}), note)
         return written
 
-    def attach(self, location: str, schema: StructType) -> None:
+    def attach(self, location: str, schema: StructType, note: dict | None = None) -> None:
         """Make existing Parquet data the table's content without copying or changing it."""
-        self._publish(Version(schema.jsonValue(), {"": files.absolute(self.spark, location)}))
+        self._publish(Version(schema.jsonValue(), {"": files.absolute(self.spark, location)}), note)
 
-    def attach_table(self, other: "Table") -> None:
+    def attach_table(self, other: "Table", note: dict | None = None) -> None:
         """Make another table's present content this one's too, without copying it."""
-        if other.path != self.path:
-            self._publish(other._version())
+        self._publish(other._version(), note)
 
-    def append(self, rows: DataFrame, note: dict | None = None) -> None:
-        """Add rows to a table that is never upserted."""
-        folder = self.write_unpublished(rows)
-        self._add_folders(rows, {posixpath.basename(folder): folder}, note)
-
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
-        """Replace the partitions whose ``column`` values occur in the rows, and keep the rest."""
-        folder = self._new_folder()
+    def append(
+        self, rows: DataFrame, note: dict | None = None, sort_by: Sequence[str] = ()
+    ) -> None:
+        """Add rows to a table that is never upserted. Each file holds a range of ``sort_by``."""
+        current = self._version_or_empty(rows)
+        kept = list(current.folders.values())
+        if len(kept) >= MAX_FOLDERS:
+            first = self._first_to_merge(kept)
+            kept, rows = kept[:first], rows.unionByName(self._scan(kept[first:], current.schema))
+        kept.append(self.write_unpublished(rows.orderBy(*sort_by) if sort_by else rows))
+        folders = {posixpath.basename(folder): folder for folder in kept}
+        self._publish(dataclasses.replace(current, folders=folders), note)
+
+    def replace_partitions(
+        self, rows: DataFrame, column: str, values: Collection = (), note: dict | None = None
+    ) -> None:
+        """Replace the partitions of ``column`` that the rows or ``values`` name; keep the rest."""
+        folder, current = self._new_folder(), self._version_or_empty(rows)
         rows.withColumn("part", F.col(column)).write.partitionBy("part").parquet(folder)
-        written = {
-            name.removeprefix("part="): f"{folder}/{name}"
-            for name in files.list_names(self.spark, folder)
-            if name.startswith("part=")
-        }
-        self._add_folders(rows, written, None)
-
-    def partitions(self) -> set[str]:
-        """The values, as text, for which ``replace_partitions`` has stored rows."""
-        return set(self._version().folders) if self.exists() else set()
+        replaced = set(map(str, values))
+        folders = {part: path for part, path in current.folders.items() if part not in replaced}
+        for name in files.list_names(self.spark, folder):
+            if name.startswith("part="):
+                folders[name.removeprefix("part=")] = f"{folder}/{name}"
+        self._publish(dataclasses.replace(current, folders=folders), note)
 
     def upsert(
         self,
@@ -172,8 +181,7 @@ class Table:
         """
         current = self._version_or_empty(rows)
         if len(current.patches) >= MAX_PATCHES:
-            self.replace(self.read(), current.note)
-            current = self._version()
+            current = self._with_fewer_patches(current)
         patch = rows.select(
             *current.schema.names,
             F.lit(len(current.patches)).alias("_patch"),
@@ -227,8 +235,7 @@ class Table:
         rows = self._scan(version.folders.values(), version.schema)
         if not version.patches:
             return rows
-        patch_schema = version.schema.add("_patch", "integer").add("_deleted", "boolean")
-        patches = self._scan(version.patches, patch_schema)
+        patches = self._scan(version.patches, version.patch_schema)
         query = version.select_from("{rows}", "{patches}")
         return self.spark.sql(query, rows=rows, patches=patches)
 
@@ -249,9 +256,31 @@ class Table:
             patterns = [home + "{" + ",".join(p.removeprefix(home) for p in patterns) + "}"]
         return f"({' UNION ALL '.join(f'SELECT * FROM parquet.`{p}`' for p in patterns)})"
 
-    def _add_folders(self, rows: DataFrame, added: dict[str, str], note: dict | None) -> None:
-        current = self._version_or_empty(rows)
-        self._publish(dataclasses.replace(current, folders=current.folders | added), note)
+    def _first_to_merge(self, folders: Sequence[str]) -> int:
+        """Where a merge of the newest folders starts: it spares one that outweighs all after it."""
+        sizes = [files.size_in_bytes(self.spark, folder) for folder in folders]
+        first = max(0, len(folders) - 2)
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return first
+
+    def _with_fewer_patches(self, version: Version) -> Version:
+        """The same content. The whole table is copied only once its patches outweigh it."""
+        first = self._first_to_merge([*version.folders.values(), *version.patches])
+        first -= len(version.folders)
+        if first < 0 or not version.folders:
+            folder = self.write_unpublished(self._rows(version).orderBy(*version.key))
+            return dataclasses.replace(version, folders={"": folder}, patches=[])
+        newest_first = Window.partitionBy(*version.key).orderBy(F.desc("_patch"))
+        merged = (
+            self._scan(version.patches[first:], version.patch_schema)
+            .withColumn("_age", F.rank().over(newest_first))
+            .where("_age = 1")
+            .drop("_age")
+            .withColumn("_patch", F.lit(first))
+        )
+        patches = [*version.patches[:first], self.write_unpublished(merged.orderBy(*version.key))]
+        return dataclasses.replace(version, patches=patches)
 
     def _publish(self, version: Version, note: dict | None = None) -> None:
         draft = f"{self.path}/{files.unique_name('_draft')}.json"

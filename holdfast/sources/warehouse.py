@@ -4,10 +4,11 @@ import json
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.errors import BadDataError, MissingInputError
 from holdfast.sources import catalog, files
-from holdfast.sources.extracts import extract_path, extract_table, read_extract
+from holdfast.sources.extracts import extract_path, extract_table, extract_version, read_extract
 from holdfast.sources.scratch import scratch_path
 from holdfast.sources.tables import Table
 
@@ -15,6 +16,8 @@ log = logging.getLogger(__name__)
 
 # The layers that SQL users see: loaded extracts, views that tidy them, and finished tables.
 NAMESPACES = ("raw", "staging", "mart")
+# What a raw table's note tells: the version of the extract it came from, and what was merged in.
+LOADED_FROM, MERGED_WITH = "extract", "merged_with"
 
 
 class Warehouse:
@@ -23,12 +26,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, str(root or scratch_path(spark, "warehouse")))
-        self.is_throwaway = not root
         # A throw-away run must not repoint the names that others use in a lasting catalog.
         lasting_catalog = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
-        self._prefix = "scratch_" if self.is_throwaway and lasting_catalog else ""
+        self._prefix = "scratch_" if lasting_catalog and not root else ""
         for layer in NAMESPACES:
-            catalog.create_namespace(spark, self._prefix + layer, self.path(layer))
+            catalog.create_namespace(spark, self.namespace(layer), self.path(layer))
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """A warehouse that must exist already."""
+        if not any(files.is_folder(spark, f"{root}/{layer}") for layer in NAMESPACES):
+            raise MissingInputError(f"there is no warehouse at {root}")
+        return cls(spark, root)
 
     def path(self, *parts: str) -> str:
         """A path below the warehouse's root."""
@@ -38,9 +47,13 @@ class Warehouse:
         """Where CSV exports go."""
         return self.path("outputs", *parts)
 
+    def namespace(self, layer: str) -> str:
+        """The name under which SQL users find a layer."""
+        return self._prefix + layer
+
     def table(self, layer: str, name: str) -> Table:
         """A table, whether or not it exists yet. Only those in a namespace get a SQL name."""
-        sql_name = f"{self._prefix}{layer}.`{name}`" if layer in NAMESPACES else None
+        sql_name = f"{self.namespace(layer)}.`{name}`" if layer in NAMESPACES else None
         return Table(self.spark, self.path(layer, name), sql_name)
 
     def raw(self, name: str) -> Table:
@@ -51,38 +64,78 @@ class Warehouse:
         """A table of the mart layer."""
         return self.table("mart", name)
 
-    def tables(self) -> list[Table]:
-        """Every table that was ever written to, in any layer."""
-
-        def subfolders(*parts: str) -> list[str]:
-            names = files.list_names(self.spark, self.path(*parts))
-            return [name for name in names if files.is_folder(self.spark, self.path(*parts, name))]
-
-        layers = [layer for layer in subfolders() if layer not in ("outputs", "reports")]
-        return [self.table(layer, name) for layer in layers for name in subfolders(layer)]
-
-    def attach_extract(self, source: str, name: str) -> None:
-        """Make an extract the raw table of its name, without copying it."""
-        path = extract_path(source, name)
-        schema = read_extract(self.spark, source, name).schema
+    def tables(self, *layers: str) -> list[Table]:
+        """Every table that was ever written to, in these layers or else in any."""
+        layers = layers or sorted(set(self._subfolders()) - {"outputs", "reports", "staging"})
+        return [self.table(layer, name) for layer in layers for name in self._subfolders(layer)]
+
+    def attach_extract(self, source: str, name: str, reload: bool = False) -> None:
+        """Make an extract the raw table of its name, without copying it.
+
+        A table that came from this very extract is left alone, with any changes merged since.
+        Only ``reload`` discards those, and another extract is refused without it.
+        """
+        table, stored = self.raw(name), extract_table(self.spark, source, name)
+        schema, path = read_extract(self.spark, source, name).schema, extract_path(source, name)
+        note, origin = table.note(), {LOADED_FROM: extract_version(self.spark, source, name)}
+        if stored.path == table.path or (origin.items() <= note.items() and not reload):
+            return
+        if MERGED_WITH in note and not reload:
+            raise BadDataError(
+                f"the raw table {name} holds merged changes, which the extract at {source} would "
+                "discard; run ingestion.reload_extracts if that is intended"
+            )
         if files.exists(self.spark, path):
-            self.raw(name).attach(path, schema)
+            table.attach(path, schema, origin)
         else:
-            self.raw(name).attach_table(extract_table(self.spark, source, name))
+            table.attach_table(stored, origin)
+
+    def current_rows(self, source: str, name: str) -> DataFrame:
+        """An extract, with the changes that this warehouse has merged into it, if any."""
+        if MERGED_WITH not in self.raw(name).note():
+            return read_extract(self.spark, source, name)
+        self.attach_extract(source, name)
+        return self.raw(name).read()
 
     def publish_view(self, name: str, query: str) -> None:
-        """Create or replace a view in the staging namespace."""
-        catalog.replace_view(self.spark, f"{self._prefix}staging.`{name}`", query)
+        """Create or replace a staging view, and keep its text for later sessions."""
+        self._define_view(name, query)
+        self._record(self.path("staging", name), {"query": query})
+
+    def register_all(self) -> set[str]:
+        """Give SQL names to all published tables and views. Returns them as ``layer.name``."""
+        published = [table for table in self.tables("raw", "mart") if table.exists()]
+        for table in published:
+            table.register()
+        views = self._subfolders("staging")
+        for name in views:
+            self._define_view(name, self._latest_record(self.path("staging", name))["query"])
+        names = {".".join(table.path.split("/")[-2:]) for table in published}
+        return names | {f"staging.{name}" for name in views}
 
     def report(self, subject: str, findings: dict) -> None:
         """Log a few figures about a run and keep them as JSON under ``reports/<subject>``."""
-        text = json.dumps(findings, default=str)
-        log.info("%s: %s", subject, text)
-        moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        files.write_text(self.spark, self.path("reports", subject, f"{moment}.json"), text)
+        log.info("%s: %s", subject, json.dumps(findings, default=str))
+        self._record(self.path("reports", subject), findings)
 
     def latest_report(self, subject: str) -> dict:
         """The findings last reported on a subject."""
-        folder = self.path("reports", subject)
-        latest = files.list_names(self.spark, folder)[-1]
+        return self._latest_record(self.path("reports", subject))
+
+    def _define_view(self, name: str, query: str) -> None:
+        catalog.replace_view(self.spark, f"{self.namespace('staging')}.`{name}`", query)
+
+    def _subfolders(self, *parts: str) -> list[str]:
+        folder = self.path(*parts)
+        names = files.list_names(self.spark, folder) if files.is_folder(self.spark, folder) else []
+        return [name for name in names if files.is_folder(self.spark, f"{folder}/{name}")]
+
+    def _record(self, folder: str, content: dict) -> None:
+        moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        files.write_text(self.spark, f"{folder}/{moment}.json", json.dumps(content, default=str))
+
+    def _latest_record(self, folder: str) -> dict:
+        latest = max(
+            name for name in files.list_names(self.spark, folder) if name.endswith(".json")
+        )
         return json.loads(files.read_text(self.spark, f"{folder}/{latest}"))

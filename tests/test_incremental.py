@@ -49,8 +49,8 @@ def test_scores_catch_up_with_several_feeds_at_once(warehouse, apply):
     apply(change(2, "2018-02-01", {"order_id": "o3"}, deleted=True))
     scored = incremental.refresh_rfm_scores(warehouse)
     assert_rows(scored.select("cust_uid", "recency_days", "monetary"), [("B", 0, 20), ("C", 1, 10)])
-    recounted = warehouse.table("state", "customer_totals").keys_last_upserted()
-    assert_rows(recounted, [("A",), ("C",), (None,)])
+    removed, added = warehouse.table("state", "customer_totals").changes_since(1)
+    assert_rows(removed.union(added).select("cust_uid"), [("A",), ("C",), (None,)])
 
 
 def test_revenue_is_restated_after_the_orders_were_reloaded(spark, warehouse, apply, empty_source):

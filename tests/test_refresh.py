@@ -1,17 +1,30 @@
 """Jobs with several stages: restarts, repeated runs and what they leave in the warehouse."""
 
 import math
+from datetime import date
 
 import pytest
 
-from holdfast.errors import MissingInputError
+from holdfast.errors import BadDataError, MissingInputError
 from holdfast.operators import sellers
-from holdfast.plans import campaigns, end_to_end, exports, marts, marts_sql, modelling, refresh_sql
-from holdfast.plans.publishing import MARTS
+from holdfast.plans import (
+    analysis,
+    campaigns,
+    end_to_end,
+    exports,
+    incremental,
+    ingestion,
+    marts,
+    marts_sql,
+    modelling,
+    refresh_sql,
+    staging,
+)
+from holdfast.plans.publishing import MARTS, publish_mart
 from holdfast.plans.refresh import refresh_all_marts, start_refresh
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows
-from tests.samples import order
+from tests.samples import change, order
 
 
 def test_a_failed_refresh_keeps_old_content_and_resumes(spark, odd_source, warehouse, monkeypatch):
@@ -117,3 +130,85 @@ def test_an_exported_snapshot_trains_the_same_model(spark, odd_source, warehouse
     from_orders = modelling.train_churn_snapshot(spark, odd_source)
     expected = dict(from_orders.select("cust_uid", "churn_prob").collect())
     assert dict(from_file.select("cust_uid", "churn_prob").collect()) == pytest.approx(expected)
+
+
+def test_merged_changes_survive_later_jobs_until_an_explicit_reload(spark, warehouse, tmp_path):
+    feed = [change(1, "2018-02-01", order("o2", "B", "2018-01-11", 7))]
+    source, root = tmp_path / "source", warehouse.root
+    samples.write_source(
+        source, features_orders=[order("o1", "A", "2018-01-01", 5)], order_changes=feed
+    )
+    incremental.orders_upsert(spark, source, warehouse=root)
+    assert staging.stage_orders(spark, source, warehouse=root).count() == 2
+    assert marts.daily_revenue(spark, source, warehouse=root).count() == 2
+    refresh_all_marts(spark, source, warehouse=root, ref_date="2018-01-31", scoring="equal_groups")
+    versions = [warehouse.mart(name).version_number() for name in MARTS]
+    exported = exports.export_published_marts(spark, root).where("file_name = 'rfm_scored.csv'")
+    assert_rows(exported.select("row_count", "recency_total", "score_total"), [(2, 50, 9)])
+    assert [warehouse.mart(name).version_number() for name in MARTS] == versions
+
+    samples.write_source(source, features_orders=[order("o9", "Z", "2018-03-01")])
+    with pytest.raises(BadDataError, match="merged changes"):
+        staging.stage_orders(spark, source, warehouse=root)
+    ingestion.reload_extracts(spark, source, warehouse=root)
+    assert_rows(staging.stage_orders(spark, source, warehouse=root).select("order_id"), [("o9",)])
+
+
+def test_a_new_session_queries_only_what_this_warehouse_published(spark, warehouse, tmp_path):
+    source = samples.write_source(
+        tmp_path / "source", features_orders=[order("o1", "A", "2018-01-01", 5)]
+    )
+    staging.stage_orders(spark, source, warehouse=warehouse.root)
+    marts.rfm(spark, source, warehouse=warehouse.root)
+    marts.daily_revenue(spark, source)
+    for name in ("staging.orders", "raw.features_orders", "mart.rfm"):
+        spark.sql(f"DROP VIEW {name}")
+
+    def ask(sql, root=warehouse.root):
+        return analysis.query_warehouse(spark.newSession(), root, sql=sql)
+
+    assert_rows(
+        ask("SELECT order_id, monetary FROM staging.orders NATURAL JOIN mart.rfm"), [("o1", 5)]
+    )
+    for absent in ("mart.daily_revenue", "mart.nothing"):
+        with pytest.raises(MissingInputError, match=absent):
+            ask(f"SELECT * FROM {absent}")
+    with pytest.raises(MissingInputError, match="no warehouse"):
+        ask("SELECT 1", str(tmp_path / "absent"))
+    for job in (marts.churn_features_from_marts, marts.geo_state_from_marts):
+        with pytest.raises(MissingInputError, match="has not been built"):
+            job(spark, warehouse.root)
+
+
+def test_a_backfill_follows_late_orders_and_can_rebuild_one_date(spark, warehouse, tmp_path):
+    known = [order("o1", "A", "2018-01-01"), order("o2", "Z", "2018-06-30")]
+    late = [order("o3", "A", "2018-05-01"), order("o4", "B", "2018-02-01")]
+
+    def backfill(rows, **settings):
+        source = samples.write_source(tmp_path / "source", features_orders=rows)
+        history = marts.churn_snapshot_backfill(spark, source, warehouse=warehouse.root, **settings)
+        return history.select("cust_uid", "churn_90d")
+
+    assert_rows(backfill(known, count=1), [("A", 1)])
+    assert_rows(backfill(known + late, count=1), [("A", 0), ("B", 1)])
+    assert_rows(backfill(known + late, only_date="2018-01-15"), [("A", 1)])
+    assert warehouse.mart("churn_snapshot_history").read().count() == 3
+
+
+@pytest.mark.parametrize("job", [marts.churn_snapshot, marts.churn_snapshot_backfill])
+def test_huge_later_amounts_do_not_reach_a_snapshot(spark, tmp_path, job):
+    later = [order("o2", "A", "2018-06-30", 9 * 10**11, review_score=9 * 10**11)] * 12
+    source = samples.write_source(
+        tmp_path, features_orders=[order("o1", "A", "2018-04-01", 5), *later]
+    )
+    assert_rows(job(spark, source).select("churn_90d", "monetary"), [(0, 5)])
+
+
+@pytest.mark.parametrize("second", [("A", date(2018, 1, 1)), ("A", None)], ids=["repeated", "null"])
+def test_a_sorted_mart_with_a_broken_key_is_not_published(spark, warehouse, second):
+    rows = spark.createDataFrame(
+        [("A", date(2018, 1, 1)), second], "cust_uid string, as_of_date date"
+    )
+    with pytest.raises(BadDataError, match="null or repeated keys"):
+        publish_mart(warehouse, "clv_proxy", rows)
+    assert not warehouse.mart("clv_proxy").exists()

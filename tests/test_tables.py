@@ -13,7 +13,7 @@ from holdfast.sources.csv_output import export_csv
 from holdfast.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from holdfast.sources.warehouse import Warehouse
 from tests import samples
-from tests.compare import assert_rows
+from tests.compare import assert_rows, local_path
 from tests.samples import order
 
 
@@ -72,8 +72,36 @@ def test_only_the_written_partitions_are_replaced(warehouse, pairs):
     table = warehouse.mart("pairs")
     table.replace_partitions(pairs(("a", 1), ("b", 1), ("c", 2)), "n")
     table.replace_partitions(pairs(("d", 1), ("e", 3)), "n")
-    assert table.partitions() == {"1", "2", "3"}
     assert_rows(table.read(), [("d", 1), ("c", 2), ("e", 3)])
+    table.replace_partitions(pairs(), "n", values=[2])
+    assert_rows(table.read(), [("d", 1), ("e", 3)])
+
+
+def test_a_stray_file_among_the_versions_is_harmless(warehouse, pairs):
+    table = warehouse.mart("pairs")
+    table.replace(pairs(("a", 1)))
+    (local_path(table.path) / "_versions" / "notes.txt").touch()
+    table.append(pairs(("b", 2)))
+    assert table.version_number() == 2
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
+@pytest.mark.parametrize("change", ["append", "upsert"])
+def test_small_changes_are_merged_without_copying_the_large_part(
+    spark, warehouse, pairs, monkeypatch, change
+):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
+    monkeypatch.setattr(tables, "MAX_PATCHES", 3)
+    table = warehouse.mart("pairs")
+    table.replace(spark.range(20_000).selectExpr("md5(string(id)) AS cust_uid", "0 AS n"))
+    large = table.location()
+    for n in range(1, 10):
+        rows = pairs(("always", n), (f"c{n}", n))
+        table.append(rows) if change == "append" else table.upsert(rows, ["cust_uid"])
+        assert len(table.folders_in_use()) <= 4 and large in table.folders_in_use()
+    always = range(1, 10) if change == "append" else [9]
+    expected = [("always", n) for n in always] + [(f"c{n}", n) for n in range(1, 10)]
+    assert_rows(spark.table("mart.pairs").where("n > 0"), expected)
 
 
 def test_a_warehouse_path_may_hold_spaces_and_signs(spark, tmp_path, pairs):
@@ -113,8 +141,15 @@ def test_only_data_that_nothing_reads_is_listed_as_superseded(spark, warehouse,
     assert_rows(listed.select("path"), [(path,) for path in expected])
 
 
-def test_intermediate_rows_are_stored_in_the_shared_folder(spark):
-    stored = materialize(spark.range(3))
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+def test_intermediate_rows_are_stored_in_the_shared_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    stored = materialize(session.range(3))
+    assert all(str(tmp_path) in path for path in stored.inputFiles())
     assert_rows(stored, [(0,), (1,), (2,)])
+
+
+def test_scratch_space_leaves_the_checkpoint_folder_unset(spark):
+    materialize(spark.range(1))
+    assert spark.conf.get(SHARED_FOLDER_SETTING, None) or not spark.sparkContext.getCheckpointDir()
