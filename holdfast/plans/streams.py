@@ -6,10 +6,10 @@ Run again on the same warehouse, a job resumes from its checkpoint and reads onl
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.staging import stage_order_items, stage_orders
-from holdfast.sources.extracts import read_extract
 from holdfast.sources.tables import Table
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming import customers, orders, revenue
+from holdfast.streaming.buckets import BUCKET
 from holdfast.streaming.replay import Replay
 
 
@@ -32,7 +32,7 @@ def stream_clean_orders(
     replay, table = _prepare(spark, source, warehouse, "orders")
     quarantine = replay.warehouse.table("quarantine", "live_orders")
     replay.run(*orders.clean_orders(replay.stream("features_orders"), table, quarantine))
-    return table.read()
+    return table.read().drop(orders.EPOCH_DAY)
 
 
 def stream_order_changes(
@@ -83,9 +83,9 @@ def stream_seller_gmv(
 ) -> DataFrame:
     """Keep each seller's revenue by destination state in ``live/seller_gmv``."""
     replay, table = _prepare(spark, source, warehouse, "seller_gmv")
-    stored_orders = read_extract(spark, source, "features_orders")
+    destinations = replay.stored("features_orders", revenue.order_destinations)
     arriving = replay.stream("order_items_clean", stage_order_items)
-    replay.run(revenue.seller_gmv(arriving, stored_orders, table))
+    replay.run(revenue.seller_gmv(arriving, destinations, table))
     return table.read()
 
 
@@ -95,8 +95,9 @@ def stream_customer_rfm(
     """Keep each customer's last purchase day, order count and spend in ``live/customer_rfm``."""
     replay, table = _prepare(spark, source, warehouse, "customer_rfm")
     arriving = _arriving_orders(replay, "cust_uid", "order_id", "order_ts", "gmv")
-    replay.run(customers.customer_rfm(arriving, table))
-    return table.read()
+    order_ids = replay.warehouse.table("state", "customer_order_ids")
+    replay.run(customers.customer_rfm(arriving, table, order_ids))
+    return table.read().drop(BUCKET)
 
 
 def stream_churn_alerts(
@@ -104,7 +105,7 @@ def stream_churn_alerts(
 ) -> DataFrame:
     """Keep ``live/churn_alerts``: who went 90 days without buying, and when they came back."""
     replay, table = _prepare(spark, source, warehouse, "churn_alerts")
-    spells = replay.warehouse.table("state", "buying_spells")
+    spells, timers = (replay.warehouse.table("state", n) for n in ("buying_spells", "alert_days"))
     arriving = _arriving_orders(replay, "cust_uid", "order_ts", "gmv")
-    replay.run(customers.churn_alerts(arriving, table, spells))
+    replay.run(customers.churn_alerts(arriving, table, spells, timers))
     return table.read()

@@ -6,74 +6,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.frames import stack
 from holdfast.functions.arithmetic import total
 from holdfast.functions.orders import purchase_day
 from holdfast.operators.lifecycle import merge_spells, single_day_spells
 from holdfast.operators.rfm import parse_date
 from holdfast.schemas import AMOUNT
 from holdfast.sources.tables import Table
+from holdfast.streaming.buckets import BUCKET, touched_by, with_bucket
 from holdfast.streaming.dedupe import first_arrivals
-from holdfast.streaming.sinks import batch_note, has_batch, upsert_into, write_once
+from holdfast.streaming.sinks import batch_note, has_batch, write_once
 
+_CUSTOMER = [BUCKET, "cust_uid"]
 
-def customer_rfm(orders: DataFrame, table: Table) -> DataStreamWriter:
+
+def _rows_of(table: Table, customers: DataFrame) -> DataFrame:
+    """These customers' rows of a table that is stored by customer bucket."""
+    customers = with_bucket(customers.select("cust_uid"), "cust_uid")
+    return table.read().where(touched_by(customers)).join(customers, "cust_uid", "left_semi")
+
+
+def customer_rfm(orders: DataFrame, table: Table, order_ids: Table) -> DataStreamWriter:
     """Keep each customer's last purchase day, exact number of distinct orders, and spend.
 
-    Order ids are remembered one per state entry rather than as a set per customer, so a customer
-    with very many orders is spread over all state partitions.
+    ``order_ids`` remembers which batch first brought each customer's order ids. It has a row per
+    id rather than a set per customer, so a customer with very many orders is spread over all of it.
     """
-    known = orders.where("cust_uid IS NOT NULL")
-    new_ids = first_arrivals(known.where("order_id IS NOT NULL").select("cust_uid", "order_id"))
-    purchases = known.select("cust_uid", purchase_day().alias("day"), "gmv")
-    customers = (
-        purchases.unionByName(new_ids, allowMissingColumns=True)
-        .groupBy("cust_uid")
-        .agg(
-            F.max("day").alias("last_purchase_day"),
-            F.count("order_id").cast("int").alias("frequency"),
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ids = with_bucket(batch.select("cust_uid", "order_id").dropna(), "cust_uid", "order_id")
+        if not has_batch(order_ids, batch_id):
+            new = first_arrivals(ids, order_ids.read() if order_ids.exists() else None, BUCKET)
+            marked = new.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            order_ids.append(marked, batch_note(batch_id), sort_by=[BUCKET])
+        new_ids = order_ids.read().where(F.col("batch_id") == batch_id)
+        parts = [
+            batch.select("cust_uid", purchase_day().alias("last_purchase_day"), "gmv"),
+            new_ids.selectExpr("cust_uid", "1 AS frequency"),
+        ]
+        if table.exists():
+            parts.append(_rows_of(table, batch).withColumnRenamed("monetary", "gmv"))
+        customers = stack(parts).groupBy("cust_uid").agg(
+            F.max("last_purchase_day").alias("last_purchase_day"),
+            total("frequency", "int").alias("frequency"),
             total("gmv", AMOUNT).alias("monetary"),
         )
-    )
-    return upsert_into(customers, table, ["cust_uid"])
+        _store(table, customers, batch_note(batch_id))
+
+    return write_once(orders.where("cust_uid IS NOT NULL"), table, write)
+
 
+def _store(table: Table, customers: DataFrame, note: dict) -> None:
+    table.upsert(with_bucket(customers, "cust_uid").orderBy(*_CUSTOMER), _CUSTOMER, note=note)
 
-def churn_alerts(orders: DataFrame, alerts: Table, spells: Table) -> DataStreamWriter:
+
+def churn_alerts(
+    orders: DataFrame, alerts: Table, spells: Table, timers: Table
+) -> DataStreamWriter:
     """Keep one alert for each buying spell that was followed by 90 days without a purchase.
 
     The clock is the latest purchase day seen. A batch merges its purchases into the ``spells`` of
     their customers and rewrites those customers' alerts, which corrects or withdraws alerts after
-    late rows. It also raises the alerts of everyone else whose 90 days ran out as the clock moved.
-    Event-time timers are not used, because they need a watermark and that would drop late rows.
+    late rows. It also raises the alerts of everyone else whose 90 days ran out as the clock moved,
+    whom ``timers`` lists by day. Event-time timers would need a watermark, which drops late rows.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        before = parse_date(alerts.note().get("clock")) or date.min
+        now = max(before, batch.agg(F.max(purchase_day())).first()[0] or date.min)
+        note = batch_note(batch_id) | {"clock": now.isoformat()}
+        was_pending, is_pending = (F.expr(f"alert_day > DATE'{day}'") for day in (before, now))
+        days = single_day_spells(batch)
+        if not has_batch(timers, batch_id):
+            ends = merge_spells(days).where(is_pending).select("alert_day", "cust_uid")
+            timers.append(ends, note, sort_by=ends.columns)
         if not has_batch(spells, batch_id):
-            _extend_spells(spells, batch, batch_id)
-        _revise_alerts(alerts, spells)
+            earlier = [_rows_of(spells, batch).select(days.columns)] if spells.exists() else []
+            _store(spells, merge_spells(stack([days, *earlier])), note)
+        newly_due = timers.read().where(was_pending & ~is_pending)
+        affected = _rows_of(spells, stack([batch, newly_due])).drop(BUCKET)
+        alerts.upsert(affected, ["cust_uid"], delete_if=is_pending, note=note)
 
     return write_once(orders.select("cust_uid", "order_ts", "gmv"), alerts, write)
-
-
-def _clock(table: Table) -> date:
-    return parse_date(table.note().get("clock")) or date.min
-
-
-def _extend_spells(spells: Table, orders: DataFrame, batch_id: int) -> None:
-    latest_day = orders.agg(F.max(purchase_day())).first()[0] or date.min
-    note = batch_note(batch_id) | {"clock": max(_clock(spells), latest_day).isoformat()}
-    pieces = single_day_spells(orders)
-    if spells.exists():
-        earlier = spells.read().join(pieces, "cust_uid", "left_semi")
-        pieces = earlier.select(*pieces.columns).union(pieces)
-    spells.upsert(merge_spells(pieces), ["cust_uid"], note=note)
-
-
-def _revise_alerts(alerts: Table, spells: Table) -> None:
-    """Catch the alerts up with the latest change to the spells."""
-    before, now = (F.lit(_clock(table).isoformat()).cast("date") for table in (alerts, spells))
-    affected = spells.read()
-    if alerts.exists():
-        newly_due = affected.where((F.col("alert_day") > before) & (F.col("alert_day") <= now))
-        customers = spells.keys_last_upserted().union(newly_due.select("cust_uid"))
-        affected = affected.join(customers, "cust_uid", "left_semi")
-    alerts.upsert(affected, ["cust_uid"], delete_if=F.col("alert_day") > now, note=spells.note())

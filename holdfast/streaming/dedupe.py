@@ -1,22 +1,19 @@
 """Dropping resent rows from a stream, however late and however often they come."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from holdfast.frames import join_null_safe
+from holdfast.streaming.buckets import touched_by
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
-
-    On a stream, ``dropDuplicates`` shuffles every copy of a row to the one task that holds its
-    state. Copies are therefore merged within each Arrow batch first, which needs no state and
-    leaves that task a few of every ten thousand.
-    """
 
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from copies.aggregate([]).to_batches()
+def first_arrivals(batch: DataFrame, stored: DataFrame | None, sorted_by: str) -> DataFrame:
+    """The distinct rows of a batch that are not among the ``stored`` ones, if there are any.
 
-    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()
+    Unlike a streaming ``dropDuplicates``, this merges copies before it shuffles them and keeps no
+    state beside the table. Only the stored rows with one of the batch's values of ``sorted_by``
+    are read.
+    """
+    if stored is None:
+        return batch.distinct()
+    nearby = stored.where(touched_by(batch, sorted_by))
+    return join_null_safe(batch, nearby, batch.columns, "left_anti").distinct()

@@ -10,7 +10,9 @@ from holdfast.operators.quality import TOLERANCE
 from holdfast.schemas import TOTAL
 from holdfast.sources.tables import Table
 from holdfast.streaming.dedupe import first_arrivals
-from holdfast.streaming.sinks import append_to, upsert_into
+from holdfast.streaming.sinks import append_to, batch_note, upsert_into, write_once
+
+EPOCH_DAY = "epoch_day"
 
 
 def _missing_key() -> Column:
@@ -19,12 +21,19 @@ def _missing_key() -> Column:
 
 
 def clean_orders(orders: DataFrame, accepted: Table, quarantine: Table) -> list[DataStreamWriter]:
-    """Append each distinct keyed order row once; set rows without a key aside with the reason."""
+    """Append each distinct keyed order row once; set rows without a key aside with the reason.
+
+    Accepted rows are stored by ``epoch_day`` of purchase, as a copy can only be on the same day.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = first_arrivals(batch, accepted.read() if accepted.exists() else None, EPOCH_DAY)
+        accepted.append(new, batch_note(batch_id), sort_by=[EPOCH_DAY, "order_id"])
+
+    day = F.unix_date(F.col("order_purchase_timestamp").cast("date"))
+    keyed = orders.where(_missing_key().isNull()).withColumn(EPOCH_DAY, day)
     rejected = orders.withColumn("reason", _missing_key()).where("reason IS NOT NULL")
-    return [
-        append_to(first_arrivals(orders.where(_missing_key().isNull())), accepted),
-        append_to(rejected, quarantine),
-    ]
+    return [write_once(keyed, accepted, write), append_to(rejected, quarantine)]
 
 
 def order_changes(changes: DataFrame, table: Table) -> DataStreamWriter:

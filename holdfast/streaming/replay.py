@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -61,7 +62,7 @@ class Replay:
         self.source = source
         self.job = job
         self.batches = batches
-        # How large the streamed extracts can get while this job's checkpoint lasts.
+        # How large the extracts that the job reads can get while the job's checkpoint lasts.
         self._max_bytes = 0.0
 
     def stream(
@@ -69,32 +70,48 @@ class Replay:
     ) -> DataFrame:
         """The extract as a stream with its declared schema, put through a row-wise ``project``.
 
-        A folder is watched as it is, so a later run picks up the files that were added. An extract
-        that cannot grow, and has too few files to arrive in batches, is first cut into pieces.
+        A folder is watched, so a later run picks up the files that were added. If the first run
+        finds too few files for its batches, those files are cut into pieces, which stand in for
+        them from then on.
         """
         spark, schema = self.warehouse.spark, EXTRACTS[name]
-        rows, path = read_extract(spark, self.source, name), extract_path(self.source, name)
-        require_columns(rows.columns, schema.names, name)
-        is_folder, file_count = files.is_folder(spark, path), len(rows.inputFiles())
-        may_grow = is_folder and not self.warehouse.is_throwaway
-        has_final_size = files.exists(spark, path) and not may_grow
-        self._max_bytes += files.size_in_bytes(spark, path) if has_final_size else math.inf
-        if may_grow or (is_folder and file_count >= self.batches):
-            return project(self._watch(path, schema, file_count))
-        inbox = self._cut_up(name, project(rows.to(schema)))
-        pieces = inbox.read()
-        return self._watch(inbox.location(), pieces.schema, len(pieces.inputFiles()))
-
-    def _cut_up(self, name: str, rows: DataFrame) -> Table:
-        """Store the rows in enough files for all batches, unless an earlier run has done so."""
+        rows, path = self._read(name), extract_path(self.source, name)
         inbox = self.warehouse.table("inbox", f"{name}_for_{self.job}")
+        if not files.is_folder(spark, path):
+            origin = {"extract": extract_version(spark, self.source, name)}
+            if inbox.exists() and inbox.note() != origin:
+                raise BadDataError(
+                    f"{name} has changed since it was streamed; only a folder can grow"
+                )
+            return self._in_pieces(inbox, project(rows.to(schema)), origin)
+        names = [file.rsplit("/", 1)[-1] for file in rows.inputFiles()]
+        cut = inbox.note().get("files", names if len(names) < self.batches else [])
+        is_cut = F.col("_metadata.file_name").isin(cut)
+        pieces = self._in_pieces(inbox, project(rows.where(is_cut).to(schema)), {"files": cut})
+        return project(self._watch(path, schema, len(names)).where(~is_cut)).union(pieces)
+
+    def stored(self, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A table for batches to look up, which is derived again only when its extract changes."""
+        rows, table = self._read(name), self.warehouse.table("state", f"{name}_for_{self.job}")
         origin = {"extract": extract_version(self.warehouse.spark, self.source, name)}
+        return table.read() if table.note() == origin else table.replace(derive(rows), origin)
+
+    def _read(self, name: str) -> DataFrame:
+        """An extract, whose size counts towards the job's. Only a lone file is sure not to grow."""
+        spark, path = self.warehouse.spark, extract_path(self.source, name)
+        rows = read_extract(spark, self.source, name)
+        require_columns(rows.columns, EXTRACTS[name].names, name)
+        is_file = files.exists(spark, path) and not files.is_folder(spark, path)
+        self._max_bytes += files.size_in_bytes(spark, path) if is_file else math.inf
+        return rows
+
+    def _in_pieces(self, inbox: Table, rows: DataFrame, origin: dict) -> DataFrame:
+        """Stream the rows from enough files for all batches, which only the first run writes."""
         if not inbox.exists():
             rows_per_file = math.ceil(rows.count() / (self.batches * self._partitions()))
             inbox.replace(rows, origin, rows_per_file=rows_per_file)
-        elif inbox.note() != origin:
-            raise BadDataError(f"{name} has changed since it was streamed; only a folder can grow")
-        return inbox
+        pieces = inbox.read()
+        return self._watch(inbox.location(), pieces.schema, len(pieces.inputFiles()))
 
     def _watch(self, folder: str, schema: StructType, file_count: int) -> DataFrame:
         per_batch = min(math.ceil(file_count / self.batches), MAX_FILES_PER_BATCH)

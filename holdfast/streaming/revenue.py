@@ -8,8 +8,9 @@ from holdfast.frames import join_null_safe
 from holdfast.functions.arithmetic import total
 from holdfast.functions.orders import known_state, purchase_day
 from holdfast.operators import revenue, sellers
-from holdfast.sources.scratch import cached, materialize
+from holdfast.sources.scratch import cached
 from holdfast.sources.tables import Table
+from holdfast.streaming.buckets import BUCKET, touched_by, with_bucket
 from holdfast.streaming.sinks import batch_note, has_batch, upsert_into, write_once
 
 
@@ -53,19 +54,24 @@ def rolling_revenue(
     return write_once(daily, table, write)
 
 
-def seller_gmv(items: DataFrame, stored_orders: DataFrame, table: Table) -> DataStreamWriter:
-    """Keep each seller's items and revenue by destination state, looking arriving items up.
+def order_destinations(orders: DataFrame) -> DataFrame:
+    """Each order's row count per state, laid out to be stored for ``seller_gmv`` to look up."""
+    counts = sellers.order_row_counts(orders, ["cust_state"])
+    return with_bucket(counts, "order_id").orderBy(BUCKET, "order_id")
 
-    The join runs inside the batch, where a batch's items can be totalled before it and Spark can
-    still adapt its plan. The stored totals are the only state, and only those that a batch adds
-    to are summed again.
+
+def seller_gmv(items: DataFrame, destinations: DataFrame, table: Table) -> DataStreamWriter:
+    """Keep each seller's items and revenue by state, looking items up in ``order_destinations``.
+
+    The join runs inside the batch, so that it reads only the buckets of the batch's orders. The
+    stored totals are the only state, and only those that a batch adds to are summed again.
     """
-    destinations = materialize(sellers.order_row_counts(stored_orders, ["cust_state"]))
     key = ["seller_id", "cust_state"]
     totals = F.sum("items").alias("items"), total("gmv").alias("gmv")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(sellers.seller_sales(batch, destinations)) as sales:
+        nearby = destinations.where(touched_by(with_bucket(batch, "order_id")))
+        with cached(sellers.sales_from_counts(batch, nearby, ["cust_state"])) as sales:
             if table.exists():
                 earlier = join_null_safe(table.read(), sales.select(*key), key, "left_semi")
                 sales = sales.unionByName(earlier).groupBy(*key).agg(*totals)

@@ -13,7 +13,7 @@ from holdfast.operators.staging import stage_orders
 from holdfast.plans import incremental_sql, marts_sql, streams, streams_sql
 from holdfast.sources import tables
 from holdfast.sources.tables import Table
-from holdfast.streaming import customers
+from holdfast.streaming import buckets, customers, revenue
 from tests import samples
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import order
@@ -55,6 +55,7 @@ def resumed(spark, odd_source, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(Table, "_publish", publish_and_die)
         patch.setattr(tables, "MAX_PATCHES", 1)
+        patch.setattr(tables, "MAX_FOLDERS", 1)
         roots = {job: str(tmp_path_factory.mktemp("stream")) for job in JOBS}
         return {job: pool.submit(stop_and_resume, job, root) for job, root in roots.items()}
 
@@ -87,6 +88,34 @@ def test_a_rerun_reads_only_the_files_that_were_added_to_a_folder(spark, warehou
         assert_rows(days.select("orders"), [(delivered.stop,)])
 
 
+def test_a_folder_of_one_file_arrives_in_several_batches(spark, warehouse, tmp_path):
+    (tmp_path / "features_orders.parquet").mkdir()
+    rows = samples.as_arrow(
+        "features_orders", [order(f"o{n}", "A", "2018-01-01") for n in range(48)]
+    )
+    pq.write_table(rows, tmp_path / "features_orders.parquet" / "first day.parquet")
+    days = streams.stream_daily_kpis(spark, str(tmp_path), warehouse=warehouse.root)
+    assert_rows(days.select("orders"), [(48,)])
+    assert warehouse.table("live", "daily_kpis").note()["batch_id"] == 2
+
+
+def test_the_orders_are_laid_out_once_for_items_to_look_up(spark, odd_source, warehouse):
+    for _ in range(2):
+        streams.stream_seller_gmv(spark, odd_source, warehouse=warehouse.root)
+    assert warehouse.table("state", "features_orders_for_seller_gmv").version_number() == 1
+
+
+def test_a_small_batch_reads_a_small_part_of_the_stored_orders(spark, warehouse):
+    orders = spark.range(200_000).selectExpr("string(id) AS order_id", "'SP' AS cust_state")
+    table = warehouse.table("state", "destinations")
+    stored = table.replace(revenue.order_destinations(orders), rows_per_file=5000)
+    batch = buckets.with_bucket(orders.limit(3), "order_id")
+    nearby = stored.where(buckets.touched_by(batch))
+    assert {"0", "1", "2"} <= {row.order_id for row in nearby.collect()}
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 30_000
+
+
 def test_a_lone_file_that_was_rewritten_is_not_silently_ignored(spark, warehouse, tmp_path):
     source = samples.write_source(tmp_path / "source")
     streams.stream_daily_kpis(spark, source, warehouse=warehouse.root)
@@ -98,14 +127,14 @@ def test_a_lone_file_that_was_rewritten_is_not_silently_ignored(spark, warehouse
 def test_alerts_follow_the_clock_and_late_rows(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    alerts, spells = warehouse.table("live", "alerts"), warehouse.table("state", "spells")
+    alerts, *state = (warehouse.table("live", name) for name in ("alerts", "spells", "timers"))
 
     def after(row):
         pq.write_table(
             samples.as_arrow("features_orders", [row]), inbox / f"{row['order_id']}.parquet"
         )
         arriving = spark.readStream.schema(schemas.ORDERS).parquet(str(inbox))
-        writer = customers.churn_alerts(stage_orders(arriving), alerts, spells)
+        writer = customers.churn_alerts(stage_orders(arriving), alerts, *state)
         writer.trigger(availableNow=True).start().awaitTermination()
         return alerts.read().select("cust_uid", "alert_day", "returned_day")
 
