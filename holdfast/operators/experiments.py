@@ -2,16 +2,20 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.frames import stack
+from holdfast.functions.arithmetic import flag, fraction, or_zero, total
+from holdfast.functions.orders import CHURN_DAYS, SECONDS_PER_DAY, seconds_between
 from holdfast.operators.campaigns import Z_95, likeliest_first
-from holdfast.operators.features import LABEL
-from holdfast.operators.ranking import with_row_number
+from holdfast.operators.ranking import with_row_number, with_running_totals
+from holdfast.schemas import AMOUNT
+from holdfast.sources.scratch import materialize
 
 DEFAULT_FRACTION = 0.3
 DEFAULT_EXPERIMENT = "retention"
-ARMS = ("treatment", "control")
+TREATED, CONTROL = "treated", "control"
 
 
 def assign_arms(
@@ -29,28 +33,95 @@ def assign_arms(
     toss = F.md5(F.concat(F.lit(f"{experiment}:"), F.expr("string((priority + 1) div 2)")))
     treated = (toss < "8") == (F.col("priority") % 2 == 1)
     targeted = ranked.where(F.col("priority") <= math.ceil(fraction * size))
-    return targeted.withColumn("arm", F.when(treated, ARMS[0]).otherwise(ARMS[1]))
+    return targeted.withColumn("arm", F.when(treated, TREATED).otherwise(CONTROL))
 
 
-def experiment_readout(arms: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """For return rate and spend per customer: both arms' means, their difference and its range.
+def _follows_contact(horizon_days: int) -> Column:
+    """Whether a purchase came after ``sent_at``, and at most so many times 24 hours after it."""
+    elapsed = seconds_between(F.col("sent_at"), F.col("order_ts"))
+    return (elapsed > 0) & (elapsed <= horizon_days * SECONDS_PER_DAY)
 
-    ``outcomes`` is the snapshot of the day on which the campaign started, and only its customers
-    count. The 95% range uses each arm's own variance, and is null with under two customers in one.
+
+def experiment_members(
+    contacts: DataFrame, orders: DataFrame, horizon_days: int = CHURN_DAYS
+) -> DataFrame:
+    """Each experiment's customers once, with whether they ``returned`` and the ``gmv`` they spent.
+
+    A customer's first dated contact, the lowest ``contact_id`` on a tie, sets their arm, discount
+    and starting time. Reminders and later listings in the other arm change nothing.
     """
-    measures = f"'return_rate', double(1 - {LABEL}), 'gmv_per_customer', double(future_gmv)"
-    observed = arms.join(outcomes, "cust_uid").selectExpr(
-        "arm", f"stack(2, {measures}) AS (measure, value)"
+    first = F.min(F.struct("sent_at", "contact_id", "arm", "discount")).alias("first")
+    members = (
+        contacts.dropna(subset=["cust_uid", "sent_at"])
+        .groupBy("experiment", "cust_uid")
+        .agg(first)
+        .select("experiment", "cust_uid", "first.*")
     )
-    statistics = {"customers": F.count, "mean": F.avg, "variance": F.var_samp}
-    summary = observed.groupBy("measure").agg(
-        *(
-            statistic(F.when(F.col("arm") == arm, F.col("value"))).alias(f"{arm}_{name}")
-            for name, statistic in statistics.items()
-            for arm in ARMS
+    counts = _follows_contact(horizon_days)
+    return (
+        members.join(orders.select("cust_uid", "order_ts", "gmv"), "cust_uid", "left")
+        .groupBy("experiment", "cust_uid", "arm", "discount")
+        .agg(
+            F.max(flag(counts)).alias("returned"), total(F.when(counts, F.col("gmv"))).alias("gmv")
         )
     )
-    difference = F.col("treatment_mean") - F.col("control_mean")
-    margin = Z_95 * F.sqrt(sum(F.try_divide(f"{arm}_variance", f"{arm}_customers") for arm in ARMS))
-    effect = {"difference": difference, "ci_lo": difference - margin, "ci_hi": difference + margin}
-    return summary.withColumns(effect).drop(*(f"{arm}_variance" for arm in ARMS))
+
+
+def experiment_readout(members: DataFrame) -> DataFrame:
+    """Per experiment, arm and discount: return rate and spend, and the lift over the controls.
+
+    ``lift_abs`` is the difference of the return rates, and its 95% range uses each group's own
+    variance. They are null for the controls themselves, and where an experiment has none.
+    """
+    rate = fraction(F.sum("returned"), F.count("*"))
+    groups = members.groupBy("experiment", "arm", "discount").agg(
+        F.count("*").alias("members"),
+        F.sum("returned").alias("returned"),
+        rate.alias("return_rate"),
+        fraction(F.sum("gmv"), F.count("*")).alias("gmv_per_member"),
+        (rate * (1 - rate) / F.count("*")).alias("variance"),
+    )
+
+    def of_controls(name: str) -> Column:
+        own = F.when(F.col("arm") == CONTROL, F.col(name))
+        return F.max(own).over(Window.partitionBy("experiment"))
+
+    lift = F.when(F.col("arm") == TREATED, F.col("return_rate") - of_controls("return_rate"))
+    margin = Z_95 * F.sqrt(F.col("variance") + of_controls("variance"))
+    effect = {"lift_abs": lift, "lift_ci_lo": lift - margin, "lift_ci_hi": lift + margin}
+    return groups.withColumns(effect).drop("variance")
+
+
+def attribute_orders(
+    orders: DataFrame, contacts: DataFrame, horizon_days: int = CHURN_DAYS
+) -> DataFrame:
+    """Every order row with the customer's latest earlier offer within the horizon, and its cost.
+
+    Offers and purchase times are put in one order, in which a running count of a customer's offers
+    gives each purchase the number of the latest. So no offer is paired with every order, and a
+    reseller's rows are cut into ranges like any others. The higher ``contact_id`` wins a tie.
+    """
+    moment = ["cust_uid", "order_ts"]
+    offers = contacts.where(F.col("arm") == TREATED).selectExpr(
+        "cust_uid", "sent_at AS order_ts", "1 AS offer", "contact_id", "experiment", "discount"
+    )
+    events = stack([offers, orders.selectExpr(*moment, "0 AS offer")]).dropna(subset=moment)
+    order = ["order_ts", "offer", "contact_id"]
+    numbered = materialize(with_running_totals(events.distinct(), order, ["offer"], ["cust_uid"]))
+    latest = numbered.where("offer = 1").withColumnRenamed("order_ts", "sent_at")
+    credited = (
+        numbered.where("offer = 0")
+        .select(*moment, "offer_through")
+        .join(latest, ["cust_uid", "offer_through"])
+        .where(_follows_contact(horizon_days))
+    )
+    elapsed = seconds_between(F.col("sent_at"), F.col("order_ts"))
+    return orders.join(credited, moment, "left").select(
+        "order_id",
+        *moment,
+        "gmv",
+        "contact_id",
+        "experiment",
+        fraction(elapsed, F.lit(SECONDS_PER_DAY)).alias("days_since_offer"),
+        (or_zero("gmv") * F.col("discount")).cast(AMOUNT).alias("discount_cost"),
+    )

@@ -1,14 +1,20 @@
-"""Jobs that turn churn scores into target lists and valued discount campaigns."""
+"""Jobs that turn churn scores into valued discount campaigns, and measure those that were run."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import schemas
+from holdfast.frames import require_columns
+from holdfast.functions.orders import CHURN_DAYS
+from holdfast.ml.uplift import fit_uplift_model
 from holdfast.operators import campaigns, experiments, features
 from holdfast.operators.campaigns import DEFAULT_CAMPAIGN, FINE_GRID, POLICY, Campaign
 from holdfast.operators.experiments import DEFAULT_EXPERIMENT, DEFAULT_FRACTION
+from holdfast.operators.staging import stage_orders
 from holdfast.sources.csv_input import read_csv_columns
 from holdfast.sources.csv_output import export_csv, read_export
+from holdfast.sources.extracts import read_extract
+from holdfast.sources.scratch import materialize
 from holdfast.sources.staged import delivered_scores, staged_orders
 from holdfast.sources.warehouse import Warehouse
 
@@ -132,16 +138,55 @@ def campaign_experiment_arms(
     return experiments.assign_arms(scores, fraction, experiment)
 
 
+def _contacts_and_orders(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    contacts = read_extract(spark, source, "campaign_contacts")
+    require_columns(contacts.columns, schemas.CONTACTS.names, "the contact list")
+    return contacts, stage_orders(read_extract(spark, source, "campaign_orders"))
+
+
 def campaign_experiment_readout(
+    spark: SparkSession, source: str, *, horizon_days: int = CHURN_DAYS
+) -> DataFrame:
+    """Measure each experiment's lift from its contact list and the orders that followed."""
+    members = experiments.experiment_members(*_contacts_and_orders(spark, source), horizon_days)
+    return experiments.experiment_readout(members)
+
+
+def campaign_order_attribution(
+    spark: SparkSession, source: str, *, horizon_days: int = CHURN_DAYS
+) -> DataFrame:
+    """Credit each order to the latest offer before it, so that no two campaigns claim it."""
+    contacts, orders = _contacts_and_orders(spark, source)
+    return experiments.attribute_orders(orders, contacts, horizon_days)
+
+
+def campaign_uplift_model(
     spark: SparkSession,
     source: str,
     *,
-    fraction: float = DEFAULT_FRACTION,
-    experiment: str = DEFAULT_EXPERIMENT,
+    warehouse: str | None = None,
+    held_out: str = "midyear_winback",
+    discounts: tuple[float, ...] = DEFAULT_CAMPAIGN.discounts,
 ) -> DataFrame:
-    """Compare what the treated and the control group bought in the last 90 days.
+    """Predict how far each discount raises each customer's chance of returning.
 
-    Run before any offer goes out, it shows how large a difference arises by chance alone.
+    The model learns from all experiments but ``held_out``. For that one, the predicted lift is
+    reported beside the measured one.
     """
-    arms = campaign_experiment_arms(spark, source, fraction=fraction, experiment=experiment)
-    return experiments.experiment_readout(arms, _snapshot(spark, source))
+    customers = features.churn_features(staged_orders(spark, source))
+    members = materialize(experiments.experiment_members(*_contacts_and_orders(spark, source)))
+    members, is_held_out = members.join(customers, "cust_uid"), F.col("experiment") == held_out
+    predictions = fit_uplift_model(members.where(~is_held_out)).predict(customers, discounts)
+
+    tested = members.where(is_held_out)
+    measured = experiments.experiment_readout(tested).selectExpr(
+        "double(discount) AS discount", "members", "lift_abs AS measured_lift"
+    )
+    predicted = (
+        predictions.join(tested, "cust_uid", "left_semi")
+        .groupBy("discount")
+        .agg(F.avg("uplift").alias("predicted_lift"))
+    )
+    lifts = [row.asDict() for row in sorted(predicted.join(measured, "discount", "left").collect())]
+    Warehouse(spark, warehouse).report("campaign_uplift", {"held_out": held_out, "lifts": lifts})
+    return predictions

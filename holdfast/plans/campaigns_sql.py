@@ -1,7 +1,6 @@
 """The campaign jobs, restated in DuckDB SQL with one row per customer and policy."""
 
 from holdfast.plans.marts_sql import CHURN_SNAPSHOT
-from holdfast.plans.staging_sql import DATED_ORDERS
 
 BEST_SCORES = """(
 SELECT cust_uid, max(churn_prob) FILTER (NOT isnan(churn_prob)) AS churn_prob
@@ -85,20 +84,36 @@ EXPERIMENT_ARMS = f"""
 SELECT cust_uid, churn_prob,
        row_number() OVER (ORDER BY churn_prob DESC NULLS LAST, cust_uid) AS priority,
        if((md5('retention:' || ((priority + 1) // 2)) < '8') = (priority % 2 = 1),
-          'treatment', 'control') AS arm
+          'treated', 'control') AS arm
 FROM {BEST_SCORES} QUALIFY priority <= ceil(0.3::DOUBLE * count(*) OVER ())"""
 
+_FOLLOWS = """order_purchase_timestamp > sent_at
+    AND order_purchase_timestamp <= sent_at + INTERVAL 90 DAY"""
+
+EXPERIMENT_MEMBERS = f"""
+SELECT experiment, m.cust_uid, arm, discount, (count(o.cust_uid) > 0)::INT AS came_back,
+       ifnull(sum(gmv), 0) AS spend
+FROM (SELECT DISTINCT ON (experiment, cust_uid) * FROM campaign_contacts
+      WHERE cust_uid IS NOT NULL AND sent_at IS NOT NULL ORDER BY sent_at, contact_id) m
+LEFT JOIN campaign_orders o ON o.cust_uid = m.cust_uid AND {_FOLLOWS}
+GROUP BY ALL"""
+
 EXPERIMENT_READOUT = f"""
-WITH outcomes AS (
-    SELECT cust_uid, bool_or(latest_day - day < 90)::DOUBLE AS return_rate,
-           ifnull(sum(gmv) FILTER (latest_day - day < 90), 0)::DOUBLE AS gmv_per_customer
-    FROM {DATED_ORDERS} GROUP BY cust_uid HAVING bool_or(latest_day - day >= 90)),
-observed AS (
-    SELECT measure, if(arm = 'treatment', value, NULL) AS t, if(arm = 'control', value, NULL) AS c
-    FROM (UNPIVOT outcomes ON return_rate, gmv_per_customer INTO NAME measure VALUE value)
-    JOIN ({EXPERIMENT_ARMS}) USING (cust_uid))
-SELECT measure, count(t) AS treatment_customers, count(c) AS control_customers,
-       avg(t) AS treatment_mean, avg(c) AS control_mean, avg(t) - avg(c) AS difference,
-       difference - 1.959964 * sqrt(var_samp(t) / count(t) + var_samp(c) / count(c)) AS ci_lo,
-       2 * difference - ci_lo AS ci_hi
-FROM observed GROUP BY measure"""
+WITH arms AS (
+    SELECT experiment, arm, discount, count(*) AS members, sum(came_back)::BIGINT AS returned,
+           avg(came_back) AS return_rate, avg(spend) AS gmv_per_member,
+           var_pop(came_back) / count(*) AS variance
+    FROM ({EXPERIMENT_MEMBERS}) GROUP BY ALL)
+SELECT a.* EXCLUDE (variance), a.return_rate - c.return_rate AS lift_abs,
+       lift_abs - 1.959964 * sqrt(a.variance + c.variance) AS lift_ci_lo,
+       2 * lift_abs - lift_ci_lo AS lift_ci_hi
+FROM arms a LEFT JOIN arms c
+  ON c.experiment = a.experiment AND a.arm = 'treated' AND c.arm = 'control'"""
+
+ATTRIBUTED_ORDERS = f"""
+SELECT DISTINCT ON (n) order_id, o.cust_uid, order_purchase_timestamp AS order_ts, gmv, contact_id,
+       experiment, (epoch_us(order_ts) - epoch_us(sent_at)) / 86400e6 AS days_since_offer,
+       round(ifnull(gmv, 0)::DECIMAL(24, 6) * discount, 6)::DECIMAL(18, 6) AS discount_cost
+FROM (SELECT *, row_number() OVER () AS n FROM campaign_orders) o
+LEFT JOIN campaign_contacts c ON c.cust_uid = o.cust_uid AND arm = 'treated' AND {_FOLLOWS}
+ORDER BY sent_at DESC, contact_id DESC"""

@@ -63,6 +63,9 @@ SCORES = layout(cust_uid=TEXT, churn_prob=DoubleType())
 ORDER_CHANGES = StructType(
     layout(change_id=LongType(), changed_at=TIME, is_deleted=BooleanType()).fields + ORDERS.fields
 )
+CONTACTS = layout(
+    contact_id=LongType(), cust_uid=TEXT, experiment=TEXT, arm=TEXT, discount=AMOUNT, sent_at=TIME
+)
 
 # The five extracts that make up the raw layer, by table name.
 RAW_TABLES = {
@@ -72,4 +75,10 @@ RAW_TABLES = {
     "order_reviews_dedup": REVIEWS,
     "payments_order_agg": PAYMENTS,
 }
-EXTRACTS = {**RAW_TABLES, "campaign_scores": SCORES, "order_changes": ORDER_CHANGES}
+EXTRACTS = {
+    **RAW_TABLES,
+    "campaign_scores": SCORES,
+    "order_changes": ORDER_CHANGES,
+    "campaign_contacts": CONTACTS,
+    "campaign_orders": ORDERS,
+}

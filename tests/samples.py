@@ -41,6 +41,12 @@ def change(change_id, changed_at, row: dict, deleted=False) -> dict:
     return {"change_id": change_id, "changed_at": changed_at, "is_deleted": deleted, **row}
 
 
+def contact(contact_id, cust_uid, sent_at, discount, experiment="spring") -> dict:
+    arm = "treated" if discount else "control"
+    values = contact_id, cust_uid, experiment, arm, discount, sent_at
+    return dict(zip(EXTRACTS["campaign_contacts"].names, values, strict=True))
+
+
 def as_arrow(name: str, rows: list[dict]) -> pa.Table:
     """Rows in an extract's layout. Times may be given as text, and amounts as any number."""
     schema = EXTRACTS[name]
@@ -161,6 +167,16 @@ def odd_extracts(seed: int = 7) -> dict[str, list[dict]]:
         row = {"order_id": order_id} if deleted else some_order() | {"order_id": order_id}
         return change(change_id, datetime(2018, 11, draw.randrange(5, 8)), row, deleted)
 
+    def some_contact(contact_id: int) -> dict:
+        discount = draw.choice((0, "0.05", "0.1"))
+        return contact(
+            contact_id,
+            skewed("reseller", customers),
+            some_order()["order_purchase_timestamp"],
+            discount,
+            draw.choice(["spring", "autumn", "Spring" if discount else "spring"]),
+        )
+
     return {
         "features_orders": with_repeats([some_order() for _ in range(450)]),
         "order_items_clean": with_repeats([some_item() for _ in range(400)]),
@@ -169,4 +185,6 @@ def odd_extracts(seed: int = 7) -> dict[str, list[dict]]:
         "payments_order_agg": with_repeats([some_payment() for _ in range(250)]),
         "campaign_scores": with_repeats([some_score() for _ in range(160)]),
         "order_changes": with_repeats([some_change(n) for n in draw.sample(range(80), 80)]),
+        "campaign_contacts": with_repeats([some_contact(n) for n in draw.sample(range(250), 250)]),
+        "campaign_orders": with_repeats([some_order() for _ in range(300)]),
     }
