@@ -2,11 +2,14 @@
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as SessionDataFrame
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
@@ -68,6 +71,28 @@ def assert_scalable(rows: DataFrame) -> None:
     assert not re.search(unpartitioned, plan), plan
 
 
+@contextmanager
+def watching_plans(watch: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``watch`` all rows that are about to be written or collected, in any thread."""
+
+    def watched(action: Callable) -> Callable:
+        def run(target, *arguments, **options):
+            watch(target._df if isinstance(target, DataFrameWriter) else target)
+            return action(target, *arguments, **options)
+
+        return run
+
+    actions = {
+        DataFrameWriter: ("parquet", "csv", "text"),
+        SessionDataFrame: ("collect", "toArrow"),
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, watched(getattr(owner, name)))
+        yield
+
+
 def local_path(path: str) -> Path:
     """A warehouse path as one that Python can open."""
     return Path(path.removeprefix("file:"))

@@ -1,4 +1,7 @@
-"""Every job that SQL can state, compared with that SQL on supplied, odd and empty extracts."""
+"""Every job that SQL can state, compared with that SQL on supplied, odd and empty extracts.
+
+Each plan that a job writes or collects on the way must be scalable too.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,7 +33,7 @@ from holdfast.plans import (
     streams,
     streams_sql,
 )
-from tests.compare import assert_matches_sql, assert_scalable
+from tests.compare import assert_matches_sql, assert_scalable, watching_plans
 
 JOBS = [
     (quality.key_violations, quality_sql.KEY_VIOLATIONS),
@@ -59,7 +62,7 @@ JOBS = [
     (marts.geo_state, marts_sql.GEO_STATE),
     (exports.export_model_csvs, exports_sql.MODEL_EXPORT_SUMMARY),
     (exports.export_bi_csvs, exports_sql.DASHBOARD_EXPORT_SUMMARY),
-    (refresh.refresh_scores_first, refresh_sql.MART_SUMMARY),
+    (refresh.refresh_all_marts, refresh_sql.MART_SUMMARY),
     (customers.rfm_customers, customers_sql.CUSTOMER_LIST),
     (customers.rfm_segment_summary, customers_sql.SEGMENT_SUMMARY),
     (customers.rfm_migration, customers_sql.SCORE_MIGRATION),
@@ -100,6 +103,7 @@ JOBS = [
     (campaigns.campaign_best_offers, campaigns_sql.BEST_OFFERS),
     (campaigns.campaign_experiment_arms, campaigns_sql.EXPERIMENT_ARMS),
     (campaigns.campaign_experiment_readout, campaigns_sql.EXPERIMENT_READOUT),
+    (campaigns.campaign_order_attribution, campaigns_sql.ATTRIBUTED_ORDERS),
     (incremental.orders_upsert, incremental_sql.MERGED_ORDERS),
     (incremental.rfm_incremental_refresh, incremental_sql.RFM_SCORES_AFTER_CHANGES),
     (incremental.daily_revenue_restatement, incremental_sql.RESTATED_DAYS),
@@ -127,16 +131,15 @@ def comparisons(request, spark, small_source, odd_source, empty_source):
     sources = {"small": small_source, "odd": odd_source, "empty": empty_source}
 
     def compare(job, sql, source):
-        result = job(spark, sources[source])
-        assert_scalable(result)
-        assert_matches_sql(result, sql, sources[source])
+        assert_matches_sql(job(spark, sources[source]), sql, sources[source])
 
     selected = [
         test.callspec.params for test in request.session.items if test.module is request.module
     ]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["job"], case["source"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with watching_plans(assert_scalable):
+        pool = ThreadPoolExecutor(6)
+        yield {(case["job"], case["source"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("job", "sql", "source"), CASES)

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from holdfast.operators import revenue, sellers
 from holdfast.operators.ranking import with_running_totals
 from holdfast.plans import campaigns, customers, marts, sales
-from tests.compare import physical_plan
+from holdfast.sources.staged import staged_items, staged_orders
+from tests.compare import assert_scalable, physical_plan, watching_plans
 
 
 def columns_read(rows: DataFrame) -> set[str]:
@@ -25,7 +27,7 @@ def shuffles(rows: DataFrame) -> int:
         (customers.payment_mix, "cust_uid main_payment_type", 1),
         (customers.trailing_order_counts, "cust_uid order_purchase_timestamp", 1),
         (campaigns.campaign_audience, "cust_uid churn_prob order_purchase_timestamp gmv", 2),
-        (sales.seller_gmv, "order_id seller_id price freight_value", 3),
+        (sales.seller_gmv, "order_id seller_id price freight_value", 2),
     ],
 )
 def test_unused_work_is_left_out(spark, odd_source, job, columns, expected_shuffles):
@@ -50,3 +52,27 @@ def test_a_customers_value_lies_in_a_single_file(spark, odd_source):
     spans = stored.toPandas().groupby("file_name").cust_uid.agg(["min", "max"])
     assert len(spans) > 1
     assert (spans["max"].to_numpy()[:-1] < spans["min"].to_numpy()[1:]).all()
+
+
+def test_each_fact_table_is_shuffled_once_for_the_sellers(spark, odd_source):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = staged_items(session, odd_source), staged_orders(session, odd_source)
+    plan = physical_plan(sellers.seller_sales(*facts, ["cust_state"]))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["seller_id", *["order_id"] * 2]
+
+
+@pytest.mark.parametrize("job", [marts.daily_kpis, marts.daily_revenue, marts.clv_proxy])
+def test_marts_without_a_reference_date_scan_the_orders_once(spark, odd_source, job):
+    executed = []
+    with watching_plans(lambda rows: executed.append((columns_read(rows), shuffles(rows)))):
+        job(spark, odd_source)
+    assert sum("order_purchase_timestamp" in columns for columns, _ in executed) == 1
+    assert sum(count for _, count in executed) == 2
+
+
+def test_a_cross_join_before_a_marts_write_is_noticed(spark, odd_source, monkeypatch):
+    build = revenue.daily_kpis
+    monkeypatch.setattr(revenue, "daily_kpis", lambda rows: build(rows.crossJoin(spark.range(2))))
+    with watching_plans(assert_scalable), pytest.raises(AssertionError, match="NestedLoop"):
+        marts.daily_kpis(spark, odd_source)
