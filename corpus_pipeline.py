@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a source's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to a source's documents. Each result is stored as Parquet and reread."""
     docs = read_extract(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

@@ -46,7 +46,9 @@ def bounded_slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*starts, len(sizes)])]
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """The batches cut by the size of a text or binary column without nulls. Rows stay whole."""
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch[column]).to_numpy()):

@@ -22,7 +22,9 @@ from holdfast.llm.vocabulary import WordCache, join_lists, read_tokenizer
 from holdfast.llm.words import bytes_of, cut_bytes, sorted_distinct
 
 # How byte-level tokenizers cut a text into the pieces that merges stay within.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECE = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 _BEYOND_LATIN = "\u0250"
 # The bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
@@ -37,7 +39,7 @@ def _pieces(word: str) -> list[str]:
 
 
 def _byte_alphabet() -> dict[str, int]:
-    """The byte that each character of a vocabulary stands for. Visible ones stand for themselves."""
+    """The byte behind each character of a vocabulary. Visible bytes stand for themselves."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = sorted(set(range(256)) - set(visible))
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
@@ -145,7 +147,11 @@ def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
         for batch in partition:
             for rows in batches.bounded_slices(4 * batch["ids"].value_lengths().to_numpy()):
                 ids = batch["ids"][rows]
-                yield {"doc_id": batch["doc_id"][rows], "ids": ids, "text": shared.value.decode(ids)}
+                yield {
+                    "doc_id": batch["doc_id"][rows],
+                    "ids": ids,
+                    "text": shared.value.decode(ids),
+                }
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
     schema = "doc_id long, ids array<int>, text string"

@@ -130,7 +130,7 @@ def _links_between(rows: pa.RecordBatch, search: CosineSearch, quantiser: Quanti
 
 
 def _compare(seated: DataFrame, search: CosineSearch) -> DataFrame:
-    """For each meeting of blocks, each linked vector's ``n_links`` and the node that it leads to."""
+    """For each meeting of blocks, each linked vector's ``n_links`` and the node it leads to."""
     quantiser = Quantiser(search.seed)
 
     def compare(meeting: pa.Table) -> batches.Columns:
@@ -150,7 +150,9 @@ def _compare(seated: DataFrame, search: CosineSearch) -> DataFrame:
     return batches.map_groups(seated, [*_CELL, "low_block", "high_block"], compare, schema)
 
 
-def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, search: CosineSearch = CosineSearch()
+) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
     Rows are compared if they have the same ``label`` and dimension, in double precision.
@@ -167,7 +169,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         .withColumn("vector", F.monotonically_increasing_id())
     )
-    members = materialize(rows.join(distinct, ["label", "embedding"], "left").drop("label", "embedding"))
+    members = materialize(
+        rows.join(distinct, ["label", "embedding"], "left").drop("label", "embedding")
+    )
     found = materialize(_compare(_seat(_encode(distinct, search), search.block_size), search))
 
     links = found.select("node", "other").union(members.select("vec_id", "node"))

@@ -58,7 +58,9 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
 
 def band_width(threshold: float, miss_rate: float) -> int:
     """The most registers per band with which a pair at the threshold shares no band so rarely."""
-    fitting = (w for w in range(BUCKETS, 0, -1) if (1 - threshold**w) ** (BUCKETS // w) <= miss_rate)
+    fitting = (
+        w for w in range(BUCKETS, 0, -1) if (1 - threshold**w) ** (BUCKETS // w) <= miss_rate
+    )
     return next(fitting, 1)
 
 

@@ -54,7 +54,7 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent tokens by ascending hash. ``counts`` and ``slots`` end with a row for the rest."""
+    """The frequent tokens by ascending hash. ``counts`` and ``slots`` end with 0 for the rest."""
 
     hashes: np.ndarray
     counts: np.ndarray
@@ -91,14 +91,15 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 def _least_listed_count(counts: DataFrame, max_listed: int) -> int:
     """The least power of two that no more than ``max_listed`` tokens' counts reach."""
     listed = 0
-    for bits, tokens in sorted(counts.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True):
+    by_bit_length = counts.groupBy(F.length(F.bin("n"))).count().collect()
+    for bits, tokens in sorted(by_bit_length, reverse=True):
         if (listed := listed + tokens) > max_listed:
             return 2**bits
     return 1
 
 
 def _build_vocabulary(frequent: pa.Table, totals: np.ndarray, types: np.ndarray) -> Vocabulary:
-    """Move the most frequent tokens from their endings' slots, whose sums are given, to their own."""
+    """Give the commonest tokens slots of their own, out of the given sums of their endings."""
     ordered = frequent.sort_by("token")
     hashes, endings, counts = (ordered[name].to_numpy() for name in ("token", "ending", "n"))
     top = np.argsort(-counts, kind="stable")[: maxent.SLOTS - _SHARED_SLOTS]
@@ -144,7 +145,8 @@ def _train_step(texts: DataFrame, vocabulary: Broadcast, network: maxent.MaxEnt)
 
     schema = "shard int, visits binary, change binary"
     updates = batches.map_partitions(texts.select("text"), descend, schema).repartition("shard")
-    for first, visits, change in batches.map_partitions(updates, _average_updates, schema).collect():
+    averaged = batches.map_partitions(updates, _average_updates, schema)
+    for first, visits, change in averaged.collect():
         shard = slice(first, first + _ROWS_PER_SHARD)
         network.visits[shard] += np.frombuffer(visits, np.float32)
         network.weights[shard] += np.frombuffer(change, np.float16).reshape(-1, maxent.WIDTH)
@@ -234,11 +236,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return F.coalesce(f"more_{name}", F.lit(0))
 
     log_total = float(np.log10(model.train_tokens + model.distinct_tokens + 1))
+    base_score = F.col("log_counts") + more("log_counts") - F.col("n_tokens") * log_total
     sums = scored.withColumn("n_listed", F.col("n_tokens") - F.size("rare")).drop("rare")
     return sums.join(corrections, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_listed") + more("known")).alias("n_known"),
-        (F.col("log_counts") + more("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+        base_score.alias("base_score"),
         (F.col("score") + more("score")).alias("score"),
     )

@@ -85,4 +85,6 @@ class MaxEnt:
             )
             for template_rows, rate in zip(rows, rates, strict=True):
                 places = (template_rows * len(columns))[:, None] + columns
-                np.add.at(pairs, places.ravel(), (gradient * rate[:, None]).view(np.complex64).ravel())
+                np.add.at(
+                    pairs, places.ravel(), (gradient * rate[:, None]).view(np.complex64).ravel()
+                )

@@ -41,7 +41,9 @@ class _Sets:
     def __init__(self, registers: pa.Array, shingles: pa.Array) -> None:
         self.registers = _register_rows(registers)
         data, offsets = bytes_of(shingles)
-        self.hashes, self.starts, self.sizes = data.view(np.uint64), offsets // 8, np.diff(offsets) // 8
+        self.hashes = data.view(np.uint64)
+        self.starts = offsets // self.hashes.itemsize
+        self.sizes = np.diff(self.starts)
 
     def span(self, row: int) -> slice:
         return slice(self.starts[row], self.starts[row + 1])
@@ -78,7 +80,9 @@ class Similarity:
         deviation = np.sqrt(self.threshold * (1 - self.threshold) / buckets)
         return estimate >= self.threshold - _ESTIMATE_DEVIATIONS * deviation - 1 / buckets
 
-    def reached(self, common: np.ndarray | int, summed_sizes: np.ndarray | int) -> np.ndarray | bool:
+    def reached(
+        self, common: np.ndarray | int, summed_sizes: np.ndarray | int
+    ) -> np.ndarray | bool:
         """Whether sets with so many shingles in common are linked, decided in whole numbers."""
         ratio = Fraction(self.threshold).limit_denominator(10**6)
         return common * ratio.denominator >= (summed_sizes - common) * ratio.numerator
@@ -128,10 +132,8 @@ def _first_links(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
             right = _Sets(pairs["other_registers"], pairs["other_shingles"])
             rows = np.arange(len(pairs))
             rows = rows[similarity.plausible(left, rows, right, rows)]
-            common = [
-                len(np.intersect1d(left.hashes[left.span(row)], right.hashes[right.span(row)], True))
-                for row in rows
-            ]
+            both = ((left.hashes[left.span(row)], right.hashes[right.span(row)]) for row in rows)
+            common = [len(np.intersect1d(*two, assume_unique=True)) for two in both]
             rows = rows[similarity.reached(np.array(common), left.sizes[rows] + right.sizes[rows])]
             yield {"node": pairs["node"].take(rows), "other": pairs["other"].take(rows)}
 
@@ -144,14 +146,17 @@ def _first_links(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
         .where(F.col("choice") <= _FIRST_TRIES)
     )
     own = sets.select("node", "registers", "shingles")
-    pairs = tries.join(own.toDF("other", "other_registers", "other_shingles"), "other").join(own, "node")
+    others = own.toDF("other", "other_registers", "other_shingles")
+    pairs = tries.join(others, "other").join(own, "node")
     return materialize(batches.map_partitions(pairs, confirm, LINKS))
 
 
 def _form_blocks(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
     """Each node's ``block``. Components stay together, next to those that they share bands with."""
     anchors = members.groupBy("component_id").agg(F.min("other").alias("anchor"))
-    weights = sets.groupBy("node").agg(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"))
+    weights = sets.groupBy("node").agg(
+        F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+    )
     nodes = members.select("node", "component_id").distinct().join(weights, "node")
     ordered = with_running_totals(
         look_up(nodes, anchors, "component_id"), ["anchor", "component_id", "node"], ["weight"]
@@ -165,7 +170,7 @@ def _meetings(members: DataFrame, blocks: DataFrame) -> DataFrame:
 
     These are the blocks that hold a node of another component in one of its bands.
     """
-    parts = members.join(blocks.drop("component_id"), "node").select("band", "block", "component_id")
+    parts = members.select("band", "node").join(blocks, "node").drop("node")
     parts = materialize(parts.distinct())
     partners = parts.groupBy("band", F.col("block").alias("partner")).agg(
         F.min("component_id").alias("least"), F.max("component_id").alias("greatest")
@@ -191,7 +196,8 @@ def _settle(meeting: pa.Table, similarity: Similarity) -> batches.Columns:
         waiting[row] = False
         others = np.flatnonzero(waiting & (labels != labels[row]))
         others = others[(bands[others] == bands[row]).any(axis=1)]
-        if not len(others) or not len(others := others[similarity.plausible(sets, row, sets, others)]):
+        others = others[similarity.plausible(sets, row, sets, others)]
+        if not len(others):
             continue
         sizes = sets.sizes[others]
         marked[codes[sets.span(row)]] = True

@@ -148,7 +148,9 @@ def _search(index: MultiIndex, queries: DataFrame, k: int, candidates: int) -> D
     probes = _probes(index, queries, candidates)
     blocks = F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("blocks")
     loads = materialize(probes.groupBy("shard").agg(blocks))
-    asking = probes.join(loads, "shard").withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
+    asking = probes.join(loads, "shard").withColumn(
+        "block", F.pmod(F.xxhash64("query_id"), "blocks")
+    )
     answering = index.entries.join(loads.toDF("shard", "copies"), "shard").withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     )

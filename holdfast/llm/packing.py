@@ -59,7 +59,8 @@ class _Encoder:
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return batches.lists_of(batches.offsets_of(np.concatenate(lengths)), np.array(ids, np.int32))
+        offsets = batches.offsets_of(np.concatenate(lengths))
+        return batches.lists_of(offsets, np.array(ids, np.int32))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text and then the end id, as the bytes of ``id_type`` values."""
@@ -163,7 +164,8 @@ def _cut_ids(tokens: DataFrame, layout: DataFrame, id_type: np.dtype) -> DataFra
             columns = {name: rows[name].take(owners) for name in ("doc_id", "source", "doc_tokens")}
             columns |= zip(_PIECE_FIELDS, rows["pieces"].flatten().flatten())
             ids = bytes_of(rows["ids"])[0].view(id_type).astype("<u4")
-            yield columns | {"ids": cut_bytes(ids, batches.offsets_of(columns["length"].to_numpy()))}
+            offsets = batches.offsets_of(columns["length"].to_numpy())
+            yield columns | {"ids": cut_bytes(ids, offsets)}
 
     pieces = F.sort_array(F.collect_list(F.struct(*_PIECE_FIELDS))).alias("pieces")
     return batches.map_partitions(

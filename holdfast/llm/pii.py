@@ -55,14 +55,14 @@ class Recogniser:
     supporting_words: str
 
     def spans(self, text: str) -> Iterator[Span]:
-        """The leftmost matches that do not overlap and are confirmed. A failed one is not retried."""
+        """Those of the leftmost non-overlapping matches that are confirmed."""
         for match in regex.finditer(self.pattern, text):
             if self.confirms(match.group()):
                 yield Span(self.kind, *match.span(), self._score_in_context(text, *match.span()))
 
     def _score_in_context(self, text: str, start: int, end: int) -> float:
-        around = f"{text[max(0, start - _CONTEXT_CHARS) : start]} {text[end : end + _CONTEXT_CHARS]}"
-        words = set(_WORD.findall(around.lower()))
+        before = text[max(0, start - _CONTEXT_CHARS) : start]
+        words = set(_WORD.findall(f"{before} {text[end : end + _CONTEXT_CHARS]}".lower()))
         supported = not words.isdisjoint(self.supporting_words.split())
         doubted = not words.isdisjoint(_DOUBTFUL_WORDS)
         return round(min(1.0, self.score + _SUPPORT * supported - _DOUBT * doubted), 6)
@@ -103,13 +103,15 @@ def _is_issuable_ssn(candidate: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+_MAILBOX = "[A-Za-z0-9._%+-]"
+_ASSIGNED_SECRET = r"(?i)(?:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:]"
 # The look-behinds of the first two patterns change no match. They stop a long run of letters or
 # digits from being scanned again from each of its characters.
 RECOGNISERS = (
     Recogniser(
         kind="email",
         trigger="@",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+        pattern=rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
         confirms=bool,
         score=0.9,
         supporting_words="email mailto contact write reply",
@@ -164,8 +166,8 @@ RECOGNISERS = (
     ),
     Recogniser(
         kind="secret",
-        trigger=r"(?i)(?:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:]",
-        pattern=r"(?i)(?:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?\K[^\s\"']{8,}",
+        trigger=_ASSIGNED_SECRET,
+        pattern=_ASSIGNED_SECRET + r" ?[\"']?\K[^\s\"']{8,}",
         confirms=lambda found: bool(_digits(found)),
         score=0.6,
         supporting_words="password passwd login auth bearer",

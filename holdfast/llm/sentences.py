@@ -10,7 +10,7 @@ from holdfast.llm.words import bytes_of, cut_bytes, hash_values, sorted_distinct
 # Word beginnings of these lengths stand in for stems, so that inflected forms share evidence.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-_WIDE_PUNCTUATION = "¡¿«»‘’‚“”„…–— "
+_WIDE_PUNCTUATION = "¡¿«»‘’‚“”„…–—\u00a0"
 
 
 class Sentences:
@@ -30,7 +30,8 @@ class Sentences:
         self.texts = owners_of(np.diff(np.searchsorted(self._bounds, self._offsets)))
 
         word_starts, word_ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
-        words = cut_bytes(data[in_word[1:-1]], offsets_of(word_ends - word_starts)).dictionary_encode()
+        letters = data[in_word[1:-1]]
+        words = cut_bytes(letters, offsets_of(word_ends - word_starts)).dictionary_encode()
         self.word_rows = words.indices.to_numpy()
         self.word_sentences = owners_of(np.diff(np.searchsorted(word_starts, self._bounds)))
         plain = pc.utf8_trim(pc.utf8_lower(words.dictionary.cast(pa.string())), _WIDE_PUNCTUATION)

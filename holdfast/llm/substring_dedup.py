@@ -107,7 +107,9 @@ def _without_spans(text: Column, spans: Column) -> dict[str, Column]:
     def remaining(data: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), spans["end"])
         ends = F.concat(spans["start"], F.array(F.length(data)))
-        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        parts = F.zip_with(
+            starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string")
+        )
         return F.array_join(parts, "")
 
     listed = F.coalesce(spans, F.array())

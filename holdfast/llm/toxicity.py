@@ -127,10 +127,11 @@ def _bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
 
 
 def _maximise_likelihood(bags: pa.Table, cues: np.ndarray) -> ToxicityModel:
-    """Fit the noisy-or with Adam. Weights stay positive, and an L1 penalty clears redundant ones."""
+    """Fit the noisy-or with Adam. No weight is negative, and an L1 penalty clears spare ones."""
     toxic = bags["toxic"].to_numpy()
     sentences, found = (bags[name].combine_chunks() for name in ("sentences", "cues"))
-    keys = batches.owners_of(found.value_lengths().to_numpy()) << 32 | sentences.flatten().to_numpy()
+    owners = batches.owners_of(found.value_lengths().to_numpy())
+    keys = owners << 32 | sentences.flatten().to_numpy()
     distinct, sentence_of = np.unique(keys, return_inverse=True)
     bag_of, cue_of = distinct >> 32, found.flatten().to_numpy()
 

@@ -10,7 +10,16 @@ from holdfast.frames import small_table
 _SYLLABLES = "ba do fi gu ka le mo ni pé ra su to vi we zö".split()
 # Names that the operators use for columns of their own.
 CLASHING = "row key node other version edits score kept count ids digest queue cell block".split()
-ODD_TEXTS = [None, "", " \t\n", "\n\n\n", "x", "İ ẞ ǅ Σας", "你好，世界。", "a  b  c \x1c d\x00"]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\n",
+    "\n\n\n",
+    "x",
+    "İ ẞ ǅ Σας",
+    "你好，世界。",
+    "a\u00a0 b\u2003\u2003c \x1c d\x00",
+]
 
 
 def prose(seed, words):
@@ -37,7 +46,9 @@ def documents(spark, rows, schema="doc_id long, text string"):
 
 
 def embeddings(spark, rows):
-    listed = [(key, v.tolist() if isinstance(v, np.ndarray) else v, label) for key, v, label in rows]
+    listed = [
+        (key, v.tolist() if isinstance(v, np.ndarray) else v, label) for key, v, label in rows
+    ]
     return documents(spark, listed, "vec_id long, embedding array<double>, label int")
 
 

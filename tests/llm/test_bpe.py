@@ -11,7 +11,13 @@ from holdfast.llm import bpe, jobs
 from holdfast.llm.vocabulary import WordCache, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0 　'aAé́1²世😀<|", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \t\n\r\x0b\x1c\x85\xa0\u2028\u3000'aAé\u03011²世😀<|",
+    "'s",
+    "'ll",
+    "the",
+    "<|endoftext|>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +59,9 @@ def test_odd_and_long_rows_make_the_round_trip(spark, model, library):
 
 
 def test_null_and_unknown_ids_spell_nothing(spark, model):
-    rows = small_table(spark, [(1, None), (2, [64, None, -1, 99_999, 65])], "doc_id int, ids array<long>")
+    rows = small_table(
+        spark, [(1, None), (2, [64, None, -1, 99_999, 65])], "doc_id int, ids array<long>"
+    )
     assert [row.text for row in bpe.decode_documents(rows, model).collect()] == ["", "ab"]
 
 
@@ -79,6 +87,10 @@ def test_the_job_digests_every_document(spark, small_source, library):
     expected = {}
     for row in stored(small_source, "documents"):
         ids = library.encode(row["text"], add_special_tokens=False).ids
-        digests = (hashlib.sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), row["text"]))
+        digests = (
+            hashlib.sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), row["text"])
+        )
         expected[row["doc_id"]] = (len(ids), *digests)
-    assert {row[0]: row[1:] for row in jobs.bpe_round_trip(spark, small_source).collect()} == expected
+    assert {
+        row[0]: row[1:] for row in jobs.bpe_round_trip(spark, small_source).collect()
+    } == expected

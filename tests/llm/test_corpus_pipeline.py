@@ -30,7 +30,12 @@ def test_each_stage_acts_on_its_case_and_spares_the_rest(spark, medium_source):
     } | dict(enumerate(ODD_TEXTS, 10))
     rows = [(key, text, None, None, None) for key, text in [*cases.items(), (3, flowing)]]
     results, left = stage_results(spark, medium_source, rows), set(cases)
-    for name, dropped in [("toxicity", {5}), ("line_dedup", {2}), ("near_dedup", {4}), ("pii", set())]:
+    for name, dropped in [
+        ("toxicity", {5}),
+        ("line_dedup", {2}),
+        ("near_dedup", {4}),
+        ("pii", set()),
+    ]:
         left -= dropped
         assert {row.doc_id for row in results[name]} == left
     expected = {key: cases[key] for key in left} | {6: f"{prose(22, 30)} <EMAIL>"}

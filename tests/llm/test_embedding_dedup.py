@@ -44,9 +44,21 @@ def test_crowded_clusters_equal_brute_force(spark, block_size, has_cells):
 def test_odd_rows_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(key, vector, 1) for key, vector in enumerate(unusable * 2)]
-    rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1), (None, [1.0, 2.0], 1)]
-    linked = [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (32, [1e-300, 2e-300], 1)]
-    expected = [(key, 0, key, True) for key, *_ in rows] + [(key, 3, 30, key == 30) for key, *_ in linked]
+    rows += [
+        (20, [1.0, 2.0], None),
+        (21, [1.0, 2.0], None),
+        (22, [1.0, 2.0, 0.0], 1),
+        (None, [1.0, 2.0], 1),
+    ]
+    linked = [
+        (30, [1.0, 2.0], 1),
+        (30, [1.0, 2.0], 1),
+        (31, [1e300, 2e300], 1),
+        (32, [1e-300, 2e-300], 1),
+    ]
+    expected = [(key, 0, key, True) for key, *_ in rows] + [
+        (key, 3, 30, key == 30) for key, *_ in linked
+    ]
     found = near_duplicate_vectors(embeddings(spark, rows + linked)).collect()
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
@@ -55,4 +67,6 @@ def test_odd_rows_link_with_nothing(spark):
 def test_the_job_equals_brute_force(spark, small_source):
     rows = sorted(stored(small_source, "embeddings"), key=lambda row: row["vec_id"])
     vectors, labels = (np.array([row[name] for row in rows]) for name in ("embedding", "label"))
-    assert sorted(jobs.embedding_groups(spark, small_source).collect()) == brute_force(vectors, labels)
+    assert sorted(
+        jobs.embedding_groups(spark, small_source).collect()
+    ) == brute_force(vectors, labels)

@@ -17,7 +17,9 @@ def tokens(text):
 def assert_unigram_figures(row, text, counts):
     own, total = tokens(text), counts.total() + len(counts) + 1
     assert (row.n_tokens, row.n_known) == (len(own), sum(token in counts for token in own))
-    assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / total) for t in own), 1e-9)
+    assert row.base_score == pytest.approx(
+        sum(math.log10((counts[t] + 1) / total) for t in own), 1e-9
+    )
 
 
 def test_the_trained_softmax_sums_to_one():
@@ -48,7 +50,9 @@ def test_skip_features_see_past_an_unrelated_word(spark):
         numbers = draw.choices(range(8), k=100)
         return " ".join(f"open{n} any{draw.randrange(300)} close{(n + shift) % 8}" for n in numbers)
 
-    model = language_model.fit_language_model(documents(spark, [(key, text(0)) for key in range(300)]))
+    model = language_model.fit_language_model(
+        documents(spark, [(key, text(0)) for key in range(300)])
+    )
     scored = language_model.score_documents(documents(spark, [(0, text(0)), (1, text(1))]), model)
     matching, crossed = (row.score for row in scored.orderBy("doc_id").collect())
     assert matching > crossed + 100
@@ -61,7 +65,9 @@ def test_joined_counts_give_what_broadcast_counts_give(spark):
     for listed in (4000, 10**6):
         model = language_model.fit_language_model(train, steps=0, max_listed_tokens=listed)
         assert model.rare_counts.isEmpty() == (listed > len(counts))
-        scored = language_model.score_documents(documents(spark, rows), model).orderBy("doc_id").collect()
+        scored = language_model.score_documents(
+            documents(spark, rows), model
+        ).orderBy("doc_id").collect()
         assert len(scored) == len(rows)
         for row in scored:
             assert_unigram_figures(row, dict(rows)[row.doc_id], counts)

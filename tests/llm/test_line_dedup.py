@@ -28,12 +28,16 @@ def test_a_shared_block_is_found_at_any_shift(spark):
 def test_chunks_are_removed_as_a_scan_in_order_would(spark, medium_source):
     texts = {row["doc_id"]: row["text"] for row in stored(medium_source, "documents")}
     kept, seen = {key: dict(enumerate(text.split("\n"), 1)) for key, text in texts.items()}, set()
-    for _, place, content in line_dedup.line_chunks(documents(spark, texts.items())).orderBy("place").collect():
+    for _, place, content in line_dedup.line_chunks(
+        documents(spark, texts.items())
+    ).orderBy("place").collect():
         numbers = range(place.first_line, place.first_line + place.n_lines)
         assert content == "\n".join(kept[place.doc_id][number] for number in numbers)
         assert place.n_lines >= 2
         if content in seen:
-            kept[place.doc_id] = {n: line for n, line in kept[place.doc_id].items() if n not in numbers}
+            kept[place.doc_id] = {
+                n: line for n, line in kept[place.doc_id].items() if n not in numbers
+            }
         seen.add(content)
     expected = {key: "\n".join(remaining.values()) for key, remaining in kept.items()}
     assert expected != texts

@@ -27,7 +27,9 @@ def brute_force(texts, size):
 @pytest.mark.parametrize("size, common", [(40, 20), (3000, 0), (3000, 1000), (3000, 2700)])
 def test_estimates_are_unbiased(size, common):
     draws = np.random.default_rng(0).integers(0, 2**64, (300, 2 * size - common), np.uint64)
-    left, right = (hyperminhash.sketch(list(np.sort(part))) for part in (draws[:, :size], draws[:, -size:]))
+    left, right = (
+        hyperminhash.sketch(list(np.sort(part))) for part in (draws[:, :size], draws[:, -size:])
+    )
     estimates, _ = hyperminhash.estimate_jaccard(left, right, size, size)
     tolerance = 4 * estimates.std() / np.sqrt(len(draws))
     assert estimates.mean() == pytest.approx(common / (2 * size - common), abs=tolerance)
@@ -45,16 +47,28 @@ def test_crowded_groups_chains_and_odd_texts_across_many_blocks(spark):
     at_threshold = [" ".join(words), " ".join(words[:82]), " ".join(words[21:])]
     crowd = [edited(base, seed, 6 - seed % 7) for seed in range(300)]
     short = ["One two", "one\tTWO ", "É", "é", prose(2, 300_000), prose(2, 290_000)]
-    texts = dict(enumerate([*crowd, *chain[::2], *chain[1::2], *at_threshold, *short, *ODD_TEXTS * 2]))
+    texts = dict(
+        enumerate([*crowd, *chain[::2], *chain[1::2], *at_threshold, *short, *ODD_TEXTS * 2])
+    )
     groups = near_dedup.near_duplicate_groups(
-        documents(spark, texts.items()), near_dedup.Similarity(shingle_words=3), block_shingles=15_000
+        documents(spark, texts.items()),
+        near_dedup.Similarity(shingle_words=3),
+        block_shingles=15_000,
     )
     assert sorted(groups.collect()) == brute_force(texts, 3)
 
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(0, 200), prose(1, 200)
-    rows = [(None, text), (1, text), (1, text), (2, edited(text, 0, 1)), (3, other), (4, None), (5, None)]
+    rows = [
+        (None, text),
+        (1, text),
+        (1, text),
+        (2, edited(text, 0, 1)),
+        (3, other),
+        (4, None),
+        (5, None),
+    ]
     kept = near_dedup.drop_near_duplicates(documents(spark, rows))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, 1, 3, 4, 5]

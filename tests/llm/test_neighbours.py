@@ -17,7 +17,9 @@ def recall(found, vectors, query_ids):
         own = sorted(row[1:] for row in found if row.query_id == query)
         assert [rank for rank, *_ in own] == list(range(1, 11))
         assert own == sorted(own, key=lambda row: row[:0:-1])
-        assert [score for *_, score in own] == pytest.approx([distances[key] for _, key, _ in own], 1e-12)
+        assert [score for *_, score in own] == pytest.approx(
+            [distances[key] for _, key, _ in own], 1e-12
+        )
     return len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
 
 
@@ -32,21 +34,26 @@ def test_the_heap_visits_every_cell_by_summed_distance():
 @pytest.mark.parametrize("spread, most_visited", [(0.2, 0.2), (100, 0.9)])
 def test_recall_on_clustered_and_even_vectors(spark, spread, most_visited):
     draw = np.random.default_rng(1)
-    vectors = draw.normal(size=(60, 32))[draw.integers(0, 60, 6000)] + draw.normal(size=(6000, 32)) * spread
+    centres = draw.normal(size=(60, 32))[draw.integers(0, 60, 6000)]
+    vectors = centres + draw.normal(size=(6000, 32)) * spread
     vectors[::9] = vectors[0]
     rows = embeddings(spark, [(key, vector, None) for key, vector in enumerate(vectors)])
     index = neighbours.build_index(rows, sample_size=1000, shard_size=250)
     assert index.entries.groupBy("shard").count().agg({"count": "max"}).first()[0] < 330
     candidates = neighbours.candidates_for_recall(index, 10, 0.97)
     assert candidates < most_visited * len(vectors)
-    found = neighbours.nearest_neighbours(index, rows.where("vec_id % 50 = 0"), candidates=candidates)
+    found = neighbours.nearest_neighbours(
+        index, rows.where("vec_id % 50 = 0"), candidates=candidates
+    )
     assert recall(found.collect(), vectors, range(0, 6000, 50)) >= 0.93
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0], [None], [math.nan], [-math.inf], [1.0, 1.0]]
     usable = [(None, [5.0]), (10, [5.0]), (10, [5.0]), (12, [4.0]), (11, [6.0]), (13, [5.0])]
-    rows = embeddings(spark, [(key, vector, None) for key, vector in [*enumerate(unusable), *usable]])
+    rows = embeddings(
+        spark, [(key, vector, None) for key, vector in [*enumerate(unusable), *usable]]
+    )
     found = neighbours.nearest_neighbours(neighbours.build_index(rows), rows.where("vec_id <= 10"))
     assert sorted(found.collect()) == [(10, 1, 13, 0.0), (10, 2, 11, 1.0), (10, 3, 12, 1.0)]
 
@@ -60,4 +67,6 @@ def test_without_other_rows_there_are_no_neighbours(spark, rows):
 def test_the_job_asks_for_every_hundredth_vector(spark, small_source):
     rows = sorted(stored(small_source, "embeddings"), key=lambda row: row["vec_id"])
     found = jobs.embedding_neighbours(spark, small_source).collect()
-    assert recall(found, np.array([row["embedding"] for row in rows]), range(0, len(rows), 100)) >= 0.9
+    assert recall(
+        found, np.array([row["embedding"] for row in rows]), range(0, len(rows), 100)
+    ) >= 0.9

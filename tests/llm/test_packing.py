@@ -32,13 +32,20 @@ def assert_gapless_and_full(pieces, length):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 30)), min_size=1, max_size=5), st.integers(1, 9))
+@given(
+    st.lists(st.tuples(st.integers(0, 60), st.integers(1, 30)), min_size=1, max_size=5),
+    st.integers(1, 9),
+)
 def test_any_task_can_take_over_the_round_robin(queues, window):
     sizes, weights = zip(*sorted(queues, key=lambda queue: Fraction(*queue)))
     robin = RoundRobin(sizes, weights, window)
     turns = list(robin.turns(range(robin.window_count)))
     assert turns == [t for w in range(robin.window_count) for t in robin.turns(range(w, w + 1))]
-    places = [window_id * window + offset + n for window_id, offset, *_, length in turns for n in range(length)]
+    places = [
+        window_id * window + offset + n
+        for window_id, offset, *_, length in turns
+        for n in range(length)
+    ]
     assert places == list(range(sum(sizes)))
     for window_id, _, queue, position, length in turns:
         assert {robin.window_of(queue, position + n) for n in range(length)} == {window_id}
@@ -47,7 +54,7 @@ def test_any_task_can_take_over_the_round_robin(queues, window):
 @pytest.mark.parametrize("tokenizer", [jobs.WORD_TOKENIZER, jobs.BYTE_TOKENIZER])
 def test_every_id_of_odd_rows_lies_in_one_piece(spark, tokenizer):
     library = Tokenizer.from_file(tokenizer_path(tokenizer))
-    texts = [*ODD_TEXTS, "a<|endoftext|>b <|ENDOFTEXT|> ́e é IT'S", prose(0, 20_000)]
+    texts = [*ODD_TEXTS, "a<|endoftext|>b <|ENDOFTEXT|> \u0301e é IT'S", prose(0, 20_000)]
     rows = [(key, text, [None, "a", "b", "c"][key % 4]) for key, text in enumerate(texts)]
     rows += [(None, "no id", "a"), (77, "twice", "b"), (77, "twice", "b")]
     packed = pack(spark, rows, tokenizer, sequence_length=64, max_queues=2, sequences_per_task=50)
@@ -58,8 +65,13 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, tokenizer):
         for piece in pieces
         for placed in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
     )
-    ids = [(key, [*library.encode(text or "", add_special_tokens=False).ids, 2]) for key, text, _ in rows]
-    assert found == Counter((key, len(own), *placed) for key, own in ids for placed in enumerate(own))
+    ids = [
+        (key, [*library.encode(text or "", add_special_tokens=False).ids, 2])
+        for key, text, _ in rows
+    ]
+    assert found == Counter(
+        (key, len(own), *placed) for key, own in ids for placed in enumerate(own)
+    )
     first = packing.assemble_sequences(packed).where("sequence_id = 0").first()
     in_order = sorted((piece.offset, piece.ids) for piece in pieces if piece.sequence_id == 0)
     assert first.ids == b"".join(own for _, own in in_order)
@@ -67,7 +79,9 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, tokenizer):
 
 def test_every_sequence_has_the_target_mixture_until_a_source_runs_out(spark):
     rows = [(key, prose(key, 100), "code" if key < 10 else "web") for key in range(60)]
-    pieces = pack(spark, rows, sequence_length=100, shares={"code": 1 / 3}, sequences_per_task=7).collect()
+    pieces = pack(
+        spark, rows, sequence_length=100, shares={"code": 1 / 3}, sequences_per_task=7
+    ).collect()
     assert_gapless_and_full(pieces, 100)
     code = Counter()
     for piece in pieces:
@@ -85,8 +99,12 @@ def test_an_empty_table_and_bad_shares(spark):
 
 def test_the_job_checksums_the_librarys_ids(spark, small_source):
     library = Tokenizer.from_file(tokenizer_path(jobs.WORD_TOKENIZER))
-    ids = {row["doc_id"]: [*library.encode(row["text"]).ids, 2] for row in stored(small_source, "documents")}
-    pieces, done = jobs.packed_pieces(spark, small_source).orderBy("start").collect(), defaultdict(int)
+    ids = {
+        row["doc_id"]: [*library.encode(row["text"]).ids, 2]
+        for row in stored(small_source, "documents")
+    }
+    pieces = jobs.packed_pieces(spark, small_source).orderBy("start").collect()
+    done = defaultdict(int)
     assert_gapless_and_full(pieces, 4096)
     for piece in pieces:
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")

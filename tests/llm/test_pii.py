@@ -67,7 +67,11 @@ def test_checksums_and_context_decide(spark):
 
 
 def test_odd_and_long_rows_are_searched_whole(spark):
-    long_texts = ["a" * 10**6 + "@ x@y.test", "7" * 10**6 + ".1.2 1.2.3.4", "1" * 5000 + ".1.2.3 x@y.test"]
+    long_texts = [
+        "a" * 10**6 + "@ x@y.test",
+        "7" * 10**6 + ".1.2 1.2.3.4",
+        "1" * 5000 + ".1.2.3 x@y.test",
+    ]
     rows = [*enumerate([*ODD_TEXTS, *long_texts]), (None, "x@y.test"), (None, "x@y.test")]
     found = pii.find_personal_data(documents(spark, rows)).orderBy("doc_id").collect()
     assert [len(row.spans) for row in found] == [1, 1, *[0] * len(ODD_TEXTS), 1, 1, 1]

@@ -24,7 +24,9 @@ def test_the_job_equals_a_scan_of_one_document_after_the_other(spark, medium_sou
     seen, expected = set(), {}
     for row in sorted(stored(medium_source, "documents"), key=lambda row: row["doc_id"]):
         data, runs = row["text"].encode(), []
-        bounds = substring_dedup.chunk_bounds(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+        bounds = substring_dedup.chunk_bounds(
+            np.frombuffer(data, np.uint8), np.array([0, len(data)])
+        )
         for start, end in pairwise(bounds.tolist()):
             if data[start:end] in seen:
                 runs.append((runs.pop()[0] if runs and runs[-1][1] == start else start, end))

@@ -35,7 +35,12 @@ def test_the_offending_sentence_is_located(spark, model):
 
 def test_odd_long_and_repeated_rows(spark, model):
     long_text = ". ".join(prose(seed, 8) for seed in range(5000, 65_000))
-    rows = [(None, "jorkle"), *enumerate([*ODD_TEXTS, long_text, f"{long_text}. Jorkle."]), (99, "x"), (99, "x")]
+    rows = [
+        (None, "jorkle"),
+        *enumerate([*ODD_TEXTS, long_text, f"{long_text}. Jorkle."]),
+        (99, "x"),
+        (99, "x"),
+    ]
     docs = documents(spark, rows)
     scores = [row.score for row in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()]
     assert all(0 <= score <= 1 for score in scores)
@@ -55,7 +60,9 @@ def test_without_both_classes_nothing_is_toxic(spark, rows):
 def test_the_job_is_accurate_on_held_out_labels(spark, medium_source):
     labels = {row["doc_id"]: row["toxic"] for row in stored(medium_source, "labels")}
     scored = jobs.toxicity_scores(spark, medium_source).collect()
-    outcomes = [(labels[r.doc_id], r.predicted) for r in scored if r.held_out and r.doc_id in labels]
+    outcomes = [
+        (labels[r.doc_id], r.predicted) for r in scored if r.held_out and r.doc_id in labels
+    ]
     assert len(scored) == len(stored(medium_source, "documents"))
     assert outcomes.count((0, 1)) <= 0.02 * len(outcomes)
     assert outcomes.count((1, 1)) > outcomes.count((1, 0))
