@@ -10,6 +10,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,18 +22,27 @@ from holdfast.session import size_shuffles
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """The public functions of ``holdfast.plans`` that take a session first, by command name."""
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions that take a session first and return a DataFrame."""
     jobs = {}
-    for module_info in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{module_info.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_session = list(inspect.signature(function).parameters)[:1] == ["spark"]
-            if takes_session and function.__module__ == module.__name__ and name[0] != "_":
-                jobs[f"{module_info.name}.{name}"] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        is_public = function.__module__ == module.__name__ and not name.startswith("_")
+        takes_session = list(signature.parameters)[:1] == ["spark"]
+        if is_public and takes_session and signature.return_annotation is DataFrame:
+            jobs[name] = function
     return jobs
 
 
+def find_jobs() -> dict[str, Job]:
+    """The jobs of all modules in ``holdfast.plans``, by command name."""
+    return {
+        f"{module.name}.{name}": job
+        for module in pkgutil.iter_modules(plans.__path__)
+        for name, job in jobs_in(importlib.import_module(f"{plans.__name__}.{module.name}")).items()
+    }
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
     option = "--" + name.replace("_", "-")
     described = {"default": default, "help": "default: %(default)s"}
@@ -50,11 +60,11 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument(option, type=kind, **described)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="holdfast", description="Run one analytics job.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -67,9 +77,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the job that the arguments name; store its result, or else show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, input_path, output = map(options.pop, ("job", "input_path", "output"))
     if "campaign" in inspect.signature(job).parameters:
         settings = {field.name: options.pop(field.name) for field in dataclasses.fields(Campaign)}
