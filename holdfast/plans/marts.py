@@ -51,8 +51,10 @@ def rfm_score(
     """Rebuild ``mart.rfm_scored``, by default from 5 (best) to 1 with ties kept together."""
     scorer = scorer_named(scoring)
     store, orders = _open(spark, source, warehouse)
-    profile = OrderProfile.of(orders)
-    customers = materialize(scoring_rules.rfm(orders, parse_date(ref_date) or profile.latest_day))
+    totals, profile = OrderProfile.during(
+        orders, lambda watched: materialize(scoring_rules.purchase_totals(watched))
+    )
+    customers = scoring_rules.rfm_from_totals(totals, parse_date(ref_date) or profile.latest_day)
     return publish_mart(store, "rfm_scored", scorer(customers), profile)
 
 

@@ -66,6 +66,16 @@ class OrderProfile:
     def of(cls, orders: DataFrame) -> "OrderProfile":
         return cls(orders.agg(*_profile_measures()).first().asDict())
 
+    @classmethod
+    def during(
+        cls, orders: DataFrame, store: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, "OrderProfile"]:
+        """What ``store`` computes from the orders and writes, and their profile from that scan."""
+        seen = Observation()
+        stored = store(orders.observe(seen, *_profile_measures()))
+        # When a shuffle turns out empty, Spark drops the plan below it and so the observation.
+        return stored, cls.of(orders) if stored.isEmpty() else cls(seen.get)
+
     @property
     def latest_day(self) -> date | None:
         days = self.measures["latest_epoch_day"]
@@ -128,9 +138,8 @@ def publish_in_one_pass(
     warehouse: Warehouse, name: str, orders: DataFrame, build: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Publish a mart that needs no reference date, profiling the orders as they are read."""
-    seen = Observation()
-    published = publish_mart(warehouse, name, build(orders.observe(seen, *_profile_measures())))
-    # When a shuffle turns out empty, Spark drops the plan below it together with its observation.
-    profile = OrderProfile.of(orders) if published.isEmpty() else OrderProfile(seen.get)
+    published, profile = OrderProfile.during(
+        orders, lambda watched: publish_mart(warehouse, name, build(watched))
+    )
     profile.report(warehouse, name)
     return published
