@@ -1,9 +1,9 @@
 """Runnable jobs: each reads a folder of extracts, applies operators and stores what it must.
 
-Every job is called as ``job(spark, source)``, where ``source`` is the folder holding the Parquet
+Most jobs are called as ``job(spark, source)``, where ``source`` is the folder holding the Parquet
 extracts, and returns a DataFrame. Jobs that store something also take ``warehouse``, the folder
 to keep it in; without it they work in a throw-away warehouse that lasts as long as the Spark
-application.
+application. Jobs that work on stored tables alone take the warehouse in place of the source.
 
 Each ``*_sql`` module restates the results of the module beside it in plain DuckDB SQL. The jobs
 never run that SQL; the tests compare them with it.
