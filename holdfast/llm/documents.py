@@ -44,10 +44,11 @@ def apply_edits(
     """Every row of ``docs`` with the columns that ``rewrite(text, edits)`` adds or replaces.
 
     ``edits`` has at most one row per ``DOCUMENT_KEY`` and a column ``edits``, which is null for
-    the documents that it does not list.
+    the documents that it does not list. The edits are hashed, so the texts need not be sorted.
     """
     rows = docs.select(F.struct(doc_id(), version()).alias("key"), F.struct("*").alias("row"))
-    edited = rows.join(edits.select(F.struct(*DOCUMENT_KEY).alias("key"), "edits"), "key", "left")
+    keyed = edits.select(F.struct(*DOCUMENT_KEY).alias("key"), "edits")
+    edited = rows.join(keyed.hint("shuffle_hash"), "key", "left")
     written = rewrite(F.col("row.text").cast("string"), F.col("edits"))
     columns = {name: written.pop(name.lower(), F.col("row")[name]) for name in docs.columns}
     return edited.select(*(value.alias(name) for name, value in (columns | written).items()))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.documents import DOCUMENT_KEY, apply_edits, doc_id, let, version
-from holdfast.operators.joins import look_up
+from holdfast.operators.joins import key_set, look_up
 from holdfast.sources.scratch import materialize
 
 
@@ -56,7 +56,8 @@ def line_chunks(
     def chunks(lines: Column) -> Column:
         def chunk(start: Column, following: Column) -> Column:
             count = F.coalesce(following, F.size(lines) + 1) - start
-            own = F.slice(lines, start, count)
+            # Unlike ``slice``, this does not copy all of the document's lines for each chunk.
+            own = F.transform(F.sequence(start, start + count - 1), lambda n: F.element_at(lines, n))
             filled = F.size(F.filter(own, lambda line: line.rlike(r"\S")))
             content = F.when(filled >= min_lines, F.array_join(own, "\n"))
             return F.struct(start.alias("first_line"), count.alias("n_lines"), content.alias("content"))
@@ -83,7 +84,7 @@ def later_copies(chunks: DataFrame) -> DataFrame:
     up, so a chunk that fills a third of the corpus is spread over tasks like any other.
     """
     repeated = chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    suspects = materialize(look_up(chunks, repeated, "fingerprint", "left_semi"))
+    suspects = materialize(chunks.join(key_set(repeated), "fingerprint", "left_semi"))
     firsts = suspects.groupBy("content").agg(F.min("place").alias("first_place"))
     return look_up(suspects, firsts, "content").where("place > first_place").select("place.*")
 
