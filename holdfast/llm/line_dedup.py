@@ -22,7 +22,9 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
     for lag in range(1, window):
         padded = F.concat(F.array_repeat(F.lit(0).cast("long"), lag), hashes)
         earlier = F.slice(padded, 1, F.size(hashes))
-        rolling = F.zip_with(rolling, earlier, lambda a, b: F.pmod(a * 48_271 + b, F.lit(2**31 - 1)))
+        rolling = F.zip_with(
+            rolling, earlier, lambda a, b: F.pmod(a * 48_271 + b, F.lit(2**31 - 1))
+        )
     return rolling
 
 
@@ -57,10 +59,14 @@ def line_chunks(
         def chunk(start: Column, following: Column) -> Column:
             count = F.coalesce(following, F.size(lines) + 1) - start
             # Unlike ``slice``, this does not copy all of the document's lines for each chunk.
-            own = F.transform(F.sequence(start, start + count - 1), lambda n: F.element_at(lines, n))
+            own = F.transform(
+                F.sequence(start, start + count - 1), lambda n: F.element_at(lines, n)
+            )
             filled = F.size(F.filter(own, lambda line: line.rlike(r"\S")))
             content = F.when(filled >= min_lines, F.array_join(own, "\n"))
-            return F.struct(start.alias("first_line"), count.alias("n_lines"), content.alias("content"))
+            return F.struct(
+                start.alias("first_line"), count.alias("n_lines"), content.alias("content")
+            )
 
         starts = _chunk_starts(lines, window, min_lines, mean_lines)
         return let(starts, lambda s: F.zip_with(s, F.slice(s, 2, F.size(s)), chunk))
