@@ -1,17 +1,22 @@
 """Jobs that bring delivered CSV files into the raw layer."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import schemas
 from holdfast.errors import BadDataError
-from holdfast.frames import require_columns, small_table
+from holdfast.frames import require_columns, small_table, stack
 from holdfast.sources import csv_input, inference
 from holdfast.sources.ingest import ingest_directory
 from holdfast.sources.landing import LandingZone
 from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import Warehouse
 
+_FILES_PER_PASS = 1000
+_COLUMN_TYPES = "file_name string, position int, column_name string, column_type string"
+
 
 def ingest_csv_folder(
     spark: SparkSession, source: str, *, warehouse: str | None = None
@@ -44,7 +49,7 @@ def reload_extracts(spark: SparkSession, source: str, *, warehouse: str) -> Data
 def read_csv_typed(spark: SparkSession, source: str) -> DataFrame:
     """Read the delivered orders file strictly, as the declared orders schema."""
     landing = LandingZone(spark, source)
-    file_name = landing.find("features_orders.csv")
+    file_name = landing.find("features_orders.csv").file_name
     path = f"{landing.restore([file_name])}/{file_name}"
     return csv_input.read_csv_typed(spark, path, schemas.ORDERS)
 
@@ -52,19 +57,20 @@ def read_csv_typed(spark: SparkSession, source: str) -> DataFrame:
 def infer_column_types(spark: SparkSession, source: str) -> DataFrame:
     """The name and type that each column of each delivered CSV file would be loaded with."""
     landing = LandingZone(spark, source)
-    headers = {
-        name: csv_input.header_names(line)
-        for name, line in landing.header_lines.items()
-        if inference.is_csv(name)
-    }
-    profiles = inference.profile_files(headers, landing.records_of(headers))
-    columns = [
-        (file_name, position, column.name, column.type_name())
-        for file_name, profile in profiles.items()
-        for position, column in enumerate(profile.columns, start=1)
-    ]
-    schema = "file_name string, position int, column_name string, column_type string"
-    return small_table(spark, columns, schema)
+    listed = (
+        file for file in landing.listing.toLocalIterator() if inference.is_csv(file.file_name)
+    )
+    parts = [small_table(spark, [], _COLUMN_TYPES)]
+    for some_files in batched(listed, _FILES_PER_PASS):
+        headers = {name: csv_input.header_names(line) for name, line in some_files}
+        profiles = inference.profile_files(headers, landing.records_of(headers))
+        columns = [
+            (file_name, position, column.name, column.type_name())
+            for file_name, profile in profiles.items()
+            for position, column in enumerate(profile.columns, start=1)
+        ]
+        parts.append(materialize(small_table(spark, columns, _COLUMN_TYPES).coalesce(1)))
+    return stack(parts)
 
 
 def quarantine_bad_csv_records(
@@ -80,8 +86,8 @@ def quarantine_bad_csv_records(
     the same name under ``quarantine``, with their original text and the reason.
     """
     landing = LandingZone(spark, source)
-    delivered_as = landing.find(file_name)
-    header = csv_input.header_names(landing.header_lines[delivered_as])
+    delivered_as, header_line = landing.find(file_name)
+    header = csv_input.header_names(header_line)
     require_columns(header, schemas.ORDERS.names, file_name)
     records = landing.records_of([delivered_as]).drop("file_name")
     positions = [header.index(name) for name in schemas.ORDERS.names]

@@ -3,16 +3,15 @@
 import math
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import BadDataError, MissingInputError
-from holdfast.functions.arithmetic import constant
 from holdfast.operators.ranking import with_bucket
 from holdfast.session import shuffle_partitions
 from holdfast.sources import files
 from holdfast.sources.extracts import read_extract
-from holdfast.sources.scratch import scratch_path
+from holdfast.sources.scratch import materialize, scratch_path
 
 _MIN_RECORDS_PER_TASK = 50_000
 
@@ -22,16 +21,15 @@ class LandingZone:
 
     def __init__(self, spark: SparkSession, source: str):
         self.spark = spark
-        listing = read_extract(spark, source, "landing_files").select("file_name", "header_line")
-        self.header_lines: dict[str, str] = dict(listing.collect())
+        self.listing = read_extract(spark, source, "landing_files")["file_name", "header_line"]
         self.records = read_extract(spark, source, "landing_records")
 
-    def find(self, file_name: str) -> str:
-        """The name under which a file was delivered, matched in any case."""
-        for name in self.header_lines:
-            if name.lower() == file_name.lower():
-                return name
-        raise MissingInputError(f"no file {file_name} was delivered")
+    def find(self, file_name: str) -> Row:
+        """The ``file_name`` and ``header_line`` of a delivered file, matched in any case."""
+        found = self.listing.where(F.lower("file_name") == file_name.lower()).first()
+        if found is None:
+            raise MissingInputError(f"no file {file_name} was delivered")
+        return found
 
     def records_of(self, file_names: Collection[str]) -> DataFrame:
         """The ``file_name``, ``record_id`` and ``record_text`` of those files' records."""
@@ -43,27 +41,26 @@ class LandingZone:
         So that no single task has to write a whole file, each becomes a folder of consecutive
         pieces that start with the header. One pass over the records writes all files.
         """
-        names = list(self.header_lines if only is None else only)
-        for name in names:
-            if "/" in name or name in ("", ".", ".."):
-                raise BadDataError(f"{name!r} is not a file name")
+        name = F.col("file_name")
+        listing = self.listing if only is None else self.listing.where(name.isin(list(only)))
+        listing = materialize(listing.withColumn("file", F.monotonically_increasing_id()))
+        if invalid := listing.where(name.contains("/") | name.isin("", ".", "..")).first():
+            raise BadDataError(f"{invalid.file_name!r} is not a file name")
         written, folder = scratch_path(self.spark, "pieces"), scratch_path(self.spark, "drop")
-        self._lines_in_order(names).write.partitionBy("file").text(written, lineSep="\n")
+        self._lines_in_order(listing).write.partitionBy("file").text(written, lineSep="\n")
         files.make_folder(self.spark, folder)
-        for number, name in enumerate(names):
-            files.move(self.spark, f"{written}/file={number}", f"{folder}/{name}")
+        for number, file_name in listing.select("file", name).toLocalIterator():
+            files.move(self.spark, f"{written}/file={number}", f"{folder}/{file_name}")
         return folder
 
-    def _lines_in_order(self, names: list[str]) -> DataFrame:
+    def _lines_in_order(self, listing: DataFrame) -> DataFrame:
         """Each ``line`` with its ``file`` number, in one partition per range of record ids."""
-        numbers = constant({name: number for number, name in enumerate(names)}, "map<string,int>")
-        records = self.records_of(names).select(
-            numbers[F.col("file_name")].alias("file"), "record_id", F.expr("record_text AS line")
+        records = self.records.join(listing, "file_name").selectExpr(
+            "file", "record_id", "record_text AS line"
         )
         ends = self._piece_ends(records)
-        header_lines = constant([self.header_lines[name] for name in names], "array<string>")
-        headers = self.spark.range(len(ends) + 1, numPartitions=1).select(
-            F.expr("int(id) AS piece"), F.posexplode(header_lines).alias("file", "line")
+        headers = listing.selectExpr(
+            f"explode(sequence(0, {len(ends)})) AS piece", "file", "header_line AS line"
         )
         return (
             with_bucket(records, "record_id", ends, "piece")
