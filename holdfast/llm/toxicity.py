@@ -6,6 +6,7 @@ harmless: the noisy-or. Fitting that to the documents' labels yields the sentenc
 points at the offending sentences. Scoring shuffles nothing.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,9 +23,11 @@ from holdfast.sources.scratch import materialize
 THRESHOLD = 0.5
 # The log-odds of a sentence without cues: so low that length alone makes no text toxic.
 _SENTENCE_BIAS = -18.0
-# A cue is this many times as common in toxic documents, with a G statistic for p < 0.001.
-_MIN_LIFT, _MIN_EVIDENCE = 3, 10.8
-_STEPS, _LEARNING_RATE, _L1_PENALTY = 600, 0.4, 0.15
+# A cue is at least this many times as common in toxic documents as in clean ones.
+_MIN_LIFT = 3
+_STEPS, _LEARNING_RATE, _L1_PENALTY = 600, 0.4, 0.07
+# Insults come in company. Hiding sentences at random keeps one from explaining the others away.
+_DROPOUT = 0.5
 _VERDICT = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
 
@@ -87,7 +90,10 @@ def _count_features(rows: pa.RecordBatch) -> batches.Columns:
 
 
 def _choose_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int) -> np.ndarray:
-    """The features that most clearly go with toxic documents."""
+    """The features that most clearly go with toxic documents, by their G statistic.
+
+    The bar rises with the sample, because more features get the chance to pass it by accident.
+    """
     counts = batches.map_texts(sample, _count_features, "feature long, toxic long, clean long")
     toxic, clean = F.col("toxic"), F.col("clean")
 
@@ -100,7 +106,7 @@ def _choose_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int) -
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where(toxic * n_clean >= clean * n_toxic * _MIN_LIFT)
         .select("feature", (surprise(toxic, n_toxic) + surprise(clean, n_clean)).alias("evidence"))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .where(F.col("evidence") >= 2 * math.log(n_toxic + n_clean))
         .orderBy(F.desc("evidence"), "feature")
         .take(max_cues)
     )
@@ -138,17 +144,18 @@ def _maximise_likelihood(bags: pa.Table, cues: np.ndarray) -> ToxicityModel:
     # Every cue starts out strong enough to be blamed. The last parameter is the log of the leak.
     parameters = np.append(np.full(len(cues), -_SENTENCE_BIAS), -4.0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    draw = np.random.default_rng(0)
     for step in range(_STEPS):
         leak = np.exp(parameters[-1])
         logits = _SENTENCE_BIAS + np.bincount(sentence_of, parameters[cue_of], len(bag_of))
-        own = np.logaddexp(0, logits)
+        own = np.logaddexp(0, logits) * (draw.random(len(bag_of)) >= _DROPOUT)
         hazards = leak + np.bincount(bag_of, own, len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_logit = by_hazard[bag_of] * -np.expm1(-own)
         by_weight = np.bincount(cue_of, by_logit[sentence_of], len(cues)) + _L1_PENALTY
         # One imagined toxic document without cues keeps the leak above 0.
         gradient = np.append(by_weight, leak * by_hazard.sum() - 1)
-        mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
+        mean, square = 0.8 * mean + 0.2 * gradient, 0.98 * square + 0.02 * gradient**2
         parameters -= _LEARNING_RATE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-9)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
     used = parameters[:-1] > 0
