@@ -15,14 +15,16 @@ from holdfast.operators.features import FEATURES
 from holdfast.sources.scratch import cached
 
 MAX_ITERATIONS = 100
-# The L2 penalty on standardised coefficients, beside the summed log loss.
-_PENALTY = 10.0
+# The L2 penalty on the coefficients, beside the summed log loss.
+_PENALTY = 3.0
+# Discounts count in this unit, so that their effects are penalised like those of the features.
+_DISCOUNT_UNIT = 0.1
 
 
 def _terms(discount: str) -> list[str]:
     """SQL for the logged features, and for each of them and 1 times the discount."""
     logged = list(map(signed_log, FEATURES))
-    return [*logged, *(f"{discount} * {term}" for term in ("1", *logged))]
+    return [*logged, *(f"{discount} / {_DISCOUNT_UNIT} * {term}" for term in ("1", *logged))]
 
 
 @dataclass(frozen=True)
