@@ -104,6 +104,7 @@ def _is_issuable_ssn(candidate: str) -> bool:
 
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_CARD = "(?:[0-9]{16}|[0-9]{4}(?:[ -][0-9]{4}){3})"
 _ASSIGNED_SECRET = r"(?i)(?:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:]"
 # The look-behinds of the first two patterns change no match. They stop a long run of letters or
 # digits from being scanned again from each of its characters.
@@ -140,6 +141,14 @@ RECOGNISERS = (
         score=0.8,
         supporting_words="phone telephone tel mobile call fax",
     ),
+    Recogniser(
+        kind="card_among_digits",
+        trigger=r"[0-9](?:[ -]?[0-9]){16}",
+        pattern=rf"(?<=[0-9][ -]){_CARD}(?![0-9])|(?<![0-9]){_CARD}(?=[ -][0-9])",
+        confirms=passes_luhn,
+        score=0.6,
+        supporting_words="card credit debit visa mastercard cvv expires",
+    ),
     Recogniser(
         kind="iban",
         trigger=r"[A-Z]{2}[0-9]{2}",

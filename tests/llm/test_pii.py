@@ -47,6 +47,7 @@ def test_checksums_and_context_decide(spark):
     cases = {
         "😀 pay 4111 1111 1111 1111 now": "😀 pay <CARD> now",
         "pay 4111 1111 1111 1112 now": None,
+        "pay 4111111111111111 12 2031": "pay <CARD_AMONG_DIGITS> 12 2031",
         "to GB82 WEST 1234 5698 7654 32.": "to <IBAN>.",
         "to GB83 WEST 1234 5698 7654 32.": None,
         "amex 378282246310005": "amex <SHORT_CARD>",
