@@ -19,26 +19,30 @@ from holdfast.operators.ranking import with_grand_totals, with_running_totals
 from holdfast.schemas import AMOUNT, RATE
 
 
-def daily_kpis(orders: DataFrame) -> DataFrame:
-    """Per purchase day: order rows, revenue, punctuality, mean review and heavy shipments."""
-    rows, ontime = F.count("*"), F.sum("ontime_flag")
+def daily_kpis(orders: DataFrame, with_undated: bool = False) -> DataFrame:
+    """Per purchase day: order rows, revenue, punctuality, mean review and heavy shipments.
+
+    ``with_undated`` adds a null day, which counts the rows without a time but not their amounts.
+    """
+    is_dated, rows, ontime = F.isnotnull("order_ts"), F.count("*"), F.sum("ontime_flag")
+    gmv, review = F.when(is_dated, F.col("gmv")), F.when(is_dated, F.col("review_score"))
     return (
-        orders.where("order_ts IS NOT NULL")
+        (orders if with_undated else orders.where(is_dated))
         .groupBy(purchase_day().alias("d"))
         .agg(
             rows.cast("int").alias("orders"),
-            total("gmv", AMOUNT).alias("gmv"),
+            total(gmv, AMOUNT).alias("gmv"),
             rounded_ratio(ontime, rows, RATE).alias("ontime_rate"),
             rounded_ratio(rows - ontime, rows, RATE).alias("late_rate"),
-            rounded_ratio(F.sum("review_score"), F.count("review_score"), RATE).alias("avg_review"),
+            rounded_ratio(F.sum(review), F.count(review), RATE).alias("avg_review"),
             rounded_ratio(F.count_if("any_heavy_bulky"), rows, RATE).alias("heavy_bulky_share"),
         )
     )
 
 
-def daily_revenue(orders: DataFrame) -> DataFrame:
-    """Per purchase day: the number of order rows and their revenue."""
-    return daily_kpis(orders).select("d", "orders", "gmv")
+def daily_revenue(orders: DataFrame, with_undated: bool = False) -> DataFrame:
+    """Per purchase day: the number of order rows and their revenue, as in ``daily_kpis``."""
+    return daily_kpis(orders, with_undated).select("d", "orders", "gmv")
 
 
 def review_distribution(orders: DataFrame) -> DataFrame:

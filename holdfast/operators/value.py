@@ -18,17 +18,26 @@ from holdfast.operators.rfm import reference_date
 from holdfast.schemas import AMOUNT
 
 
+def customer_days(orders: DataFrame) -> DataFrame:
+    """The ``orders`` and ``gmv`` per ``cust_uid`` and day ``d``, either of which may be null."""
+    return orders.groupBy("cust_uid", purchase_day().alias("d")).agg(
+        F.count("*").alias("orders"), total("gmv").alias("gmv")
+    )
+
+
 def customer_daily_gmv(orders: DataFrame) -> DataFrame:
     """Per customer and day ``d`` on which they bought: their ``gmv`` of that day."""
-    return (
-        orders.where(is_customer_purchase())
-        .groupBy("cust_uid", purchase_day().alias("d"))
-        .agg(total("gmv", AMOUNT).alias("gmv"))
-    )
+    days = customer_days(orders.where(is_customer_purchase()))
+    return days.select("cust_uid", "d", F.col("gmv").cast(AMOUNT))
 
 
 def clv_proxy(orders: DataFrame, window_days: int = CHURN_DAYS) -> DataFrame:
-    """Per customer and purchase day, ``clv_90d``: mean daily spend over the window ending then.
+    """Per customer and purchase day, ``clv_90d``: mean daily spend over the window ending then."""
+    return clv_of_days(customer_days(orders.where(is_customer_purchase())), window_days)
+
+
+def clv_of_days(days: DataFrame, window_days: int = CHURN_DAYS) -> DataFrame:
+    """``clv_proxy`` from ``customer_days`` without null keys.
 
     The window runs over daily totals, so it holds at most one row per calendar day of a customer.
     Customers are gathered by ranges of their id, so that once stored a lookup reads a single file.
@@ -38,8 +47,7 @@ def clv_proxy(orders: DataFrame, window_days: int = CHURN_DAYS) -> DataFrame:
     by_day = Window.partitionBy("cust_uid").orderBy(F.unix_date("d"))
     trailing = by_day.rangeBetween(1 - window_days, 0)
     daily_spend = rounded_ratio(F.sum("gmv").over(trailing), F.lit(window_days))
-    days = customer_daily_gmv(orders).repartitionByRange("cust_uid")
-    return days.select(
+    return days.repartitionByRange("cust_uid").select(
         "cust_uid", F.col("d").alias("as_of_date"), daily_spend.alias("clv_90d")
     )
 

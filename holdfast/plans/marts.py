@@ -10,7 +10,7 @@ from holdfast.operators import features, revenue, sellers, value
 from holdfast.operators import rfm as scoring_rules
 from holdfast.operators.rfm import DEFAULT_SCORING, parse_date, scorer_named
 from holdfast.operators.staging import stage_orders
-from holdfast.plans.publishing import OrderProfile, publish_in_one_pass, publish_mart
+from holdfast.plans.publishing import OrderProfile, publish_from_totals, publish_mart
 from holdfast.sources.extracts import extract_version
 from holdfast.sources.scratch import materialize
 from holdfast.sources.staged import staged_items, staged_orders
@@ -51,10 +51,8 @@ def rfm_score(
     """Rebuild ``mart.rfm_scored``, by default from 5 (best) to 1 with ties kept together."""
     scorer = scorer_named(scoring)
     store, orders = _open(spark, source, warehouse)
-    totals, profile = OrderProfile.during(
-        orders, lambda watched: materialize(scoring_rules.purchase_totals(watched))
-    )
-    customers = scoring_rules.rfm_from_totals(totals, parse_date(ref_date) or profile.latest_day)
+    profile = OrderProfile.of(orders)
+    customers = materialize(scoring_rules.rfm(orders, parse_date(ref_date) or profile.latest_day))
     return publish_mart(store, "rfm_scored", scorer(customers), profile)
 
 
@@ -142,19 +140,25 @@ def churn_snapshot_backfill(
 def clv_proxy(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild ``mart.clv_proxy``: mean daily spend over the 90 days up to each purchase day."""
     store, orders = _open(spark, source, warehouse)
-    return publish_in_one_pass(store, "clv_proxy", orders, value.clv_proxy)
+    return publish_from_totals(store, "clv_proxy", value.customer_days(orders), value.clv_of_days)
+
+
+def _in_one_file(days: DataFrame) -> DataFrame:
+    return days.coalesce(1)
 
 
 def daily_revenue(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild ``mart.daily_revenue``: order rows and revenue per purchase day."""
     store, orders = _open(spark, source, warehouse)
-    return publish_in_one_pass(store, "daily_revenue", orders, revenue.daily_revenue)
+    days = revenue.daily_revenue(orders, with_undated=True)
+    return publish_from_totals(store, "daily_revenue", days, _in_one_file)
 
 
 def daily_kpis(spark: SparkSession, source: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild ``mart.bi_orders_daily``: the dashboard's figures per purchase day."""
     store, orders = _open(spark, source, warehouse)
-    return publish_in_one_pass(store, "bi_orders_daily", orders, revenue.daily_kpis)
+    days = revenue.daily_kpis(orders, with_undated=True)
+    return publish_from_totals(store, "bi_orders_daily", days, _in_one_file)
 
 
 def review_distribution(

@@ -2,17 +2,19 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 from operator import or_
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import BadDataError
+from holdfast.functions.arithmetic import total
 from holdfast.functions.orders import purchase_day
 from holdfast.operators.quality import require_key
+from holdfast.sources.scratch import cached
 from holdfast.sources.tables import Table
 from holdfast.sources.warehouse import Warehouse
 
@@ -46,46 +48,30 @@ MARTS = {
 }
 
 
-def _profile_measures() -> list[Column]:
-    no_customer, no_time = F.isnull("cust_uid"), F.isnull("order_ts")
-    return [
-        F.max(F.unix_date(purchase_day())).alias("latest_epoch_day"),
-        F.count_if(no_customer).alias("null_cust_uid"),
-        F.count_if(no_time).alias("null_order_ts"),
-        F.count_if(no_customer | no_time).alias("null_either"),
-    ]
-
-
 @dataclass(frozen=True)
 class OrderProfile:
-    """The latest purchase day, and how many order rows lack which of customer and purchase time."""
+    """The latest purchase day, and how many order rows lack a customer, a time or either."""
 
-    measures: dict[str, int | None]
-
-    @classmethod
-    def of(cls, orders: DataFrame) -> "OrderProfile":
-        return cls(orders.agg(*_profile_measures()).first().asDict())
+    latest_day: date | None
+    null_cust_uid: int
+    null_order_ts: int
+    null_either: int
 
     @classmethod
-    def during(
-        cls, orders: DataFrame, store: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, "OrderProfile"]:
-        """What ``store`` computes from the orders and writes, and their profile from that scan."""
-        seen = Observation()
-        stored = store(orders.observe(seen, *_profile_measures()))
-        # When a shuffle turns out empty, Spark drops the plan below it and so the observation.
-        return stored, cls.of(orders) if stored.isEmpty() else cls(seen.get)
-
-    @property
-    def latest_day(self) -> date | None:
-        days = self.measures["latest_epoch_day"]
-        return None if days is None else date(1970, 1, 1) + timedelta(days)
+    def of(cls, orders: DataFrame, weight: str | None = None) -> "OrderProfile":
+        """Profile order rows, or totals that each stand for ``weight`` rows."""
+        no_customer, no_time = F.isnull("cust_uid"), F.isnull("order_ts")
+        counts = (
+            total(F.when(gap, F.col(weight) if weight else 1), "bigint")
+            for gap in (no_customer, no_time, no_customer | no_time)
+        )
+        return cls(*orders.agg(F.max(purchase_day()), *counts).first())
 
     def report(self, warehouse: Warehouse, name: str) -> None:
         """Report the order rows that a mart has left out, and why."""
-        nulls = {f"null_{column}": self.measures[f"null_{column}"] for column in MARTS[name].needs}
+        nulls = {f"null_{column}": getattr(self, f"null_{column}") for column in MARTS[name].needs}
         if nulls:
-            left_out = self.measures["null_either"] if len(nulls) > 1 else sum(nulls.values())
+            left_out = self.null_either if len(nulls) > 1 else sum(nulls.values())
             warehouse.report(name, {"order_rows_left_out": left_out, **nulls})
 
 
@@ -134,12 +120,18 @@ def publish_mart(
     return published
 
 
-def publish_in_one_pass(
-    warehouse: Warehouse, name: str, orders: DataFrame, build: Callable[[DataFrame], DataFrame]
+def publish_from_totals(
+    warehouse: Warehouse, name: str, totals: DataFrame, finish: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Publish a mart that needs no reference date, profiling the orders as they are read."""
-    published, profile = OrderProfile.during(
-        orders, lambda watched: publish_mart(warehouse, name, build(watched))
-    )
-    profile.report(warehouse, name)
-    return published
+    """Publish a mart and report the rows that it leaves out, from a single scan of the orders.
+
+    ``totals`` counts the ``orders`` per day ``d``, and per ``cust_uid`` if the mart needs that,
+    null keys included. ``finish`` makes the mart from the others. An ``Observation`` could count
+    the rest too, but in Spark 4.1 it leaves the session unable to apply MLlib's classifiers.
+    """
+    keys = [key for key in ("cust_uid", "d") if key in totals.columns]
+    customer = F.col("cust_uid") if "cust_uid" in keys else F.lit("everyone")
+    with cached(totals):
+        as_orders = totals.withColumns({"cust_uid": customer, "order_ts": F.col("d")})
+        profile = OrderProfile.of(as_orders, weight="orders")
+        return publish_mart(warehouse, name, finish(totals.dropna(subset=keys)), profile)

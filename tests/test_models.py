@@ -15,7 +15,7 @@ from holdfast.ml.fold_models import fit_fold_models
 from holdfast.ml.preparation import Scaling
 from holdfast.operators import features, rfm
 from holdfast.operators.features import FEATURES, LABEL
-from holdfast.plans import modelling
+from holdfast.plans import marts, modelling
 from holdfast.sources.csv_output import read_export
 from holdfast.sources.staged import staged_orders
 from tests.brute_force import ExactLogistic, auc, feature_matrix
@@ -329,3 +329,9 @@ def test_an_unfinished_fit_is_an_error(spark, odd_source, monkeypatch, limit, jo
     monkeypatch.setattr(f"holdfast.ml.{limit}", 1)
     with pytest.raises(NotConvergedError):
         job(spark, odd_source)
+
+
+def test_a_forest_can_be_applied_in_a_session_that_has_published_a_mart(spark, odd_source):
+    marts.daily_kpis(spark, odd_source)
+    table = labelled(spark, 20, 20).withColumn("monetary", F.col(LABEL))
+    assert len(forecasts.challenger_predictions(table, table, trees=2).collect()) == 40

@@ -64,15 +64,21 @@ def test_each_fact_table_is_shuffled_once_for_the_sellers(spark, odd_source):
 
 @pytest.mark.parametrize("job", [marts.daily_kpis, marts.daily_revenue, marts.clv_proxy])
 def test_marts_without_a_reference_date_scan_the_orders_once(spark, odd_source, job):
-    executed = []
-    with watching_plans(lambda rows: executed.append((columns_read(rows), shuffles(rows)))):
+    plans = []
+    with watching_plans(lambda rows: plans.append(physical_plan(rows))):
         job(spark, odd_source)
-    assert sum("order_purchase_timestamp" in columns for columns, _ in executed) == 1
-    assert sum(count for _, count in executed) == 2
+    beyond_the_totals = "".join(plan.partition("InMemoryRelation")[0] for plan in plans)
+    assert "order_purchase_timestamp" not in beyond_the_totals
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    assert len(re.findall("Exchange (hash|range)partitioning", beyond_the_totals)) == 1
 
 
 def test_a_cross_join_before_a_marts_write_is_noticed(spark, odd_source, monkeypatch):
     build = revenue.daily_kpis
-    monkeypatch.setattr(revenue, "daily_kpis", lambda rows: build(rows.crossJoin(spark.range(2))))
+
+    def doubled(orders, **options):
+        return build(orders.crossJoin(spark.range(2)), **options)
+
+    monkeypatch.setattr(revenue, "daily_kpis", doubled)
     with watching_plans(assert_scalable), pytest.raises(AssertionError, match="NestedLoop"):
         marts.daily_kpis(spark, odd_source)
