@@ -72,8 +72,10 @@ def line_chunks(
         return let(starts, lambda s: F.zip_with(s, F.slice(s, 2, F.size(s)), chunk))
 
     all_chunks = let(_lines(F.col("text").cast("string")), chunks)
+    # The key is taken first. Beside the generator, the whole text would be hashed for each chunk.
     return (
-        docs.select(doc_id(), version(), F.inline_outer(all_chunks))
+        docs.select(doc_id(), version(), "text")
+        .select(*DOCUMENT_KEY, F.inline_outer(all_chunks))
         .where("content IS NOT NULL")
         .select(
             F.xxhash64("content").alias("fingerprint"),
