@@ -9,6 +9,7 @@ table, both of bounded size, are broadcast; the counts of the other tokens are j
 """
 
 import copy
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,12 @@ from holdfast.llm.words import bytes_of, hash_values, positions_in, scramble, sp
 from holdfast.sources.scratch import materialize
 
 _SHARED_SLOTS = maxent.SLOTS // 4
-_ROWS_PER_SHARD = 512
+_ROWS_PER_SHARD = 256
+# How the change to one visited row of a shard travels: as eight bits per weight, times a scale.
+_ROW_CHANGE = np.dtype(
+    [("row", "u1"), ("visits", "<f4"), ("scale", "<f2"), ("steps", "i1", maxent.WIDTH)]
+)
+_FULL_STEP = np.iinfo(np.int8).max
 
 
 class Tokens:
@@ -112,17 +118,30 @@ def _build_vocabulary(frequent: pa.Table, totals: np.ndarray, types: np.ndarray)
     return Vocabulary(hashes, np.append(counts, 0), slots, masses, unseen)
 
 
+def _pack(visits: np.ndarray, change: np.ndarray) -> bytes:
+    """The visits and weight changes of a shard, for the rows that were visited."""
+    rows = np.flatnonzero(visits)
+    scales = np.abs(change[rows]).max(axis=1).clip(1e-4)
+    steps = np.rint(change[rows] * (_FULL_STEP / scales)[:, None])
+    return np.rec.fromarrays([rows, visits[rows], scales, steps], _ROW_CHANGE).tobytes()
+
+
+def _unpack(update: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a shard that an update visited, how often, and their weight changes."""
+    packed = np.frombuffer(update, _ROW_CHANGE)
+    change = packed["steps"] * (packed["scale"].astype(np.float32) / _FULL_STEP)[:, None]
+    return packed["row"].astype(np.int64), packed["visits"], change
+
+
 def _average_updates(partition: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
     """Each shard's mean change, in which a task counts by how often it visited the row."""
-    sums = {}
+    sums = defaultdict(lambda: np.zeros((_ROWS_PER_SHARD, 1 + maxent.WIDTH)))
     for batch in partition:
-        for shard, visits, change in zip(*batch.columns, strict=True):
-            visits = np.frombuffer(visits.as_buffer(), np.float32)[:, None]
-            change = np.frombuffer(change.as_buffer(), np.float16).reshape(len(visits), -1)
-            sums[shard.as_py()] = sums.get(shard.as_py(), 0) + np.hstack([visits, visits * change])
-    for shard, total in sums.items():
-        mean = (total[:, 1:] / np.maximum(total[:, :1], 1)).astype(np.float16)
-        yield {"shard": [shard], "visits": [total[:, 0].tobytes()], "change": [mean.tobytes()]}
+        for shard, update in zip(*batch.columns, strict=True):
+            rows, visits, change = _unpack(update.as_py())
+            sums[shard.as_py()][rows] += np.column_stack([visits, visits[:, None] * change])
+    means = [_pack(total[:, 0], total[:, 1:] / total[:, :1].clip(1)) for total in sums.values()]
+    yield {"shard": list(sums), "update": means}
 
 
 def _train_step(texts: DataFrame, vocabulary: Broadcast, network: maxent.MaxEnt) -> None:
@@ -137,19 +156,19 @@ def _train_step(texts: DataFrame, vocabulary: Broadcast, network: maxent.MaxEnt)
         for rows in batches.text_slices(partition):
             tokens = Tokens(rows["text"])
             local.learn(vocabulary.value.look_up(tokens)[0][tokens.codes], tokens.offsets)
+        updates = {}
         for first in range(0, len(local.weights), _ROWS_PER_SHARD):
             shard = slice(first, first + _ROWS_PER_SHARD)
             if (visits := local.visits[shard] - start.visits[shard]).any():
-                change = (local.weights[shard] - start.weights[shard]).astype(np.float16)
-                yield {"shard": [first], "visits": [visits.tobytes()], "change": [change.tobytes()]}
+                updates[first] = _pack(visits, local.weights[shard] - start.weights[shard])
+        yield {"shard": list(updates), "update": list(updates.values())}
 
-    schema = "shard int, visits binary, change binary"
+    schema = "shard int, update binary"
     updates = batches.map_partitions(texts.select("text"), descend, schema).repartition("shard")
-    averaged = batches.map_partitions(updates, _average_updates, schema)
-    for first, visits, change in averaged.collect():
-        shard = slice(first, first + _ROWS_PER_SHARD)
-        network.visits[shard] += np.frombuffer(visits, np.float32)
-        network.weights[shard] += np.frombuffer(change, np.float16).reshape(-1, maxent.WIDTH)
+    for first, update in batches.map_partitions(updates, _average_updates, schema).collect():
+        rows, visits, change = _unpack(update)
+        network.visits[first + rows] += visits
+        network.weights[first + rows] += change
     current.destroy()
 
 

@@ -43,7 +43,7 @@ class MaxEnt:
         self._biases = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
         self._hash_bits = hash_bits
         self.weights = np.zeros((len(TEMPLATES) << hash_bits, WIDTH), np.float32)
-        self.visits = np.zeros(len(self.weights), np.float32)
+        self.visits = np.zeros(len(self.weights))
 
     def _forward(self, contexts: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
         """For both steps of each token: its weight rows, all odds, and the true choice's index."""
@@ -77,12 +77,12 @@ class MaxEnt:
             gradient *= (-1 / (gradient @ _ONES))[:, None]
             gradient.ravel()[chosen] += 1
             before = self.visits[rows]
-            np.add.at(self.visits, rows.ravel(), np.float32(1))
+            np.add.at(self.visits, rows.ravel(), 1.0)
             visits = self.visits[rows]
             rates = np.minimum(
                 _LEARNING_RATE / np.sqrt(visits + _DAMPING_VISITS),
-                _MAX_BATCH_STEP / np.maximum(visits - before, 1),
-            )
+                _MAX_BATCH_STEP / (visits - before),
+            ).astype(np.float32)
             for template_rows, rate in zip(rows, rates, strict=True):
                 places = (template_rows * len(columns))[:, None] + columns
                 np.add.at(
