@@ -23,6 +23,7 @@ from holdfast.sources.scratch import materialize
 
 _ENTRIES_PER_CELL = 16
 _MIN_CANDIDATES_PER_NEIGHBOUR = 50
+_MIN_SHARD_SIZE = 128
 _QUERIES_PER_TASK = 2048
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
@@ -49,19 +50,24 @@ def build_index(
     embeddings: DataFrame,
     sample_size: int = 16_384,
     max_centroids: int = 256,
-    shard_size: int = 8192,
+    max_shard_size: int = 8192,
 ) -> MultiIndex:
     """Fit the codebooks on at most ``sample_size`` vectors, and index all of them.
 
     A row takes no part if its id or vector is null, or the vector is empty, zero, has a null or
     non-finite component, or has not the most common dimension. Repeated rows are separate entries,
     and other columns are ignored. Each half gets at most ``max_centroids`` centroids.
+
+    ``max_shard_size`` bounds a task's memory. Shards are smaller where that gives every task some,
+    and their size does not change what a search finds.
     """
     vectors = embeddings.where(is_usable()).select(vec_id(), "embedding")
     dimensions = vectors.groupBy(F.size("embedding").alias("dimension")).count()
     dimension, total = dimensions.orderBy(F.desc("count"), "dimension").first() or (0, 0)
     if not total:
-        return MultiIndex(vectors, 0, None, np.zeros(0, np.int64), shard_size)
+        return MultiIndex(vectors, 0, None, np.zeros(0, np.int64), max_shard_size)
+    even_share = total // (2 * shuffle_partitions(embeddings.sparkSession))
+    shard_size = min(max_shard_size, max(even_share, _MIN_SHARD_SIZE))
     vectors = vectors.where(F.size("embedding") == dimension)
     sample = matrix_of(_sample(vectors, total, sample_size, seed=0).toArrow()["embedding"])
     codebooks = Codebooks(sample, min(max_centroids, math.isqrt(total // _ENTRIES_PER_CELL) + 1))

@@ -38,7 +38,7 @@ def test_recall_on_clustered_and_even_vectors(spark, spread, most_visited):
     vectors = centres + draw.normal(size=(6000, 32)) * spread
     vectors[::9] = vectors[0]
     rows = embeddings(spark, [(key, vector, None) for key, vector in enumerate(vectors)])
-    index = neighbours.build_index(rows, sample_size=1000, shard_size=250)
+    index = neighbours.build_index(rows, sample_size=1000, max_shard_size=250)
     assert index.entries.groupBy("shard").count().agg({"count": "max"}).first()[0] < 330
     candidates = neighbours.candidates_for_recall(index, 10, 0.97)
     assert candidates < most_visited * len(vectors)
@@ -48,6 +48,20 @@ def test_recall_on_clustered_and_even_vectors(spark, spread, most_visited):
     assert recall(found.collect(), vectors, range(0, 6000, 50)) >= 0.93
 
 
+def test_a_small_index_is_spread_over_tasks_and_finds_the_same(spark):
+    vectors = np.random.default_rng(2).normal(size=(3000, 8))
+    vectors[::3] = vectors[0]
+    rows = embeddings(spark, [(key, vector, None) for key, vector in enumerate(vectors)])
+    queries = rows.where("vec_id % 100 = 0")
+    default, finer = neighbours.build_index(rows), neighbours.build_index(rows, max_shard_size=40)
+    assert default.entries.groupBy("shard").count().agg({"count": "max"}).first()[0] < 300
+    first, second = (
+        sorted(neighbours.nearest_neighbours(index, queries, candidates=500).collect())
+        for index in (default, finer)
+    )
+    assert len(first) == 300 and first == second
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0], [None], [math.nan], [-math.inf], [1.0, 1.0]]
     usable = [(None, [5.0]), (10, [5.0]), (10, [5.0]), (12, [4.0]), (11, [6.0]), (13, [5.0])]
