@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import batches
 from holdfast.operators.graphs import connected_components
-from holdfast.sources.scratch import materialize
 
 LINKS = "node long, other long"
 LINKS_PER_TASK = 1_000_000
@@ -41,9 +40,10 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     The links, which should be cheap to read twice, are dealt out evenly and contracted within each
     task. Star-shaped merging then joins what different tasks have found.
     """
-    tasks = max(1, -(-links.count() // links_per_task))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-links.count() // links_per_task))
     stars = batches.map_partitions(links.repartition(tasks), _contract, "high long, low long")
-    return (connected_components(stars) if tasks > 1 else materialize(stars)).toDF("node", "other")
+    return connected_components(stars).toDF("node", "other")
 
 
 def with_component(rows: DataFrame, key: str, roots: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from holdfast.frames import small_table
 from holdfast.llm import hyperminhash, jobs, near_dedup
 from holdfast.llm.components import LINKS, component_roots
+from tests.compare import physical_plan, watching_plans
 from tests.llm.corpus import CLASHING, ODD_TEXTS, components, documents, edited, prose, stored
 
 
@@ -78,8 +79,10 @@ def test_an_empty_table_has_no_rows(spark):
     assert near_dedup.near_duplicate_groups(documents(spark, [])).collect() == []
 
 
-def test_components_are_joined_across_tasks(spark):
-    links = np.random.default_rng(0).integers(-150, 150, (200, 2)).tolist()
+def test_components_are_joined_across_tasks_however_few_the_links(spark):
+    links, plans = np.random.default_rng(0).integers(-150, 150, (200, 2)).tolist(), []
     roots = components({node for link in links for node in link}, links)
-    found = component_roots(small_table(spark, links, LINKS), links_per_task=40).collect()
+    with watching_plans(lambda rows: plans.append(physical_plan(rows))):
+        found = component_roots(small_table(spark, links, LINKS)).collect()
     assert dict(found) == {node: root for node, root in roots.items() if node != root}
+    assert spark.sparkContext.defaultParallelism == 1 or "SinglePartition" not in "".join(plans)
