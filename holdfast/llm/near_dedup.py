@@ -25,7 +25,7 @@ from holdfast.llm import batches, hyperminhash
 from holdfast.llm.components import LINKS, component_roots, with_component
 from holdfast.llm.documents import texts_of
 from holdfast.llm.words import bytes_of
-from holdfast.operators.joins import key_set, look_up
+from holdfast.operators.joins import join_in_tiles, key_set, look_up
 from holdfast.operators.ranking import with_running_totals
 from holdfast.sources.scratch import materialize
 
@@ -147,7 +147,8 @@ def _first_links(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     )
     own = sets.select("node", "registers", "shingles")
     others = own.toDF("other", "other_registers", "other_shingles")
-    pairs = tries.join(others, "other").join(own, "node")
+    # All members of a large group try the same few nodes, whose sets no single task should copy.
+    pairs = join_in_tiles(materialize(tries.drop("choice")), others, "other").join(own, "node")
     return materialize(batches.map_partitions(pairs, confirm, LINKS))
 
 
@@ -168,15 +169,30 @@ def _form_blocks(members: DataFrame, sets: DataFrame, block_shingles: int) -> Da
 def _meetings(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """For the part of a component in a block: each ``partner`` block that it has to meet.
 
-    These are the blocks that hold a node of another component in one of its bands.
+    These are the blocks that hold a node of another component in one of its bands. A band's largest
+    component is offered only the blocks with outsiders, so its own blocks are never paired up.
     """
     parts = members.select("band", "node").join(blocks, "node").drop("node")
     parts = materialize(parts.distinct())
-    partners = parts.groupBy("band", F.col("block").alias("partner")).agg(
-        F.min("component_id").alias("least"), F.max("component_id").alias("greatest")
+    sizes = parts.groupBy("band", "component_id").count()
+    largest = sizes.groupBy("band").agg(F.max_by("component_id", "count").alias("largest"))
+    parts = look_up(parts, largest, "band").withColumn("inside", F.expr("component_id = largest"))
+    partners = (
+        parts.groupBy("band", F.col("block").alias("partner"))
+        .agg(
+            F.min("component_id").alias("least"),
+            F.max("component_id").alias("greatest"),
+            F.bool_or(~F.col("inside")).alias("has_outsiders"),
+        )
+        .withColumn("inside", F.explode(F.array_distinct(F.array(F.lit(False), "has_outsiders"))))
     )
+    offer = F.xxhash64("band", "inside").alias("offer")
     return (
-        parts.join(partners, "band")
+        join_in_tiles(
+            parts.select(offer, "block", "component_id"),
+            partners.select(offer, "partner", "least", "greatest"),
+            "offer",
+        )
         .where("component_id != least OR component_id != greatest")
         .select("block", "component_id", "partner")
         .distinct()
