@@ -3,17 +3,21 @@
 A gear hash over the last 16 bytes decides where a chunk begins (Xia et al., "FastCDC", 2016). An
 insertion therefore moves only the cuts next to it, and the rest of a copied passage yields the same
 chunks as its original. Only the chunks' digests and places are shuffled to find the copies.
+
+A chunk is a few words, which a large corpus holds somewhere by chance. Each chunk's digest is thus
+chained with those that follow it, up to the least length of a passage. Whatever is cut then stands
+word for word at an earlier place, however large the corpus.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm import batches
 from holdfast.llm.documents import DOCUMENT_KEY, apply_edits, doc_id, let, version
-from holdfast.llm.words import bytes_of, cut_bytes, hash_values, scramble, sorted_distinct
+from holdfast.llm.words import bytes_of, scramble, sorted_distinct
 
 _HASH_BITS = 16
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
@@ -47,37 +51,56 @@ def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sorted_distinct(np.concatenate([cuts, offsets]))
 
 
-def _chunk_slice(rows: pa.RecordBatch) -> batches.Columns:
-    """The chunks of a slice. Those that repeat an earlier one of the slice are already ``seen``."""
+def chunk_chains(bounds: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """The offsets at which the chains of several texts start and end, in ascending order.
+
+    A chain is the fewest consecutive chunks of a text that have ``min_bytes``. One starts at every
+    chunk, and one ends with the text, so that nothing is left of a text that is copied whole.
+    """
+    chunks, text_ends = np.arange(len(bounds) - 1), np.searchsorted(bounds, offsets[1:])
+    firsts = np.append(chunks, np.searchsorted(bounds, offsets[1:] - min_bytes, "right") - 1)
+    lasts = np.append(np.searchsorted(bounds, bounds[:-1] + min_bytes), text_ends)
+    in_one_text = np.searchsorted(text_ends, firsts, "right") == np.searchsorted(text_ends, lasts)
+    chains = sorted_distinct((firsts * len(bounds) + lasts)[in_one_text & (firsts >= 0)])
+    return bounds[chains // len(bounds)], bounds[chains % len(bounds)]
+
+
+def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    chains = (data[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chains), np.uint64).view(np.int64)
+
+
+def _chain_slice(rows: pa.RecordBatch, min_bytes: int) -> batches.Columns:
+    """The chains of a slice. Those that repeat an earlier one of the slice are already ``seen``."""
     order = [(name, "ascending") for name in DOCUMENT_KEY]
     keys = pa.table(rows.select(DOCUMENT_KEY)).append_column("row", [np.arange(len(rows))])
-    firsts = keys.group_by(DOCUMENT_KEY, use_threads=False).aggregate([("row", "min")])
-    rows = rows.take(firsts.sort_by(order)["row_min"].combine_chunks())
+    distinct = keys.group_by(DOCUMENT_KEY, use_threads=False).aggregate([("row", "min")])
+    rows = rows.take(distinct.sort_by(order)["row_min"].combine_chunks())
     data, offsets = bytes_of(rows["text"])
-    bounds = chunk_bounds(data, offsets)
-    chunks = pc.dictionary_encode(cut_bytes(data, bounds))
-    codes = chunks.indices.to_numpy()
-    owners = np.searchsorted(offsets, bounds[:-1], "right") - 1
+    starts, ends = chunk_chains(chunk_bounds(data, offsets), offsets, min_bytes)
+    digests = _digests(data.tobytes(), starts, ends)
+    codes = pa.array(digests).dictionary_encode().indices.to_numpy()
+    owners = np.searchsorted(offsets, starts, "right") - 1
     return {
         "doc_id": rows["doc_id"].take(owners),
         "version": rows["version"].take(owners),
-        "start": bounds[:-1] - offsets[owners],
-        "length": np.diff(bounds),
-        "digest": hash_values(chunks.dictionary).view(np.int64)[codes],
+        "start": starts - offsets[owners],
+        "length": ends - starts,
+        "digest": digests,
         "seen": np.diff(np.maximum.accumulate(codes), prepend=-1) == 0,
     }
 
 
-def _repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The chunks with the digest and length of an earlier one.
+def _repeated_chains(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """The chains with the digest and length of an earlier one.
 
-    Of a chunk's copies, only one per slice meets the others. The rest are dealt out by document.
+    Of a chain's copies, only one per slice meets the others. The rest are dealt out by document.
     """
     texts = docs.where("text IS NOT NULL").select(doc_id(), version(), F.col("text").cast("binary"))
     schema = "doc_id long, version int, start int, length int, digest long, seen boolean"
-    chunks = batches.map_texts(texts, _chunk_slice, schema)
+    chains = batches.map_texts(texts, lambda rows: _chain_slice(rows, min_bytes), schema)
     own_key = F.xxhash64(*DOCUMENT_KEY, "start")
-    salted = chunks.withColumn("digest", F.when(F.col("seen"), own_key).otherwise(F.col("digest")))
+    salted = chains.withColumn("digest", F.when(F.col("seen"), own_key).otherwise(F.col("digest")))
     copies = Window.partitionBy("digest", "length", "seen").orderBy(
         F.asc_nulls_last("doc_id"), "version", "start"
     )
@@ -85,21 +108,21 @@ def _repeated_chunks(docs: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
-    """The runs of repeated chunks that are at least ``min_bytes`` long, as ``start`` and ``end``.
+    """The stretches that repeated chains cover, as ``start`` and ``end``.
 
     Positions count UTF-8 bytes from 0, and the end is exclusive.
     """
-    in_document = Window.partitionBy(*DOCUMENT_KEY).orderBy("start")
-    kept_before = F.col("start") + F.col("length") - F.sum("length").over(in_document)
+    if min_bytes < 1:
+        raise ValueError("need min_bytes >= 1")
+    in_document = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "length")
+    end = F.col("start") + F.col("length")
     return (
-        _repeated_chunks(docs)
-        .select(*DOCUMENT_KEY, "start", "length")
-        .distinct()
-        .withColumn("run", kept_before)
-        .groupBy(*DOCUMENT_KEY, "run")
-        .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"))
-        .where(F.col("end") - F.col("start") >= min_bytes)
-        .drop("run")
+        _repeated_chains(docs, min_bytes)
+        .withColumn("after_gap", F.col("start") > F.lag(end).over(in_document))
+        .withColumn("stretch", F.count_if("after_gap").over(in_document))
+        .groupBy(*DOCUMENT_KEY, "stretch")
+        .agg(F.min("start").alias("start"), F.max(end).alias("end"))
+        .drop("stretch")
     )
 
 
@@ -126,8 +149,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame
     """Every row of ``docs`` with repeated passages cut from ``text``.
 
     Adds ``removed_spans`` and ``n_removed_bytes``. A passage stays at its first place in the
-    document with the smallest id; a null id counts as largest. The chunk at either end of a copy
-    usually holds other text too and stays, as do runs shorter than ``min_bytes``, which are mostly
+    document with the smallest id; a null id counts as largest. Only whole chunks are cut, so a few
+    words at either end of a copy stay, as do copies shorter than ``min_bytes``, which are mostly
     common phrases. Null and empty texts are unchanged. Rows that agree in id and text are one
     document and get the same result. Other columns pass through, unless named like the added ones.
     """

@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from bisect import bisect_left
 
 import numpy as np
 
@@ -23,21 +23,25 @@ def test_the_doubled_windows_equal_the_rolling_hash():
 def test_the_job_equals_a_scan_of_one_document_after_the_other(spark, medium_source):
     seen, expected = set(), {}
     for row in sorted(stored(medium_source, "documents"), key=lambda row: row["doc_id"]):
-        data, runs = row["text"].encode(), []
-        bounds = substring_dedup.chunk_bounds(
-            np.frombuffer(data, np.uint8), np.array([0, len(data)])
-        )
-        for start, end in pairwise(bounds.tolist()):
-            if data[start:end] in seen:
-                runs.append((runs.pop()[0] if runs and runs[-1][1] == start else start, end))
-            seen.add(data[start:end])
-        for start, end in reversed(runs):
-            data = data[:start] + data[end:] if end - start >= 100 else data
-        expected[row["doc_id"]] = data.decode()
+        data = np.frombuffer(row["text"].encode(), np.uint8)
+        bounds = substring_dedup.chunk_bounds(data, np.array([0, len(data)])).tolist()
+        chains = [(a, bounds[bisect_left(bounds, a + 100)]) for a in bounds if a + 100 <= len(data)]
+        kept = np.ones(len(data), bool)
+        for start, end in sorted({*chains, *((a, len(data)) for a, _ in chains[-1:])}):
+            kept[start:end] &= data[start:end].tobytes() not in seen
+            seen.add(data[start:end].tobytes())
+        expected[row["doc_id"]] = data[kept].tobytes().decode()
     result = jobs.deduplicated_passages(spark, medium_source).collect()
     assert {row.doc_id: row.text for row in result} == expected
 
 
+def test_a_text_stays_although_each_of_its_phrases_occurs_somewhere(spark):
+    text = prose(0, 200)
+    phrases = [text[start : start + 85] for start in range(len(text))]
+    assert max(len(phrase.encode()) for phrase in phrases) < 100
+    assert cleaned(spark, enumerate([*phrases, text]))[-1].text == text
+
+
 def test_passages_are_caught_at_any_shift_and_other_text_stays(spark):
     passages = [prose(seed, 60) for seed in range(40)]
     parts = [(prose(100 + n, n % 17 + 1), passages[n % 40], prose(900 + n, 20)) for n in range(120)]
