@@ -30,6 +30,8 @@ from holdfast.operators.ranking import with_running_totals
 from holdfast.sources.scratch import materialize
 
 _FIRST_TRIES = 3
+# Each try receives a whole shingle set, so a few of them are already a fair share of work.
+_TRIES_PER_TILE = 32
 _ESTIMATE_DEVIATIONS = 5
 # What a document weighs in a block besides its shingles, which bounds the documents in a block.
 _DOCUMENT_WEIGHT = 400
@@ -148,8 +150,8 @@ def _first_links(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     own = sets.select("node", "registers", "shingles")
     others = own.toDF("other", "other_registers", "other_shingles")
     # All members of a large group try the same few nodes, whose sets no single task should copy.
-    pairs = join_in_tiles(materialize(tries.drop("choice")), others, "other").join(own, "node")
-    return materialize(batches.map_partitions(pairs, confirm, LINKS))
+    tried = join_in_tiles(materialize(tries.drop("choice")), others, "other", _TRIES_PER_TILE)
+    return materialize(batches.map_partitions(tried.join(own, "node"), confirm, LINKS))
 
 
 def _form_blocks(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
