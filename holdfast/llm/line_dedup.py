@@ -4,6 +4,8 @@ A rolling hash over the hashes of the last few lines decides where a chunk begin
 depends on nearby content alone, so a block is cut alike wherever it stands in a document.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,38 +46,43 @@ def _chunk_starts(lines: Column, window: int, min_lines: int, mean_lines: int) -
     return F.array_compact(numbers)
 
 
-def line_chunks(
-    docs: DataFrame, window: int = 2, min_lines: int = 2, mean_lines: int = 3
-) -> DataFrame:
-    """The chunks that have at least ``min_lines`` lines which are not blank.
+def _filled(lines: Column) -> Column:
+    """The numbers, from 1, of the lines that are not blank."""
+    numbers = F.transform(lines, lambda line, index: F.when(line.rlike(r"\S"), index + 1))
+    return F.array_compact(numbers)
 
-    Each has its ``content``, a ``fingerprint`` of it, and a ``place`` by which chunks sort in
-    corpus order: the document, ``first_line`` and ``n_lines``.
+
+def _edge(lines: Column, filled: Column, rank: Column) -> Column:
+    """Where a block begins that starts at the filled line of this rank, or else the text's end.
+
+    Blank lines thus belong to the filled line before them, and leading ones to the first.
     """
-    if window < 1 or not 1 <= min_lines <= mean_lines:
-        raise ValueError("need window >= 1 and 1 <= min_lines <= mean_lines")
+    number = F.coalesce(F.try_element_at(filled, rank), F.size(lines) + 1)
+    return F.when(rank == 1, 1).otherwise(number)
 
-    def chunks(lines: Column) -> Column:
-        def chunk(start: Column, following: Column) -> Column:
-            count = F.coalesce(following, F.size(lines) + 1) - start
-            # Unlike ``slice``, this does not copy all of the document's lines for each chunk.
-            own = F.transform(
-                F.sequence(start, start + count - 1), lambda n: F.element_at(lines, n)
-            )
-            filled = F.size(F.filter(own, lambda line: line.rlike(r"\S")))
-            content = F.when(filled >= min_lines, F.array_join(own, "\n"))
-            return F.struct(
-                start.alias("first_line"), count.alias("n_lines"), content.alias("content")
-            )
-
-        starts = _chunk_starts(lines, window, min_lines, mean_lines)
-        return let(starts, lambda s: F.zip_with(s, F.slice(s, 2, F.size(s)), chunk))
 
-    all_chunks = let(_lines(F.col("text").cast("string")), chunks)
-    # The key is taken first. Beside the generator, the whole text would be hashed for each chunk.
+def _joined(lines: Column, first: Column, last: Column) -> Column:
+    # Unlike ``slice``, this does not copy all of the document's lines for each block.
+    own = F.transform(F.sequence(first, last), lambda number: F.element_at(lines, number))
+    return F.array_join(own, "\n")
+
+
+def _block(first: Column, end: Column, content: Column) -> Column:
+    count = (end - first).alias("n_lines")
+    return F.struct(first.alias("first_line"), count, content.alias("content"))
+
+
+def _blocks(docs: DataFrame, min_lines: int, cut: Callable[[Column, Column], Column]) -> DataFrame:
+    """The blocks that ``cut(lines, filled)`` makes of each text with ``min_lines`` filled lines."""
+
+    def blocks(lines: Column) -> Column:
+        return let(_filled(lines), lambda f: F.when(F.size(f) >= min_lines, cut(lines, f)))
+
+    all_blocks = let(_lines(F.col("text").cast("string")), blocks)
+    # The key is taken first. Beside the generator, the whole text would be hashed for each block.
     return (
         docs.select(doc_id(), version(), "text")
-        .select(*DOCUMENT_KEY, F.inline_outer(all_chunks))
+        .select(*DOCUMENT_KEY, F.inline_outer(all_blocks))
         .where("content IS NOT NULL")
         .select(
             F.xxhash64("content").alias("fingerprint"),
@@ -85,6 +92,29 @@ def line_chunks(
     )
 
 
+def line_chunks(
+    docs: DataFrame, window: int = 2, min_lines: int = 2, mean_lines: int = 3
+) -> DataFrame:
+    """Chunks of at least ``min_lines`` lines that are not blank. They cover any text with as many.
+
+    Each has its ``content``, a ``fingerprint`` of it, and a ``place`` by which chunks sort in
+    corpus order: the document, ``first_line`` and ``n_lines``.
+    """
+    if window < 1 or not 1 <= min_lines <= mean_lines:
+        raise ValueError("need window >= 1 and 1 <= min_lines <= mean_lines")
+
+    def chunks(lines: Column, filled: Column) -> Column:
+        def chunk(start: Column, following: Column) -> Column:
+            first, end = _edge(lines, filled, start), _edge(lines, filled, following)
+            return _block(first, end, _joined(lines, first, end - 1))
+
+        filled_lines = F.transform(filled, lambda number: F.element_at(lines, number))
+        starts = let(filled_lines, lambda own: _chunk_starts(own, window, min_lines, mean_lines))
+        return let(starts, lambda s: F.zip_with(s, F.slice(s, 2, F.size(s)), chunk))
+
+    return _blocks(docs, min_lines, chunks)
+
+
 def later_copies(chunks: DataFrame) -> DataFrame:
     """The places of the chunks whose bytes equal those of a chunk at an earlier place.
 

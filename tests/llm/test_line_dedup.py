@@ -70,3 +70,11 @@ def test_single_lines_go_only_on_request(spark):
     assert cleaned(spark, rows, min_lines=1, mean_lines=1)[1].text == "second"
     with pytest.raises(ValueError, match="min_lines"):
         cleaned(spark, rows, min_lines=4)
+
+
+@pytest.mark.parametrize("gap", ["\n\n", "\n \t\n\n", "\r\n\r\n"])
+def test_a_copy_with_blank_lines_between_paragraphs_ends_up_empty(spark, gap):
+    text = gap + gap.join(lines(3, 20)) + gap
+    chunks = line_dedup.line_chunks(documents(spark, [(1, text)])).orderBy("place").collect()
+    assert "\n".join(chunk.content for chunk in chunks) == text
+    assert [row.text for row in cleaned(spark, [(1, text), (2, text)])] == [text, ""]
