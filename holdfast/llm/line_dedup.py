@@ -2,6 +2,10 @@
 
 A rolling hash over the hashes of the last few lines decides where a chunk begins. The decision
 depends on nearby content alone, so a block is cut alike wherever it stands in a document.
+
+Near the edges of a block, the cuts also depend on the lines around it. What the repeated chunks
+leave is therefore compared in runs that start at every line, which finds short blocks and the ends
+of long ones.
 """
 
 from collections.abc import Callable
@@ -13,6 +17,9 @@ from holdfast.llm.documents import DOCUMENT_KEY, apply_edits, doc_id, let, versi
 from holdfast.operators.joins import key_set, look_up
 from holdfast.sources.scratch import materialize
 
+_START, _END = "place.first_line", "place.first_line + place.n_lines"
+_NUMBERS = "sequence(first_line, first_line + n_lines - 1)"
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
@@ -115,16 +122,50 @@ def line_chunks(
     return _blocks(docs, min_lines, chunks)
 
 
-def later_copies(chunks: DataFrame) -> DataFrame:
-    """The places of the chunks whose bytes equal those of a chunk at an earlier place.
+def _line_runs(docs: DataFrame, min_lines: int) -> DataFrame:
+    """Every ``min_lines`` consecutive filled lines, with the columns of ``line_chunks``.
+
+    The blank lines around a run are part of its place, but not of the content that is compared.
+    """
+
+    def runs(lines: Column, filled: Column) -> Column:
+        def run(start: Column) -> Column:
+            following = start + min_lines
+            first, last = F.element_at(filled, start), F.element_at(filled, following - 1)
+            edges = _edge(lines, filled, start), _edge(lines, filled, following)
+            return _block(*edges, _joined(lines, first, last))
+
+        return F.transform(F.sequence(F.lit(1), F.size(filled) - min_lines + 1), run)
+
+    return _blocks(docs, min_lines, runs)
+
+
+def _position(line: str) -> Column:
+    """A line in the document of ``place``, as a value that sorts in corpus order."""
+    return F.struct(*(f"place.{name}" for name in DOCUMENT_KEY), F.expr(line).alias("line"))
+
+
+def _outside(blocks: DataFrame, places: DataFrame) -> DataFrame:
+    """The blocks that do not lie wholly within one of the places."""
+    covered = places.select(F.struct("*").alias("place"), F.explode(F.expr(_NUMBERS)).alias("n"))
+    covered = covered.select(_position("n").alias("covered"), F.expr(_END).alias("covered_end"))
+    within = (_position(_START) == F.col("covered")) & (F.expr(_END) <= F.col("covered_end"))
+    return blocks.join(covered, within, "left_anti")
+
+
+def later_copies(blocks: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The places of the blocks whose bytes equal those of a block that ends before they begin.
 
     Fingerprints only narrow the search. Copies are counted by partial aggregation and then looked
-    up, so a chunk that fills a third of the corpus is spread over tasks like any other.
+    up, so a block that fills a third of the corpus is spread over tasks like any other. Blocks
+    within the place of a ``known`` copy are left out: they are neither new nor first of their kind.
     """
-    repeated = chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    suspects = materialize(chunks.join(key_set(repeated), "fingerprint", "left_semi"))
-    firsts = suspects.groupBy("content").agg(F.min("place").alias("first_place"))
-    return look_up(suspects, firsts, "content").where("place > first_place").select("place.*")
+    repeated = blocks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    suspects = blocks.join(key_set(repeated), "fingerprint", "left_semi")
+    suspects = materialize(suspects if known is None else _outside(suspects, known))
+    firsts = suspects.groupBy("content").agg(F.min(_position(_END)).alias("first_end"))
+    is_later = _position(_START) >= F.col("first_end")
+    return look_up(suspects, firsts, "content").where(is_later).select("place.*")
 
 
 def _without_lines(text: Column, removed: Column) -> dict[str, Column]:
@@ -141,17 +182,19 @@ def _without_lines(text: Column, removed: Column) -> dict[str, Column]:
 def remove_repeated_line_chunks(
     docs: DataFrame, window: int = 2, min_lines: int = 2, mean_lines: int = 3
 ) -> DataFrame:
-    """Every row of ``docs`` with repeated chunks cut from ``text``, and ``n_removed_lines``.
-
-    Lines end at a line feed. Of equal chunks, the first in the document with the smallest id stays;
-    a null id counts as smallest. A single repeated line is no chunk and stays, as do null and empty
-    texts. A document that is all copies ends up empty. Rows that agree in id and text are one
-    document and get the same result. Other columns pass through, unless named like the added one.
+    """Every row of ``docs`` with repeated blocks cut from ``text``, and ``n_removed_lines``.
+
+    Lines end at a line feed. A block has ``min_lines`` or more lines that are not blank, and blank
+    lines go with the line before them. Every block that stands at an earlier place is cut, in order
+    of id; a null id counts as smallest. A single repeated line is no block and stays, as do null
+    and empty texts. A document that is all copies ends up empty. Rows that agree in id and text are
+    one document and get the same result. Other columns pass through, unless named like the added
+    one.
     """
-    numbers = F.expr("sequence(first_line, first_line + n_lines - 1)")
+    chunks = materialize(later_copies(line_chunks(docs, window, min_lines, mean_lines)))
     edits = (
-        later_copies(line_chunks(docs, window, min_lines, mean_lines))
+        chunks.unionByName(later_copies(_line_runs(docs, min_lines), known=chunks))
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.flatten(F.collect_set(numbers)).alias("edits"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.expr(_NUMBERS)))).alias("edits"))
     )
     return apply_edits(docs, edits, _without_lines)

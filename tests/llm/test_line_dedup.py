@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 
 from holdfast.llm import line_dedup
@@ -14,6 +16,17 @@ def cleaned(spark, rows, **settings):
     return result.orderBy("doc_id", "text").collect()
 
 
+def lines_of_repeated_pairs(texts):
+    first_ends = {}
+    for key, text in sorted(texts.items()):
+        own = text.encode().split(b"\n")
+        filled = [index for index, line in enumerate(own) if line.strip()]
+        edges = [0, *filled[1:], len(own)]
+        for rank, (first, last) in enumerate(pairwise(filled)):
+            if first_ends.setdefault(tuple(own[first : last + 1]), (key, last)) < (key, first):
+                yield from ((key, index + 1) for index in range(edges[rank], edges[rank + 2]))
+
+
 def test_a_shared_block_is_found_at_any_shift(spark):
     block = lines(0, 30)
     own = [(lines(n, n), lines(100 + n, 3)) for n in range(1, 9)]
@@ -21,7 +34,7 @@ def test_a_shared_block_is_found_at_any_shift(spark):
     first, *others = cleaned(spark, enumerate(texts))
     assert first.text == texts[0]
     for row, (before, after) in zip(others, own[1:], strict=True):
-        assert row.n_removed_lines >= 18
+        assert row.n_removed_lines == 30
         assert [line for line in row.text.split("\n") if line not in block] == before + after
 
 
@@ -39,6 +52,8 @@ def test_chunks_are_removed_as_a_scan_in_order_would(spark, medium_source):
                 n: line for n, line in kept[place.doc_id].items() if n not in numbers
             }
         seen.add(content)
+    for key, number in lines_of_repeated_pairs(texts):
+        kept[key].pop(number, None)
     expected = {key: "\n".join(remaining.values()) for key, remaining in kept.items()}
     assert expected != texts
     assert {row.doc_id: row.text for row in cleaned(spark, texts.items())} == expected
@@ -78,3 +93,18 @@ def test_a_copy_with_blank_lines_between_paragraphs_ends_up_empty(spark, gap):
     chunks = line_dedup.line_chunks(documents(spark, [(1, text)])).orderBy("place").collect()
     assert "\n".join(chunk.content for chunk in chunks) == text
     assert [row.text for row in cleaned(spark, [(1, text), (2, text)])] == [text, ""]
+
+
+def test_short_blocks_go_whole_between_any_lines(spark):
+    texts, expected = [], []
+    for n in range(100):
+        gap, block = "\n" * (1 + n % 2), lines(n, 2 + n % 5)
+        a, b, c, d = (lines(1000 * side + n, 1 + (n + side) % 4) for side in range(1, 5))
+        texts += [gap.join(a + block + b), gap.join(c + block + d)]
+        expected += [(texts[-2], 0), (gap.join(c + d), len(block) * len(gap))]
+    assert [(row.text, row.n_removed_lines) for row in cleaned(spark, enumerate(texts))] == expected
+
+
+def test_a_block_is_no_copy_of_one_that_it_overlaps(spark):
+    rows = [(None, "a\na\na"), (1, "b\nb\nb\nb\nb"), (2, "x\na\na\n\ny")]
+    assert [row.text for row in cleaned(spark, rows)] == ["a\na\na", "b\nb", "x\ny"]
