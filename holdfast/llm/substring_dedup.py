@@ -27,6 +27,8 @@ _WORD_START_MASK = 0xC000
 _CHARACTER_MASK = 0xFF00
 _WIDE_CHARACTER_MASK = 0xE000
 _MIN_CHUNK_BYTES = 8
+# So many bytes in which no hash meets a mask are cut at their least hash. A power of two.
+_MAX_UNCUT_BYTES = 64
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -38,17 +40,45 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _least_in_a_window(ranks: np.ndarray) -> np.ndarray:
+    """The positions that have, or share, the least rank among some ``_MAX_UNCUT_BYTES`` of them."""
+    least, widths = ranks.copy(), [1 << bit for bit in range(_MAX_UNCUT_BYTES.bit_length() - 1)]
+    for width in widths:
+        least[:-width] = np.minimum(least[:-width], least[width:])
+    for width in widths:
+        least[width:] = np.maximum(least[width:], least[:-width])
+    return np.flatnonzero(ranks == least)
+
+
+def _spaced(cuts: np.ndarray) -> np.ndarray:
+    """The cuts that lie ``_MIN_CHUNK_BYTES`` or more after the last one that is kept."""
+    kept = np.append(np.diff(cuts, prepend=0) >= _MIN_CHUNK_BYTES, True)
+    # Each kept cut determines the next one. Doubling these jumps crosses any crowd in a few steps.
+    jumps = np.append(np.searchsorted(cuts, cuts + _MIN_CHUNK_BYTES), len(cuts))
+    while not kept[reached := jumps[kept]].all():
+        kept[reached], jumps = True, jumps[jumps]
+    return cuts[kept[:-1]]
+
+
 def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets of all chunks in the bytes of several texts. No character is cut in two."""
+    """The offsets of all chunks in the bytes of several texts. No character is cut in two.
+
+    Repetitive text has few different hashes, of which none may meet a mask. It is cut at the least
+    of them, so every chunk is shorter than ``_MAX_UNCUT_BYTES + _MIN_CHUNK_BYTES``.
+    """
     hashes, last, following = gear_hashes(data)[:-1], data[:-1], data[1:]
+    between_characters = following & 0xC0 != 0x80
     chosen = (last <= ord(" ")) & (hashes & _WORD_START_MASK == 0)
     chosen |= (following >= 0xE0) & (hashes & _WIDE_CHARACTER_MASK == 0)
-    chosen |= (following & 0xC0 != 0x80) & (hashes & _CHARACTER_MASK == 0)
-    cuts = np.flatnonzero(chosen) + 1
+    chosen |= between_characters & (hashes & _CHARACTER_MASK == 0)
+    ranks, unfit = np.zeros(len(data) + 1, np.int32), np.int32(1 << _HASH_BITS)
+    ranks[1:-1] = np.where(chosen, -1, np.where(between_characters, hashes, unfit))
     # Near the start of a text, the hash still holds bytes of the text before it.
+    ranks.put(offsets[:, None] + np.arange(_HASH_BITS), unfit, mode="clip")
+    ranks[offsets] = -1
+    cuts = _least_in_a_window(ranks)
     cuts = cuts[cuts - offsets[np.searchsorted(offsets, cuts, "right") - 1] >= _HASH_BITS]
-    cuts = cuts[np.diff(cuts, prepend=0) >= _MIN_CHUNK_BYTES]
-    return sorted_distinct(np.concatenate([cuts, offsets]))
+    return sorted_distinct(np.concatenate([_spaced(cuts), offsets]))
 
 
 def chunk_chains(bounds: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:

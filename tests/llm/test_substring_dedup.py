@@ -70,3 +70,28 @@ def test_odd_long_and_repeated_rows(spark):
     assert [row.text for row in cleaned(spark, rows)] == expected
     assert cleaned(spark, []) == []
     assert [row.text for row in cleaned(spark, [(1, "")])] == [""]
+
+
+def test_a_passage_of_one_repeated_word_is_cut_in_other_surroundings(spark):
+    # The spam is made up for the test.
+    passages = [" ".join([word] * 51) for word in sorted(set(prose(5, 80).split()))]
+    parts = [(prose(100 + n, 20), own, prose(900 + n, 20)) for n, own in enumerate(passages * 2)]
+    result = cleaned(spark, enumerate(" ".join(three) for three in parts))
+    for row, (before, passage, after) in list(zip(result, parts, strict=True))[len(passages) :]:
+        assert row.n_removed_bytes >= len(passage.encode()) / 2
+        assert row.text.startswith(before) and row.text.endswith(after)
+
+
+def test_chunks_are_bounded_and_do_not_depend_on_other_texts():
+    def bounds(*texts):
+        offsets = np.cumsum([0, *map(len, texts)])
+        return substring_dedup.chunk_bounds(np.frombuffer(b"".join(texts), np.uint8), offsets)
+
+    units = ["a", "=", " ", "é", "好", "🙂", *(f"{prose(n, 1 + n % 3)} " for n in range(200))]
+    texts, sizes = [(unit * 300).encode() for unit in units] + [prose(0, 5000).encode()], []
+    for text in texts:
+        own = np.diff(bounds(text)).tolist()
+        assert max(own) < 72 and min(own[:-1]) >= 8
+        assert all(text[cut] & 0xC0 != 0x80 for cut in bounds(text)[:-1])
+        sizes += own
+    assert np.diff(bounds(*texts)).tolist() == sizes
