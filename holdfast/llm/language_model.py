@@ -1,11 +1,13 @@
 """Training a maximum-entropy language model on a corpus, and scoring documents with it.
 
 Tokens are the runs between ASCII white space with A-Z lower-cased, then one end token. The most
-frequent tokens each have a slot of the softmax to themselves. All others share slots by their last
-two bytes and divide them by their exact counts, leaving a Witten-Bell share to unseen tokens.
+frequent tokens each have a slot of the softmax to themselves. All others are classed into slots by
+their last two bytes, and told apart by further steps that end at a leaf. Each such slot also has a
+leaf with a Witten-Bell share for unseen tokens. Every word is a context of its own.
 
-Counts cover the whole corpus and stay distributed. Only the frequent tokens and the hashed weight
-table, both of bounded size, are broadcast; the counts of the other tokens are joined in.
+Counts cover the whole corpus and stay distributed. Only the listed tokens, which each have a leaf,
+and the hashed weights are broadcast. If there are too many tokens to list, the rarest are hashed as
+whole words to further leaves. Those that meet there divide it by their counts, which are joined in.
 """
 
 import copy
@@ -60,18 +62,30 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The frequent tokens by ascending hash. ``counts`` and ``slots`` end with 0 for the rest."""
+    """The listed tokens by ascending hash, and their ``counts``, which end with 0 for the rest.
+
+    ``slots`` and ``masses`` describe the leaves: one per listed token, then one per ending for
+    unseen tokens, then each ending's ``spreads`` for the tokens that were seen but are not listed.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
     slots: np.ndarray
-    slot_masses: np.ndarray
-    unseen_masses: np.ndarray
+    masses: np.ndarray
+    spreads: np.ndarray
 
-    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """The slot and count of each distinct token. The count is 0 if the token is not listed."""
-        found = positions_in(self.hashes, tokens.hashes)
-        return np.maximum(self.slots[found], tokens.endings), self.counts[found]
+    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each distinct token's count, or 0 if not listed, and its leaf if seen and if unseen."""
+        found, endings = positions_in(self.hashes, tokens.hashes), tokens.endings.astype(np.int64)
+        counts, unseen = self.counts[found], len(self.hashes) + endings
+        firsts = len(self.hashes) + _SHARED_SLOTS + batches.offsets_of(self.spreads)
+        seen = firsts[endings] + tokens.hashes % self.spreads[endings]
+        return counts, np.where(counts > 0, found, seen), np.where(counts > 0, found, unseen)
+
+    def contexts(self, tokens: Tokens, leaves: np.ndarray) -> np.ndarray:
+        """Every token's context hashes, given either leaf of each distinct token."""
+        words, slots = tokens.hashes[tokens.codes], self.slots[leaves][tokens.codes]
+        return maxent.context_hashes(words, slots, tokens.offsets)
 
 
 @dataclass(frozen=True)
@@ -104,18 +118,29 @@ def _least_listed_count(counts: DataFrame, max_listed: int) -> int:
     return 1
 
 
-def _build_vocabulary(frequent: pa.Table, totals: np.ndarray, types: np.ndarray) -> Vocabulary:
-    """Give the commonest tokens slots of their own, out of the given sums of their endings."""
+def _hashed_masses(rare_counts: DataFrame, spreads: np.ndarray) -> np.ndarray:
+    """The summed counts of the tokens hashed to each leaf, given each ending's number of leaves."""
+    firsts, ending = batches.offsets_of(spreads), F.col("ending").cast("int")
+    leaf = F.lit(firsts)[ending] + F.pmod("token", F.lit(spreads)[ending])
+    sums = rare_counts.groupBy(leaf.alias("leaf")).agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(sums["leaf"].to_numpy(), sums["n"].to_numpy(), firsts[-1])
+
+
+def _build_vocabulary(
+    frequent: pa.Table, rare_counts: DataFrame, types: np.ndarray, max_hashed: int
+) -> Vocabulary:
+    """Lay out the leaves, given how many distinct tokens have each ending."""
     ordered = frequent.sort_by("token")
     hashes, endings, counts = (ordered[name].to_numpy() for name in ("token", "ending", "n"))
     top = np.argsort(-counts, kind="stable")[: maxent.SLOTS - _SHARED_SLOTS]
-    slots = np.zeros(len(hashes) + 1, np.int16)
+    unlisted = types - np.bincount(endings, minlength=_SHARED_SLOTS)
+    spreads = 1 + unlisted * max_hashed // max(1, unlisted.sum())
+    shared = np.arange(_SHARED_SLOTS, dtype=np.int16)
+    slots = np.concatenate([endings, shared, shared.repeat(spreads)])
     slots[top] = _SHARED_SLOTS + np.arange(len(top))
     unseen = 1 + types - np.bincount(endings[top], minlength=_SHARED_SLOTS)
-    masses = np.zeros(maxent.SLOTS)
-    masses[:_SHARED_SLOTS] = unseen + totals - np.bincount(endings[top], counts[top], _SHARED_SLOTS)
-    masses[slots[top]] = counts[top]
-    return Vocabulary(hashes, np.append(counts, 0), slots, masses, unseen)
+    masses = np.concatenate([counts, unseen, _hashed_masses(rare_counts, spreads)])
+    return Vocabulary(hashes, np.append(counts, 0), slots, masses, spreads)
 
 
 def _pack(visits: np.ndarray, change: np.ndarray) -> bytes:
@@ -155,7 +180,8 @@ def _train_step(texts: DataFrame, vocabulary: Broadcast, network: maxent.MaxEnt)
         start, local = current.value, copy.deepcopy(current.value)
         for rows in batches.text_slices(partition):
             tokens = Tokens(rows["text"])
-            local.learn(vocabulary.value.look_up(tokens)[0][tokens.codes], tokens.offsets)
+            _, leaves, _ = vocabulary.value.look_up(tokens)
+            local.learn(vocabulary.value.contexts(tokens, leaves), leaves[tokens.codes])
         updates = {}
         for first in range(0, len(local.weights), _ROWS_PER_SHARD):
             shard = slice(first, first + _ROWS_PER_SHARD)
@@ -175,15 +201,15 @@ def _train_step(texts: DataFrame, vocabulary: Broadcast, network: maxent.MaxEnt)
 def fit_language_model(
     docs: DataFrame,
     steps: int = 3,
-    hash_bits: int = 16,
+    hash_bits: int | None = None,
     max_listed_tokens: int = 2**20,
     tokens_per_task: int = 2**23,
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and make one training pass over them, in ``steps`` parts.
 
     A null text is the end token alone, and repeated rows count as often as they occur. Each feature
-    template has ``2 ** hash_bits`` rows of weights. The counts are exact; the weights vary slightly
-    with how the rows are partitioned.
+    has ``2 ** hash_bits`` rows of weights, which by default follow the number of leaves. The counts
+    are exact; the weights vary slightly with how the rows are partitioned.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     counts = _count_tokens(texts)
@@ -191,41 +217,50 @@ def fit_language_model(
     for ending, total, distinct in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
         totals[ending], types[ending] = total, distinct
     listed = F.col("n") >= _least_listed_count(counts, max_listed_tokens)
-    vocabulary = _build_vocabulary(counts.where(listed).toArrow(), totals, types)
+    rare = counts.where(~listed)
+    vocabulary = _build_vocabulary(counts.where(listed).toArrow(), rare, types, max_listed_tokens)
     shared = batches.share(spark, vocabulary)
 
-    network, train_tokens = maxent.MaxEnt(vocabulary.slot_masses, hash_bits), int(totals.sum())
+    network = maxent.MaxEnt(vocabulary.masses, vocabulary.slots, hash_bits)
+    train_tokens = int(totals.sum())
     for step in range(steps):
         # Each task sends a whole table of changes, so it should have read much more than that.
         tasks = max(spark.sparkContext.defaultParallelism, train_tokens // steps // tokens_per_task)
         part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
         _train_step(part.coalesce(tasks), shared, network)
     trained = batches.share(spark, network)
-    return LanguageModel(shared, trained, counts.where(~listed), train_tokens, int(types.sum()))
+    return LanguageModel(shared, trained, rare, train_tokens, int(types.sum()))
 
 
 def _score_with_listed_counts(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Scores that take every token outside the vocabulary as unseen, and a list of those tokens."""
+    """Scores that take every token outside the vocabulary as unseen, and a list of those tokens.
+
+    ``gains`` has what each of them would add to the score if it had been seen once.
+    """
     vocabulary, network = model.vocabulary, model.network
 
     def score(rows: pa.RecordBatch) -> batches.Columns:
         tokens, known = Tokens(rows["text"]), vocabulary.value
-        slots, counts = known.look_up(tokens)
-        masses = np.where(counts > 0, counts, known.unseen_masses[tokens.endings])
-        in_slot = np.log10(masses / known.slot_masses[slots])[tokens.codes]
-        of_slot = network.value.log10_probabilities(slots[tokens.codes], tokens.offsets)
+        counts, if_seen, if_unseen = known.look_up(tokens)
+        contexts, leaves = known.contexts(tokens, if_unseen), if_unseen[tokens.codes]
+        scores = network.value.log10_probabilities(contexts, leaves)
         rare = np.flatnonzero((counts == 0)[tokens.codes])
+        rare_offsets, hashed = np.searchsorted(rare, tokens.offsets), if_seen[tokens.codes[rare]]
+        of_leaf = network.value.log10_probabilities(contexts[:, rare], hashed)
+        gains = of_leaf - np.log10(known.masses[hashed].clip(1)) - scores[rare]
         return {
             "doc_id": rows["doc_id"],
             "n_tokens": np.diff(tokens.offsets),
             "log_counts": tokens.per_text(np.log10(counts + 1)[tokens.codes]),
-            "score": tokens.per_text(of_slot + in_slot),
-            "rare": batches.lists_of(
-                np.searchsorted(rare, tokens.offsets), tokens.hashes[tokens.codes[rare]]
-            ),
+            "score": tokens.per_text(scores),
+            "rare": batches.lists_of(rare_offsets, tokens.hashes[tokens.codes[rare]]),
+            "gains": batches.lists_of(rare_offsets, gains.astype(np.float32)),
         }
 
-    schema = "doc_id long, n_tokens long, log_counts double, score double, rare array<long>"
+    schema = (
+        "doc_id long, n_tokens long, log_counts double, score double, "
+        "rare array<long>, gains array<float>"
+    )
     return batches.map_texts(texts, score, schema)
 
 
@@ -239,15 +274,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     scored = _score_with_listed_counts(texts_of(docs), model)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    unseen_mass = F.lit(model.vocabulary.value.unseen_masses)[F.col("ending").cast("int")]
     corrections = (
-        scored.select("row", F.explode("rare").alias("token"))
+        scored.select("row", F.inline(F.arrays_zip("rare", "gains")).alias("token", "gain"))
         .join(model.rare_counts, "token")
         .groupBy("row")
         .agg(
             F.count("*").alias("more_known"),
             F.sum(F.log10(F.col("n") + 1)).alias("more_log_counts"),
-            F.sum(F.log10(F.col("n") / unseen_mass)).alias("more_score"),
+            F.sum(F.log10("n") + F.col("gain")).alias("more_score"),
         )
     )
 
@@ -256,7 +290,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     log_total = float(np.log10(model.train_tokens + model.distinct_tokens + 1))
     base_score = F.col("log_counts") + more("log_counts") - F.col("n_tokens") * log_total
-    sums = scored.withColumn("n_listed", F.col("n_tokens") - F.size("rare")).drop("rare")
+    sums = scored.withColumn("n_listed", F.col("n_tokens") - F.size("rare")).drop("rare", "gains")
     return sums.join(corrections, "row", "left").select(
         "doc_id",
         "n_tokens",

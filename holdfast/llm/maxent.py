@@ -1,90 +1,146 @@
 """The weights of a hashed maximum-entropy language model, and the arithmetic on them.
 
-A token is predicted in two softmax steps, first its class and then its slot in that class (Goodman,
-2001). In both, the logits are a sum of rows of one weight table, which are picked by hashing the
-token's n-gram and skip contexts (Mikolov et al., 2011).
+A token is predicted in softmax steps down a tree of classes (Goodman, 2001): its class, its slot in
+that class, and then its leaf in a Huffman tree below that slot. In each step, the logits are a sum
+of rows of one weight table, which are picked by hashing the token's n-gram and skip contexts
+(Mikolov et al., 2011).
 """
 
 import numpy as np
 
 from holdfast.llm.words import scramble
 
-# There are this many classes, with this many slots each.
+# There are this many classes, with this many slots each. Every node below has as many children.
 WIDTH = 32
 SLOTS = WIDTH * WIDTH
 # How far back the tokens of each feature lie: a bigram, a trigram and a skip bigram.
 TEMPLATES = ((1,), (1, 2), (2,))
 _BATCH_TOKENS = 1024
 _LEARNING_RATE, _DAMPING_VISITS, _MAX_BATCH_STEP = 4.0, 100, 3.0
+# Most contexts of words are seen only once, so they take smaller steps than contexts of slots.
+_FEATURE_RATES = [_LEARNING_RATE / 4] * len(TEMPLATES) + [_LEARNING_RATE] * len(TEMPLATES)
+_SLOT_HASH_BITS = 16
 # Keeps the odds within the range of 32-bit floats.
 _MAX_LOGIT = 40
 _ONES = np.ones(WIDTH, np.float32)
 
 
-def context_hashes(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A hash per template and token. Contexts do not reach back beyond the start of a text."""
-    positions = np.arange(len(slots)) - np.repeat(offsets[:-1], np.diff(offsets))
-    lags = {lag for template in TEMPLATES for lag in template}
-    earlier = {lag: np.where(positions < lag, SLOTS, np.roll(slots, lag)) for lag in lags}
-    hashes = np.zeros((len(TEMPLATES), len(slots)), np.uint32)
-    for number, template in enumerate(TEMPLATES):
-        for lag in template:
-            seeds = np.arange(SLOTS + 1, dtype=np.uint64) + np.uint64(number << 40 | lag << 32)
-            hashes[number] ^= scramble(seeds).astype(np.uint32).take(earlier[lag])
-    return hashes
+def context_hashes(words: np.ndarray, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A hash per feature and token: each template over the words' hashes, then over their slots.
+
+    Slots still tell something where the words are new. They only help to choose a class and a slot.
+    Contexts do not reach back beyond the start of a text.
+    """
+    positions = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
+
+    def hashed(values: np.ndarray, lags: tuple[int, ...]) -> np.ndarray:
+        hashes = np.uint64(1)
+        for lag in lags:
+            earlier = np.where(positions < lag, -1, np.roll(values, lag))
+            hashes = scramble(hashes ^ earlier.astype(np.uint64))
+        return hashes.astype(np.uint32)
+
+    return np.stack([hashed(values, lags) for values in (words, slots) for lags in TEMPLATES])
+
+
+def _grow_tree(masses: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The place of each leaf, the place of each node, and the masses of each node's children.
+
+    A place is ``parent * WIDTH + child``. Node 0 is the root, and the classes follow it.
+    """
+    most_nodes = 1 + WIDTH + SLOTS + len(masses) // (WIDTH - 1)
+    children = np.zeros(most_nodes * WIDTH)
+    # Leaves come first, then nodes, then one entry for the padding that fills a node.
+    places, nodes = np.zeros(len(masses) + most_nodes + 1, np.int32), 1 + WIDTH
+    ends = np.cumsum(np.bincount(slots, minlength=SLOTS))
+    for slot, loose in enumerate(np.split(np.argsort(slots, kind="stable"), ends[:-1])):
+        padding = (1 - len(loose)) % (WIDTH - 1)
+        loads = np.pad(masses[loose], (0, padding))
+        loose = np.pad(loose, (0, padding), constant_values=-1)
+        while len(loose) > 1:
+            order = np.argsort(loads, kind="stable")
+            loose, loads = loose[order], loads[order]
+            # All that is no heavier than the first new node can be joined at once.
+            new = np.searchsorted(loads, loads[:WIDTH].sum(), "right") // WIDTH
+            taken = nodes * WIDTH + np.arange(new * WIDTH)
+            places[loose[: len(taken)]], children[taken] = taken, loads[: len(taken)]
+            loose = np.append(loose[len(taken) :], len(masses) + nodes + np.arange(new))
+            loads = np.append(loads[len(taken) :], children[taken].reshape(new, WIDTH).sum(axis=1))
+            nodes += new
+        places[loose[0]], children[WIDTH + slot] = WIDTH + slot, loads[0]
+    node_places, children = places[len(masses) :][:nodes], children.reshape(-1, WIDTH)[:nodes]
+    node_places[1 : 1 + WIDTH], children[0] = np.arange(WIDTH), children[1 : 1 + WIDTH].sum(axis=1)
+    return places[: len(masses)], node_places, children
 
 
 class MaxEnt:
-    """Starts out as the unigram model of the given slot masses. Each template has its own rows."""
+    """Starts out as the unigram model of leaves with the given masses, which lie in these slots.
+
+    Each feature has ``2 ** hash_bits`` rows. By default those of words grow with the vocabulary,
+    to at least two weights per leaf.
+    """
 
-    def __init__(self, slot_masses: np.ndarray, hash_bits: int) -> None:
-        masses = slot_masses.reshape(WIDTH, WIDTH) + 1e-12
-        choices = np.vstack([masses.sum(axis=1), masses])
+    def __init__(self, masses: np.ndarray, slots: np.ndarray, hash_bits: int | None = None) -> None:
+        self._leaf_places, self._node_places, choices = _grow_tree(masses, slots)
+        choices += 1e-12
         self._biases = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
-        self._hash_bits = hash_bits
-        self.weights = np.zeros((len(TEMPLATES) << hash_bits, WIDTH), np.float32)
+        word_bits = max(_SLOT_HASH_BITS, (2 * len(masses) // WIDTH).bit_length())
+        self._bits = [hash_bits or bits for bits in (word_bits, _SLOT_HASH_BITS) for _ in TEMPLATES]
+        self.weights = np.zeros((sum(1 << bits for bits in self._bits), WIDTH), np.float32)
         self.visits = np.zeros(len(self.weights))
 
-    def _forward(self, contexts: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For both steps of each token: its weight rows, all odds, and the true choice's index."""
-        classes, members = np.divmod(slots, WIDTH)
-        steps = np.concatenate([np.zeros_like(classes), classes + 1])
-        keys = (np.tile(contexts, 2) + steps.astype(np.uint32)) * np.uint32(0x9E3779B1)
-        rows = (keys >> 32 - self._hash_bits) + (np.arange(len(keys)) << self._hash_bits)[:, None]
-        logits = self._biases.take(steps, axis=0)
-        for template_rows in rows:
-            logits += self.weights.take(template_rows, axis=0)
-        chosen = np.arange(len(steps)) * WIDTH + np.concatenate([classes, members])
-        return rows, np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits), chosen
-
-    def log10_probabilities(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Of each token's slot, given the tokens before it in its text."""
-        contexts, result = context_hashes(slots, offsets), np.empty(len(slots))
-        for start in range(0, len(slots), _BATCH_TOKENS):
+    def _paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token and the place of each step: all classes, all slots, then the steps below."""
+        reached, owners, places = self._leaf_places[leaves], [], []
+        while len(below := np.flatnonzero(reached >= WIDTH + SLOTS)):
+            owners.append(below)
+            places.append(reached[below])
+            reached[below] = self._node_places[places[-1] // WIDTH]
+        tokens, classes = np.arange(len(leaves)), self._node_places[reached // WIDTH]
+        owners, places = [tokens, tokens, *owners], [classes, reached, *places]
+        return np.concatenate(owners), np.concatenate(places)
+
+    def _forward(self, contexts: np.ndarray, leaves: np.ndarray) -> tuple:
+        """For each step of each token: the token, its weight rows, all odds and the true one."""
+        owners, places = self._paths(leaves)
+        steps, members = np.divmod(places, WIDTH)
+        logits, rows, first_row = self._biases.take(steps, axis=0), [], 0
+        for feature, (hashes, bits) in enumerate(zip(contexts, self._bits, strict=True)):
+            used = slice(None if feature < len(TEMPLATES) else 2 * len(leaves))
+            keys = (hashes[owners[used]] + steps[used].astype(np.uint32)) * np.uint32(0x9E3779B1)
+            rows.append((keys >> 32 - bits).astype(np.int64) + first_row)
+            logits[used] += self.weights.take(rows[-1], axis=0)
+            first_row += 1 << bits
+        odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        return owners, rows, odds, np.arange(len(steps)) * WIDTH + members
+
+    def log10_probabilities(self, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Of each token's leaf, given its ``context_hashes``."""
+        result = np.empty(len(leaves))
+        for start in range(0, len(leaves), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            _, odds, chosen = self._forward(contexts[:, batch], slots[batch])
-            result[batch] = np.log10(odds.take(chosen) / (odds @ _ONES)).reshape(2, -1).sum(axis=0)
+            owners, _, odds, chosen = self._forward(contexts[:, batch], leaves[batch])
+            result[batch] = np.bincount(owners, np.log10(odds.take(chosen) / (odds @ _ONES)))
         return result
 
-    def learn(self, slots: np.ndarray, offsets: np.ndarray) -> None:
+    def learn(self, contexts: np.ndarray, leaves: np.ndarray) -> None:
         """One pass of mini-batch gradient descent. A row's step shrinks as its visits grow."""
-        contexts, batch_count = context_hashes(slots, offsets), -(-len(slots) // _BATCH_TOKENS)
+        batch_count = -(-len(leaves) // _BATCH_TOKENS)
         # Two weights are added at once by viewing them as one complex number.
         pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         for first in range(batch_count):
             batch = slice(first, None, batch_count)
-            rows, gradient, chosen = self._forward(contexts[:, batch], slots[batch])
+            _, rows, gradient, chosen = self._forward(contexts[:, batch], leaves[batch])
             gradient *= (-1 / (gradient @ _ONES))[:, None]
             gradient.ravel()[chosen] += 1
-            before = self.visits[rows]
-            np.add.at(self.visits, rows.ravel(), 1.0)
-            visits = self.visits[rows]
-            rates = np.minimum(
-                _LEARNING_RATE / np.sqrt(visits + _DAMPING_VISITS),
-                _MAX_BATCH_STEP / (visits - before),
-            ).astype(np.float32)
-            for template_rows, rate in zip(rows, rates, strict=True):
-                places = (template_rows * len(columns))[:, None] + columns
-                np.add.at(
-                    pairs, places.ravel(), (gradient * rate[:, None]).view(np.complex64).ravel()
-                )
+            for own_rows, full_rate in zip(rows, _FEATURE_RATES, strict=True):
+                before = self.visits[own_rows]
+                np.add.at(self.visits, own_rows, 1.0)
+                visits = self.visits[own_rows]
+                rate = np.minimum(
+                    full_rate / np.sqrt(visits + _DAMPING_VISITS),
+                    _MAX_BATCH_STEP / (visits - before),
+                ).astype(np.float32)
+                change = gradient[: len(own_rows)] * rate[:, None]
+                places = (own_rows * len(columns))[:, None] + columns
+                np.add.at(pairs, places.ravel(), change.view(np.complex64).ravel())

@@ -22,12 +22,16 @@ def assert_unigram_figures(row, text, counts):
     )
 
 
-def test_the_trained_softmax_sums_to_one():
+@pytest.mark.parametrize("further_leaves", [0, 20_000])
+def test_the_trained_softmax_sums_to_one(further_leaves):
     draw = np.random.default_rng(0)
-    network = maxent.MaxEnt(draw.random(maxent.SLOTS), hash_bits=10)
-    network.learn(draw.integers(0, 40, 20_000), np.array([0, 20_000]))
-    texts = np.array([[3, 7, slot] for slot in range(maxent.SLOTS)])
-    scores = network.log10_probabilities(texts.ravel(), np.arange(0, texts.size + 1, 3))
+    slots = np.append(np.arange(maxent.SLOTS), draw.integers(0, 9, further_leaves))
+    network = maxent.MaxEnt(draw.random(len(slots)), slots, hash_bits=10)
+    words = draw.integers(0, 40, 20_000)
+    network.learn(maxent.context_hashes(words, slots[words], np.array([0, 20_000])), words)
+    words = np.array([[3, 7, leaf] for leaf in range(len(slots))]).ravel()
+    contexts = maxent.context_hashes(words, slots[words], np.arange(0, words.size + 1, 3))
+    scores = network.log10_probabilities(contexts, words)
     assert (10 ** scores[2::3]).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -80,3 +84,16 @@ def test_a_model_of_nothing_still_scores(spark):
     assert language_model.score_documents(documents(spark, []), model).collect() == []
     row = language_model.score_documents(documents(spark, [(1, None)]), model).first()
     assert row[:4] == (1, 1, 0, 0) and -math.inf < row.score <= 0
+
+
+@pytest.mark.parametrize("listed", [2**20, 2000])
+def test_phrases_of_rarer_words_with_one_ending_are_learned(spark, listed):
+    common = " ".join(f"common{n}" for n in range(1990))
+    phrases = [f"left{n}xy right{n}xy" for n in range(20)]
+    crossed = [f"left{n}xy right{(n + 1) % 20}xy" for n in range(20)]
+    train = documents(spark, enumerate([common] * 130 + phrases * 100))
+    model = language_model.fit_language_model(train, max_listed_tokens=listed)
+    assert model.rare_counts.count() == (40 if listed == 2000 else 0)
+    scored = language_model.score_documents(documents(spark, enumerate(phrases + crossed)), model)
+    scores = [row.score for row in scored.orderBy("doc_id").collect()]
+    assert sum(scores[:20]) > sum(scores[20:]) + 10
