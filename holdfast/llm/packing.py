@@ -22,7 +22,7 @@ from holdfast.llm.documents import doc_id, whole_text
 from holdfast.llm.mixture import RoundRobin
 from holdfast.llm.vocabulary import WordCache, read_tokenizer
 from holdfast.llm.words import bytes_of, cut_bytes, split_words
-from holdfast.operators.ranking import with_running_totals
+from holdfast.operators.ranking import Ordering, with_running_totals
 from holdfast.sources.scratch import materialize
 
 _WEIGHT_UNITS = 10**12
@@ -89,10 +89,26 @@ def _tokenise(docs: DataFrame, encoder: _Encoder) -> DataFrame:
     )
 
 
+def _drawn_order(seed: int) -> Ordering:
+    return [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "doc_tokens", "row"]
+
+
+def _with_progress(rows: DataFrame, seed: int) -> DataFrame:
+    """Add ``progress``, the share of its source's tokens that have been sent when a row is due.
+
+    In that order, sources that share a queue advance alike, to within a document. Each is due at a
+    point of its own within its documents, so that sources of few documents do not all come at once.
+    """
+    point = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(2**20)) / 2**20
+    sent = F.col("doc_tokens_through") - point * F.col("doc_tokens")
+    summed = with_running_totals(rows, _drawn_order(seed), ["doc_tokens"], within=["source"])
+    return summed.select(*rows.columns, (sent / F.col("doc_tokens_total")).alias("progress"))
+
+
 def _form_queues(
-    counts: DataFrame, shares: Mapping[str, float], window: int, max_queues: int
+    counts: DataFrame, shares: Mapping[str, float], window: int, max_queues: int, seed: int
 ) -> tuple[DataFrame, RoundRobin]:
-    """Add each row's ``queue``, and return the round-robin that serves those queues."""
+    """Add each row's ``queue`` and ``progress``, and return the round-robin of those queues."""
     totals = counts.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     named_first = F.coalesce(F.col("source").isin(list(shares)), F.lit(False)).desc()
     sizes = dict(totals.orderBy(named_first, F.desc("tokens"), "source").take(max_queues))
@@ -110,12 +126,16 @@ def _form_queues(
     numbers = small_table(counts.sparkSession, own_queues, "source string, queue int")
     queued = join_null_safe(counts, F.broadcast(numbers), ["source"], "left")
     robin = RoundRobin([sizes[s] for s in order], [weights[s] for s in order], window)
-    return queued.fillna({"queue": order.index(pooled)}), robin
+    waiting = queued.where("queue IS NOT NULL").withColumn("progress", F.lit(0.0))
+    if sizes[pooled]:
+        sharing = queued.where("queue IS NULL").fillna({"queue": order.index(pooled)})
+        waiting = waiting.unionByName(_with_progress(sharing, seed))
+    return waiting, robin
 
 
 def _lay_out(queued: DataFrame, robin: RoundRobin, seed: int, windows_per_task: int) -> DataFrame:
-    """The pieces of each ``row``. Documents wait in their queue in an order that the seed draws."""
-    order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "doc_tokens", "row"]
+    """The pieces of each ``row``. Documents wait by ``progress``, then as the seed draws them."""
+    order = ["progress", *_drawn_order(seed)]
     waiting = with_running_totals(queued, order, ["doc_tokens"], within=["queue"]).selectExpr(
         "row", "queue", "doc_tokens_through - doc_tokens AS head", "doc_tokens_through AS tail"
     )
@@ -194,7 +214,8 @@ def pack_documents(
 
     ``shares`` gives some sources their part of every sequence. The others divide the rest by their
     size, so by default each sequence mirrors the corpus. When a source runs out, the remaining ones
-    fill its room. Beyond the ``max_queues`` named or largest sources, the others share one queue.
+    fill its room. Beyond the ``max_queues`` named or largest sources, the others share one queue,
+    in which each keeps its proportion to within about a document.
 
     A null source is a source of its own, and a null or empty text is the end id alone. Repeated
     rows and null ids are packed like any others, and other columns are ignored.
@@ -206,7 +227,7 @@ def pack_documents(
         raise ValueError("shares must be positive and add up to at most 1")
     encoder = _Encoder(read_tokenizer(docs.sparkSession, tokenizer_file), end_id)
     tokens = _tokenise(docs, encoder)
-    queued, robin = _form_queues(tokens.drop("ids"), shares, sequence_length, max_queues)
+    queued, robin = _form_queues(tokens.drop("ids"), shares, sequence_length, max_queues, seed)
     return _cut_ids(tokens, _lay_out(queued, robin, seed, sequences_per_task), encoder.id_type)
 
 

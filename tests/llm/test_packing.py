@@ -111,3 +111,19 @@ def test_the_job_checksums_the_librarys_ids(spark, small_source):
         assert (piece.start, piece.ids_crc32) == (done[piece.doc_id], zlib.crc32(own))
         done[piece.doc_id] += piece.length
     assert done == {key: len(own) for key, own in ids.items()}
+
+
+def test_sources_that_share_a_queue_keep_their_proportions(spark):
+    sizes = {"web": 400, "books": 200, "code": 100, None: 100, "news": 50}
+    rows = [(key, prose(0, 10), name) for key, name in enumerate(Counter(sizes).elements())]
+    pieces = pack(spark, rows, sequence_length=256, max_queues=1).collect()
+    assert_gapless_and_full(pieces, 256)
+    sent, pooled = Counter(), {name: size for name, size in sizes.items() if name != "web"}
+    gaps = []
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.start == 0 and piece.source in pooled:
+            sent[piece.source] += 1
+            share = sent.total() / sum(pooled.values())
+            gaps += [abs(sent[name] - share * size) for name, size in pooled.items()]
+    assert sent == pooled
+    assert max(gaps) <= 1.5
