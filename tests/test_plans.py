@@ -1,15 +1,16 @@
 """Jobs read only the columns they need, and shuffle no more often than they must."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 
-from holdfast.operators import revenue, sellers
+from holdfast.operators import features, revenue, sellers
 from holdfast.operators.ranking import with_running_totals
 from holdfast.plans import campaigns, customers, marts, sales
 from holdfast.sources.staged import staged_items, staged_orders
-from tests.compare import assert_scalable, physical_plan, watching_plans
+from tests.compare import assert_rows, assert_scalable, physical_plan, rows_of, watching_plans
 
 
 def columns_read(rows: DataFrame) -> set[str]:
@@ -73,6 +74,19 @@ def test_marts_without_a_reference_date_scan_the_orders_once(spark, odd_source,
     assert len(re.findall("Exchange (hash|range)partitioning", beyond_the_totals)) == 1
 
 
+def test_no_task_holds_its_customers_once_per_snapshot_date(spark, odd_source):
+    orders, plans = staged_orders(spark, odd_source), []
+    latest = features.latest_snapshot_date(orders)
+    dates = [latest - timedelta(back) for back in (0, 1, 47)]
+    with watching_plans(lambda rows: plans.append(physical_plan(rows))):
+        history = features.snapshots(orders, dates, with_future_gmv=True)
+        placed = set(history.selectExpr("spark_partition_id() AS task", "snapshot_date").collect())
+    assert not re.search(r"keys=\[cust_uid#\d+, snapshot_date#", "".join(plans))
+    assert len({row.task for row in placed}) == len(placed) >= len(dates)
+    one_by_one = (features.snapshots(orders, [day], with_future_gmv=True) for day in dates)
+    assert_rows(history, [row for snapshot in one_by_one for row in rows_of(snapshot)])
+
+
 def test_a_cross_join_before_a_marts_write_is_noticed(spark, odd_source, monkeypatch):
     build = revenue.daily_kpis
 
