@@ -1,7 +1,10 @@
+import copy
 import math
 import random
 import zlib
 from collections import Counter
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -97,3 +100,34 @@ def test_phrases_of_rarer_words_with_one_ending_are_learned(spark, listed):
     scored = language_model.score_documents(documents(spark, enumerate(phrases + crossed)), model)
     scores = [row.score for row in scored.orderBy("doc_id").collect()]
     assert sum(scores[:20]) > sum(scores[20:]) + 10
+
+
+def test_training_leaves_little_on_disk(spark):
+    def shuffle_files():
+        disk = spark._jsc.sc().env().blockManager().diskBlockManager()
+        return {path for top in disk.localDirsString() for path in Path(top).glob("*/shuffle_*")}
+
+    def size(path):
+        with suppress(FileNotFoundError):
+            return Path(path).stat().st_size
+        return 0
+
+    train = documents(spark, [(key, prose(key, 2000)) for key in range(60)])
+    earlier = shuffle_files()
+    model = language_model.fit_language_model(train)
+    assert sum(map(size, shuffle_files() - earlier)) < 2**21
+    assert size(model.network._path) < model.network.value.weights.nbytes
+
+
+def test_a_row_takes_every_change_of_a_batch_and_copies_learn_apart():
+    slots = np.arange(maxent.SLOTS)
+    start = maxent.MaxEnt(np.ones(len(slots)), slots, hash_bits=10)
+    network, words = copy.copy(start), np.array([0, 32, 64])
+    network.learn(maxent.context_hashes(words, words, np.arange(4)), words)
+    assert not start.weights.any() and not start.visits.any()
+    # All three texts start in one context, so they share the row that picks their classes.
+    for visits, rows_per_feature in ((3, 1), (1, 3)):
+        gradient = (np.arange(maxent.WIDTH) < visits) - visits / maxent.WIDTH
+        rates = np.repeat([1, 4], 3 * rows_per_feature) / math.sqrt(100 + visits)
+        learned = network.weights[network.visits == visits]
+        assert learned == pytest.approx(np.outer(rates, gradient))
