@@ -1,14 +1,20 @@
 import copy
 import math
 import random
+import subprocess
+import sys
+import tracemalloc
 import zlib
 from collections import Counter
 from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from holdfast.frames import small_table
 from holdfast.llm import jobs, language_model, maxent
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored
 
@@ -119,6 +125,47 @@ def test_training_leaves_little_on_disk(spark):
     assert size(model.network._path) < model.network.value.weights.nbytes
 
 
+def test_the_process_that_starts_training_never_holds_the_weight_table(spark):
+    train = documents(spark, [(key, prose(key, 2000)) for key in range(60)])
+    tracemalloc.start()
+    try:
+        model = language_model.fit_language_model(train)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < model.network.value.weights.nbytes / 2
+
+
+@pytest.mark.parametrize(("steps", "hash_bits"), [(3, 10), (10, 6)])
+def test_the_weights_are_exactly_those_of_one_table_changed_step_by_step(spark, steps, hash_bits):
+    texts = [(key, prose(key, 100)) for key in range(80)]
+    train = small_table(spark, texts, "doc_id long, text string").coalesce(1)
+    model = language_model.fit_language_model(train, steps, hash_bits)
+    known = model.vocabulary.value
+    table = maxent.MaxEnt(known.masses, known.slots, hash_bits)
+    dealt = train.select(F.xxhash64("doc_id"), "text").collect()
+    for step in range(steps):
+        own = language_model.Tokens(pa.array([text for n, text in dealt if n % steps == step]))
+        local, (_, leaves, _) = copy.copy(table), known.look_up(own)
+        local.learn(known.contexts(own, leaves), leaves[own.codes])
+        visited, changed = local.visits - table.visits, local.weights - table.weights
+        for first in range(0, len(visited), 256):
+            update = language_model._pack(visited[first:][:256], changed[first:][:256])
+            rows, visits, change = language_model._unpack(update)
+            table.visits[first + rows] += visits
+            table.weights[first + rows] += change
+    assert table.weights.any()
+    assert np.array_equal(model.network.value.weights, table.weights)
+    assert np.array_equal(model.network.value.visits, table.visits)
+
+
+def test_a_trained_network_loads_where_the_library_is_not_installed(spark):
+    model = language_model.fit_language_model(documents(spark, [(1, "ba do")]), 1, hash_bits=6)
+    load = "import pickle, sys; sys.modules['holdfast'] = None; pickle.load(sys.stdin.buffer)"
+    sent = Path(model.network._path).read_bytes()
+    subprocess.run([sys.executable, "-c", load], input=sent, check=True)
+
+
 def test_a_row_takes_every_change_of_a_batch_and_copies_learn_apart():
     slots = np.arange(maxent.SLOTS)
     start = maxent.MaxEnt(np.ones(len(slots)), slots, hash_bits=10)
